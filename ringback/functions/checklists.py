@@ -6,6 +6,8 @@ Values are parsed as variants, which tell a missing key from a null and ``0`` fr
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -72,12 +74,10 @@ def _all_complete(items: Column) -> Column:
 
 def _by_name(items: Column) -> Column:
     def entry(item: Column, index: Column) -> Column:
-        correction = item["update_to"]
-        is_corrected = ~F.to_json(correction).isin(*_NO_CORRECTION)
         outcome = F.struct(
             index.alias("index"),
             _cell(item["verified"]).alias("verified"),
-            F.when(is_corrected, _cell(correction)).alias("update_to"),
+            _cell(item["update_to"], _NO_CORRECTION).alias("update_to"),
         )
         return F.struct(item["name"].cast("string").alias("name"), outcome.alias("outcome"))
 
@@ -88,13 +88,17 @@ def _by_name(items: Column) -> Column:
     return F.map_from_entries(bind(F.reverse(F.transform(items, entry)), first_of_each_name))
 
 
-def _cell(value: Column) -> Column:
+def _cell(value: Column, nothing: Sequence[str] = ()) -> Column:
+    """A variant as cleaned text, or null if its JSON is among ``nothing``."""
+
     def spell(json_text: Column) -> Column:
+        listed = list_text(value.cast("array<string>"))
+        text = F.when(json_text.startswith("["), listed).otherwise(value.cast("string"))
         return (
-            F.when(json_text == "true", "True")
+            F.when(json_text.isin("null", *nothing), None)
+            .when(json_text == "true", "True")
             .when(json_text == "false", "False")
-            .when(json_text.startswith("["), clean_cell(list_text(value.cast("array<string>"))))
-            .otherwise(clean_cell(value.cast("string")))
+            .otherwise(bind(text, clean_cell))
         )
 
     return bind(F.to_json(value), spell)

@@ -36,8 +36,6 @@ SHEET_FORMATS = (
     DateFormat("day_first", rf"(\d\d?)/({_MONTH})/({_YEAR}){_SHEET_TIME}", "$3-$2-$1$4"),
 )
 
-_EPOCH = datetime(1970, 1, 1)
-
 
 def parse_timestamp(text: Column, formats: Sequence[DateFormat] = SHEET_FORMATS) -> Column:
     """The time as written, offset ignored, under the first format giving a real date."""
@@ -65,11 +63,6 @@ def whole_seconds(start: Column, end: Column) -> Column:
     return (end - start).cast("bigint")
 
 
-def epoch_micros(time: Column) -> Column:
-    """Microseconds since 1970 on the wall clock."""
-    return F.call_function("div", time - wall_clock(_EPOCH), F.lit(timedelta(microseconds=1)))
-
-
 def period_number(time: Column, length: timedelta) -> Column:
     """Number the consecutive periods of one length, so that equal numbers mean close times."""
     return F.call_function("div", time - wall_clock(datetime.min), F.lit(length))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,8 +35,11 @@ SIGNALS = (
 _WORKING_HOURS = (6, 21)
 _BURST_TIME = timedelta(minutes=5)
 
-# The median of a squared standard normal variable.
-_NORMAL_MEDIAN_SQUARE = 0.455
+# A seller's rate is judged as if they had also made this many perfectly average sales.
+_PRIOR_SALES = 5
+
+# The distance between the quartiles of a standard normal variable.
+_NORMAL_SPREAD = 1.349
 
 
 def flag_sales(sales: DataFrame, registrations: DataFrame) -> DataFrame:
@@ -95,11 +100,8 @@ def score_sellers(flags: DataFrame) -> DataFrame:
         *(F.try_divide(F.sum(f"{name}.hits"), F.sum(f"{name}.judged")) for name in SIGNALS)
     ).first()
     deviations = [_standard_errors(name, norm or 0.0) for name, norm in zip(SIGNALS, norms)]
-    medians = sellers.agg(*(F.percentile_approx(each**2, 0.5) for each in deviations)).first()
-    excesses = [
-        F.greatest(each / max((median or 0.0) / _NORMAL_MEDIAN_SQUARE, 1.0) ** 0.5, F.lit(0.0))
-        for each, median in zip(deviations, medians)
-    ]
+    quartiles = sellers.agg(*(F.percentile_approx(z, [0.25, 0.5, 0.75]) for z in deviations)).first()
+    excesses = list(map(_excess, deviations, quartiles))
 
     strongest = F.array_position(F.array(*excesses), F.greatest(*excesses)).cast("int")
     score = F.sqrt(sum(excess**2 for excess in excesses))
@@ -126,5 +128,13 @@ def _rate(signal: str) -> Column:
 
 def _standard_errors(signal: str, norm: float) -> Column:
     """On the arcsine scale, the standard error of a rate depends only on the number of sales."""
-    difference = F.asin(F.sqrt(_rate(signal))) - F.asin(F.sqrt(F.lit(norm)))
-    return 2 * F.sqrt(f"{signal}.judged") * difference
+    sales = F.col(signal)["judged"] + _PRIOR_SALES
+    rate = (F.col(signal)["hits"] + _PRIOR_SALES * norm) / sales
+    return 2 * F.sqrt(sales) * (F.asin(F.sqrt(rate)) - math.asin(math.sqrt(norm)))
+
+
+def _excess(deviation: Column, quartiles: Sequence[float] | None) -> Column:
+    """How far a deviation lies above that of the middle seller, if it does."""
+    lower, middle, upper = quartiles or (0.0, 0.0, 0.0)
+    widening = max((upper - lower) / _NORMAL_SPREAD, 1.0)
+    return F.greatest((deviation - max(middle, 0.0)) / widening, F.lit(0.0))

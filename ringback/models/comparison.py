@@ -89,7 +89,7 @@ def candidate_pairs(profiles: DataFrame) -> DataFrame:
     pairs = _pair_with_anchor(profiles, F.explode(F.array_compact(F.concat(whole_fields, single_words))))
     own = F.struct(*profiles.columns)
     repeated = profiles.where(F.col("records") > 1).select(own.alias("a"), own.alias("b"))
-    return _compare(pairs.distinct().union(repeated))
+    return _compare(pairs.union(repeated))
 
 
 def chance_agreement(profiles: DataFrame, count: int) -> dict[str, dict[str, float]]:
@@ -124,14 +124,22 @@ def _pair_with_anchor(profiles: DataFrame, block: Column) -> DataFrame:
     A block of n profiles gives n - 1 pairs rather than n². Two members that both match the
     anchor still end up as one customer, and two that do not meet again in a narrower block.
     """
-    members = profiles.select(block.alias("block"), F.struct(*profiles.columns).alias("b"))
+    # Only hashes are shuffled once per block. A collision merely adds a pair to be compared.
+    handle = F.xxhash64("profile")
+    members = profiles.select(block.alias("block"), handle.alias("member"))
+    members = members.withColumn("block", F.xxhash64("block"))
     anchors = (
         members.groupBy("block")
-        .agg(F.min_by("b", "b.profile").alias("a"), F.count("*").alias("size"))
+        .agg(F.min("member").alias("anchor"), F.count("*").alias("size"))
         .where(F.col("size") > 1)
     )
-    pairs = skew_join(members, anchors, ["block"], spread_by=["b.profile"])
-    return pairs.where(F.col("a.profile") != F.col("b.profile")).select("a", "b")
+    pairs = skew_join(members, materialize(anchors, "anchors"), ["block"], spread_by=["member"])
+    pairs = pairs.where(F.col("anchor") != F.col("member")).select("anchor", "member").distinct()
+    pairs = materialize(pairs, "anchored-pairs")
+
+    whole = profiles.select(handle, F.struct(*profiles.columns))
+    anchored = skew_join(pairs, whole.toDF("anchor", "a"), ["anchor"], spread_by=["member"])
+    return anchored.join(whole.toDF("member", "b"), "member").select("a", "b")
 
 
 def _compare(pairs: DataFrame) -> DataFrame:

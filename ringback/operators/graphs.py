@@ -13,6 +13,8 @@ from ringback.operators.columns import stack
 from ringback.operators.joins import lookup, skew_join
 from ringback.sources.scratch import materialize, materialize_counted, materialize_measured
 
+_MERGES_PER_WRITE = 3
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Give each ``node`` the least node of its ``component``, and the ``component_size``.
@@ -29,13 +31,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         half_moved = _relabel(edges, "a", merge, "b")
         edges, remaining = _distinct_edges(_relabel(half_moved, "b", merge, "a", edges))
 
-    roots = nodes.select("node", F.col("node").alias("leader"))
-    if merges:
-        overall = merges.pop()
-        for merge in reversed(merges):
-            overall = materialize(_relabel(merge, "leader", overall, "node"), "merged-nodes")
-        roots = _relabel(roots, "leader", overall, "node")
-    roots = materialize(roots, "component-roots")
+    # Compose the merges from the last and smallest back to the first, a few per written table.
+    merges.insert(0, nodes.select("node", F.col("node").alias("leader")))
+    while len(merges) > 1:
+        composed, *later = merges[-_MERGES_PER_WRITE:]
+        for merge in later:
+            composed = _relabel(composed, "leader", merge, "node")
+        merges[-_MERGES_PER_WRITE:] = [materialize(composed, "merged-nodes")]
+
+    (roots,) = merges
     components = roots.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("component_size")
     )

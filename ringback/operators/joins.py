@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from ringback.operators.partitioning import fits_broadcast, shuffle_width
 
+# Salts land on tasks by hash. Portions well below a task's share keep their collisions harmless.
+_PORTIONS_PER_TASK = 4
+
 
 def skew_join(
     left: DataFrame,
@@ -98,14 +101,14 @@ def _salt(
 
 
 def _salt_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys too frequent for one task, with the number of tasks that each should get.
+    """The keys with more than one portion of the rows, and how many portions each makes.
 
-    Fewer keys than there are tasks can each exceed one task's share, which bounds the result.
+    There are fewer such keys than there are portions, which bounds the broadcast.
     """
-    tasks = shuffle_width(rows.sparkSession)
+    portions = _PORTIONS_PER_TASK * shuffle_width(rows.sparkSession)
     counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
     total = counts.agg(F.sum("_rows")).scalar()
-    frequent = counts.orderBy(F.desc("_rows"), *keys).limit(tasks)
+    frequent = counts.orderBy(F.desc("_rows"), *keys).limit(portions)
     return frequent.select(
-        F.struct(*keys).alias("_key"), F.ceil(F.col("_rows") * tasks / total).alias("_salts")
+        F.struct(*keys).alias("_key"), F.ceil(F.col("_rows") * portions / total).alias("_salts")
     ).where(F.col("_salts") > 1)

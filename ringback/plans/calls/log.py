@@ -15,7 +15,7 @@ def current_calls(calls: DataFrame) -> DataFrame:
     return latest_per_key(calls, ["id"], ["updated_at"])
 
 
-def dials(calls: DataFrame) -> DataFrame:
+def dial_rows(calls: DataFrame) -> DataFrame:
     """The ``id``, cleaned ``phone`` and ``created_at`` of the rows that have all three."""
     usable = calls.where(has_digits(F.col("phone")) & F.col("created_at").isNotNull())
     return usable.select("id", digits_only(F.col("phone")).alias("phone"), "created_at")

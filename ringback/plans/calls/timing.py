@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ringback.functions.dates import period_number
+from ringback.functions.phones import phone_key
 from ringback.operators.columns import stack
 from ringback.operators.sequences import running_min, running_sum, scan
+from ringback.plans.calls.log import dial_rows
+from ringback.sources.catalog import Sources
 from ringback.sources.scratch import materialize
 
 SESSION_GAP = timedelta(minutes=30)
@@ -50,11 +53,18 @@ def merge_sessions(sessions: DataFrame, gap: timedelta = SESSION_GAP) -> DataFra
     )
 
 
+def openings(sales: DataFrame) -> DataFrame:
+    """The ``sale_id``, cleaned ``phone`` and ``created_at`` of the sales that have that time."""
+    return sales.where(F.col("created_at").isNotNull()).select(
+        F.col("id").alias("sale_id"), phone_key(F.col("main_contact")).alias("phone"), "created_at"
+    )
+
+
 def follow_up(sales: DataFrame, dials: DataFrame, within: timedelta = FOLLOW_UP_TIME) -> DataFrame:
     """Add to each sale the distinct calls to its phone in the time ``within`` after it opened.
 
-    ``sales`` has ``sale_id``, ``phone`` and ``created_at``. Instead of pairing sales with calls,
-    one sweep backwards in time counts a call in when it is met and out when it leaves reach.
+    ``sales`` are as made by :func:`openings`. Instead of pairing sales with calls, one sweep
+    backwards in time counts a call in when it is met and out when it leaves reach.
     """
     moments = stack(
         [
@@ -83,6 +93,17 @@ def follow_up(sales: DataFrame, dials: DataFrame, within: timedelta = FOLLOW_UP_
     )
 
 
+def redial_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bursts of calls to each phone, computed from the whole log at once."""
+    return merge_sessions(dial_bursts(dial_rows(Sources.from_folder(spark, data_dir).calls).distinct()))
+
+
+def sale_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calls within three days of each sale, computed from the whole tables at once."""
+    sources = Sources.from_folder(spark, data_dir)
+    return follow_up(openings(sources.sales()), dial_rows(sources.calls)).drop("phone", "created_at")
+
+
 def _coverage_steps(dials: DataFrame, within: timedelta) -> DataFrame:
     """A ``step`` of +1 at the last, and -1 just before the first, opening time that a call covers.
 

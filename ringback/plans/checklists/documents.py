@@ -47,9 +47,9 @@ def convert_documents(cases: DataFrame) -> DataFrame:
 
 def checklist_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the cases with an unreadable checklist, and return the reason for each."""
-    quarantine = Table(spark, scratch_path(spark, "checklist-quarantine"))
-    quarantine.replace(unreadable_checklists(Sources.from_folder(spark, data_dir).cases))
-    return quarantine.read().select(
+    failing = unreadable_checklists(Sources.from_folder(spark, data_dir).cases)
+    quarantined = Table(spark, scratch_path(spark, "checklist-quarantine")).replace(failing)
+    return quarantined.select(
         F.col("id").alias("sale_id"), "reason", F.substring("metadata", 1, 200).alias("excerpt")
     )
 

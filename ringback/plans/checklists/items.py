@@ -13,7 +13,7 @@ from ringback.operators.columns import collect_headings, column_name, require_di
 from ringback.operators.partitioning import spread
 from ringback.operators.summaries import subtotals
 from ringback.sources.catalog import Sources
-from ringback.sources.scratch import materialize, scratch_path
+from ringback.sources.scratch import scratch_path
 from ringback.sources.tables import Table
 
 # The items that the master call sheet draws on. They always have columns.
@@ -33,6 +33,11 @@ def item_columns(items: Iterable[str]) -> list[str]:
     return [item_column(item, field) for item in items for field in HEADINGS]
 
 
+def item_cells(checklist: Column, items: Iterable[str]) -> list[Column]:
+    """The values of a parsed checklist for the columns of :func:`item_columns`."""
+    return [checklist[item][field] for item in items for field in HEADINGS]
+
+
 def with_required(items: Iterable[str]) -> tuple[str, ...]:
     """The required items, followed by the other given ones in sorted order."""
     return (*REQUIRED_ITEMS, *sorted(set(items) - set(REQUIRED_ITEMS)))
@@ -44,6 +49,12 @@ def with_checklist(cases: DataFrame) -> DataFrame:
     return parsed.drop("metadata")
 
 
+def distinct_items(cases: DataFrame) -> DataFrame:
+    """Each ``item`` name that occurs in a usable checklist."""
+    documents = spread(cases.select("id", "metadata"), "id")
+    return documents.select(F.explode(item_names(F.col("metadata"))).alias("item")).distinct()
+
+
 def unnest_items(cases: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """One row per case and item name, with the ``carried`` columns of the case."""
     entries = spread(cases.select("id", "metadata", *carried), "id").select(
@@ -59,25 +70,17 @@ def unnest_items(cases: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def widen_checklist(rows: DataFrame, items: Sequence[str]) -> DataFrame:
-    """Replace ``checklist`` by two columns per item, failing if any column names collide."""
-    kept = [name for name in rows.columns if name != "checklist"]
-    require_distinct([*kept, *item_columns(items)])
-    checklist = F.col("checklist")
-    cells = (
-        checklist[item][field].alias(item_column(item, field))
-        for item in items
-        for field in HEADINGS
-    )
-    return rows.select("*", *cells).drop("checklist")
-
-
 def flatten_checklists(cases: DataFrame) -> tuple[DataFrame, tuple[str, ...]]:
-    """Widen by every item that occurs in the data; returns the table and those items."""
-    parsed = materialize(with_checklist(cases), "parsed-checklists")
-    names = parsed.select(F.explode(F.map_keys("checklist")).alias("item")).distinct()
-    items = with_required(row.item for row in collect_headings(names))
-    return widen_checklist(parsed, items), items
+    """Replace ``metadata`` by two columns for every item in the data; also returns those items.
+
+    Raises :class:`ColumnNameError` if two columns would have the same name.
+    """
+    items = with_required(row.item for row in collect_headings(distinct_items(cases)))
+    kept = cases.drop("metadata").columns
+    require_distinct([*kept, *item_columns(items)])
+    parsed = spread(cases, "id").withColumn("metadata", parse_checklist(F.col("metadata")))
+    wide = parsed.select(*map(named, kept), *item_cells(F.col("metadata"), items))
+    return wide.toDF(*kept, *item_columns(items)), items
 
 
 def rate_items(sales: DataFrame) -> DataFrame:
@@ -109,10 +112,9 @@ def checklist_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def checklist_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the cases with two columns per checklist item, and return the required items."""
     wide, items = flatten_checklists(Sources.from_folder(spark, data_dir).cases)
-    table = Table(spark, scratch_path(spark, "checklist-columns"))
-    table.replace(wide)
+    published = Table(spark, scratch_path(spark, "checklist-columns")).replace(wide)
     filled = F.array_size(F.array_compact(F.array(*map(named, item_columns(items)))))
-    return table.read().select(
+    return published.select(
         F.col("id").alias("sale_id"), *item_columns(REQUIRED_ITEMS), filled.alias("filled_cells")
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ringback.functions.phones import digits_only, has_digits
 from ringback.operators.columns import stack
 from ringback.operators.sequences import Running, scan
-from ringback.plans.calls.log import dials
+from ringback.plans.calls.log import dial_rows
 from ringback.plans.customers.directory import PHONE_SOURCES
 from ringback.sources.catalog import Sources
 from ringback.sources.scratch import materialize
@@ -26,7 +26,7 @@ def estimate_reach(calls: DataFrame) -> DataFrame:
     The calls are read once, into a sketch per day. Longer periods are unions of those sketches.
     """
     days = (
-        dials(calls)
+        dial_rows(calls)
         .groupBy(F.col("created_at").cast("date").alias("call_date"))
         .agg(F.count("*").alias("row_count"), F.hll_sketch_agg("phone", _SKETCH_BITS).alias("phones"))
     )
@@ -38,7 +38,7 @@ def estimate_reach(calls: DataFrame) -> DataFrame:
         .groupBy("call_date")
         .agg(F.hll_sketch_estimate(F.hll_union_agg("phones")).alias("phones_30d"))
     )
-    so_far = Running(F.col("phones"), _union_or_null, F.hll_union)
+    so_far = Running(F.col("phones"), F.hll_union_agg, _unite)
     return (
         scan(days, [], ["call_date"], so_far=so_far)
         .join(trailing, "call_date")
@@ -89,6 +89,6 @@ def approx_source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimate_overlap(Sources.from_folder(spark, data_dir))
 
 
-def _union_or_null(sketch: Column) -> Column:
-    # The union of no sketches would be an empty one of another size, which cannot be merged.
-    return F.when(F.count(sketch) > 0, F.hll_union_agg(sketch))
+def _unite(earlier: Column, own: Column) -> Column:
+    # The union of no sketches is an empty one of the default size, which would not merge.
+    return F.when(F.hll_sketch_estimate(earlier) > 0, F.hll_union(earlier, own)).otherwise(own)

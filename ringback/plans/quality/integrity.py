@@ -102,5 +102,4 @@ def source_integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the rows that fail a check, and return the tally of each check."""
     sources = Sources.from_folder(spark, data_dir)
     findings = Table(spark, scratch_path(spark, "integrity-findings"))
-    findings.replace(find_violations(sources))
-    return summarize_violations(sources, findings.read())
+    return summarize_violations(sources, findings.replace(find_violations(sources)))

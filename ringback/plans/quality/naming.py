@@ -5,24 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringback.functions.checklists import item_names
 from ringback.operators.columns import IDENTIFIER_BYTES, column_name_of, stack
-from ringback.operators.partitioning import spread
 from ringback.operators.summaries import with_group_total
-from ringback.plans.checklists.items import HEADINGS
+from ringback.plans.checklists.items import HEADINGS, distinct_items
 from ringback.sources.catalog import Sources
 from ringback.sources.scratch import materialize
 
 
 def source_headings(questions: DataFrame, cases: DataFrame) -> DataFrame:
     """Each ``source_text`` that can become a column, with its ``origin``."""
-    items = spread(cases.select("id", "metadata"), "id").select(
-        F.explode(item_names(F.col("metadata"))).alias("item")
-    )
     item_headings = F.array(*(F.format_string(heading, "item") for heading in HEADINGS.values()))
     texts = {
         "question": questions.select("question").dropna().distinct(),
-        "checklist": items.distinct().select(F.explode(item_headings)),
+        "checklist": distinct_items(cases).select(F.explode(item_headings)),
         "record": cases.sparkSession.tvf.explode(F.lit(cases.columns)),
     }
     return stack(

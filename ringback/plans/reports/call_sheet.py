@@ -11,7 +11,8 @@ from ringback.functions.labels import FULLY_VERIFIED, NON_ANSWERS, standard_coun
 from ringback.functions.text import fold
 from ringback.operators.ranking import first_per_key
 from ringback.operators.summaries import subtotals, with_group_total
-from ringback.plans.warehouse.master import load_master
+from ringback.plans.warehouse.master import master_from
+from ringback.sources.catalog import Sources
 
 
 def rate_verifications(master: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -137,27 +138,27 @@ def build_status_periods(master: DataFrame) -> DataFrame:
 
 def verification_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verification and serial confirmation rates by country and month of sale."""
-    return rate_verifications(load_master(spark, data_dir))
+    return rate_verifications(master_from(Sources.from_folder(spark, data_dir)))
 
 
 def agent_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Call agents ranked each month by verified customers."""
-    return score_agents(load_master(spark, data_dir))
+    return score_agents(master_from(Sources.from_folder(spark, data_dir)))
 
 
 def fuel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main cooking fuel of verified households per country."""
-    return mix_fuels(load_master(spark, data_dir))
+    return mix_fuels(master_from(Sources.from_folder(spark, data_dir)))
 
 
 def serial_mismatch_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why the serials given on calls differ from the recorded ones, per call sheet."""
-    return explain_mismatches(load_master(spark, data_dir))
+    return explain_mismatches(master_from(Sources.from_folder(spark, data_dir)))
 
 
 def status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of each phone's verification status, with validity periods."""
-    return build_status_periods(load_master(spark, data_dir))
+    return build_status_periods(master_from(Sources.from_folder(spark, data_dir)))
 
 
 def _is_verified() -> Column:

@@ -12,7 +12,7 @@ from ringback.functions.text import null_if_skipped
 from ringback.operators.columns import stack
 from ringback.operators.joins import lookup
 from ringback.operators.summaries import subtotals
-from ringback.plans.calls.log import dials
+from ringback.plans.calls.log import dial_rows
 from ringback.sources.catalog import Sources
 
 
@@ -60,7 +60,7 @@ def build_funnel(sources: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
     # A sale was called if the last call to its phone is not older than the sale.
     phones = (
-        stack([dials(sources.calls), surveyed_phones])
+        stack([dial_rows(sources.calls), surveyed_phones])
         .groupBy("phone")
         .agg(F.max("created_at").alias("last_called_at"), F.max("responded").alias("responded"))
     )

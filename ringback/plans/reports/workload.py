@@ -13,7 +13,7 @@ from ringback.operators.columns import stack
 from ringback.operators.ranking import top_per_key
 from ringback.operators.sequences import as_of_join
 from ringback.operators.summaries import cumulative_counts, exact_percentile
-from ringback.plans.calls.log import dials
+from ringback.plans.calls.log import dial_rows
 from ringback.plans.warehouse.detail import Layout, build_detail
 from ringback.sources.catalog import Sources
 
@@ -26,7 +26,7 @@ def measure_waits(sales: DataFrame, calls: DataFrame) -> DataFrame:
         "id", "survey_region", "created_at", phone_key(F.col("main_contact")).alias("phone")
     )
     called = as_of_join(
-        opened, dials(calls).drop("id"), "phone", "created_at", "id", into="call", forward=True
+        opened, dial_rows(calls).drop("id"), "phone", "created_at", "id", into="call", forward=True
     )
     waits = called.select(
         "survey_region",

@@ -7,6 +7,6 @@ SELECT
     count(DISTINCT answer) + max((answer IS NULL)::INT) AS distinct_answers,
     arg_min_null(answer, response_id) AS first_answer,
     arg_max_null(answer, response_id) AS last_answer
-FROM {{reported_answers}}
+FROM {{survey_answer_rows}}
 GROUP BY raw_phone, question
 HAVING count(*) > 1

@@ -159,11 +159,24 @@ def attach_by_digits(sales: DataFrame, answers: DataFrame) -> DataFrame:
     return joined.select("sale_id", "question", "phone", "answer", "recovered")
 
 
+def survey_answer_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reported response with its question and phone, before any is chosen or pivoted."""
+    return join_answers(Sources.from_folder(spark, data_dir))
+
+
+def survey_respondents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recent contacts who responded to a reported question, each listed once."""
+    sources = Sources.from_folder(spark, data_dir)
+    questions = select_questions(sources.questions).select(F.col("id").alias("survey_question_id"))
+    responses = keep_matching(sources.responses, questions, "survey_question_id", ["id"])
+    responders = responses.select(F.col("contact_id").alias("id")).distinct()
+    return since_cutoff(sources.contacts).join(responders, "id", "left_semi").drop("created_at")
+
+
 def survey_answers_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the table of answers by phone and question, and return its cells."""
-    table = Table(spark, scratch_path(spark, "survey-answers"))
-    table.replace(widen_answers(join_answers(Sources.from_folder(spark, data_dir))))
-    return unpivot_answers(table.read())
+    wide = widen_answers(join_answers(Sources.from_folder(spark, data_dir)))
+    return unpivot_answers(Table(spark, scratch_path(spark, "survey-answers")).replace(wide))
 
 
 def answer_conflicts(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:

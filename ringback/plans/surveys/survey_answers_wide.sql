@@ -1,5 +1,5 @@
 -- Every respondent phone with every answered question, and the latest answer if there is one.
-WITH answers AS {{reported_answers}},
+WITH answers AS {{survey_answer_rows}},
 cells AS (
     SELECT raw_phone, unnest((SELECT list(DISTINCT question) FROM answers)) AS question
     FROM (SELECT DISTINCT raw_phone FROM answers)

@@ -57,8 +57,7 @@ def roll_forward(archive: Table, finished: DataFrame) -> int:
 def archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the archive file into a table, and report the state of each sheet."""
     table = Table(spark, scratch_path(spark, "archive"))
-    table.replace(Sources.from_folder(spark, data_dir).archive)
-    return describe_sheets(table.read())
+    return describe_sheets(table.replace(Sources.from_folder(spark, data_dir).archive))
 
 
 def archive_roll_forward(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:

@@ -124,8 +124,7 @@ def detail_incremental_update(
     sources = Sources.from_folder(spark, data_dir)
     earlier = sources_before(sources, since)
     table = detail_table(spark, scratch_path(spark, "verification-detail"))
-    table.replace(build_detail(earlier, discover_layout(earlier)))
-    before = table.read()
+    before = table.replace(build_detail(earlier, discover_layout(earlier)))
     update_detail(table, sources, since)
     columns = ["id", "updated_at", *_CUSTOMER_COLUMNS, _CAPTURED_SERIAL]
     return label_merge_actions(before, table.read(), columns)

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import StringType, StructType
 
 from ringback.config import DEFAULT_RULES, Rules
 from ringback.functions.checklists import checklist_problem, item_names, parse_checklist
@@ -33,12 +33,7 @@ from ringback.operators.joins import lookup
 from ringback.operators.partitioning import shuffle_width, spread
 from ringback.operators.ranking import latest_per_key
 from ringback.plans.calls.dispositions import RECORD_COLUMNS, newest_pairs
-from ringback.plans.checklists.items import (
-    REQUIRED_ITEMS,
-    item_columns,
-    widen_checklist,
-    with_required,
-)
+from ringback.plans.checklists.items import REQUIRED_ITEMS, item_cells, item_columns, with_required
 from ringback.plans.surveys.answers import (
     count_repeats,
     join_answers,
@@ -121,26 +116,34 @@ def build_detail(
     require_distinct(columns)
 
     leaders = sources.registrations.select(
-        F.col("id").alias("survey_id"), F.col("team_leader").alias("_registered_leader")
+        F.col("id").alias("survey_id"), F.col("team_leader").alias("registered_leader")
     )
     records = newest_records(sources.calls, sales, rules)
     records = lookup(records, leaders, "survey_id", ["phone"], key_source=sales)
-    records = records.withColumnsRenamed(
-        {"sale_id": "_sale_id", "is_call": "_is_call", "name": "_name"}
-    )
     if layout.questions:
         records = records.join(_answers_by_phone(sources, layout, rules), "phone", "left")
+
+    # Values with names from the data travel in arrays, where they cannot clash with a column.
+    sale_fields = sales.select(
+        F.col("id").alias("sale_id"),
+        *(name for name in RECORD_COLUMNS if name != "survey_id"),
+        "metadata",
+        F.array(*(as_text(named(field.name), field.dataType) for field in extras)).alias("extras"),
+    )
     # This is the shuffle that the join needs anyway. Fixing its width keeps the costly parsing
     # that follows from being coalesced into a few tasks.
-    records = records.repartition(shuffle_width(sales.sparkSession), "_sale_id").join(
-        sales.drop("updated_at", "survey_id").withColumnRenamed("id", "_sale_id"), "_sale_id"
-    )
-
-    detail = _as_clean_text(records, extras, rules)
+    records = records.repartition(shuffle_width(sales.sparkSession), "sale_id")
+    records = records.join(sale_fields, "sale_id")
     if layout.items:
-        parsed = detail.withColumn("checklist", parse_checklist(F.col("metadata")))
-        detail = widen_checklist(parsed, layout.items)
-    return detail.select(*map(named, columns))
+        records = records.withColumn("checklist", parse_checklist(F.col("metadata")))
+
+    from_sale = ~F.col("is_call")
+    return records.select(
+        *_fixed_cells(records.schema, rules),
+        *(F.col("answers")[place] for place in range(len(layout.questions))),
+        *item_cells(F.col("checklist"), layout.items),
+        *(F.when(from_sale, clean_cell(F.col("extras")[place])) for place in range(len(extras))),
+    ).toDF(*columns)
 
 
 def newest_records(calls: DataFrame, sales: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -179,8 +182,8 @@ def verification_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the full detail, and return the columns that are always present."""
     sources = Sources.from_folder(spark, data_dir)
     table = detail_table(spark, scratch_path(spark, "verification-detail"))
-    table.replace(build_detail(sources, discover_layout(sources)))
-    return table.read().select(*CORE_LAYOUT.columns)
+    published = table.replace(build_detail(sources, discover_layout(sources)))
+    return published.select(*CORE_LAYOUT.columns)
 
 
 def _count_items(sales: DataFrame) -> DataFrame:
@@ -200,34 +203,30 @@ def _count_items(sales: DataFrame) -> DataFrame:
 
 
 def _answers_by_phone(sources: Sources, layout: Layout, rules: Rules) -> DataFrame:
-    """One row of cleaned answers per phone; of ``+1`` and ``1``, the latter's."""
+    """Each phone's cleaned ``answers`` in layout order; of ``+1`` and ``1``, the latter's."""
     answers = join_answers(sources, rules, label=column_name_of(F.col("question")))
-    wide = pivot_answers(answers, {name: name for name in layout.questions})
-    return latest_per_key(wide, ["phone"], ["raw_phone"]).select(
-        "phone", *(clean_cell(named(name)).alias(name) for name in layout.questions)
-    )
-
-
-def _as_clean_text(records: DataFrame, extras: list[StructField], rules: Rules) -> DataFrame:
-    is_call = F.col("_is_call")
-    first_name, last_name = split_name(F.col("_name"))
-    records = records.withColumns(
-        {
-            "first_name": F.when(is_call, first_name).otherwise(F.col("first_name")),
-            "last_name": F.when(is_call, last_name).otherwise(F.col("last_name")),
-        }
-    )
-
-    def spelled(field: StructField) -> Column:
-        text = as_text(named(field.name), field.dataType)
-        return clean_cell(text) if field.dataType == StringType() or field in extras else text
-
-    cells = {name: spelled(records.schema[name]) for name in ("id", "updated_at", *RECORD_COLUMNS)}
-    cells |= {field.name: F.when(~is_call, spelled(field)) for field in extras}
-    cells |= {
-        "survey_id": clean_id(cells["survey_id"]),
+    slots = {question: f"answer_{place}" for place, question in enumerate(layout.questions)}
+    cleaned = F.array(*(clean_cell(F.col(slot)) for slot in slots.values()))
+    wide = latest_per_key(pivot_answers(answers, slots), ["phone"], ["raw_phone"])
+    return wide.select("phone", cleaned.alias("answers"))
+
+
+def _fixed_cells(schema: StructType, rules: Rules) -> list[Column]:
+    """The fixed columns of a winner joined to its sale, as cleaned text."""
+    is_call = F.col("is_call")
+    caller = dict(zip(("first_name", "last_name"), split_name(F.col("name"))))
+
+    def spelled(name: str) -> Column:
+        value, data_type = F.col(name), schema[name].dataType
+        if name in caller:
+            value = F.when(is_call, caller[name]).otherwise(value)
+        return clean_cell(value) if data_type == StringType() else as_text(value, data_type)
+
+    special = {
+        "phone": F.col("phone"),
+        "survey_id": clean_id(spelled("survey_id")),
         "country": standard_country(F.col("country"), rules),
-        "team_leader": F.coalesce(cells["team_leader"], "_registered_leader"),
+        "team_leader": F.coalesce(spelled("team_leader"), "registered_leader"),
         "source_callsheet": F.when(is_call, rules.call_label).otherwise(rules.sale_label),
     }
-    return records.withColumns(cells)
+    return [special[name] if name in special else spelled(name) for name in FIXED_COLUMNS]

@@ -1,32 +1,11 @@
 -- The newest sale or call per phone as text, with its fuel answer and required checklist items.
-WITH sales AS {{sale_rows}},
-candidates AS (
-    SELECT *, id AS sale_id, 'SALE' AS source_callsheet FROM sales
-    UNION ALL
-    SELECT
-        s.* REPLACE (
-            c.id AS id,
-            c.updated_at AS updated_at,
-            regexp_extract(c.name, '^[^ ]*') AS first_name,
-            if(contains(c.name, ' '), substr(c.name, strpos(c.name, ' ') + 1), NULL) AS last_name
-        ),
-        s.id,
-        'CALL'
-    FROM calls_report_accumulated c
-    JOIN sales s ON s.main_contact = c.phone
-    WHERE c.created_at > TIMESTAMP '2025-01-01'
-),
-winners AS (
+WITH winners AS (
     SELECT
         * EXCLUDE (updated_at, submission_time, created_at, last_call_time, is_verified),
         replace(strftime(COLUMNS('_(at|time)$'), '%Y-%m-%d %H:%M:%S.%f'), '.000000', ''),
         CASE is_verified WHEN true THEN 'True' WHEN false THEN 'False' END AS is_verified
-    FROM candidates c
+    FROM {{winning_records}}
     LEFT JOIN {{country_names}} ON raw_country = country
-    QUALIFY row_number() OVER (
-        PARTITION BY digits
-        ORDER BY c.updated_at DESC NULLS LAST, source_callsheet, id DESC, sale_id DESC
-    ) = 1
 ),
 texts AS (SELECT regexp_replace(nullif(COLUMNS(*)::VARCHAR, 'blank'), '^\[''(.*)''\]$', '\1') FROM winners),
 fuels AS (

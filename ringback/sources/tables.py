@@ -82,9 +82,10 @@ class Table:
             raise FileNotFoundError(f"Nothing has been published to {self.path}")
         return self._read_files([self._root.child(name) for name in head.folders], head.schema)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Replace all rows and columns."""
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Replace all rows and columns, and return the table as read back."""
         self._commit(rows, self._head(), keep_earlier=False)
+        return self.read()
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows. Columns that are new to the table are null in its earlier rows."""

@@ -27,7 +27,7 @@ _STATE_SETTINGS = {
 
 
 class StreamJob(ABC):
-    """A stream job. Its ``home`` folder holds its checkpoint and the tables that it maintains.
+    """A stream job. Its ``home`` folder holds its inbox, its checkpoint and its tables.
 
     Attributes:
         reads: The source tables that arrive as streams; all others are read as they stand.
@@ -57,18 +57,19 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The stored result so far."""
 
-    def start(
-        self, inbox: str, interval: str | None = None, max_batch_bytes: int = 64 << 30
-    ) -> StreamingQuery:
-        """Consume the Parquet files that land under ``<inbox>/<table>``, from where it left off.
+    def start(self, interval: str | None = None, max_batch_bytes: int = 64 << 30) -> StreamingQuery:
+        """Consume the Parquet files under ``<home>/inbox/<table>``, from where the job left off.
 
         With an ``interval`` such as ``"1 minute"`` the query keeps running. Without one it stops
         when it has caught up.
         """
+        home = Folder(self.spark, self.home)
+        for table in self.reads:
+            home.create_folder(f"inbox/{table}")
         streams = (
             self.spark.readStream.schema(SCHEMAS[table])
             .options(recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes)
-            .parquet(f"{inbox}/{table}")
+            .parquet(home.child(f"inbox/{table}"))
             for table in self.reads
         )
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -99,14 +100,13 @@ def backfill(job: StreamJob, deliveries: int = 3) -> None:
         delivery = F.pmod(F.xxhash64(*columns), deliveries).alias("delivery")
         history = job.sources.table(table).select(*columns, delivery)
         history.write.partitionBy("delivery").parquet(home.child(f"history/{table}"))
-        home.create_folder(f"inbox/{table}")
 
     for number in range(deliveries):
         for table in job.reads:
             waiting = f"history/{table}/delivery={number}"
             if home.has(waiting):
                 home.move(waiting, f"inbox/{table}/history-{number}")
-        job.start(home.child("inbox")).awaitTermination()
+        job.start().awaitTermination()
 
 
 def backfilled(kind: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,8 @@ from ringback.functions.phones import digits_only, phone_key
 from ringback.functions.serials import captured_serial, recorded_serial
 from ringback.operators.columns import stack
 from ringback.operators.joins import keep_matching, lookup
-from ringback.plans.calls.log import dials
-from ringback.plans.calls.timing import FOLLOW_UP_TIME, follow_up
+from ringback.plans.calls.log import dial_rows
+from ringback.plans.calls.timing import FOLLOW_UP_TIME, follow_up, openings
 from ringback.plans.checklists.items import unnest_items
 from ringback.sources import schemas
 from ringback.sources.catalog import only_sales
@@ -81,10 +81,7 @@ class SaleFollowUp(StreamJob):
         return Table(self.spark, f"{self.home}/dials")
 
     def changes(self, cases: DataFrame, calls: DataFrame) -> DataFrame:
-        sales = only_sales(cases, self.rules).select(
-            F.col("id").alias("sale_id"), phone_key(F.col("main_contact")).alias("phone"), "created_at"
-        )
-        return stack([sales.where(F.col("created_at").isNotNull()), dials(calls)])
+        return stack([openings(only_sales(cases, self.rules)), dial_rows(calls)])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(batch, "new-sales-and-dials")

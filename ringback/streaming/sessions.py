@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringback.plans.calls.log import dials
+from ringback.plans.calls.log import dial_rows
 from ringback.plans.calls.timing import SESSION_GAP, dial_bursts, merge_sessions
 from ringback.sources import schemas
 from ringback.sources.scratch import materialize
@@ -27,7 +27,7 @@ class RedialSessions(StreamJob):
         return KeyedTable(self.spark, f"{self.home}/sessions", ["phone", "first_call_at"])
 
     def changes(self, calls: DataFrame) -> DataFrame:
-        return dials(calls).dropDuplicates()
+        return dial_rows(calls).dropDuplicates()
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         bursts = materialize(dial_bursts(batch), "new-bursts")

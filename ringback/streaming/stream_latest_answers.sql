@@ -6,5 +6,5 @@ SELECT
     arg_max_null(regexp_replace(nullif(a.answer, 'blank'), '^\[''(.*)''\]$', '\1'), a.response_id)
         AS answer,
     count(*) AS response_count
-FROM {{reported_answers}} a
+FROM {{survey_answer_rows}} a
 GROUP BY raw_phone, question
