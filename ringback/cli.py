@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date, datetime
 from pathlib import Path
 
@@ -62,63 +62,68 @@ def build_parser() -> argparse.ArgumentParser:
         epilog='A DB is a JSON file with "url" and any JDBC properties, such as "user".',
     )
     commands = parser.add_subparsers(dest="command", required=True)
+    for name, run, option_groups in (
+        ("refresh", _refresh, [_refresh_options, _source_options, _rule_options]),
+        ("update", _update, [_update_options, _warehouse_option, _source_options, _rule_options]),
+        ("export", _export, [_warehouse_option, _target_option]),
+        ("archive", _archive, [_warehouse_option, _target_option, _source_options]),
+        ("extract", _extract, [_extract_options, _target_option, _rule_options]),
+        ("stream", _stream, [_stream_options, _source_options, _rule_options]),
+        ("query", _query, [_query_options]),
+    ):
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        for add_options in option_groups:
+            add_options(command)
+    return parser
 
-    def command(name: str, run: Callable) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        subparser.set_defaults(run=run)
-        return subparser
 
-    job = command("refresh", _refresh)
-    _add_source_options(job)
-    _add_rule_options(job)
-    target = job.add_mutually_exclusive_group(required=True)
+def _refresh_options(parser: argparse.ArgumentParser) -> None:
+    target = parser.add_mutually_exclusive_group(required=True)
     target.add_argument("--warehouse", help="folder to publish the two tables in")
     target.add_argument("--warehouse-db", metavar="DB", help="database to publish them in")
-    job.add_argument(
+    parser.add_argument(
         "--after-load",
         action="append",
         default=[],
         metavar="SQL",
         help="statement to commit with each database load; {table} stands for the table",
     )
-    job.add_argument("--run-date", type=date.fromisoformat, help="default: today")
-
-    job = command("update", _update)
-    _add_source_options(job)
-    _add_rule_options(job)
-    job.add_argument("--warehouse", required=True, help="folder of an earlier refresh")
-    job.add_argument("--since", required=True, type=datetime.fromisoformat)
-
-    job = command("export", _export)
-    job.add_argument("--warehouse", required=True, help="folder of an earlier refresh")
-    job.add_argument("--target", required=True, help="folder of the export")
-
-    job = command("archive", _archive)
-    _add_source_options(job)
-    job.add_argument("--warehouse", required=True, help="folder of an earlier refresh")
-    job.add_argument("--target", required=True, help="folder of the stored archive")
-
-    job = command("extract", _extract)
-    _add_rule_options(job)
-    job.add_argument("--source-db", required=True, metavar="DB")
-    job.add_argument("--target", required=True, help="folder of the staging tables")
-
-    job = command("stream", _stream)
-    job.add_argument("job", choices=STREAM_JOBS)
-    _add_source_options(job)
-    _add_rule_options(job)
-    job.add_argument("--home", required=True, help="folder of its inbox, checkpoint and tables")
-    job.add_argument("--backfill", action="store_true", help="first feed it the source tables")
-    job.add_argument("--interval", help='keep running at this interval, such as "1 minute"')
-
-    job = command("query", _query)
-    job.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="%(choices)s")
-    job.add_argument("--source", required=True, help="folder of the source tables")
-    job.add_argument("--target", help="folder to publish the result in; default: show its start")
-    return parser
+    parser.add_argument("--run-date", type=date.fromisoformat, help="default: today")
+
+
+def _update_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument(
+        "--since", required=True, type=datetime.fromisoformat, help="earliest change to apply"
+    )
+
+
+def _extract_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--source-db", required=True, metavar="DB", help="database to copy from")
+
+
+def _stream_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("job", choices=STREAM_JOBS)
+    parser.add_argument("--home", required=True, help="folder of its inbox, checkpoint and tables")
+    parser.add_argument("--backfill", action="store_true", help="first feed it the source tables")
+    parser.add_argument("--interval", help='keep running at this interval, such as "1 minute"')
+
+
+def _query_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="%(choices)s")
+    parser.add_argument("--source", required=True, help="folder holding <table>.parquet")
+    parser.add_argument("--target", help="folder to publish the result in; default: show its start")
+
+
+def _warehouse_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--warehouse", required=True, help="folder of an earlier refresh")
+
+
+def _target_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--target", required=True, help="folder to publish in")
 
 
-def _add_source_options(parser: argparse.ArgumentParser) -> None:
+def _source_options(parser: argparse.ArgumentParser) -> None:
     group = parser.add_argument_group("sources")
     group.add_argument("--source", required=True, help="folder holding <table>.parquet")
     group.add_argument("--archive-file", help="the call-sheet archive, if it lies elsewhere")
@@ -126,7 +131,7 @@ def _add_source_options(parser: argparse.ArgumentParser) -> None:
     group.add_argument("--registrations-db", metavar="DB", help="read registrations from here")
 
 
-def _add_rule_options(parser: argparse.ArgumentParser) -> None:
+def _rule_options(parser: argparse.ArgumentParser) -> None:
     group = parser.add_argument_group("rules")
     group.add_argument(
         "--cutoff",

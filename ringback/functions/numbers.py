@@ -10,7 +10,7 @@ from ringback.functions.text import or_empty
 # How spreadsheet and dataframe exports spell a missing number.
 MISSING_NUMBERS = ("<NA>", "nan", "None")
 
-_DECIMAL = r"\A *[+-]?(?=\.?[0-9])([0-9]*+)(?:\.([0-9]*+))?(?:[eE]([+-]?[0-9]++))? *\z"
+_DECIMAL = r"\A *[+-]?([0-9]++)(?:\.([0-9]*+))?(?:[eE]([+-]?[0-9]++))? *\z"
 
 # Every whole number below this size is exact as a double.
 _EXACT_LIMIT = 1e15

@@ -100,8 +100,8 @@ def score_sellers(flags: DataFrame) -> DataFrame:
         *(F.try_divide(F.sum(f"{name}.hits"), F.sum(f"{name}.judged")) for name in SIGNALS)
     ).first()
     deviations = [_standard_errors(name, norm or 0.0) for name, norm in zip(SIGNALS, norms)]
-    quartiles = sellers.agg(*(F.percentile_approx(z, [0.25, 0.5, 0.75]) for z in deviations)).first()
-    excesses = list(map(_excess, deviations, quartiles))
+    quartiles = sellers.agg(*(F.percentile_approx(each, [0.25, 0.5, 0.75]) for each in deviations))
+    excesses = list(map(_excess, deviations, quartiles.first()))
 
     strongest = F.array_position(F.array(*excesses), F.greatest(*excesses)).cast("int")
     score = F.sqrt(sum(excess**2 for excess in excesses))

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from ringback.functions.numbers import clean_id
 from ringback.functions.phones import digits_only, subscriber_number
 from ringback.functions.serials import serial_key
-from ringback.functions.text import or_null
+from ringback.functions.text import or_empty, or_null
 from ringback.operators.columns import stack
 from ringback.operators.joins import lookup, skew_join
+from ringback.sources.scratch import materialize
 
 FIELDS = ("name", "phone", "serial")
 
@@ -66,27 +67,7 @@ def candidate_pairs(profiles: DataFrame) -> DataFrame:
 
     A profile with several records is also paired with itself, which stands for those records.
     """
-    name, phone, serial = map(F.col, FIELDS)
-
-    def block(label: str, *parts: Column) -> Column:
-        return F.concat(F.lit(label), *(F.concat(F.lit("|"), part) for part in parts))
-
-    # A slip in a name leaves one of its words intact, and a slip in a number one of its ends.
-    whole_fields = F.array(
-        block("n", name),
-        block("p", phone),
-        block("s", serial),
-        block("ps", phone, serial),
-        block("np<", name, F.left(phone, F.lit(4))),
-        block("np>", name, F.right(phone, F.lit(5))),
-        block("ns<", name, F.left(serial, F.lit(6))),
-        block("ns>", name, F.right(serial, F.lit(5))),
-    )
-    words = F.coalesce(F.split(name, " "), F.array().cast("array<string>"))
-    single_words = F.flatten(
-        F.transform(words, lambda word: F.array(block("pw", phone, word), block("sw", serial, word)))
-    )
-    pairs = _pair_with_anchor(profiles, F.explode(F.array_compact(F.concat(whole_fields, single_words))))
+    pairs = _pair_with_anchor(profiles, F.explode(_blocks()))
     own = F.struct(*profiles.columns)
     repeated = profiles.where(F.col("records") > 1).select(own.alias("a"), own.alias("b"))
     return _compare(pairs.union(repeated))
@@ -100,7 +81,7 @@ def chance_agreement(profiles: DataFrame, count: int) -> dict[str, dict[str, flo
     """
     strangers = _compare(_pair_with_anchor(profiles, F.pmod(F.xxhash64("profile"), count // 4 + 1)))
     drawn = strangers.unpivot([], list(FIELDS), "field", "level").dropna()
-    tallies = {(field, level): n for field, level, n in drawn.groupBy(*drawn.columns).count().collect()}
+    tallies = {row[:2]: row["count"] for row in drawn.groupBy("field", "level").count().collect()}
 
     def private_values(field: str) -> DataFrame:
         private = profiles if field == "name" else profiles.where(F.col(f"shared_{field}").isNull())
@@ -118,6 +99,31 @@ def chance_agreement(profiles: DataFrame, count: int) -> dict[str, dict[str, flo
     return shares
 
 
+def _blocks() -> Column:
+    """The keys under which a profile is filed. Profiles are compared only if they share one."""
+    name, phone, serial = map(F.col, FIELDS)
+
+    def block(label: str, *parts: Column) -> Column:
+        return F.concat(F.lit(label), *(F.concat(F.lit("|"), part) for part in parts))
+
+    def word_blocks(word: Column) -> Column:
+        return F.array(block("phone word", phone, word), block("serial word", serial, word))
+
+    # A slip in a name leaves one of its words intact, and a slip in a number one of its ends.
+    by_word = F.flatten(F.transform(F.split(or_empty(name), " "), word_blocks))
+    by_field = F.array(
+        block("name", name),
+        block("phone", phone),
+        block("serial", serial),
+        block("phone serial", phone, serial),
+        block("phone start", name, F.left(phone, F.lit(4))),
+        block("phone end", name, F.right(phone, F.lit(5))),
+        block("serial start", name, F.left(serial, F.lit(6))),
+        block("serial end", name, F.right(serial, F.lit(5))),
+    )
+    return F.array_compact(F.concat(by_field, by_word))
+
+
 def _pair_with_anchor(profiles: DataFrame, block: Column) -> DataFrame:
     """Pair each profile ``b`` with the least profile ``a`` of every block that it is in.
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -117,11 +117,7 @@ def _with_shares(
         counts = training.groupBy(group).agg(
             fuel_counts.cast("array<double>").alias("counts"), F.count("*").alias("labels")
         )
-        shrunk = F.zip_with(
-            "counts",
-            name,
-            lambda count, wider: (count + _PRIOR_LABELS * wider) / (F.col("labels") + _PRIOR_LABELS),
-        )
+        shrunk = F.zip_with("counts", name, _shrink)
         rows = (
             lookup(rows.select("*", group), counts, "group", ["sale_id"], all_sales.select(group))
             .withColumn(name, F.coalesce(shrunk, name))
@@ -130,7 +126,11 @@ def _with_shares(
     return rows
 
 
-def _doubles(values: Sequence[float]) -> Column:
+def _shrink(count: Column, wider_share: Column) -> Column:
+    return (count + _PRIOR_LABELS * wider_share) / (F.col("labels") + _PRIOR_LABELS)
+
+
+def _doubles(values: Iterable[float]) -> Column:
     return F.lit(list(values)).cast("array<double>")
 
 

@@ -29,7 +29,7 @@ from ringback.models.comparison import (
 )
 from ringback.operators.graphs import connected_components
 from ringback.operators.joins import lookup
-from ringback.operators.summaries import with_group_total
+from ringback.operators.summaries import with_group_totals
 from ringback.sources.catalog import Sources
 from ringback.sources.scratch import materialize, materialize_counted
 
@@ -68,7 +68,7 @@ def fit_model(patterns: Mapping[Pattern, int], chance: LevelShares, profiles: in
     match_odds = dict.fromkeys(FIELDS, 1.0)
     matches = dict.fromkeys(FIELDS, 0.0)
     for _ in range(_EM_STEPS):
-        factors = _ratios(among_matches, chance)
+        factors = _factors(among_matches, chance)
         tallies = {field: Counter(dict.fromkeys(LEVELS, 0.01)) for field in FIELDS}
         for place, given in enumerate(FIELDS):
             agreeing = {key: count for key, count in patterns.items() if key[place] == SAME}
@@ -86,7 +86,7 @@ def fit_model(patterns: Mapping[Pattern, int], chance: LevelShares, profiles: in
             for field, tally in tallies.items()
         }
     all_pairs = max(profiles * (profiles + 1) / 2, 1)
-    return MatchModel(max(matches.values()) / all_pairs, _ratios(among_matches, chance))
+    return MatchModel(max(matches.values()) / all_pairs, _factors(among_matches, chance))
 
 
 def link_records(records: DataFrame, threshold: float = 0.9) -> DataFrame:
@@ -117,12 +117,10 @@ def link_records(records: DataFrame, threshold: float = 0.9) -> DataFrame:
 
     # Records that are alike but say too little, such as a bare first name, each stay alone.
     alone = F.md5(F.concat_ws(":", "source", "record_id"))
-    customer_id = F.when(F.col("match_probability") >= threshold, F.col("component")).otherwise(alone)
+    matched = F.when(F.col("match_probability") >= threshold, F.col("component"))
     linked = lookup(records, materialize(verdicts, "profile-groups"), "profile", ["record_id"])
-    linked = linked.withColumns({"customer_id": customer_id, "one": F.lit(1)})
-    sized = with_group_total(
-        materialize(linked, "linked-records"), ["customer_id"], "one", "customer_records", ["record_id"]
-    )
+    linked = materialize(linked.withColumn("customer_id", F.coalesce(matched, alone)), "customers")
+    sized = with_group_totals(linked, ["customer_id"], ["record_id"], customer_records=F.count("*"))
     return sized.select(
         "source", "record_id", *FIELDS, "customer_id", "customer_records", "match_probability"
     )
@@ -134,8 +132,13 @@ def customer_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_records(customer_records(sources.sales(), sources.contacts, sources.archive))
 
 
-def _ratios(among_matches: LevelShares, chance: LevelShares) -> LevelShares:
+def _factors(among_matches: LevelShares, chance: LevelShares) -> LevelShares:
+    """The likelihood ratios. Agreement too rare to be learned counts no less than disagreement."""
+
+    def ratio(field: str, level: str) -> float:
+        return among_matches[field][level] / chance[field][level]
+
     return {
-        field: {level: among_matches[field][level] / chance[field][level] for level in LEVELS}
+        field: {level: max(ratio(field, level), ratio(field, DIFFERENT)) for level in LEVELS}
         for field in FIELDS
     }

@@ -73,7 +73,7 @@ def score_sales(sales: DataFrame, since: datetime = LAST_QUARTER_START) -> DataF
 
 def assess_scores(scores: DataFrame) -> OutcomeQuality:
     """Measure ranking and calibration on the scored sales that have an outcome."""
-    known = scores.select("probability", F.col("is_verified").cast("double").alias("label")).dropna()
+    known = scores.withColumn("label", F.col("is_verified").cast("double")).dropna()
     labelled, mean, share = known.agg(F.count("*"), F.avg("probability"), F.avg("label")).first()
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
     area = None if share in (None, 0.0, 1.0) else evaluator.evaluate(known)
@@ -133,7 +133,8 @@ def _with_seller_record(described: DataFrame, forms: DataFrame, overall: float)
     and the model would trust that feature too much.
     """
     folds = forms.groupBy("seller", "fold").agg(
-        F.count_if(F.col("label") == 1).alias("passed"), F.count_if(F.col("label") == 0).alias("failed")
+        F.count_if(F.col("label") == 1).alias("passed"),
+        F.count_if(F.col("label") == 0).alias("failed"),
     )
     passed, failed = (
         F.sum(name).over(Window.partitionBy("seller")) - F.col(name) + _PRIOR_OUTCOMES * share

@@ -30,7 +30,8 @@ def household_habits(responses: DataFrame) -> DataFrame:
     )
     # One answer per question is left, which bounds the list.
     habits = F.sort_array(F.collect_list(habit)).alias("habits")
-    return final_responses(asked).groupBy("contact_id").agg(habits).where(F.array_size("habits") > 0)
+    households = final_responses(asked).groupBy("contact_id").agg(habits)
+    return households.where(F.array_size("habits") > 0)
 
 
 def segment_households(responses: DataFrame, segments: int = 5) -> DataFrame:
@@ -40,10 +41,9 @@ def segment_households(responses: DataFrame, segments: int = 5) -> DataFrame:
     each weighted by its number of households.
     """
     households = materialize(household_habits(responses), "households")
-    patterns, count = materialize_counted(
-        households.groupBy("habits").agg(F.count("*").alias("weight")).sortWithinPartitions("habits"),
-        "habit-patterns",
-    )
+    patterns = households.groupBy("habits").agg(F.count("*").alias("weight"))
+    # A fixed order of rows makes the seeded starts repeatable.
+    patterns, count = materialize_counted(patterns.sortWithinPartitions("habits"), "habit-patterns")
     placed = _cluster(patterns, segments) if count > 1 else patterns.withColumn("segment", F.lit(0))
     measured = materialize(_with_distances(materialize(placed, "segments")), "segment-distances")
     return lookup(households, measured, "habits", ["contact_id"]).select(
@@ -68,7 +68,7 @@ def _cluster(patterns: DataFrame, segments: int) -> DataFrame:
 
 
 def _with_distances(patterns: DataFrame) -> DataFrame:
-    """Expand the distance from pattern x to mean m as |x|² - 2 x·m + |m|², which needs only sums."""
+    """The squared distance from pattern x to mean m is |x|² - 2 x·m + |m|², all of it sums."""
     ones = patterns.select("*", F.posexplode("habits").alias("place", "habit"))
     totals = ones.groupBy("segment", "habit").agg(
         F.sum("weight").cast("double").alias("total"),

@@ -108,7 +108,5 @@ def _salt_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     portions = _PORTIONS_PER_TASK * shuffle_width(rows.sparkSession)
     counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
     total = counts.agg(F.sum("_rows")).scalar()
-    frequent = counts.orderBy(F.desc("_rows"), *keys).limit(portions)
-    return frequent.select(
-        F.struct(*keys).alias("_key"), F.ceil(F.col("_rows") * portions / total).alias("_salts")
-    ).where(F.col("_salts") > 1)
+    salts = F.ceil(F.col("_rows") * portions / total)
+    return counts.where(salts > 1).select(F.struct(*keys).alias("_key"), salts.alias("_salts"))

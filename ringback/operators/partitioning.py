@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -30,5 +31,14 @@ def spread(rows: DataFrame, unique_column: str) -> DataFrame:
     return rows.repartition(spark.sparkContext.defaultParallelism, unique_column)
 
 
+def with_fan_in(rows: DataFrame) -> DataFrame:
+    """Add ``fan_in``, which deals the input's partitions into groups.
+
+    Aggregating by it first lets many tasks share the merging of large partial results, such as
+    sketches, that would otherwise all meet in one.
+    """
+    return rows.withColumn("fan_in", F.spark_partition_id() % shuffle_width(rows.sparkSession))
+
+
 def _settings(spark: SparkSession) -> JavaObject:
     return spark._jsparkSession.sessionState().conf()

@@ -16,8 +16,8 @@ def top_per_key(
     For counts up to 1,000 Spark also applies the limit before the shuffle, so each task sends
     on at most that many rows of a hot key.
     """
-    numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return numbered.where(F.col(place) <= count)
+    window = Window.partitionBy(*keys).orderBy(*order)
+    return rows.withColumn(place, F.row_number().over(window)).where(F.col(place) <= count)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:

@@ -72,7 +72,7 @@ def scan(
     """Add running aggregates, one column per keyword, along each key's rows.
 
     ``keys`` and ``order_by`` together should identify a row, since equal rows share a slice.
-    The input is read three times but shuffled only once; materialize it first if it is costly.
+    The input is read several times but shuffled only once; materialize it first if it is costly.
     """
     sliced = _slice(rows, keys, order_by)
     direction = F.desc if descending else F.asc
@@ -152,9 +152,13 @@ def _slice(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> Dat
     cut_count = min(_CUTS_PER_TASK * shuffle_width(rows.sparkSession), _MOST_CUTS)
     key = F.struct(*keys) if keys else F.lit(0)
     position = F.struct(*order_by)
+    draw = F.xxhash64(*keys, *order_by) / 2.0**64 + 0.5
+    # Without this filter, every task would send its own lowest rows to the one that merges them.
+    is_low = draw * rows.agg(F.count("*")).scalar() < 2 * cut_count
     cuts = (
         rows.select(*keys, *order_by)
-        .orderBy(F.xxhash64(*keys, *order_by), *keys, *order_by)
+        .where(is_low)
+        .orderBy(draw, *keys, *order_by)
         .limit(cut_count)
         .groupBy(key.alias("_cut_key"))
         .agg(F.sort_array(F.collect_list(position)).alias("_cuts"))

@@ -1,10 +1,9 @@
 """An exact join on edit distance that never compares all the texts of a block.
 
-Cut a text into pieces. One or two edits damage at most two of them, so what lies before the
-first damaged piece, between the two and after the second is found intact in the other text: at
-its start, shifted by at most one place, and at its end. Each choice of damaged pieces gives a
-signature, and only texts that share one are compared. The number of signatures per text does
-not grow with its length.
+Cut a text into thirds. One or two edits leave at least one third intact, at a known place in
+the other text, so only texts that share such a part need comparing. That is cheap but fails for
+a part that many texts share, such as a common first name. Those texts are matched instead on
+their variants with up to that many characters deleted, which only similar texts have in common.
 """
 
 from __future__ import annotations
@@ -16,9 +15,23 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ringback.operators.joins import skew_join
+from ringback.operators.partitioning import shuffle_width
+from ringback.sources.scratch import materialize_counted
+
+# A part that more texts than this share is too common to compare them all with each probe.
+CROWD = 24
+
 
 class _Alignment(NamedTuple):
-    """How a text may line up with the one that was cut."""
+    """How a probe may line up with a known text.
+
+    Attributes:
+        first: The first damaged third.
+        last: The last damaged third.
+        growth: How much longer the probe is.
+        shift: How far the middle third has moved, if only that one is intact.
+    """
 
     first: int
     last: int
@@ -31,36 +44,25 @@ def near_matches(
     known: DataFrame,
     max_edits: int,
     block: Sequence[str] = (),
-    pieces: int = 5,
+    crowd: int = CROWD,
 ) -> DataFrame:
     """Pair each probe with the known texts of its block that are 1 to ``max_edits`` edits away.
 
     Both inputs hold distinct rows of the ``block`` columns and ``text``. The result has the
-    block, the probe's ``text``, the known ``match`` and their Levenshtein ``distance``. More
-    ``pieces`` give more signatures, but fewer needless comparisons.
+    block, the probe's ``text``, the known ``match`` and their Levenshtein ``distance``.
+    ``crowd`` only chooses between two exact methods, and does not affect the result.
     """
     growths = range(-max_edits, max_edits + 1)
-    return _close(_candidates(probes, known, max_edits, block, pieces, growths), max_edits, block)
+    return _close(_candidates(probes, known, max_edits, block, crowd, growths), max_edits, block)
 
 
 def near_pairs(
-    texts: DataFrame, max_edits: int, block: Sequence[str] = (), pieces: int = 5
+    texts: DataFrame, max_edits: int, block: Sequence[str] = (), crowd: int = CROWD
 ) -> DataFrame:
     """:func:`near_matches` of a set of texts with itself, giving each pair once."""
-    candidates = _candidates(texts, texts, max_edits, block, pieces, range(max_edits + 1))
-    once = (F.length("text") > F.length("match")) | (F.col("text") > F.col("match"))
-    return _close(candidates.where(once), max_edits, block)
-
-
-def _alignments(max_edits: int, pieces: int, growths: Sequence[int]) -> Iterator[_Alignment]:
-    if max_edits not in (1, 2) or pieces <= max_edits:
-        raise ValueError("max_edits must be 1 or 2, and there must be more pieces than edits")
-    for damaged in combinations(range(pieces), max_edits):
-        first, last = damaged[0], damaged[-1]
-        for growth in growths:
-            # With nothing between the damaged pieces, there is nothing to shift.
-            shifts = [s for s in (-1, 0, 1) if abs(growth - s) <= 1] if last - first > 1 else [0]
-            yield from (_Alignment(first, last, growth, shift) for shift in shifts)
+    candidates = _candidates(texts, texts, max_edits, block, crowd, range(max_edits + 1))
+    text, match = (F.struct(F.length(name), F.col(name)) for name in ("text", "match"))
+    return _close(candidates.where(text > match), max_edits, block)
 
 
 def _candidates(
@@ -68,21 +70,37 @@ def _candidates(
     known: DataFrame,
     max_edits: int,
     block: Sequence[str],
-    pieces: int,
+    crowd: int,
     growths: Sequence[int],
 ) -> DataFrame:
-    alignments = list(_alignments(max_edits, pieces, growths))
+    if max_edits not in (1, 2):
+        raise ValueError("max_edits must be 1 or 2")
+    alignments = list(_alignments(max_edits, growths))
     in_place = [each for each in alignments if each.growth == each.shift == 0]
-    index = _signatures(known, block, pieces, in_place).withColumnRenamed("text", "match")
-    # The optimizer's size estimate misses the growth from signatures, so rule out a broadcast.
-    return _signatures(probes, block, pieces, alignments).join(
-        index.hint("merge"), ["_signature", *block]
-    )
+    sides = _intact_parts(probes, block, alignments), _intact_parts(known, block, in_place)
+
+    crowded = sides[1].groupBy("_signature").count().where(F.col("count") > crowd)
+    crowded, any_crowded = materialize_counted(crowded, "common-parts")
+    if not any_crowded:
+        return _sharing_a_signature(*sides, block)
 
+    rare = (skew_join(side, crowded, ["_signature"], "left_anti", ["text"]) for side in sides)
+    common = (skew_join(side, crowded, ["_signature"], "left_semi", ["text"]) for side in sides)
+    variants = (_deletions(side, block, max_edits) for side in common)
+    return _sharing_a_signature(*rare, block).union(_sharing_a_signature(*variants, block))
 
-def _signatures(
-    texts: DataFrame, block: Sequence[str], pieces: int, alignments: Sequence[_Alignment]
+
+def _alignments(max_edits: int, growths: Sequence[int]) -> Iterator[_Alignment]:
+    for damaged in combinations(range(3), max_edits):
+        for growth in growths:
+            shifts = [s for s in (-1, 0, 1) if abs(growth - s) <= 1] if damaged == (0, 2) else [0]
+            yield from (_Alignment(damaged[0], damaged[-1], growth, shift) for shift in shifts)
+
+
+def _intact_parts(
+    texts: DataFrame, block: Sequence[str], alignments: Sequence[_Alignment]
 ) -> DataFrame:
+    """One ``_signature`` per text and alignment: a hash of all that the edits would spare."""
     listed = ", ".join(str(tuple(each)) for each in alignments)
     aligned = texts.select(
         *block,
@@ -91,19 +109,40 @@ def _signatures(
         F.inline(F.expr(f"array({listed})")).alias(*(f"_{name}" for name in _Alignment._fields)),
     )
     first, last, growth, shift = (F.col(f"_{name}") for name in _Alignment._fields)
-    cut_length = F.col("_length") - growth
+    known_length = F.col("_length") - growth
 
-    def start(piece: Column) -> Column:
-        return F.floor(cut_length.cast("bigint") * piece / pieces).cast("int")
+    def start(third: Column) -> Column:
+        return (known_length * third / 3).cast("int")
 
     text = F.col("text")
     before = F.left(text, start(first))
     between = F.substr(text, start(first + 1) + shift + 1, start(last) - start(first + 1))
-    after = F.right(text, cut_length - start(last + 1))
-    signature = F.xxhash64(cut_length, first, last, before, between, after)
+    after = F.right(text, known_length - start(last + 1))
+    signature = F.xxhash64(*block, known_length, first, last, before, between, after)
     return aligned.select(*block, "text", signature.alias("_signature"))
 
 
+def _deletions(texts: DataFrame, block: Sequence[str], max_edits: int) -> DataFrame:
+    """One ``_signature`` per distinct text and way of deleting up to ``max_edits`` characters."""
+    # Few rows become many here, so keep adaptive execution from packing them into few tasks.
+    width = shuffle_width(texts.sparkSession)
+    variants = texts.select(*block, "text").repartition(width, *block, "text").distinct()
+    variants = variants.withColumns({"_rest": F.col("text"), "_cut": F.lit(0)})
+    rest, cut = F.col("_rest"), F.col("_cut")
+    # Each cut lies at or after the one before. A cut at the very end deletes nothing.
+    for _ in range(max_edits):
+        places = F.sequence(F.least(cut, F.length(rest)), F.length(rest))
+        shortened = F.concat(F.left(rest, cut), F.substr(rest, cut + 2))
+        variants = variants.withColumn("_cut", F.explode(places)).withColumn("_rest", shortened)
+    return variants.select(*block, "text", F.xxhash64(*block, rest).alias("_signature"))
+
+
+def _sharing_a_signature(probes: DataFrame, known: DataFrame, block: Sequence[str]) -> DataFrame:
+    # The optimizer's size estimate misses the growth from signatures, so rule out a broadcast.
+    matches = known.withColumnRenamed("text", "match").hint("merge")
+    return probes.join(matches, ["_signature", *block]).select(*block, "text", "match")
+
+
 def _close(candidates: DataFrame, max_edits: int, block: Sequence[str]) -> DataFrame:
     distance = F.levenshtein("text", "match", max_edits)
     measured = candidates.select(*block, "text", "match", distance.alias("distance"))

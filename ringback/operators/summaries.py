@@ -13,7 +13,9 @@ from ringback.operators.sequences import running_sum, scan
 from ringback.sources.scratch import materialize
 
 
-def subtotals(rows: DataFrame, grains: Mapping[str, Sequence[str]], **measures: Column) -> DataFrame:
+def subtotals(
+    rows: DataFrame, grains: Mapping[str, Sequence[str]], **measures: Column
+) -> DataFrame:
     """Aggregate at several grains at once; the column ``grain`` names that of each row.
 
     Columns that a grain rolls up are null. The grain without columns is the grand total, which
@@ -36,13 +38,16 @@ def subtotals(rows: DataFrame, grains: Mapping[str, Sequence[str]], **measures:
     return stack([grouped, *totals]).select("grain", *columns, *measures)
 
 
-def with_group_total(
-    rows: DataFrame, keys: Sequence[str], amount: str, total: str, spread_by: Sequence[str]
+def with_group_totals(
+    rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], **totals: Column
 ) -> DataFrame:
-    """Add the sum of ``amount`` over each row's group, without bringing a group to one task."""
+    """Add aggregates over each row's group, without bringing a group to one task.
+
+    Null is a key value like any other. ``spread_by`` names columns that vary within a group.
+    """
     keyed = rows.withColumn("_group", F.struct(*keys))
-    totals = keyed.groupBy("_group").agg(F.sum(amount).alias(total))
-    return lookup(keyed, totals, "_group", spread_by).drop("_group")
+    groups = keyed.groupBy("_group").agg(*(total.alias(name) for name, total in totals.items()))
+    return lookup(keyed, groups, "_group", spread_by).drop("_group")
 
 
 def cumulative_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -54,7 +59,8 @@ def cumulative_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataF
     counts = rows.groupBy(*keys, value).agg(
         F.count("*").alias("frequency"), F.count(value).alias("_known")
     )
-    counts = with_group_total(materialize(counts, "value-counts"), keys, "_known", "measured", [value])
+    counts = materialize(counts, "value-counts")
+    counts = with_group_totals(counts, keys, [value], measured=F.sum("_known"))
     return scan(counts, keys, [value], at_or_below=running_sum(F.col("_known"))).drop("_known")
 
 

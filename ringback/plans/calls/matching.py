@@ -15,7 +15,9 @@ from ringback.sources.catalog import Sources, only_sales, since_cutoff
 from ringback.sources.scratch import materialize
 
 
-def explain_unmatched(calls: DataFrame, cases: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def explain_unmatched(
+    calls: DataFrame, cases: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The current calls since the cut-off whose raw phone is on no sale, with the reason.
 
     The reason is the first that applies: ``no_phone``; ``formatting``, if a sale has the same
@@ -82,8 +84,8 @@ def attribute_calls(calls: DataFrame, sales: DataFrame) -> DataFrame:
         ["created_at", "call_id"],
         place=row_position(),
     )
-    attempt_no = F.when(F.col("sale_id").isNotNull(), F.col("place"))
-    return numbered.select("call_id", "sale_id", "seconds_after_sale", attempt_no.alias("attempt_no"))
+    attempt_no = F.when(F.col("sale_id").isNotNull(), F.col("place")).alias("attempt_no")
+    return numbered.select("call_id", "sale_id", "seconds_after_sale", attempt_no)
 
 
 def unmatched_calls(spark: SparkSession, data_dir: str) -> DataFrame:

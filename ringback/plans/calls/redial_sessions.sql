@@ -9,8 +9,8 @@ gaps AS (
     FROM dials
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (gap > INTERVAL 30 MINUTE) OVER (PARTITION BY phone ORDER BY created_at)
-        AS session_no
+    SELECT *, count(*) FILTER (gap > INTERVAL 30 MINUTE)
+        OVER (PARTITION BY phone ORDER BY created_at) AS session_no
     FROM gaps
 )
 SELECT phone, min(created_at) AS first_call_at, max(created_at) AS last_call_at,

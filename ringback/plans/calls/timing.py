@@ -95,13 +95,15 @@ def follow_up(sales: DataFrame, dials: DataFrame, within: timedelta = FOLLOW_UP_
 
 def redial_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bursts of calls to each phone, computed from the whole log at once."""
-    return merge_sessions(dial_bursts(dial_rows(Sources.from_folder(spark, data_dir).calls).distinct()))
+    dials = dial_rows(Sources.from_folder(spark, data_dir).calls).distinct()
+    return merge_sessions(dial_bursts(dials))
 
 
 def sale_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calls within three days of each sale, computed from the whole tables at once."""
     sources = Sources.from_folder(spark, data_dir)
-    return follow_up(openings(sources.sales()), dial_rows(sources.calls)).drop("phone", "created_at")
+    followed = follow_up(openings(sources.sales()), dial_rows(sources.calls))
+    return followed.drop("phone", "created_at")
 
 
 def _coverage_steps(dials: DataFrame, within: timedelta) -> DataFrame:
@@ -120,4 +122,5 @@ def _coverage_steps(dials: DataFrame, within: timedelta) -> DataFrame:
         F.struct(time.alias("created_at"), F.lit(step).alias("step"))
         for time, step in ((F.col("last"), 1), (F.col("out_of_reach"), -1))
     )
-    return stretches.withColumn("out_of_reach", out_of_reach).select("phone", F.inline(F.array(*steps)))
+    bounded = stretches.withColumn("out_of_reach", out_of_reach)
+    return bounded.select("phone", F.inline(F.array(*steps)))

@@ -31,7 +31,7 @@ def convert_documents(cases: DataFrame) -> DataFrame:
     metadata = F.col("metadata")
     is_missing = or_empty(metadata) == ""
     respelled = bind(to_json_text(metadata), lambda text: F.when(is_json_document(text), text))
-    document = F.when(is_missing, None).when(is_json_document(metadata), metadata).otherwise(respelled)
+    document = F.when(is_json_document(metadata), metadata).when(~is_missing, respelled)
     notation = (
         F.when(is_missing, "missing")
         .when(F.col("document") == metadata, "json")

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringback.functions.checklists import parse_checklist
+from ringback.functions.checklists import item_names, parse_checklist
 from ringback.functions.expressions import named
 from ringback.operators.columns import collect_headings, column_name, require_distinct
 from ringback.operators.partitioning import spread

@@ -24,28 +24,22 @@ def find_similar_customers(sales: DataFrame, max_edits: int = 2) -> DataFrame:
     and phone are therefore never paired with one another.
     """
     located = materialize(_located_customers(sales), "located-customers")
-    names = located.groupBy("village", F.col("name").alias("text")).agg(
-        (F.min("phone") != F.max("phone")).alias("has_several_phones")
-    )
-    same_names = names.where("has_several_phones").select("village", "text", "text", F.lit(0))
-    name_pairs = near_pairs(names.drop("has_several_phones"), max_edits, ["village"]).union(same_names)
-    name_pairs = materialize(name_pairs.toDF("village", "name_1", "name_2", "distance"), "name-pairs")
-
-    def side(number: int) -> DataFrame:
-        return located.withColumnsRenamed({name: f"{name}_{number}" for name in ("id", "name", "phone")})
-
-    pairs = name_pairs
-    for own, other in ((1, "name_2"), (2, "phone_1")):
-        phones = side(own).drop(f"id_{own}").distinct()
-        pairs = many_to_many_join(pairs, phones, ["village", f"name_{own}"], other, f"phone_{own}")
-    pairs = materialize(pairs.where(F.col("phone_1") != F.col("phone_2")), "customer-pairs")
-    for own, other in ((1, "phone_2"), (2, "id_1")):
-        keys = ["village", f"name_{own}", f"phone_{own}"]
-        pairs = many_to_many_join(pairs, side(own), keys, other, f"id_{own}")
-
-    # Equal names meet in both orders, and different names in only one.
+    phones = located.drop("id").distinct()
+
+    pairs = materialize(_similar_names(located, max_edits), "name-pairs")
+    pairs = many_to_many_join(pairs, _side(phones, 1), ["village", "name_1"], "name_2", "phone_1")
+    pairs = many_to_many_join(pairs, _side(phones, 2), ["village", "name_2"], "phone_1", "phone_2")
+    # Equal names meet their phones in both orders, and different names in only one.
+    first, second = F.col("phone_1"), F.col("phone_2")
+    pairs = pairs.where(F.when(F.col("distance") == 0, first < second).otherwise(first != second))
+
+    pairs = materialize(pairs, "customer-pairs")
+    customer_1, customer_2 = (["village", f"name_{side}", f"phone_{side}"] for side in (1, 2))
+    pairs = many_to_many_join(pairs, _side(located, 1), customer_1, "phone_2", "id_1")
+    pairs = many_to_many_join(pairs, _side(located, 2), customer_2, "id_1", "id_2")
+
     in_order = F.col("id_1") < F.col("id_2")
-    return pairs.where(in_order | (F.col("distance") > 0)).select(
+    return pairs.select(
         F.least("id_1", "id_2").alias("sale_id_a"),
         F.greatest("id_1", "id_2").alias("sale_id_b"),
         F.when(in_order, F.col("name_1")).otherwise(F.col("name_2")).alias("name_a"),
@@ -68,3 +62,19 @@ def _located_customers(sales: DataFrame) -> DataFrame:
         F.concat_ws(" ", *(folded[part] for part in _NAME_PARTS)).alias("name"),
         digits_only(F.col("main_contact")).alias("phone"),
     )
+
+
+def _similar_names(located: DataFrame, max_edits: int) -> DataFrame:
+    """Each pair of close names in a village, and each name with several phones beside itself."""
+    names = located.groupBy("village", F.col("name").alias("text")).agg(
+        (F.min("phone") != F.max("phone")).alias("has_several_phones")
+    )
+    names = materialize(names, "village-names")
+    close = near_pairs(names, max_edits, ["village"])
+    equal = names.where("has_several_phones").select("village", "text", "text", F.lit(0))
+    return close.union(equal).toDF("village", "name_1", "name_2", "distance")
+
+
+def _side(customers: DataFrame, number: int) -> DataFrame:
+    numbered = {name: f"{name}_{number}" for name in ("id", "name", "phone")}
+    return customers.withColumnsRenamed(numbered)

@@ -18,7 +18,9 @@ walks(phone, current_phone, hops) AS (
     SELECT phone, next_phone, 1 FROM corrections
     WHERE next_phone NOT IN (SELECT phone FROM corrections)
     UNION ALL
-    SELECT c.phone, current_phone, hops + 1 FROM corrections c JOIN walks w ON w.phone = c.next_phone
+    SELECT c.phone, current_phone, hops + 1
+    FROM corrections c
+    JOIN walks w ON w.phone = c.next_phone
 )
 SELECT phone, next_phone, current_phone, hops, current_phone IS NULL AS loops
 FROM corrections

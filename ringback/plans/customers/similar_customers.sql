@@ -19,7 +19,9 @@ alphabet AS (
 ),
 coded AS (
     SELECT *, translate(
-        name, (SELECT letters FROM alphabet), array_to_string([chr(n::INT) FOR n IN range(1, 128)], '')
+        name,
+        (SELECT letters FROM alphabet),
+        array_to_string([chr(n::INT) FOR n IN range(1, 128)], '')
     ) AS code
     FROM customers
 )

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from ringback.functions.dates import month_start, whole_seconds
 from ringback.functions.phones import digits_only
+from ringback.operators.partitioning import with_fan_in
 from ringback.sources.catalog import Sources
 
 # A percentile's rank is off by at most one part in this many.
-_RANK_ACCURACY = 2_000
+_RANK_ACCURACY = 1_000
 
 
 def estimate_delays(sales: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
@@ -26,7 +27,7 @@ def estimate_delays(sales: DataFrame, percents: Sequence[int] = (50, 90, 99)) ->
         sales.where(F.col("is_verified") & (called >= submitted))
         .groupBy("product_name")
         .agg(F.count("*").alias("sale_count"), delays.alias("delays"))
-        .select("product_name", "sale_count", F.posexplode("delays").alias("place", "delay_seconds"))
+        .select("*", F.posexplode("delays").alias("place", "delay_seconds"))
         .select(
             "product_name",
             F.get(F.lit(list(percents)), "place").alias("pct"),
@@ -42,19 +43,18 @@ def estimate_hot_phones(calls: DataFrame, share: float = 0.001) -> DataFrame:
     A frequent-items sketch of m counters errs by at most 3.5 / m of all rows. Sized to err by
     under a quarter of ``share``, it meets both promises with a threshold at three quarters.
     """
-    threshold = 0.75 * share
-    frequent = F.call_function(
-        "approx_top_k",
-        digits_only(F.col("phone")),
-        F.lit(math.ceil(2 / share)),
-        F.lit(math.ceil(14 / share)),
-    )
+    counters, most_reported = F.lit(math.ceil(14 / share)), F.lit(math.ceil(2 / share))
+    sketch = F.call_function("approx_top_k_accumulate", digits_only(F.col("phone")), counters)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    frequent = F.call_function("approx_top_k_estimate", F.col("sketch"), most_reported)
     return (
-        calls.where(F.col("created_at").isNotNull())
-        .groupBy(month_start(F.col("created_at")).alias("call_month"))
-        .agg(F.count("*").alias("month_rows"), frequent.alias("frequent"))
-        .select("call_month", "month_rows", F.inline("frequent").alias("phone", "estimated_rows"))
-        .where(F.col("estimated_rows") >= threshold * F.col("month_rows"))
+        with_fan_in(calls.where(F.col("created_at").isNotNull()).select("created_at", "phone"))
+        .groupBy(month_start(F.col("created_at")).alias("call_month"), "fan_in")
+        .agg(F.count("*").alias("rows"), sketch.alias("sketch"))
+        .groupBy("call_month")
+        .agg(F.sum("rows").alias("month_rows"), merged.alias("sketch"))
+        .select("call_month", "month_rows", F.inline(frequent).alias("phone", "estimated_rows"))
+        .where(F.col("estimated_rows") >= 0.75 * share * F.col("month_rows"))
         .select("call_month", "phone", "month_rows", "estimated_rows")
     )
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ringback.functions.phones import digits_only, has_digits
 from ringback.operators.columns import stack
+from ringback.operators.partitioning import with_fan_in
 from ringback.operators.sequences import Running, scan
 from ringback.plans.calls.log import dial_rows
 from ringback.plans.customers.directory import PHONE_SOURCES
@@ -26,9 +27,11 @@ def estimate_reach(calls: DataFrame) -> DataFrame:
     The calls are read once, into a sketch per day. Longer periods are unions of those sketches.
     """
     days = (
-        dial_rows(calls)
-        .groupBy(F.col("created_at").cast("date").alias("call_date"))
-        .agg(F.count("*").alias("row_count"), F.hll_sketch_agg("phone", _SKETCH_BITS).alias("phones"))
+        with_fan_in(dial_rows(calls))
+        .groupBy(F.col("created_at").cast("date").alias("call_date"), "fan_in")
+        .agg(F.count("*").alias("rows"), F.hll_sketch_agg("phone", _SKETCH_BITS).alias("phones"))
+        .groupBy("call_date")
+        .agg(F.sum("rows").alias("row_count"), F.hll_union_agg("phones").alias("phones"))
     )
     days = materialize(days, "daily-sketches")
 
@@ -60,11 +63,11 @@ def estimate_overlap(sources: Sources) -> DataFrame:
     tables = sorted(PHONE_SOURCES)
     raw = F.col("raw_phone")
     sketches = stack(
-        sources.phones(table)
-        .where(has_digits(raw))
+        with_fan_in(sources.phones(table).where(has_digits(raw)))
+        .groupBy("fan_in")
         .agg(F.theta_sketch_agg(digits_only(raw), _SKETCH_BITS).alias(table))
         for table in tables
-    ).agg(*(F.any_value(table, True).alias(table) for table in tables))
+    ).agg(*(F.theta_union_agg(table, _SKETCH_BITS).alias(table) for table in tables))
 
     def compare(a: str, b: str) -> Column:
         return F.struct(

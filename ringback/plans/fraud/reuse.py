@@ -43,15 +43,17 @@ def find_duplicate_serials(sales: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
 
 def find_shared_phones(sales: DataFrame, min_names: int = 3) -> DataFrame:
     """The phones given for ``min_names`` or more customers, with the seller who used them most."""
-    phoned = sales.where(has_digits(F.col("main_contact"))).withColumn(
-        "phone", digits_only(F.col("main_contact"))
+    phoned = sales.where(has_digits(F.col("main_contact"))).select(
+        digits_only(F.col("main_contact")).alias("phone"),
+        customer_name().alias("name"),
+        "activator_id",
     )
     shared = (
         phoned.groupBy("phone")
-        .agg(F.count("*").alias("sale_count"), F.count_distinct(customer_name()).alias("name_count"))
+        .agg(F.count("*").alias("sale_count"), F.count_distinct("name").alias("name_count"))
         .where(F.col("name_count") >= min_names)
     )
-    sellers = phoned.where(F.col("activator_id").isNotNull()).groupBy("phone", "activator_id").count()
+    sellers = phoned.dropna(subset="activator_id").groupBy("phone", "activator_id").count()
     top_sellers = first_per_key(sellers, ["phone"], [F.desc("count"), F.asc("activator_id")])
     return shared.join(top_sellers, "phone", "left").select(
         *shared.columns,
@@ -72,14 +74,15 @@ def find_resubmissions(sales: DataFrame, gap: timedelta = timedelta(hours=24)) -
         "id",
     )
     forms = forms.where((F.col("serial") != "") & F.col("sent_at").isNotNull())
+    forms = materialize(forms, "sale-forms")
     group, sent_at = ["serial", "phone"], F.col("sent_at")
 
-    placed = scan(
-        forms, group, ["sent_at", "id"], place=row_position(), previous=running_max(sent_at).before()
-    )
+    previous = running_max(sent_at).before()
+    placed = scan(forms, group, ["sent_at", "id"], place=row_position(), previous=previous)
+    placed = materialize(placed, "placed-forms")
     is_repeat = F.col("previous").isNotNull() & (sent_at - F.col("previous") <= F.lit(gap))
     if_original = F.when(~is_repeat, F.struct("place", "id", "sent_at"))
-    runs = scan(materialize(placed, "sale-forms"), group, ["place"], original=running_max(if_original))
+    runs = scan(placed, group, ["place"], original=running_max(if_original))
     return runs.where(is_repeat).select(
         F.col("id").alias("sale_id"),
         F.col("original.id").alias("original_sale_id"),

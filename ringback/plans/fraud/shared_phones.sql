@@ -3,7 +3,8 @@ WITH named AS (
     SELECT
         digits AS phone,
         activator_id,
-        trim(regexp_replace(upper(concat(first_name, ' ', last_name)), '[\s\pZ]+', ' ', 'g')) AS name,
+        trim(regexp_replace(upper(concat(first_name, ' ', last_name)), '[\s\pZ]+', ' ', 'g'))
+            AS name,
         count(activator_id) OVER (PARTITION BY digits, activator_id) AS seller_sales
     FROM {{sale_rows}}
     WHERE digits <> ''

@@ -2,7 +2,7 @@
 WITH spellings AS (
     SELECT source_callsheet, call_attempts AS raw_attempts, count(*) AS row_count,
         try_cast(
-            regexp_extract(call_attempts, '^ *([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?) *$', 1) AS DOUBLE
+            regexp_extract(call_attempts, '^ *([+-]?\d+\.?\d*([eE][+-]?\d+)?) *$', 1) AS DOUBLE
         ) AS number
     FROM call_sheet_archive
     GROUP BY source_callsheet, call_attempts

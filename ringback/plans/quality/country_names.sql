@@ -9,7 +9,9 @@ WITH spellings AS (
         ])
     )
 ),
-folded AS (SELECT *, upper(regexp_replace(bare, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')) AS name FROM spellings)
+folded AS (
+    SELECT *, upper(regexp_replace(bare, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')) AS name FROM spellings
+)
 SELECT
     raw_country,
     CASE

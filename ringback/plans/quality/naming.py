@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringback.operators.columns import IDENTIFIER_BYTES, column_name_of, stack
-from ringback.operators.summaries import with_group_total
+from ringback.operators.summaries import with_group_totals
 from ringback.plans.checklists.items import HEADINGS, distinct_items
 from ringback.sources.catalog import Sources
 from ringback.sources.scratch import materialize
@@ -28,17 +28,12 @@ def source_headings(questions: DataFrame, cases: DataFrame) -> DataFrame:
 
 def find_collisions(headings: DataFrame) -> DataFrame:
     """Add each heading's ``column_name``, and whether it is shared in full or once it is cut."""
-    names = materialize(
-        headings.withColumn("column_name", column_name_of(F.col("source_text"))), "column-names"
-    ).withColumns({"cut_name": _cut_to_bytes(F.col("column_name")), "one": F.lit(1)})
-    names = with_group_total(names, ["column_name"], "one", "sharing", ["source_text"])
-    names = with_group_total(names, ["cut_name"], "one", "sharing_cut", ["source_text"])
-    return names.select(
-        *headings.columns,
-        "column_name",
-        (F.col("sharing") > 1).alias("collides"),
-        (F.col("sharing_cut") > 1).alias("collides_when_cut"),
-    )
+    names = headings.withColumn("column_name", column_name_of(F.col("source_text")))
+    names = materialize(names.withColumn("cut", _cut_to_bytes(F.col("column_name"))), "names")
+    is_shared = F.count("*") > 1
+    names = with_group_totals(names, ["column_name"], ["source_text"], collides=is_shared)
+    names = with_group_totals(names, ["cut"], ["source_text"], collides_when_cut=is_shared)
+    return names.drop("cut")
 
 
 def dynamic_column_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ WITH outcomes AS (
     UNION ALL SELECT recent_disposition FROM {{sale_rows}}
 ),
 folded AS (
-    SELECT *, upper(regexp_replace(coalesce(raw_status, ''), '^[\s\pZ]+|[\s\pZ]+$', '', 'g')) AS status
+    SELECT *, upper(regexp_replace(coalesce(raw_status, ''), '^[\s\pZ]+|[\s\pZ]+$', '', 'g'))
+        AS status
     FROM outcomes
 )
 SELECT raw_status, count(*) AS row_count,

@@ -10,7 +10,7 @@ from ringback.functions.dates import month_start
 from ringback.functions.labels import FULLY_VERIFIED, NON_ANSWERS, standard_country
 from ringback.functions.text import fold
 from ringback.operators.ranking import first_per_key
-from ringback.operators.summaries import subtotals, with_group_total
+from ringback.operators.summaries import subtotals, with_group_totals
 from ringback.plans.warehouse.master import master_from
 from ringback.sources.catalog import Sources
 
@@ -78,7 +78,7 @@ def mix_fuels(master: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         [F.desc_nulls_last("call_max_date"), F.asc("fuel"), F.asc_nulls_last("country")],
     )
     counts = households.groupBy("country", "fuel").agg(F.count("*").alias("households"))
-    return with_group_total(counts, ["country"], "households", "in_country", ["fuel"]).select(
+    return with_group_totals(counts, ["country"], ["fuel"], in_country=F.sum("households")).select(
         *counts.columns, (F.col("households") / F.col("in_country")).alias("share")
     )
 

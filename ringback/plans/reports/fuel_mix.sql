@@ -1,6 +1,8 @@
 -- One row per verified phone, counted by country and fuel.
 WITH households AS (
-    SELECT standard_country, upper(regexp_replace(primary_fuel, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')) AS fuel
+    SELECT
+        standard_country,
+        upper(regexp_replace(primary_fuel, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')) AS fuel
     FROM {{master_call_sheet}}
     LEFT JOIN {{country_names}} ON raw_country = country
     WHERE call_status = 'FULLY VERIFIED' AND phone <> '' AND fuel NOT IN ('', 'BLANK', 'NAN', '[]')

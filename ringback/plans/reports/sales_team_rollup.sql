@@ -1,6 +1,7 @@
 -- The sales rolled up by manager, team leader and seller.
 WITH sales AS (
-    SELECT territory_sales_manager AS manager, l.team_leader, activator_id, is_verified, leader_filled
+    SELECT territory_sales_manager AS manager, l.team_leader, activator_id, is_verified,
+        leader_filled
     FROM {{team_leader_backfill}} l
     JOIN sales_verification ON id = sale_id
 )

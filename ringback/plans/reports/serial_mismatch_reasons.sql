@@ -11,7 +11,8 @@ SELECT
         WHEN list_contains(string_split(sn_cc, ' '), recorded) THEN 'among_several'
         WHEN length(sn_cc) >= 4 AND ends_with(recorded, sn_cc) THEN 'ending_only'
         -- DuckDB counts edits in bytes, so give every other character a one-byte stand-in.
-        WHEN levenshtein(sn_cc, regexp_replace(recorded, '[^A-Z0-9 ]', '?', 'g')) = 1 THEN 'one_edit'
+        WHEN levenshtein(sn_cc, regexp_replace(recorded, '[^A-Z0-9 ]', '?', 'g')) = 1
+            THEN 'one_edit'
         ELSE 'different'
     END AS reason,
     count(*) AS row_count,

@@ -9,7 +9,10 @@ WITH days AS (
     GROUP BY phone, call_max_date
 ),
 changes AS (
-    SELECT *, lag(call_status) OVER timeline AS previous_status, row_number() OVER timeline AS place,
+    SELECT
+        *,
+        lag(call_status) OVER timeline AS previous_status,
+        row_number() OVER timeline AS place,
         count(*) OVER (PARTITION BY phone) + 1 AS past_last
     FROM days
     WINDOW timeline AS (PARTITION BY phone ORDER BY valid_from)

@@ -6,8 +6,9 @@ WITH sheet AS (
     LEFT JOIN {{country_names}} ON raw_country = m.country
 )
 SELECT
-    CASE grouping(country, sale_month) WHEN 0 THEN 'country_month' WHEN 1 THEN 'country' ELSE 'total'
-        END AS grain,
+    CASE grouping(country, sale_month)
+        WHEN 0 THEN 'country_month' WHEN 1 THEN 'country' ELSE 'total'
+    END AS grain,
     country,
     sale_month,
     count(*) AS row_count,

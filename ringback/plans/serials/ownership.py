@@ -14,14 +14,12 @@ from ringback.plans.serials.validation import check_serials
 from ringback.sources.catalog import Sources
 from ringback.sources.scratch import materialize
 
-# Serials are dense in their last digits, so leave only about two characters out of a signature.
-_SERIAL_PIECES = 6
-
 
 def serial_holders(registrations: DataFrame) -> DataFrame:
     """Per base ``serial`` and ``phone``, the number of registrations and the highest id."""
     return registrations.groupBy(
-        base_serial(F.col("sn_mod")).alias("serial"), phone_key(F.col("main_contact")).alias("phone")
+        base_serial(F.col("sn_mod")).alias("serial"),
+        phone_key(F.col("main_contact")).alias("phone"),
     ).agg(F.count("*").alias("registrations"), F.max("id").alias("own_id"))
 
 
@@ -66,19 +64,20 @@ def suggest_serials(
     """
     holders = materialize(serial_holders(registrations), "serial-holders")
     registered = holders.groupBy("serial").agg(F.max("own_id").alias("survey_id"))
+    registered = materialize(registered, "registered-serials")
+    known = registered.select(F.col("serial").alias("text"))
+
     captured = (
         check_serials(sheet, rules)
         .where("valid_sn_cc")
         .select(F.col("sn_cc").alias("text"), phone_key(F.col("phone")).alias("phone"))
     )
     captured = materialize(captured.distinct(), "captured-serials")
-
-    known = registered.select(F.col("serial").alias("text"))
     unknown = captured.select("text").distinct().join(known, "text", "left_anti")
-    pairs = near_matches(unknown, known, max_edits=1, pieces=_SERIAL_PIECES)
-    pairs = pairs.select("text", F.col("match").alias("serial")).join(registered, "serial")
 
-    by_caller = skew_join(captured, materialize(pairs, "near-serials"), ["text"], spread_by=["phone"])
+    pairs = near_matches(unknown, known, max_edits=1).select("text", F.col("match").alias("serial"))
+    pairs = materialize(pairs.join(registered, "serial"), "near-serials")
+    by_caller = skew_join(captured, pairs, ["text"], spread_by=["phone"])
     return (
         by_caller.join(holders, ["serial", "phone"], "left")
         .groupBy(

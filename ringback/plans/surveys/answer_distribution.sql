@@ -11,7 +11,10 @@ pieces AS (
     FROM unwrapped
 ),
 choices AS (
-    SELECT contact_id, question_id, upper(regexp_replace(piece, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')) AS choice
+    SELECT
+        contact_id,
+        question_id,
+        upper(regexp_replace(piece, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')) AS choice
     FROM pieces
     WHERE choice NOT IN ('', 'BLANK', '[]')
 ),

@@ -14,7 +14,7 @@ from ringback.functions.expressions import named
 from ringback.functions.phones import digits_only, has_digits, strip_plus
 from ringback.functions.text import clean_cell
 from ringback.operators.columns import collect_headings
-from ringback.operators.joins import skew_join
+from ringback.operators.joins import keep_matching, skew_join
 from ringback.operators.ranking import latest_per_key
 from ringback.sources.catalog import Sources, since_cutoff
 from ringback.sources.scratch import materialize, scratch_path
@@ -155,7 +155,7 @@ def attach_by_digits(sales: DataFrame, answers: DataFrame) -> DataFrame:
     sold = sales.select(
         F.col("id").alias("sale_id"), digits_only(F.col("main_contact")).alias("phone")
     )
-    joined = skew_join(sold, materialize(latest, "latest-answers"), ["phone"], spread_by=["sale_id"])
+    joined = skew_join(sold, materialize(latest, "answers"), ["phone"], spread_by=["sale_id"])
     return joined.select("sale_id", "question", "phone", "answer", "recovered")
 
 

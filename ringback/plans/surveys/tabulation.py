@@ -9,7 +9,7 @@ from ringback.functions.labels import choice
 from ringback.functions.text import list_options
 from ringback.operators.joins import skew_join
 from ringback.operators.ranking import latest_per_key
-from ringback.operators.summaries import with_group_total
+from ringback.operators.summaries import with_group_totals
 from ringback.sources.catalog import Sources
 from ringback.sources.scratch import materialize
 
@@ -40,7 +40,7 @@ def tabulate_choices(questions: DataFrame, responses: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("contact_count"), F.count_if(F.col("place") == 0).alias("firsts"))
     )
     counts = materialize(counts, "choice-counts")
-    based = with_group_total(counts, ["question_id"], "firsts", "respondents", ["choice"])
+    based = with_group_totals(counts, ["question_id"], ["choice"], respondents=F.sum("firsts"))
     texts = questions.select(F.col("id").alias("question_id"), "question")
     return skew_join(based, texts, ["question_id"], spread_by=["choice"], key_source=counts).select(
         "question_id",
@@ -52,7 +52,7 @@ def tabulate_choices(questions: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def measure_completion(sources: Sources) -> DataFrame:
-    """Per question, the contacts who started its questionnaire, reached it, answered and stopped."""
+    """Per question, who started its questionnaire, and who reached, answered and stopped at it."""
     asked = sources.questions.select(F.col("id").alias("question_id"), "survey_id").join(
         sources.surveys.withColumnRenamed("id", "survey_id"), "survey_id"
     )

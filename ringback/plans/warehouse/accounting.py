@@ -44,8 +44,8 @@ def find_superseded(calls: DataFrame, sales: DataFrame, rules: Rules = DEFAULT_R
 
 def find_repeated_rows(sheet: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The cleaned rows that occur more than once, with their number of ``copies``."""
-    counted = normalize_sheet(sheet, rules).groupBy(*SHEET_COLUMNS).agg(F.count("*").alias("copies"))
-    return counted.where(F.col("copies") > 1)
+    alike = normalize_sheet(sheet, rules).groupBy(*SHEET_COLUMNS)
+    return alike.agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
 
 
 def find_ambiguous_phones(registrations: DataFrame) -> DataFrame:

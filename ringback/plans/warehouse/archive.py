@@ -46,8 +46,9 @@ def roll_forward(archive: Table, finished: DataFrame) -> int:
     """
     stored = archive.read().distinct().toDF(*(f"stored_{name}" for name in SHEET_COLUMNS))
     same_row = all_of(F.col(name).eqNullSafe(F.col(f"stored_{name}")) for name in SHEET_COLUMNS)
+    missing = finished.join(stored, same_row, "left_anti")
     with scratch_scope(archive.spark):
-        missing, count = materialize_counted(finished.join(stored, same_row, "left_anti"), "new-rows")
+        missing, count = materialize_counted(missing, "new-rows")
         if count:
             archive.append(missing)
     log.info("Added %d rows to the archive", count)

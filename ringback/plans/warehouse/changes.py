@@ -63,7 +63,7 @@ def update_detail(
             keyed = rows.withColumn("_phone", digits_only(F.col(column)))
             return keep_matching(keyed, touched, "_phone", ["id"]).drop("_phone")
 
-        sales = materialize(on_touched_phones(sources.sales(rules), "main_contact"), "touched-sales")
+        sales = materialize(on_touched_phones(sources.sales(rules), "main_contact"), "sales")
         narrowed = sources.replacing(
             {
                 schemas.CASES: sales,

@@ -7,7 +7,10 @@ WITH winners AS (
     FROM {{winning_records}}
     LEFT JOIN {{country_names}} ON raw_country = country
 ),
-texts AS (SELECT regexp_replace(nullif(COLUMNS(*)::VARCHAR, 'blank'), '^\[''(.*)''\]$', '\1') FROM winners),
+texts AS (
+    SELECT regexp_replace(nullif(COLUMNS(*)::VARCHAR, 'blank'), '^\[''(.*)''\]$', '\1')
+    FROM winners
+),
 fuels AS (
     SELECT phone, arg_max_null(answer, raw_phone) AS fuel
     FROM {{survey_answers_wide}}

@@ -96,16 +96,17 @@ def backfill(job: StreamJob, deliveries: int = 3) -> None:
     """
     home = Folder(job.spark, job.home)
     for table in job.reads:
-        columns = SCHEMAS[table].names
-        delivery = F.pmod(F.xxhash64(*columns), deliveries).alias("delivery")
-        history = job.sources.table(table).select(*columns, delivery)
-        history.write.partitionBy("delivery").parquet(home.child(f"history/{table}"))
+        rows = job.sources.table(table)
+        dealt = rows.withColumn("delivery", F.pmod(F.xxhash64(*rows.columns), deliveries))
+        dealt.write.partitionBy("delivery").parquet(home.child(f"history/{table}"))
+        home.create_folder(f"inbox/{table}")
 
     for number in range(deliveries):
         for table in job.reads:
             waiting = f"history/{table}/delivery={number}"
-            if home.has(waiting):
-                home.move(waiting, f"inbox/{table}/history-{number}")
+            if not home.has(waiting):
+                job.sources.table(table).limit(0).write.parquet(home.child(waiting))
+            home.move(waiting, f"inbox/{table}/history-{number}")
         job.start().awaitTermination()
 
 

@@ -38,12 +38,12 @@ class RedialSessions(StreamJob):
         return self.table.read()
 
     def _stored_near(self, bursts: DataFrame) -> DataFrame:
-        gap = F.lit(SESSION_GAP)
+        first, last, gap = F.col("first_call_at"), F.col("last_call_at"), F.lit(SESSION_GAP)
         reach = bursts.groupBy("phone").agg(
-            (F.min("first_call_at") - gap).alias("since"), (F.max("last_call_at") + gap).alias("until")
+            (F.min(first) - gap).alias("since"), (F.max(last) + gap).alias("until")
         )
         stored = self.table.read(lambda rows: rows.join(reach, "phone"))
-        near = (F.col("last_call_at") >= F.col("since")) & (F.col("first_call_at") <= F.col("until"))
+        near = (last >= F.col("since")) & (first <= F.col("until"))
         return materialize(stored.where(near).select(*bursts.columns), "near-sessions")
 
 

@@ -13,7 +13,13 @@ from ringback.functions.rendering import as_text
 from tests.support.frames import at, evaluate
 
 CASES = {
-    phones.digits_only: {"+254 700-001": "254700001", "n/a": "", None: "", "7.0": "70", "+２５": "２５"},
+    phones.digits_only: {
+        "+254 700-001": "254700001",
+        "n/a": "",
+        None: "",
+        "7.0": "70",
+        "+２５": "２５",
+    },
     phones.phone_key: {"+1 2": "12", "n/a": None, None: None},
     phones.strip_plus: {"+254 7": "254 7", "++1": "+1", " +1": " +1", None: None},
     phones.subscriber_number: {"254700000001": "700000001", "12345678": None},
@@ -42,7 +48,11 @@ CASES = {
         "TZA": None,
         None: None,
     },
-    labels.normalize_status: {" verified ": "FULLY VERIFIED", "not verified": "NOT VERIFIED", None: ""},
+    labels.normalize_status: {
+        " verified ": "FULLY VERIFIED",
+        "not verified": "NOT VERIFIED",
+        None: "",
+    },
     labels.choice: {" gas": "GAS", "Blank": None, "[]": None, " ": None},
     serials.recorded_serial: {" AB123 -01-2": "AB123", "-7": "", "ab123": "ab123", None: ""},
     serials.serial_key: {"ab123-1": "AB123", "AB12": None, None: None},
@@ -60,7 +70,14 @@ CASES = {
         None: "",
     },
     numbers.clean_id: {"101.0": "101", "100": "100", "1.00": "1.00", "inf": "inf", None: ""},
-    numbers.zero_if_missing: {"<NA>": "0", "nan": "0", "None": "0", None: "0", "": "", "2.0": "2.0"},
+    numbers.zero_if_missing: {
+        "<NA>": "0",
+        "nan": "0",
+        "None": "0",
+        None: "0",
+        "": "",
+        "2.0": "2.0",
+    },
     numbers.to_integer: {
         " 2 ": 2,
         "2.0": 2,

@@ -85,9 +85,13 @@ def test_only_fuels_seen_in_training_are_predicted(spark, tmp_path, sold, predic
         tmp_path,
         cases=[sale(1, "+1", created_at=sold), sale(2, "+2", created_at=LATE), sale(3)],
         contacts=[contact(1, "1"), contact(2, "2"), contact(3, "n/a")],
-        responses=[response(1, 59, 1, "['wood']"), response(2, 70, 2, "Gas"), response(3, 59, 3, "X")],
+        responses=[
+            response(1, 59, 1, "['wood']"),
+            response(2, 70, 2, "Gas"),
+            response(3, 59, 3, "X"),
+        ],
     )
-    rows = rows_of(primary_fuel_imputation(spark, folder), "sale_id", "known_fuel", "predicted_fuel")
+    rows = rows_of(primary_fuel_imputation(spark, folder).drop("confidence"))
     assert rows[-2:] == [(2, "GAS", predicted), (3, None, predicted)]
 
 
@@ -138,7 +142,8 @@ def test_the_forecast_halves_the_error_of_a_flat_one(spark, large_dir):
 def test_the_forecast_continues_a_trend_and_ignores_what_then_happened(spark, tmp_path):
     nine = FORECAST_START + timedelta(hours=9)
     times = [nine - timedelta(weeks=back) for back in range(1, 11) for _ in range(11 - back)]
-    calls = [call(n, "+1", time.isoformat()) for n, time in enumerate([*times, nine, FORECAST_START])]
+    times += [nine, FORECAST_START]
+    calls = [call(n, "+1", time.isoformat()) for n, time in enumerate(times)]
     sources = sources_of(spark, tmp_path, calls=[*calls, *calls, call(-1, "+1", None)])
     rows = [row for row in rows_of(forecast_calls(sources.calls, weeks=2)) if row[1] or row[2]]
     assert rows == [

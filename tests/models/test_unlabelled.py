@@ -60,13 +60,15 @@ def test_records_of_one_customer_are_linked_despite_slips_and_a_placeholder(spar
         phone, serial = str(draw.randrange(10**8, 10**9)), f"AB{draw.randrange(10**9, 10**10)}"
         sold_to = "+254500000000" if n % 3 == 0 else f"+254{phone}"
         cases.append(sale(n, sold_to, first_name=first, last_name=last, sn_mod=f"{serial}-01"))
-        contacts.append(contact(n, f"0{phone}", first_name=first.upper(), last_name=slip(last, "xz")))
+        retyped = {"first_name": first.upper(), "last_name": slip(last, "xz")}
+        contacts.append(contact(n, f"0{phone}", **retyped))
         again = {"first_name": last, "last_name": first, "sn_mod": slip(serial, "0123456789")}
         cases.append(sale(1000 + n, f"254{slip(phone, '0123456789')}.0", **again))
     archive += [{"name": first_names[0], "call_agent": agent} for agent in "ab"] + [{}, {}]
 
     sources = sources_of(spark, tmp_path, cases=cases, contacts=contacts, archive=archive)
-    rows = link_records(customer_records(sources.sales(), sources.contacts, sources.archive)).collect()
+    records = customer_records(sources.sales(), sources.contacts, sources.archive)
+    rows = link_records(records).collect()
     assert [row.customer_records for row in rows if row.source == "archive"] == [1, 1, 1]
 
     groups = defaultdict(list)

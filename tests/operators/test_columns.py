@@ -36,7 +36,8 @@ def test_too_many_headings_fail_rather_than_being_cut_off(spark):
 
 def test_stacked_tables_are_aligned_by_name_and_spelled_as_text(spark):
     tables = [frame(spark, "a int, b boolean", [(1, True)]), frame(spark, "c int, a int", [(3, 2)])]
-    assert rows_of(columns.to_text(columns.stack(tables), "")) == [("1", "True", ""), ("2", "", "3")]
+    spelled = columns.to_text(columns.stack(tables), null_as="")
+    assert rows_of(spelled) == [("1", "True", ""), ("2", "", "3")]
 
 
 def test_the_latest_row_is_kept_whole_and_nulls_rank_last(spark):

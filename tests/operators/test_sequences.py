@@ -72,7 +72,8 @@ def test_as_of_join_matches_a_search_of_all_pairs(spark, forward):
 
 
 def test_percentiles_are_exact_and_ignore_nulls(spark):
-    rows = [("a", n) for n in range(1, 11)] + [(None, 5)] * 9 + [(None, 6), ("a", None), ("b", None)]
+    rows = [("a", n) for n in range(1, 11)] + [(None, 5)] * 9
+    rows += [(None, 6), ("a", None), ("b", None)]
     counts = cumulative_counts(frame(spark, "key string, value int", rows), ["key"], "value")
     percentiles = counts.groupBy("key").agg(*(exact_percentile("value", p) for p in (50, 90, 91)))
     assert rows_of(percentiles) == [(None, 5, 5, 6), ("a", 5, 9, 10), ("b", None, None, None)]

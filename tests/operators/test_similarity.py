@@ -5,6 +5,7 @@ from functools import cache
 from itertools import combinations, product
 
 import pytest
+from pyspark.sql import functions as F
 
 from ringback.operators.similarity import near_matches, near_pairs
 from tests.support.frames import frame, rows_of
@@ -31,13 +32,14 @@ def texts(seed: int) -> list[str]:
     return sorted(found)
 
 
-@pytest.mark.parametrize(("max_edits", "pieces"), [(1, 2), (1, 6), (2, 3), (2, 5)])
-def test_every_near_match_is_found(spark, max_edits, pieces):
+@pytest.mark.parametrize("crowd", [0, 4, 1000])
+@pytest.mark.parametrize("max_edits", [1, 2])
+def test_every_near_match_is_found_whichever_parts_count_as_common(spark, max_edits, crowd):
     probes, known = texts(1), texts(2)
     matches = near_matches(
         *(frame(spark, "text string", [(text,) for text in side]) for side in (probes, known)),
         max_edits,
-        pieces=pieces,
+        crowd=crowd,
     )
     all_pairs = ((a, b, distance(a, b)) for a, b in product(probes, known))
     assert rows_of(matches) == [pair for pair in all_pairs if 0 < pair[2] <= max_edits]
@@ -45,7 +47,7 @@ def test_every_near_match_is_found(spark, max_edits, pieces):
 
 def test_pairs_come_once_and_stay_within_their_block(spark):
     rows = [(block, text) for block in (3, 4) for text in texts(block)]
-    pairs = near_pairs(frame(spark, "block int, text string", rows), 2, ["block"])
+    pairs = near_pairs(frame(spark, "block int, text string", rows), 2, ["block"], crowd=4)
     assert sorted((block, *sorted(both)) for block, *both, _ in pairs.collect()) == [
         (block, a, b)
         for block in (3, 4)
@@ -54,6 +56,15 @@ def test_pairs_come_once_and_stay_within_their_block(spark):
     ]
 
 
+def test_a_first_name_that_everyone_shares_does_not_pair_everyone(spark):
+    # Comparing all pairs here would take five billion comparisons. Every digit is written three
+    # times, so that no two of these names are within two edits.
+    tripled = F.regexp_replace(F.format_string("%05d", "id"), "(.)", "$1$1$1")
+    names = spark.range(100_000).select(F.concat(F.lit("X" * 40), tripled).alias("text"))
+    slipped = frame(spark, "text string", [("X" * 39 + "0" * 15,)])
+    assert near_pairs(names.union(slipped), 1).count() == 1
+
+
 def test_more_than_two_edits_are_refused(spark):
     with pytest.raises(ValueError, match="1 or 2"):
         near_pairs(frame(spark, "text string", []), 3)

@@ -1,5 +1,6 @@
 """The sketches against exact counts, on enough rows that they really have to estimate."""
 
+from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import timedelta
 
@@ -62,7 +63,7 @@ def test_reach_is_within_five_percent(sources):
             days[time.date()].append(phone)
 
     def distinct(last, span):
-        return len({p for day, phones in days.items() if 0 <= (last - day).days < span for p in phones})
+        return len(set().union(*(days[day] for day in days if 0 <= (last - day).days < span)))
 
     rows = estimate_reach(sources.calls).collect()
     assert {row.call_date: row.row_count for row in rows} == {d: len(p) for d, p in days.items()}
@@ -108,5 +109,5 @@ def test_delay_percentiles_are_within_one_point_of_rank(sources):
         delays = DELAYS[row.product_name]
         assert row.sale_count == len(delays)
         assert row.delay_seconds in delays
-        assert 100 * sum(each <= row.delay_seconds for each in delays) >= (row.pct - 1) * len(delays)
-        assert 100 * sum(each < row.delay_seconds for each in delays) <= (row.pct + 1) * len(delays)
+        assert 100 * bisect_right(delays, row.delay_seconds) >= (row.pct - 1) * len(delays)
+        assert 100 * bisect_left(delays, row.delay_seconds) <= (row.pct + 1) * len(delays)

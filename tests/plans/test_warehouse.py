@@ -62,7 +62,8 @@ def test_the_master_joins_the_archive_and_the_detail(warehouse):
         ("Chi Mushi", "CD98765", "CD98765 CD98766", "False", "False", ""),
         ("Eli Banda", "GH4321", "GH4321", "True", "True", ""),
     ]
-    assert rows_of(master, "name", "call_status", "call_max_date", "start_date", "call_attempts") == [
+    call_columns = ("call_status", "call_max_date", "start_date", "call_attempts")
+    assert rows_of(master, "name", *call_columns) == [
         ("Amani Otieno", "", "", "2024-09-01", "0"),
         ("Amani Wa Otieno", "FULLY VERIFIED", "2025-02-03", "2025-01-15", "2"),
         ("Bo", "NO ANSWER", "", "", "0"),
@@ -71,7 +72,7 @@ def test_the_master_joins_the_archive_and_the_detail(warehouse):
     ]
 
 
-def test_a_restart_completes_a_refresh_that_failed_during_the_master_load(spark, sources, warehouse):
+def test_a_restart_completes_a_refresh_whose_master_load_failed(spark, sources, warehouse):
     class Breaking(Table):
         def replace(self, rows):
             is_fine = F.assert_true(F.col("name") != "Bo").isNull()
@@ -91,7 +92,7 @@ def test_a_restart_completes_a_refresh_that_failed_during_the_master_load(spark,
 
 
 @pytest.mark.parametrize(("table", "column"), [(schemas.ARCHIVE, "sn_cc"), (schemas.CALLS, "name")])
-def test_a_missing_column_stops_the_refresh_before_any_write(spark, sources, tmp_path, table, column):
+def test_a_missing_column_fails_before_any_write(spark, sources, tmp_path, table, column):
     lacking = sources.replacing({table: sources.table(table).drop(column)})
     with pytest.raises(MissingColumnError, match=column):
         refresh(lacking, Warehouse.in_folder(spark, str(tmp_path)))
@@ -142,7 +143,8 @@ def test_a_question_may_be_named_like_a_column_that_is_not_published(spark, tmp_
     }
     detail = build_detail(golden_with(spark, tmp_path, **added), Layout(questions=names))
     answered = detail.where(F.col("id") == "12")
-    assert rows_of(answered, *names, "checklist_serial_number_updated_to") == [(*names, "sn: ab1234")]
+    assert rows_of(answered, *names) == [names]
+    assert rows_of(answered, "checklist_serial_number_updated_to") == [("sn: ab1234",)]
 
 
 def test_strict_rules_refuse_a_question_answered_twice(spark, tmp_path):

@@ -51,7 +51,8 @@ def test_appends_add_columns_and_skip_replayed_batches(spark, tmp_path):
 def test_upserts_and_removals_survive_compaction(spark, tmp_path):
     table, expected = KeyedTable(spark, tmp_path, ["key"], max_loads=2), {0: "first", 1: "first"}
     table.replace(frame(spark, "key int, value string", list(expected.items())))
-    for changed, removed in [({1: "a", 2: "a"}, [0, 2]), ({3: None}, [1]), ({0: "c"}, [7]), ({}, [3])]:
+    updates = [({1: "a", 2: "a"}, [0, 2]), ({3: None}, [1]), ({0: "c"}, [7]), ({}, [3])]
+    for changed, removed in updates:
         table.upsert(
             frame(spark, "key int, value string", list(changed.items())),
             frame(spark, "key int", [(key,) for key in removed]),

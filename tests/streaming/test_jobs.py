@@ -72,7 +72,11 @@ def test_ingest_delivers_each_version_once_with_its_outcome(run):
 def test_a_late_call_wins_only_if_it_ranks_first(run):
     cases = [sale(1, "+1"), sale(2, "1"), sale(3, "+2"), sale(4, "+2")]
     first = [call(10, "+1", "2025-06-01"), call(11, "+2", "2025-06-01")]
-    second = [call(12, "1", "2025-06-01"), call(13, "+2", "2025-05-01"), call(14, "+9", "2025-07-01")]
+    second = [
+        call(12, "1", "2025-06-01"),
+        call(13, "+2", "2025-05-01"),
+        call(14, "+9", "2025-07-01"),
+    ]
     result = run(CallDispositions, [{"calls": first}, {"calls": second}], cases=cases)
     assert rows_of(result, "phone", "call_id", "sale_id") == [("1", 12, 2), ("2", 11, 4)]
 
@@ -101,7 +105,10 @@ def test_each_differing_serial_raises_one_alert(run):
         return sale(number, f"+{number}", sn_mod="AB123-01", survey_id=number, metadata=metadata)
 
     # The third document is cut off on purpose.
-    first = [sold(1, checklist(serial_number="sn cd456")), sold(2, checklist(serial_number="ab123"))]
+    first = [
+        sold(1, checklist(serial_number="sn cd456")),
+        sold(2, checklist(serial_number="ab123")),
+    ]
     second = [sold(3, "{'verification': ["), sold(4, checklist(serial_number="EF789"))]
     registrations = [registration(1, None, "CD456-02")]
     result = run(SerialAlerts, [{"cases": first}, {"cases": second}], registrations=registrations)

@@ -12,8 +12,25 @@ from tests.support.golden import FUEL_QUESTION
 _TEXTS = [None, "", "blank", "['x']", "['blank']", "a", " A\xa0", "\\N", 'say "hi"\tand\r\ngo \\']
 _NAMES = [None, "", "blank", "Ana", "ANA ", "Anna", "Éna", " Bo", "Bo Di", "['Bo']", "O'Neil"]
 _SERIALS = [None, "", "-1", "AB1", "AB12345", "ab12345-01", " AB12346 -7", "AB1234", "CD98765"]
-_TYPED = [*_SERIALS, "SN: AB12347", "AB12345/CD98765", "AB 12345", "2345", "test", "B12345", "éSN 1"]
-_DATES = [None, "NaT", "31/02/2024", "3/4/2024", "25/04/2024 9:05", " 2024-03-04 ", "2024-04-25T23:30Z"]
+_TYPED = [
+    *_SERIALS,
+    "SN: AB12347",
+    "AB12345/CD98765",
+    "AB 12345",
+    "2345",
+    "test",
+    "B12345",
+    "éSN 1",
+]
+_DATES = [
+    None,
+    "NaT",
+    "31/02/2024",
+    "3/4/2024",
+    "25/04/2024 9:05",
+    " 2024-03-04 ",
+    "2024-04-25T23:30Z",
+]
 _OUTCOMES = [None, "", "Verified", " fully verified", "No answer", "Call back", " Denies purchase"]
 _COUNTRIES = [None, "KEN", " kenya", "['COD']", "cod", "MDG", "TZA", "blank"]
 _ANSWERS = [None, "", "blank", "[]", "['blank']", "Wood", "wood ", "['Gas']", "['Gas', 'Wood']"]
@@ -37,6 +54,7 @@ _PHONES = [None, "", "n/a", "12", "+２５４７００００００００"] + [
     for number in range(700000000, 700000025)
     for spelling in ("+254{}", "254{}", "0{}")[: number % 3 + 1]
 ]
+_PLACEHOLDERS = ["+254700000000"] * (len(_PHONES) // 2)
 
 # The last few documents are broken on purpose.
 _METADATA = [
@@ -53,34 +71,34 @@ _METADATA = [
     "[]",
 ]
 
+# The values that each column draws from.
+_POOLS = {
+    "phone main_contact alternative_phone_label cc_phone": _PHONES + _PLACEHOLDERS,
+    "cc_alternative_phone": [None] * 300 + _PHONES,
+    "name first_name last_name cx_agent call_agent team_leader": _NAMES,
+    "sn_mod sn_mode": _SERIALS + [f"EF{number}" for number in range(100, 120)],
+    "sn_cc": _TYPED,
+    "start start_date call_max_date": _DATES,
+    "recent_disposition call_status": _OUTCOMES,
+    "country": _COUNTRIES,
+    "answer primary_fuel": _ANSWERS,
+    "created_at updated_at submission_time last_call_time": _TIMES,
+    "processing_date biomass_prospect_delivery_date": [None, _TIMES[1].date()],
+    "verification_type": ["SALES_VERIFICATION"] * 8 + [None, "SALES_VERIFICATION "],
+    "survey_id contact_id": [None, -1, *range(1, 40)],
+    "survey_question_id": [None, 0, 58, 59, 61, 64, 70, 77, 92],
+    "metadata": _METADATA,
+    "is_verified": [None, True, False],
+    "status": [None, "new", "closed", "Closed"],
+    "priority": [None, "high", "HIGH", "low"],
+    "residence_level1 residence_level2 residence_level3": ["Kisumu"] * 8 + [" KISUMU", "", "X"],
+}
+
 
 def awkward_rows(seed: int, size: int = 150) -> dict[str, list[dict]]:
     """Rows for every source table. A third of each table has the same phone."""
     draw = random.Random(seed)
-    phones = _PHONES + ["+254700000000"] * (len(_PHONES) // 2)
-    references = [None, -1, *range(1, 40)]
-    pools = {
-        "phone main_contact alternative_phone_label cc_phone": phones,
-        "cc_alternative_phone": [None] * 300 + _PHONES,
-        "name first_name last_name cx_agent call_agent team_leader": _NAMES,
-        "sn_mod sn_mode": _SERIALS + [f"EF{number}" for number in range(100, 120)],
-        "sn_cc": _TYPED,
-        "start start_date call_max_date": _DATES,
-        "recent_disposition call_status": _OUTCOMES,
-        "country": _COUNTRIES,
-        "answer primary_fuel": _ANSWERS,
-        "created_at updated_at submission_time last_call_time": _TIMES,
-        "processing_date biomass_prospect_delivery_date": [None, _TIMES[1].date()],
-        "verification_type": ["SALES_VERIFICATION"] * 8 + [None, "SALES_VERIFICATION "],
-        "survey_id contact_id": references,
-        "survey_question_id": [None, 0, 58, 59, 61, 64, 70, 77, 92],
-        "metadata": _METADATA,
-        "is_verified": [None, True, False],
-        "status": [None, "new", "closed", "Closed"],
-        "priority": [None, "high", "HIGH", "low"],
-        "residence_level1 residence_level2 residence_level3": ["Kisumu"] * 8 + [" KISUMU", "", "X"],
-    }
-    by_column = {name: pool for names, pool in pools.items() for name in names.split()}
+    by_column = {name: pool for names, pool in _POOLS.items() for name in names.split()}
 
     def rows(table: str, count: int, **own_pools: list) -> list[dict]:
         choices = by_column | own_pools
@@ -92,7 +110,8 @@ def awkward_rows(seed: int, size: int = 150) -> dict[str, list[dict]]:
 
     versions = [row | {"id": draw.randrange(size)} for row in rows(schemas.CALLS, 3 * size)]
     calls = list({(row["id"], row["updated_at"]): row for row in versions}.values())
-    archive = rows(schemas.ARCHIVE, size, call_attempts=[None, "", "2", " 2.0", "2.5", "nan", "1e2"])
+    attempts = [None, "", "2", " 2.0", "2.5", "nan", "1e2"]
+    archive = rows(schemas.ARCHIVE, size, call_attempts=attempts)
     return {
         "calls": calls + calls[::7],
         "cases": rows(schemas.CASES, size, call_attempts=[None, 0, 2, 10]),

@@ -55,10 +55,10 @@ def question(question_id: int, text: str | None, questionnaire: int | None = 8)
     return {"id": question_id, "survey_id": questionnaire, "question": text}
 
 
-def response(response_id: int, question_id: int, contact_id: int | None, answer: str | None) -> dict:
+def response(number: int, question_id: int, contact_id: int | None, answer: str | None) -> dict:
     """A saved answer."""
     return {
-        "id": response_id,
+        "id": number,
         "survey_question_id": question_id,
         "contact_id": contact_id,
         "answer": answer,
@@ -117,7 +117,10 @@ def in_order(rows) -> list[tuple]:
 
 
 def evaluate(
-    spark: SparkSession, function: Callable[[Column], Column], values: Sequence, kind: str = "string"
+    spark: SparkSession,
+    function: Callable[[Column], Column],
+    values: Sequence,
+    kind: str = "string",
 ) -> list:
     """Apply a column function to each of the values."""
     inputs = frame(spark, f"place int, value {kind}", list(enumerate(values))).repartition(1)

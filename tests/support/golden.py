@@ -6,6 +6,8 @@ FUEL_QUESTION = "What fuel do you use most in your household to cook ?"
 
 _ELI = {
     "name": "Eli Banda",
+    "call_status": "Verified",
+    "sn_cc": "SN GH4321",
     "call_max_date": "2024-11-02",
     "start_date": "2024-10-30",
     "call_attempts": "3",
@@ -96,8 +98,8 @@ GOLDEN = {
         registration(103, "+255700000003", "CD98765", "Lead C"),
     ],
     "archive": [
-        dict(_ELI, phone="+265 990000005", sn_mode="GH4321", call_status="Verified", sn_cc="gh4321"),
-        dict(_ELI, phone="265990000005", sn_mode="GH4321-2", call_status="VERIFIED", sn_cc="GH4321"),
+        dict(_ELI, phone="+265 990000005", sn_mode="GH4321", sn_cc="gh4321"),
+        dict(_ELI, phone="265990000005", sn_mode="GH4321-2", call_status="VERIFIED"),
         {
             "name": "Amani Otieno",
             "phone": "254700000001",
