@@ -21,8 +21,8 @@ def expected_sql(query: Callable) -> str | None:
 
 
 def _expand(path: Path) -> str:
-    def subquery(reference: re.Match) -> str:
-        (other,) = _LIBRARY.rglob(f"{reference[1]}.sql")
+    def subquery(mention: re.Match) -> str:
+        (other,) = _LIBRARY.rglob(f"{mention[1]}.sql")
         return f"(\n{_expand(other)})"
 
     return re.sub(r"\{\{(\w+)\}\}", subquery, path.read_text(encoding="utf-8"))

@@ -46,6 +46,12 @@ def checklist_problem(metadata: Column) -> Column:
 
     Null for a readable checklist, and for metadata that does not claim to hold one.
     """
+    readable = _all_complete(_items(metadata)).eqNullSafe(True)
+    return F.when((metadata != "") & ~readable, why_no_items(metadata))
+
+
+def why_no_items(metadata: Column) -> Column:
+    """:func:`checklist_problem` for non-empty metadata that is known to yield no items."""
 
     def diagnose(document: Column) -> Column:
         listed = F.to_json(document["verification"]).startswith("[")
@@ -55,9 +61,7 @@ def checklist_problem(metadata: Column) -> Column:
             .when(listed, "bad_item")
         )
 
-    readable = F.coalesce(_all_complete(_items(metadata)), F.lit(False))
-    reason = bind(parse_document(metadata, _ANY_OBJECT), diagnose)
-    return F.when((metadata != "") & ~readable, reason)
+    return bind(parse_document(metadata, _ANY_OBJECT), diagnose)
 
 
 def _items(metadata: Column) -> Column:

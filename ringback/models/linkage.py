@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringback.models.comparison import (
+    DIFFERENT,
     FIELDS,
     LEVELS,
     SAME,

@@ -23,12 +23,15 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return limit >= 0 and estimated_bytes(frame) <= limit
 
 
+def task_count(source: DataFrame) -> int:
+    """How many tasks should share costly work on a source: one per core, unless it is large."""
+    spark = source.sparkSession
+    return spark.sparkContext.defaultParallelism if _is_small(source) else shuffle_width(spark)
+
+
 def spread(rows: DataFrame, unique_column: str) -> DataFrame:
     """Prepare for costly work per row: share out an input too small to be split by its size."""
-    spark = rows.sparkSession
-    if estimated_bytes(rows) > _settings(spark).filesMaxPartitionBytes():
-        return rows
-    return rows.repartition(spark.sparkContext.defaultParallelism, unique_column)
+    return rows.repartition(task_count(rows), unique_column) if _is_small(rows) else rows
 
 
 def with_fan_in(rows: DataFrame) -> DataFrame:
@@ -40,5 +43,9 @@ def with_fan_in(rows: DataFrame) -> DataFrame:
     return rows.withColumn("fan_in", F.spark_partition_id() % shuffle_width(rows.sparkSession))
 
 
+def _is_small(frame: DataFrame) -> bool:
+    return estimated_bytes(frame) <= _settings(frame.sparkSession).filesMaxPartitionBytes()
+
+
 def _settings(spark: SparkSession) -> JavaObject:
     return spark._jsparkSession.sessionState().conf()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ringback.operators.columns import stack
 from ringback.operators.partitioning import shuffle_width
-from ringback.sources.scratch import materialize
+from ringback.sources.scratch import materialize_counted
 
 _CUTS_PER_TASK = 8
 _MOST_CUTS = 50_000
@@ -72,9 +72,10 @@ def scan(
     """Add running aggregates, one column per keyword, along each key's rows.
 
     ``keys`` and ``order_by`` together should identify a row, since equal rows share a slice.
-    The input is read several times but shuffled only once; materialize it first if it is costly.
+    The input is materialized, because it is read three times, but it is shuffled only once.
     """
-    sliced = _slice(rows, keys, order_by)
+    rows, count = materialize_counted(rows, "sequence")
+    sliced = _slice(rows, count, keys, order_by)
     direction = F.desc if descending else F.asc
 
     totals = (
@@ -135,7 +136,6 @@ def as_of_join(
             .withColumn("_turn", F.lit(1 if forward else -1)),
         ]
     )
-    sequence = materialize(sequence, "as-of-sequence")
     running = (running_min if forward else running_max)(F.col("_event"))
     scanned = scan(sequence, [key], [time, "_turn", row_id], forward, **{into: running})
     return scanned.where(F.col("_turn") == 0).select(
@@ -143,7 +143,7 @@ def as_of_join(
     )
 
 
-def _slice(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+def _slice(rows: DataFrame, count: int, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Add ``_slice``, the number of the key's cut points at or below the row, and ``_cut_key``.
 
     The cut points are the rows with the lowest hashes: an even draw of a known size that comes
@@ -154,7 +154,7 @@ def _slice(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> Dat
     position = F.struct(*order_by)
     draw = F.xxhash64(*keys, *order_by) / 2.0**64 + 0.5
     # Without this filter, every task would send its own lowest rows to the one that merges them.
-    is_low = draw * rows.agg(F.count("*")).scalar() < 2 * cut_count
+    is_low = draw * count < 2 * cut_count
     cuts = (
         rows.select(*keys, *order_by)
         .where(is_low)

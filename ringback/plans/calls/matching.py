@@ -78,12 +78,7 @@ def attribute_calls(calls: DataFrame, sales: DataFrame) -> DataFrame:
         F.col("sale.id").alias("sale_id"),
         whole_seconds(F.col("sale.created_at"), F.col("created_at")).alias("seconds_after_sale"),
     )
-    numbered = scan(
-        materialize(attributed, "attributed-calls"),
-        ["sale_id"],
-        ["created_at", "call_id"],
-        place=row_position(),
-    )
+    numbered = scan(attributed, ["sale_id"], ["created_at", "call_id"], place=row_position())
     attempt_no = F.when(F.col("sale_id").isNotNull(), F.col("place")).alias("attempt_no")
     return numbered.select("call_id", "sale_id", "seconds_after_sale", attempt_no)
 

@@ -13,7 +13,6 @@ from ringback.operators.columns import stack
 from ringback.operators.sequences import running_min, running_sum, scan
 from ringback.plans.calls.log import dial_rows
 from ringback.sources.catalog import Sources
-from ringback.sources.scratch import materialize
 
 SESSION_GAP = timedelta(minutes=30)
 FOLLOW_UP_TIME = timedelta(hours=72)
@@ -75,7 +74,7 @@ def follow_up(sales: DataFrame, dials: DataFrame, within: timedelta = FOLLOW_UP_
     events = moments.groupBy("phone", "created_at").agg(
         F.max("called_at").alias("called_at"), F.sum("step").alias("step"), F.lit(1).alias("turn")
     )
-    timeline = materialize(stack([sales.withColumn("turn", F.lit(0)), events]), "call-timeline")
+    timeline = stack([sales.withColumn("turn", F.lit(0)), events])
     swept = scan(
         timeline,
         ["phone"],

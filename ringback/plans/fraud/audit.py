@@ -16,7 +16,6 @@ from ringback.operators.columns import stack
 from ringback.operators.joins import lookup
 from ringback.operators.sequences import row_position, scan
 from ringback.sources.catalog import Sources
-from ringback.sources.scratch import materialize
 
 _COMPARED = ("phone", "serial", "leader")
 
@@ -67,7 +66,6 @@ def draw_audit_sample(sales: DataFrame, run_date: date, one_in: int = 20) -> Dat
         "main_contact",
         ticket.alias("ticket"),
     )
-    verified = materialize(verified, "audit-tickets")
     sizes = verified.groupBy("agent").agg(F.count("*").alias("agent_sales"))
     ordered = scan(verified, ["agent"], ["ticket"], draw_no=row_position())
     return (

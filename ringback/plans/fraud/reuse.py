@@ -15,7 +15,6 @@ from ringback.functions.text import or_null, squeeze
 from ringback.operators.ranking import first_per_key
 from ringback.operators.sequences import row_position, running_max, scan
 from ringback.sources.catalog import Sources
-from ringback.sources.scratch import materialize
 
 
 def customer_name() -> Column:
@@ -74,12 +73,10 @@ def find_resubmissions(sales: DataFrame, gap: timedelta = timedelta(hours=24)) -
         "id",
     )
     forms = forms.where((F.col("serial") != "") & F.col("sent_at").isNotNull())
-    forms = materialize(forms, "sale-forms")
     group, sent_at = ["serial", "phone"], F.col("sent_at")
 
     previous = running_max(sent_at).before()
     placed = scan(forms, group, ["sent_at", "id"], place=row_position(), previous=previous)
-    placed = materialize(placed, "placed-forms")
     is_repeat = F.col("previous").isNotNull() & (sent_at - F.col("previous") <= F.lit(gap))
     if_original = F.when(~is_repeat, F.struct("place", "id", "sent_at"))
     runs = scan(placed, group, ["place"], original=running_max(if_original))

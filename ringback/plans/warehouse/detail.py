@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from ringback.config import DEFAULT_RULES, Rules
-from ringback.functions.checklists import checklist_problem, item_names, parse_checklist
+from ringback.functions.checklists import item_names, parse_checklist, why_no_items
 from ringback.functions.expressions import named
 from ringback.functions.labels import standard_country
 from ringback.functions.numbers import clean_id
@@ -30,7 +30,7 @@ from ringback.operators.columns import (
     stack,
 )
 from ringback.operators.joins import lookup
-from ringback.operators.partitioning import shuffle_width, spread
+from ringback.operators.partitioning import spread, task_count
 from ringback.operators.ranking import latest_per_key
 from ringback.plans.calls.dispositions import RECORD_COLUMNS, newest_pairs
 from ringback.plans.checklists.items import REQUIRED_ITEMS, item_cells, item_columns, with_required
@@ -132,7 +132,7 @@ def build_detail(
     )
     # This is the shuffle that the join needs anyway. Fixing its width keeps the costly parsing
     # that follows from being coalesced into a few tasks.
-    records = records.repartition(shuffle_width(sales.sparkSession), "sale_id")
+    records = records.repartition(task_count(sales), "sale_id")
     records = records.join(sale_fields, "sale_id")
     if layout.items:
         records = records.withColumn("checklist", parse_checklist(F.col("metadata")))
@@ -190,7 +190,7 @@ def _count_items(sales: DataFrame) -> DataFrame:
     """How often each ``name`` occurs, of the ``kind`` item or problem."""
     metadata = F.col("metadata")
     documents = spread(sales.select("id", "metadata").where(metadata != ""), "id")
-    problems = F.array_compact(F.array(checklist_problem(metadata)))
+    problems = F.array_compact(F.array(why_no_items(metadata)))
     return (
         documents.withColumn("names", item_names(metadata))
         .select(

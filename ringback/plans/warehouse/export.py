@@ -26,9 +26,7 @@ def number_records(records: DataFrame) -> DataFrame:
     located = records.withColumns(
         {"_file": F.input_file_name(), "_offset": F.monotonically_increasing_id()}
     )
-    numbered = scan(
-        materialize(located, "located-records"), [], ["_file", "_offset"], record_no=row_position()
-    )
+    numbered = scan(located, [], ["_file", "_offset"], record_no=row_position())
     return numbered.select("record_no", *records.columns)
 
 

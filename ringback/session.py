@@ -11,6 +11,8 @@ TUNING = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Loops and stream batches repeat their plans, and can then reuse the code compiled for them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows down wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -120,9 +120,15 @@ def backfilled(kind: type[StreamJob], spark: SparkSession, data_dir: str) -> Dat
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Fill in the state settings that the session leaves open. A query copies them as it starts."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+    # Every partition is a store that commits in every batch, so have no more than there are cores.
+    cores = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    unset = {
+        name: value
+        for name, value in (_STATE_SETTINGS | cores).items()
+        if spark.conf.get(name, None) is None
+    }
+    for name, value in unset.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
