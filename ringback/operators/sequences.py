@@ -165,9 +165,11 @@ def _slice(rows: DataFrame, count: int, keys: Sequence[str], order_by: Sequence[
     )
     sliced = rows.join(F.broadcast(cuts), key == F.col("_cut_key"), "left")
     sliced = sliced.withColumn("_slice", F.lit(0))
-    # A binary search, one projection per bit, stays inside generated code.
+    # A binary search, one step per bit, stays inside generated code and never copies the cuts.
+    # Exploding each result stops the optimizer from inlining the steps, which triples them.
     for bit in reversed(range(cut_count.bit_length())):
         further = F.col("_slice") + (1 << bit)
         reached = F.try_element_at("_cuts", further) <= position
-        sliced = sliced.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
+        step = F.when(reached, further).otherwise(F.col("_slice"))
+        sliced = sliced.withColumn("_slice", F.explode(F.array(step)))
     return sliced.drop("_cuts")

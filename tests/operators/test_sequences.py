@@ -1,6 +1,7 @@
 """Sliced scans against the same aggregates computed row by row."""
 
 import random
+from time import monotonic
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from ringback.operators.sequences import as_of_join, row_position, running_max, running_sum, scan
 from ringback.operators.summaries import cumulative_counts, exact_percentile, subtotals
 from tests.support.frames import frame, in_order, rows_of
-from tests.support.sessions import largest_share
+from tests.support.sessions import largest_share, overriding
 
 
 @pytest.mark.parametrize("descending", [False, True])
@@ -45,6 +46,14 @@ def test_one_key_with_one_time_is_still_spread_over_tasks(spark):
     assert numbered.where(F.col("position") != F.col("id") + 1).isEmpty()
 
 
+def test_a_scan_for_a_thousand_tasks_is_still_quick_to_plan(spark):
+    with overriding(spark, "spark.sql.shuffle.partitions", "1000"):
+        numbered = scan(spark.range(10), [], ["id"], position=row_position())
+        started = monotonic()
+        numbered.explain()
+    assert monotonic() - started < 10
+
+
 @pytest.mark.parametrize("forward", [False, True])
 def test_as_of_join_matches_a_search_of_all_pairs(spark, forward):
     draw = random.Random(2)
