@@ -20,7 +20,7 @@ from ringback.operators.partitioning import shuffle_width
 from ringback.sources.scratch import materialize_counted
 
 # A part that more texts than this share is too common to compare them all with each probe.
-CROWD = 24
+CROWD = 256
 
 
 class _Alignment(NamedTuple):

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringback.functions.dates import parse_date
-from ringback.functions.expressions import all_of
 from ringback.functions.phones import has_digits
 from ringback.plans.warehouse.detail import build_detail
 from ringback.plans.warehouse.master import SHEET_COLUMNS, as_call_sheet
@@ -44,9 +43,9 @@ def roll_forward(archive: Table, finished: DataFrame) -> int:
 
     Rows are compared in all 15 columns with nulls equal, so repeating the call adds nothing.
     """
-    stored = archive.read().distinct().toDF(*(f"stored_{name}" for name in SHEET_COLUMNS))
-    same_row = all_of(F.col(name).eqNullSafe(F.col(f"stored_{name}")) for name in SHEET_COLUMNS)
-    missing = finished.join(stored, same_row, "left_anti")
+    row = F.struct(*SHEET_COLUMNS).alias("row")
+    stored = archive.read().select(row).distinct()
+    missing = finished.select(row).join(stored, "row", "left_anti").select("row.*")
     with scratch_scope(archive.spark):
         missing, count = materialize_counted(missing, "new-rows")
         if count:

@@ -13,7 +13,7 @@ from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -168,12 +168,22 @@ class KeyedTable(Table):
         """
         latest = latest_per_key(rows, self.keys, order_by)
         if self.exists():
-            stored = self.read(lambda all_rows: all_rows.join(latest, self.keys, "left_semi"))
+            stored = self._stored_for(latest)
             ranks = stored.select(*self.keys, F.struct(*order_by).alias("_stored"))
             is_later = F.col("_stored").isNull() | (F.struct(*order_by) > F.col("_stored"))
             latest = latest.join(ranks, self.keys, "left").where(is_later).select(*rows.columns)
         self.upsert(latest, batch_id=batch_id)
 
+    def accumulate(self, rows: DataFrame, batch_id: int | None, **aggregates: Column) -> None:
+        """Upsert one row per key by aggregating it with the key's stored row, if there is one."""
+        if self.exists():
+            rows = rows.unionByName(self._stored_for(rows))
+        columns = (aggregate.alias(name) for name, aggregate in aggregates.items())
+        self.upsert(rows.groupBy(*self.keys).agg(*columns), batch_id=batch_id)
+
+    def _stored_for(self, rows: DataFrame) -> DataFrame:
+        return self.read(lambda stored: stored.join(rows, self.keys, "left_semi"))
+
     def _stamped(self, rows: DataFrame, removed: bool = False) -> DataFrame:
         return rows.withColumns({_VERSION: F.lit(self.version() + 1), _REMOVED: F.lit(removed)})
 

@@ -30,12 +30,13 @@ class LatestAnswers(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         answers = join_answers(self.sources.replacing({schemas.RESPONSES: batch}), self.rules)
-        arrived = materialize(_fold(answers.withColumn("response_count", F.lit(1))), "new-answers")
-        cells = arrived
-        if self.table.exists():
-            stored = self.table.read(lambda rows: rows.join(arrived, _CELL, "left_semi"))
-            cells = _fold(arrived.unionByName(stored))
-        self.table.upsert(cells, batch_id=batch_id)
+        latest = {"response_id": F.max("response_id"), "answer": F.max_by("answer", "response_id")}
+        arrived = answers.groupBy(*_CELL).agg(
+            *(value.alias(name) for name, value in latest.items()),
+            F.count("*").alias("response_count"),
+        )
+        arrived = materialize(arrived, "new-answers")
+        self.table.accumulate(arrived, batch_id, **latest, response_count=F.sum("response_count"))
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -44,11 +45,3 @@ class LatestAnswers(StreamJob):
 def stream_latest_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each respondent's current answers after streaming all responses."""
     return backfilled(LatestAnswers, spark, data_dir)
-
-
-def _fold(cells: DataFrame) -> DataFrame:
-    return cells.groupBy(*_CELL).agg(
-        F.max("response_id").alias("response_id"),
-        F.max_by("answer", "response_id").alias("answer"),
-        F.sum("response_count").alias("response_count"),
-    )

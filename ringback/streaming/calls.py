@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from ringback.functions.dates import hour_start
 from ringback.functions.phones import digits_only
-from ringback.operators.columns import stack
 from ringback.plans.calls.dispositions import newest_pairs
 from ringback.sources import schemas
 from ringback.sources.catalog import since_cutoff
 from ringback.sources.scratch import materialize
 from ringback.sources.tables import KeyedTable, Table
 from ringback.streaming.runner import StreamJob, backfilled
+from ringback.streaming.sightings import count_sightings, first_sightings
 
 ACCEPTED = "accepted"
 
@@ -22,6 +22,7 @@ class CallIngest(StreamJob):
     """Deliver each version of a call once: to the call table or, with a reason, to quarantine."""
 
     reads = (schemas.CALLS,)
+    output_mode = "update"
 
     @property
     def accepted(self) -> Table:
@@ -42,7 +43,7 @@ class CallIngest(StreamJob):
         )
         phone = digits_only(F.col("phone")).alias("phone")
         return (
-            calls.dropDuplicates(["id", "updated_at"])
+            first_sightings(calls, ["id", "updated_at"])
             .select("id", "updated_at", "name", phone, "created_at")
             .withColumn("outcome", outcome)
         )
@@ -92,29 +93,36 @@ class HourlyCalls(StreamJob):
         return KeyedTable(self.spark, f"{self.home}/hours", ["hour_start"])
 
     def changes(self, calls: DataFrame) -> DataFrame:
-        rows = calls.where(F.col("created_at").isNotNull()).select(
-            hour_start(F.col("created_at")).alias("hour_start"),
-            F.lit(True).alias("row"),
-            "id",
-            digits_only(F.col("phone")).alias("phone"),
-        )
-        # A stream cannot count distinct values, but it can count their first sightings. That
-        # keeps one small state entry per value rather than a growing set per hour.
-        sightings = stack(
-            [
-                rows.select("hour_start", "row"),
-                rows.select("hour_start", "id").dropDuplicates(),
-                rows.select("hour_start", "phone").where(F.col("phone") != "").dropDuplicates(),
-            ]
+        # A stream cannot count distinct values, but it can tell their first sightings. Each row
+        # is a sighting of its hour, of its call in that hour and of its phone in that hour.
+        sighted = F.create_map(
+            *(F.lit("row"), F.lit("*")),
+            *(F.lit("call"), F.col("id").cast("string")),
+            *(F.lit("phone"), digits_only(F.col("phone"))),
         )
-        return sightings.groupBy("hour_start").agg(
-            F.count("row").alias("row_count"),
-            F.count("id").alias("call_count"),
-            F.count("phone").alias("phone_count"),
+        keys = (
+            calls.where(F.col("created_at").isNotNull())
+            .withColumn("hour_start", hour_start(F.col("created_at")))
+            .select("hour_start", F.explode(sighted).alias("kind", "value"))
+            .where(F.col("value") != "")
         )
+        return count_sightings(keys, keys.columns)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(materialize(batch, "revised-hours"), batch_id=batch_id)
+        kind, is_new = F.col("kind"), F.col("is_new")
+        arrived = batch.groupBy("hour_start").agg(
+            F.max(F.when(kind == "row", F.col("sightings"))).alias("row_count"),
+            F.count_if(is_new & (kind == "call")).alias("call_count"),
+            F.count_if(is_new & (kind == "phone")).alias("phone_count"),
+        )
+        # The row count already covers earlier batches; the other two are increments.
+        self.table.accumulate(
+            materialize(arrived, "revised-hours"),
+            batch_id,
+            row_count=F.max("row_count"),
+            call_count=F.sum("call_count"),
+            phone_count=F.sum("phone_count"),
+        )
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ringback.functions.phones import digits_only
 from ringback.functions.serials import captured_serial, recorded_serial
 from ringback.operators.columns import stack
-from ringback.operators.joins import keep_matching, lookup
+from ringback.operators.joins import lookup, skew_join
 from ringback.plans.calls.log import dial_rows
 from ringback.plans.calls.timing import FOLLOW_UP_TIME, follow_up, openings
 from ringback.plans.checklists.items import unnest_items
@@ -84,28 +84,20 @@ class SaleFollowUp(StreamJob):
         return stack([openings(only_sales(cases, self.rules)), dial_rows(calls)])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(batch, "new-sales-and-dials")
+        arrived = materialize(batch.distinct(), "new-sales-and-dials")
         new_dials = arrived.where(F.col("sale_id").isNull()).drop("sale_id")
         self.dial_log.append(new_dials, batch_id)
 
         sales = arrived.where(F.col("sale_id").isNotNull()).select(*_SALE)
         if self.table.exists():
-            sales = materialize(sales.union(self._stored_sales_near(new_dials)), "affected-sales")
-        their_dials = keep_matching(self.dial_log.read(), sales, "phone", ["id"])
-        self.table.upsert(follow_up(sales, their_dials), batch_id=batch_id)
+            stored = self.table.read(lambda rows: _near(rows, "sale_id", new_dials))
+            sales = materialize(sales.union(stored.select(*_SALE)), "affected-sales")
+        dials = materialize(_near(self.dial_log.read(), "id", sales), "their-dials")
+        self.table.upsert(follow_up(sales, dials), batch_id=batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read().select("sale_id", "call_count", "first_call_at", "missed")
 
-    def _stored_sales_near(self, new_dials: DataFrame) -> DataFrame:
-        earliest = new_dials.agg(F.min("created_at") - F.lit(FOLLOW_UP_TIME)).scalar()
-
-        def near(rows: DataFrame) -> DataFrame:
-            recent = rows.where(F.col("created_at") >= earliest)
-            return keep_matching(recent, new_dials, "phone", ["sale_id"])
-
-        return self.table.read(near).select(*_SALE)
-
 
 def stream_serial_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serial alerts raised by streaming all sales."""
@@ -115,3 +107,14 @@ def stream_serial_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sale_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sales were not rung within three days, after streaming all sales and calls."""
     return backfilled(SaleFollowUp, spark, data_dir)
+
+
+def _near(rows: DataFrame, row_id: str, others: DataFrame) -> DataFrame:
+    """The rows within the follow-up time of the period that ``others`` span on the same phone."""
+    reach = F.lit(FOLLOW_UP_TIME)
+    periods = others.groupBy("phone").agg(
+        (F.min("created_at") - reach).alias("since"), (F.max("created_at") + reach).alias("until")
+    )
+    joined = skew_join(rows, periods, ["phone"], spread_by=[row_id])
+    is_near = F.col("created_at").between(F.col("since"), F.col("until"))
+    return joined.where(is_near).select(*rows.columns)

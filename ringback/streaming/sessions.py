@@ -11,6 +11,7 @@ from ringback.sources import schemas
 from ringback.sources.scratch import materialize
 from ringback.sources.tables import KeyedTable
 from ringback.streaming.runner import StreamJob, backfilled
+from ringback.streaming.sightings import first_sightings
 
 
 class RedialSessions(StreamJob):
@@ -20,6 +21,7 @@ class RedialSessions(StreamJob):
     """
 
     reads = (schemas.CALLS,)
+    output_mode = "update"
 
     @property
     def table(self) -> KeyedTable:
@@ -27,7 +29,7 @@ class RedialSessions(StreamJob):
         return KeyedTable(self.spark, f"{self.home}/sessions", ["phone", "first_call_at"])
 
     def changes(self, calls: DataFrame) -> DataFrame:
-        return dial_rows(calls).dropDuplicates()
+        return first_sightings(dial_rows(calls), ["id", "phone", "created_at"])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         bursts = materialize(dial_bursts(batch), "new-bursts")
