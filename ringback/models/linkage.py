@@ -38,6 +38,8 @@ log = logging.getLogger(__name__)
 
 # The level of each field in a pair, None where either record lacks the field.
 Pattern = tuple[str | None, ...]
+# The (field, level) entries of a pattern that are being learned from.
+Evidence = tuple[tuple[str, str], ...]
 LevelShares = Mapping[str, Mapping[str, float]]
 
 _EM_STEPS = 50
@@ -66,28 +68,15 @@ def fit_model(patterns: Mapping[Pattern, int], chance: LevelShares, profiles: in
     agree in one field teach only about the other two, with a match rate of their own.
     """
     among_matches = {field: dict.fromkeys(LEVELS, 0.05) | {SAME: 0.85} for field in FIELDS}
-    match_odds = dict.fromkeys(FIELDS, 1.0)
-    matches = dict.fromkeys(FIELDS, 0.0)
+    lessons = [_pairs_agreeing_in(field, patterns) for field in FIELDS]
+    matches = [lesson.total() / 2 for lesson in lessons]
     for _ in range(_EM_STEPS):
         factors = _factors(among_matches, chance)
-        tallies = {field: Counter(dict.fromkeys(LEVELS, 0.01)) for field in FIELDS}
-        for place, given in enumerate(FIELDS):
-            agreeing = {key: count for key, count in patterns.items() if key[place] == SAME}
-            matches[given] = 0.0
-            for pattern, count in agreeing.items():
-                seen = [each for each in zip(FIELDS, pattern) if each[0] != given and each[1]]
-                odds = match_odds[given] * math.prod(factors[field][level] for field, level in seen)
-                expected = count * odds / (1 + odds)
-                matches[given] += expected
-                for field, level in seen:
-                    tallies[field][level] += expected
-            match_odds[given] = (matches[given] + 1) / (sum(agreeing.values()) - matches[given] + 1)
-        among_matches = {
-            field: {level: count / tally.total() for level, count in tally.items()}
-            for field, tally in tallies.items()
-        }
+        expected = [_expected_matches(*each, factors) for each in zip(lessons, matches)]
+        matches = [each.total() for each in expected]
+        among_matches = _level_shares(sum(expected, Counter()))
     all_pairs = max(profiles * (profiles + 1) / 2, 1)
-    return MatchModel(max(matches.values()) / all_pairs, _factors(among_matches, chance))
+    return MatchModel(max(matches) / all_pairs, _factors(among_matches, chance))
 
 
 def link_records(records: DataFrame, threshold: float = 0.9) -> DataFrame:
@@ -133,6 +122,40 @@ def customer_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_records(customer_records(sources.sales(), sources.contacts, sources.archive))
 
 
+def _pairs_agreeing_in(given: str, patterns: Mapping[Pattern, int]) -> Counter[Evidence]:
+    """Count the pairs that fully agree in one field, by what the other fields say."""
+    pairs: Counter[Evidence] = Counter()
+    for pattern, count in patterns.items():
+        levels = {field: level for field, level in zip(FIELDS, pattern) if level}
+        if levels.pop(given, None) == SAME:
+            pairs[tuple(levels.items())] += count
+    return pairs
+
+
+def _expected_matches(
+    pairs: Counter[Evidence], matches: float, factors: LevelShares
+) -> Counter[Evidence]:
+    """The expectation step: how many pairs with each evidence match, given ``matches`` in all."""
+    prior_odds = (matches + 1) / (pairs.total() - matches + 1)
+    expected: Counter[Evidence] = Counter()
+    for evidence, count in pairs.items():
+        odds = prior_odds * math.prod(factors[field][level] for field, level in evidence)
+        expected[evidence] = count * odds / (1 + odds)
+    return expected
+
+
+def _level_shares(matches: Counter[Evidence]) -> LevelShares:
+    """The maximization step: the share of each level among matches, kept above zero."""
+    tallies = {field: Counter(dict.fromkeys(LEVELS, 0.01)) for field in FIELDS}
+    for evidence, count in matches.items():
+        for field, level in evidence:
+            tallies[field][level] += count
+    return {
+        field: {level: count / tally.total() for level, count in tally.items()}
+        for field, tally in tallies.items()
+    }
+
+
 def _factors(among_matches: LevelShares, chance: LevelShares) -> LevelShares:
     """The likelihood ratios. Agreement too rare to be learned counts no less than disagreement."""
 

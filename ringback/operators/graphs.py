@@ -13,7 +13,9 @@ from ringback.operators.columns import stack
 from ringback.operators.joins import lookup, skew_join
 from ringback.sources.scratch import materialize, materialize_counted, materialize_measured
 
-_MERGES_PER_WRITE = 3
+# How many stored tables one plan may combine before they are written as one.
+_MERGES_PER_PLAN = 3
+_LEVELS_PER_PLAN = 8
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -34,10 +36,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     # Compose the merges from the last and smallest back to the first, a few per written table.
     merges.insert(0, nodes.select("node", F.col("node").alias("leader")))
     while len(merges) > 1:
-        composed, *later = merges[-_MERGES_PER_WRITE:]
+        composed, *later = merges[-_MERGES_PER_PLAN:]
         for merge in later:
             composed = _relabel(composed, "leader", merge, "node")
-        merges[-_MERGES_PER_WRITE:] = [materialize(composed, "merged-nodes")]
+        merges[-_MERGES_PER_PLAN:] = [materialize(composed, "merged-nodes")]
 
     (roots,) = merges
     components = roots.groupBy("leader").agg(
@@ -84,22 +86,21 @@ def nearest_origin(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """
     arcs = materialize(_both_ways(edges).distinct(), "arcs")
     levels: list[DataFrame] = []
-    arrivals = starts
+    arrivals, hops = starts, 0
     while True:
         # Without direction, a neighbour that was seen before lies at most two levels back.
-        seen = stack([arrivals.withColumn("hops", F.lit(len(levels))), *levels[-2:]])
+        seen = stack([arrivals.withColumn("hops", F.lit(hops)), *levels[-2:]])
         first_seen = seen.groupBy("node").agg(
             F.min("hops").alias("hops"), F.min("origin").alias("origin")
         )
-        level, found = materialize_counted(
-            first_seen.where(F.col("hops") == len(levels)), "search-level"
-        )
+        level, found = materialize_counted(first_seen.where(F.col("hops") == hops), "level")
         levels.append(level)
         if not found:
             return stack(levels)
-        arrivals = skew_join(arcs, level, ["node"], spread_by=["neighbour"]).select(
-            F.col("neighbour").alias("node"), "origin"
-        )
+        if len(levels) > _LEVELS_PER_PLAN:
+            levels[:-2] = [materialize(stack(levels[:-2]), "earlier-levels")]
+        onward = skew_join(arcs, level, ["node"], spread_by=["neighbour"])
+        arrivals, hops = onward.select(F.col("neighbour").alias("node"), "origin"), hops + 1
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

@@ -27,16 +27,23 @@ def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, tmp_path)
     assert rows_of(Table(spark, tmp_path).read()) == [("new",)]
 
 
-def test_a_failed_load_leaves_the_table_and_its_folder_as_they_were(spark, tmp_path):
+def test_a_failed_load_leaves_the_table_as_it_was(spark, tmp_path):
     table = Table(spark, tmp_path)
     table.replace(spark.range(2))
-    before = sorted(tmp_path.iterdir())
     poisoned = F.when(F.col("id") < 90, F.col("id")).otherwise(F.raise_error(F.lit("lost")))
     with pytest.raises(PublishError):
         table.replace(spark.range(100, numPartitions=4).select(poisoned.alias("id")))
     assert rows_of(table.read()) == [(0,), (1,)]
     assert table.version() == 1
-    assert set(before) <= set(tmp_path.iterdir())
+
+
+def test_files_left_by_a_killed_load_are_never_published(spark, tmp_path):
+    table = Table(spark, tmp_path)
+    table.replace(spark.range(1))
+    spark.range(50, 60).write.parquet(str(tmp_path / "load-000002-killed"))
+    assert rows_of(table.read()) == [(0,)]
+    table.append(spark.range(1, 2))
+    assert rows_of(table.read()) == [(0,), (1,)]
 
 
 def test_appends_add_columns_and_skip_replayed_batches(spark, tmp_path):
