@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 from ringback.config import DEFAULT_RULES, Rules
 from ringback.errors import RingbackError
 from ringback.plans.warehouse.archive import finished_verifications, roll_forward
-from ringback.plans.warehouse.changes import update_detail
+from ringback.plans.warehouse.changes import split_sources, update_detail
 from ringback.plans.warehouse.export import export_detail
 from ringback.plans.warehouse.extract import describe_extracts, extract, snapshot
 from ringback.plans.warehouse.refresh import Warehouse, refresh
@@ -183,7 +183,9 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
 def _update(spark: SparkSession, options: argparse.Namespace) -> None:
     """Update the published detail for the phones of recently changed calls and sales."""
     detail = Warehouse.in_folder(spark, options.warehouse).detail
-    update_detail(detail, _sources(spark, options), options.since, _rules(options))
+    sources = _sources(spark, options)
+    _, increment = split_sources(sources, options.since)
+    update_detail(detail, sources, increment, _rules(options))
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:

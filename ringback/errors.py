@@ -21,5 +21,9 @@ class PublishError(RingbackError):
     """A load did not complete. The table still holds what it held before."""
 
 
+class NotPublishedError(RingbackError):
+    """A job needs a table that has not been published yet."""
+
+
 class ConfigurationError(RingbackError):
     """The Spark session lacks a setting that the job needs."""

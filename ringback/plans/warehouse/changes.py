@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringback.config import DEFAULT_RULES, LAST_QUARTER_START, Rules
+from ringback.errors import NotPublishedError
 from ringback.functions.dates import wall_clock
 from ringback.functions.expressions import named
 from ringback.functions.phones import digits_only
-from ringback.operators.joins import keep_matching
+from ringback.operators.joins import skew_join
 from ringback.plans.warehouse.detail import Layout, build_detail, detail_table, discover_layout
 from ringback.sources import schemas
 from ringback.sources.catalog import Sources
@@ -32,36 +33,41 @@ _CUSTOMER_COLUMNS = (
 _CAPTURED_SERIAL = "checklist_serial_number_updated_to"
 
 
-def sources_before(sources: Sources, moment: datetime) -> Sources:
-    """The sources without the calls and cases that were updated at or after ``moment``."""
-    return sources.replacing(
-        {
-            name: sources.with_extras(name).where(~_updated_since(moment))
-            for name in (schemas.CALLS, schemas.CASES)
-        }
-    )
+def split_sources(sources: Sources, moment: datetime) -> tuple[Sources, Sources]:
+    """The sources with only the calls and cases updated before ``moment``, and with the rest.
+
+    Rows without an update time count as earlier. The other tables are whole in both.
+    """
+    is_later = F.col("updated_at").isNotNull() & (F.col("updated_at") >= wall_clock(moment))
+
+    def keeping(rows: Column) -> Sources:
+        calls, cases = sources.calls.where(rows), sources.cases.where(rows)
+        return sources.replacing({schemas.CALLS: calls, schemas.CASES: cases})
+
+    return keeping(~is_later), keeping(is_later)
 
 
 def update_detail(
-    table: KeyedTable, sources: Sources, since: datetime, rules: Rules = DEFAULT_RULES
+    table: KeyedTable, sources: Sources, increment: Sources, rules: Rules = DEFAULT_RULES
 ) -> None:
-    """Upsert, in one commit, the phones of the calls and cases updated at or after ``since``.
+    """Upsert, in one commit, the phones of the calls and cases in ``increment``.
 
-    A touched phone is rebuilt from all its rows, because a new sale also pairs with older calls.
-    It is removed if it no longer has a sale. New checklist items and questions add columns.
-    Changes to answers and registrations of other phones wait for the next full refresh.
+    A touched phone is rebuilt from all its rows in ``sources``, which must include the increment,
+    because a new sale also pairs with older calls. It is removed if it no longer has a sale. New
+    checklist items and questions add columns. Other phones wait for the next full refresh, even
+    if their answers changed or one of their sales moved to another phone.
     """
-    is_new = _updated_since(since)
-    raw_phones = sources.calls.where(is_new).select("phone")
-    raw_phones = raw_phones.union(sources.cases.where(is_new).select("main_contact"))
+    if not table.exists():
+        raise NotPublishedError(f"{table.path} needs a full refresh before it can be updated")
+    raw_phones = increment.phones(schemas.CALLS).union(increment.phones(schemas.CASES))
 
     with scratch_scope(table.spark):
-        touched = raw_phones.select(digits_only(F.col("phone")).alias("_phone")).distinct()
+        touched = raw_phones.select(digits_only(F.col("raw_phone")).alias("_phone")).distinct()
         touched = materialize(touched, "touched-phones")
 
         def on_touched_phones(rows: DataFrame, column: str) -> DataFrame:
             keyed = rows.withColumn("_phone", digits_only(F.col(column)))
-            return keep_matching(keyed, touched, "_phone", ["id"]).drop("_phone")
+            return skew_join(keyed, touched, ["_phone"], "left_semi", ["id"]).drop("_phone")
 
         sales = materialize(on_touched_phones(sources.sales(rules), "main_contact"), "sales")
         narrowed = sources.replacing(
@@ -122,10 +128,10 @@ def detail_incremental_update(
 ) -> DataFrame:
     """Store the detail as of ``since``, bring it up to date, and show what each phone underwent."""
     sources = Sources.from_folder(spark, data_dir)
-    earlier = sources_before(sources, since)
+    earlier, increment = split_sources(sources, since)
     table = detail_table(spark, scratch_path(spark, "verification-detail"))
     before = table.replace(build_detail(earlier, discover_layout(earlier)))
-    update_detail(table, sources, since)
+    update_detail(table, sources, increment)
     columns = ["id", "updated_at", *_CUSTOMER_COLUMNS, _CAPTURED_SERIAL]
     return label_merge_actions(before, table.read(), columns)
 
@@ -136,12 +142,6 @@ def detail_change_feed(
     """What changed, field by field, between the detail as of ``since`` and the current one."""
     sources = Sources.from_folder(spark, data_dir)
     layout = Layout(questions=(), items=("serial_number",))
-    return changed_cells(
-        build_detail(sources_before(sources, since), layout),
-        build_detail(sources, layout),
-        [*_CUSTOMER_COLUMNS, "is_verified", _CAPTURED_SERIAL],
-    )
-
-
-def _updated_since(moment: datetime) -> Column:
-    return F.col("updated_at").isNotNull() & (F.col("updated_at") >= wall_clock(moment))
+    earlier, _ = split_sources(sources, since)
+    columns = [*_CUSTOMER_COLUMNS, "is_verified", _CAPTURED_SERIAL]
+    return changed_cells(build_detail(earlier, layout), build_detail(sources, layout), columns)

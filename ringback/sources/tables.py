@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ringback.errors import PublishError
+from ringback.errors import NotPublishedError, PublishError
 from ringback.operators.ranking import latest_per_key
 from ringback.sources.folders import Folder
 
@@ -79,7 +79,7 @@ class Table:
         """The current rows. The frame stays on this version whatever is committed later."""
         head = self._head()
         if not head.version:
-            raise FileNotFoundError(f"Nothing has been published to {self.path}")
+            raise NotPublishedError(f"Nothing has been published to {self.path}")
         return self._read_files([self._root.child(name) for name in head.folders], head.schema)
 
     def replace(self, rows: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import csv
 from pathlib import Path
 
 from ringback.plans.warehouse.archive import roll_forward
-from ringback.plans.warehouse.changes import changed_cells, update_detail
+from ringback.plans.warehouse.changes import changed_cells, split_sources, update_detail
 from ringback.plans.warehouse.detail import build_detail, detail_table, discover_layout
 from ringback.plans.warehouse.export import export_detail, number_records
 from ringback.plans.warehouse.extract import CALL_REPORT, describe_extracts, extract
@@ -33,8 +33,9 @@ def test_an_update_equals_a_rebuild_but_writes_only_touched_phones(spark, tmp_pa
     table.replace(build_detail(before))
     rebuilt = build_detail(after, discover_layout(after))
     expected = rows_of(rebuilt)
+    _, increment = split_sources(after, at("2025-10-01"))
     for _ in range(2):
-        update_detail(table, after, since=at("2025-10-01"))
+        update_detail(table, after, increment)
         assert rows_of(table.read(), *rebuilt.columns) == expected
     assert "checklist_location_updated_to" in table.read().columns
     assert rows_of(spark.read.parquet(table.folders()[-1]), "phone") == [("2",), ("3",), ("4",)]

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from ringback.errors import PublishError
+from ringback.errors import NotPublishedError, PublishError
 from ringback.sources.folders import Folder
 from ringback.sources.scratch import materialize, scratch_scope, shared_folder
 from ringback.sources.tables import KeyedTable, Table
@@ -15,7 +15,7 @@ from tests.support.frames import frame, rows_of
 def test_a_table_that_was_never_published_cannot_be_read(spark, tmp_path):
     table = Table(spark, tmp_path / "new")
     assert not table.exists()
-    with pytest.raises(FileNotFoundError):
+    with pytest.raises(NotPublishedError):
         table.read()
 
 

@@ -75,6 +75,11 @@ def test_a_missing_column_ends_the_refresh_with_an_error(source, tmp_path, caplo
     assert "lacks the required columns: country" in caplog.text
 
 
+def test_an_update_refuses_to_publish_a_partial_first_table(source, tmp_path):
+    assert run("update", source=source, warehouse=tmp_path / "new", since="2025-03-01") == 1
+    assert not (tmp_path / "new").exists()
+
+
 def test_a_named_query_is_published_to_a_folder(spark, source, tmp_path):
     assert run("query country_standardization", source=source, target=tmp_path / "out") == 0
     assert ("COD", "DRC", 1) in rows_of(Table(spark, tmp_path / "out").read())
