@@ -74,8 +74,10 @@ def scan(
     ``keys`` and ``order_by`` together should identify a row, since equal rows share a slice.
     The input is materialized, because it is read three times, but it is shuffled only once.
     """
-    rows, count = materialize_counted(rows, "sequence")
-    sliced = _slice(rows, count, keys, order_by)
+    # Without keys, a stored constant stands in for them. A literal would make for cross joins.
+    keys = keys or ["_whole"]
+    stored, count = materialize_counted(rows.withColumn("_whole", F.lit(True)), "sequence")
+    sliced = _slice(stored, count, keys, order_by)
     direction = F.desc if descending else F.asc
 
     totals = (
@@ -150,8 +152,7 @@ def _slice(rows: DataFrame, count: int, keys: Sequence[str], order_by: Sequence[
     out the same each time it is computed.
     """
     cut_count = min(_CUTS_PER_TASK * shuffle_width(rows.sparkSession), _MOST_CUTS)
-    key = F.struct(*keys) if keys else F.lit(0)
-    position = F.struct(*order_by)
+    key, position = F.struct(*keys), F.struct(*order_by)
     draw = F.xxhash64(*keys, *order_by) / 2.0**64 + 0.5
     # Without this filter, every task would send its own lowest rows to the one that merges them.
     is_low = draw * count < 2 * cut_count

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ringback.errors import NotPublishedError, PublishError
+from ringback.operators.columns import stack
 from ringback.operators.ranking import latest_per_key
 from ringback.sources.folders import Folder
 
@@ -77,10 +78,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current rows. The frame stays on this version whatever is committed later."""
-        head = self._head()
-        if not head.version:
-            raise NotPublishedError(f"Nothing has been published to {self.path}")
-        return self._read_files([self._root.child(name) for name in head.folders], head.schema)
+        return self._rows(self._head())
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace all rows and columns, and return the table as read back."""
@@ -93,6 +91,11 @@ class Table:
         if not head.holds(batch_id):
             self._commit(rows, head, keep_earlier=True, batch_id=batch_id)
 
+    def _rows(self, commit: Commit) -> DataFrame:
+        if not commit.version:
+            raise NotPublishedError(f"Nothing has been published to {self.path}")
+        return self._read_files([self._root.child(name) for name in commit.folders], commit.schema)
+
     def _read_files(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*folders)
 
@@ -109,14 +112,15 @@ class Table:
         self, rows: DataFrame, head: Commit, keep_earlier: bool, batch_id: int | None = None
     ) -> None:
         earlier = head if keep_earlier else _NOTHING_YET
-        added = [field for field in rows.schema if field.name not in earlier.schema.names]
+        known = earlier.schema
+        added = [field for field in rows.schema if field.name not in known.names]
         try:
             with self._root.new_entry(f"load-{head.version + 1:06d}") as folder:
                 self._write_files(rows, self._root.child(folder))
             commit = Commit(
                 version=head.version + 1,
                 folders=[*earlier.folders, folder],
-                schema_json=StructType([*earlier.schema, *added]).json(),
+                schema_json=StructType([*known, *added]).json(),
                 batch_id=head.batch_id if batch_id is None else batch_id,
             )
             self._root.create_text(_commit_file(commit.version), json.dumps(asdict(commit)))
@@ -138,8 +142,9 @@ class KeyedTable(Table):
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows. ``narrow`` may drop unwanted keys before the loads are reconciled."""
-        rows = narrow(super().read()) if narrow else super().read()
-        if len(self.folders()) > 1:
+        head = self._head()
+        rows = narrow(self._rows(head)) if narrow else self._rows(head)
+        if len(head.folders) > 1:
             rows = self._newest(rows)
         return rows.drop(_VERSION, _REMOVED)
 
@@ -150,13 +155,13 @@ class KeyedTable(Table):
         head = self._head()
         if head.holds(batch_id):
             return
-        changes = self._stamped(rows)
+        changes = _stamped(rows, head.version + 1, removed=False)
         if removed_keys is not None and head.folders:
-            removals = self._stamped(removed_keys.select(*self.keys), removed=True)
-            changes = changes.unionByName(removals, allowMissingColumns=True)
+            removals = _stamped(removed_keys.select(*self.keys), head.version + 1, removed=True)
+            changes = stack([changes, removals])
         compact = len(head.folders) >= self.max_loads
         if compact:
-            changes = self._newest(super().read().unionByName(changes, allowMissingColumns=True))
+            changes = self._newest(stack([self._rows(head), changes]))
         self._commit(changes, head, keep_earlier=not compact, batch_id=batch_id)
 
     def merge_latest(
@@ -184,14 +189,15 @@ class KeyedTable(Table):
     def _stored_for(self, rows: DataFrame) -> DataFrame:
         return self.read(lambda stored: stored.join(rows, self.keys, "left_semi"))
 
-    def _stamped(self, rows: DataFrame, removed: bool = False) -> DataFrame:
-        return rows.withColumns({_VERSION: F.lit(self.version() + 1), _REMOVED: F.lit(removed)})
-
     def _newest(self, rows: DataFrame) -> DataFrame:
         # Rows written by ``replace`` carry no stamps, which makes them the oldest.
         is_kept = ~F.col(_REMOVED).eqNullSafe(True)
         return latest_per_key(rows, self.keys, [_VERSION, is_kept]).where(is_kept)
 
 
+def _stamped(rows: DataFrame, version: int, removed: bool) -> DataFrame:
+    return rows.withColumns({_VERSION: F.lit(version), _REMOVED: F.lit(removed)})
+
+
 def _commit_file(version: int) -> str:
     return f"_commit-{version:06d}.json"
