@@ -65,22 +65,46 @@ def explain_unmatched(
 def attribute_calls(calls: DataFrame, sales: DataFrame) -> DataFrame:
     """Tie each current call to the sale that was then the newest on its cleaned phone.
 
-    Adds the seconds since that sale and the call's place among the attempts to verify it. All
-    three are null for a call that no sale precedes.
+    ``sale_id`` and ``seconds_after_sale`` are null for a call that no sale precedes.
     """
     rung = current_calls(calls).select(
         F.col("id").alias("call_id"), phone_key(F.col("phone")).alias("phone"), "created_at"
     )
     sold = sales.select(phone_key(F.col("main_contact")).alias("phone"), "created_at", "id")
-    attributed = as_of_join(rung, sold, "phone", "created_at", "call_id", into="sale").select(
+    return as_of_join(rung, sold, "phone", "created_at", "call_id", into="sale").select(
         "call_id",
         "created_at",
         F.col("sale.id").alias("sale_id"),
         whole_seconds(F.col("sale.created_at"), F.col("created_at")).alias("seconds_after_sale"),
     )
-    numbered = scan(attributed, ["sale_id"], ["created_at", "call_id"], place=row_position())
-    attempt_no = F.when(F.col("sale_id").isNotNull(), F.col("place")).alias("attempt_no")
-    return numbered.select("call_id", "sale_id", "seconds_after_sale", attempt_no)
+
+
+def number_attempts(attributed: DataFrame) -> DataFrame:
+    """Add ``attempt_no``, an attributed call's place among the calls about its sale."""
+    numbered = scan(attributed, ["sale_id"], ["created_at", "call_id"], attempt_no=row_position())
+    has_sale = F.col("sale_id").isNotNull()
+    return numbered.withColumn("attempt_no", F.when(has_sale, F.col("attempt_no")))
+
+
+def reconcile_attempts(calls: DataFrame, sales: DataFrame) -> DataFrame:
+    """The sales whose recorded attempts or verification the dialler's log does not bear out.
+
+    The ``finding`` is ``verified_without_call``, else ``overstated`` or ``understated``.
+    """
+    logged = attribute_calls(calls, sales).groupBy("sale_id").count()
+    recorded, found = F.col("call_attempts"), F.col("logged_calls")
+    finding = (
+        F.when(F.col("is_verified") & (found == 0), "verified_without_call")
+        .when(recorded > found, "overstated")
+        .when(recorded < found, "understated")
+    )
+    return (
+        sales.select(F.col("id").alias("sale_id"), "cx_agent", "is_verified", "call_attempts")
+        .join(logged, "sale_id", "left")
+        .withColumn("logged_calls", F.coalesce("count", F.lit(0)))
+        .select("sale_id", "cx_agent", "call_attempts", "logged_calls", finding.alias("finding"))
+        .where(F.col("finding").isNotNull())
+    )
 
 
 def unmatched_calls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,4 +116,10 @@ def unmatched_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 def call_sale_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each call with the sale that it was about, and its attempt number for that sale."""
     sources = Sources.from_folder(spark, data_dir)
-    return attribute_calls(sources.calls, sources.sales())
+    return number_attempts(attribute_calls(sources.calls, sources.sales())).drop("created_at")
+
+
+def call_attempt_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales marked verified without a call, or whose attempt count differs from the call log."""
+    sources = Sources.from_folder(spark, data_dir)
+    return reconcile_attempts(sources.calls, sources.sales())

@@ -9,10 +9,54 @@ from ringback.config import DEFAULT_RULES, Rules
 from ringback.functions.phones import digits_only
 from ringback.functions.serials import base_serial
 from ringback.functions.text import or_null
+from ringback.operators.columns import stack
 from ringback.operators.joins import lookup
 from ringback.plans.warehouse.detail import build_detail, newest_records
 from ringback.plans.warehouse.master import SHEET_COLUMNS, append_to_archive, normalize_sheet
-from ringback.sources.catalog import Sources
+from ringback.sources import schemas
+from ringback.sources.catalog import Sources, only_sales, since_cutoff
+
+
+def account_for_rows(calls: DataFrame, cases: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The call rows and the cases by their ``fate`` in a refresh; each table's add up to its size.
+
+    A call row is ``before_cutoff``, ``no_sale``, ``superseded`` or ``shown``, and a case is
+    ``other_type``, ``superseded`` or ``shown``. The shown cases are as many as the detail's rows.
+    """
+    sales, recent = only_sales(cases, rules), since_cutoff(calls, rules)
+    sold_to = sales.select(F.col("main_contact").alias("phone")).distinct()
+    per_phone = recent.groupBy("phone").count().join(sold_to, "phone")
+    sizes = stack(
+        [
+            calls.agg(F.count("*").alias("calls")),
+            recent.agg(F.count("*").alias("recent")),
+            per_phone.agg(F.sum("count").alias("matched")),
+            cases.agg(F.count("*").alias("cases")),
+            sales.agg(F.count("*").alias("sales")),
+            newest_records(calls, sales, rules).agg(
+                F.count("*").alias("phones"), F.count_if("is_call").alias("won")
+            ),
+        ]
+    )
+    size = {name: F.coalesce(F.max(name), F.lit(0)) for name in sizes.columns}
+    fates = [
+        (schemas.CALLS, "before_cutoff", size["calls"] - size["recent"]),
+        (schemas.CALLS, "no_sale", size["recent"] - size["matched"]),
+        (schemas.CALLS, "superseded", size["matched"] - size["won"]),
+        (schemas.CALLS, "shown", size["won"]),
+        (schemas.CASES, "other_type", size["cases"] - size["sales"]),
+        (schemas.CASES, "superseded", size["sales"] - size["phones"]),
+        (schemas.CASES, "shown", size["phones"]),
+    ]
+    listed = F.array(
+        *(
+            F.struct(F.lit(table), F.lit(fate), rows.alias("row_count"))
+            for table, fate, rows in fates
+        )
+    )
+    return sizes.agg(listed.alias("fates")).select(
+        F.inline("fates").alias("table_name", "fate", "row_count")
+    )
 
 
 def find_superseded(calls: DataFrame, sales: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -63,6 +107,12 @@ def find_ambiguous_phones(registrations: DataFrame) -> DataFrame:
     )
 
 
+def refresh_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many call rows and cases reach the detail, and where the others drop out."""
+    sources = Sources.from_folder(spark, data_dir)
+    return account_for_rows(sources.calls, sources.cases)
+
+
 def newest_record_per_phone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The origin of each detail row: the sale or call that won, and the sale behind it."""
     sources = Sources.from_folder(spark, data_dir)
