@@ -6,16 +6,17 @@ at most. None has a limit on passes: each stops when its result is complete.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringback.operators.columns import stack
 from ringback.operators.joins import lookup, skew_join
 from ringback.sources.scratch import materialize, materialize_counted, materialize_measured
 
-# How many stored tables one plan may combine before they are written as one.
+# How many passes of merges one plan composes before the result is written.
 _MERGES_PER_PLAN = 3
-_LEVELS_PER_PLAN = 8
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -78,29 +79,57 @@ def follow_chains(links: DataFrame) -> DataFrame:
             return stack([reached, walking.select("node")])
 
 
-def nearest_origin(edges: DataFrame, starts: DataFrame) -> DataFrame:
-    """Search breadth first from many ``node``s at once, each labelled with an ``origin``.
+def nearest_origin(edges: DataFrame, starts: DataFrame, single_steps: int = 12) -> DataFrame:
+    """Search outward from many ``node``s at once, each labelled with an ``origin``.
 
     ``edges`` joins nodes ``a`` and ``b`` without direction. Returns every node reached with its
-    fewest ``hops`` and the least origin at that distance.
+    fewest ``hops`` and the least origin at that distance. In each pass, the nodes whose label
+    just improved offer it to their neighbours. A search that outlasts ``single_steps`` passes is
+    running along chains, and from then on crosses a whole chain per pass.
     """
-    arcs = materialize(_both_ways(edges).distinct(), "arcs")
-    levels: list[DataFrame] = []
-    arrivals, hops = starts, 0
-    while True:
-        # Without direction, a neighbour that was seen before lies at most two levels back.
-        seen = stack([arrivals.withColumn("hops", F.lit(hops)), *levels[-2:]])
-        first_seen = seen.groupBy("node").agg(
-            F.min("hops").alias("hops"), F.min("origin").alias("origin")
+    arcs = materialize(_both_ways(edges).distinct(), "arcs").withColumn("length", F.lit(1))
+    labels = starts.withColumns({"hops": F.lit(0), "improved": F.lit(True)})
+    for passes in count(1):
+        # Of two equal labels the old one sorts first, so an equal offer is no improvement.
+        least = F.min(F.struct("hops", "origin", "improved")).alias("least")
+        best, totals = materialize_measured(
+            labels.groupBy("node").agg(least).select("node", "least.*"),
+            "search-labels",
+            improved=F.count_if("improved"),
+        )
+        if not totals["improved"]:
+            break
+        frontier = best.where("improved")
+        if passes == single_steps:
+            arcs = materialize(arcs.union(_chain_shortcuts(arcs, frontier)), "arcs")
+        offers = skew_join(arcs, frontier, ["node"], spread_by=["neighbour"]).select(
+            "neighbour", F.col("hops") + F.col("length"), "origin", "improved"
         )
-        level, found = materialize_counted(first_seen.where(F.col("hops") == hops), "level")
-        levels.append(level)
-        if not found:
-            return stack(levels)
-        if len(levels) > _LEVELS_PER_PLAN:
-            levels[:-2] = [materialize(stack(levels[:-2]), "earlier-levels")]
-        onward = skew_join(arcs, level, ["node"], spread_by=["neighbour"])
-        arrivals, hops = onward.select(F.col("neighbour").alias("node"), "origin"), hops + 1
+        labels = best.withColumn("improved", F.lit(False)).union(offers)
+    return best.drop("improved")
+
+
+def _chain_shortcuts(arcs: DataFrame, stops: DataFrame) -> DataFrame:
+    """Arcs from either end of a chain to all its other nodes, with the ``length`` of the way.
+
+    A chain runs through the nodes that have exactly two neighbours and are not among ``stops``.
+    """
+
+    def arc(tail: str, head: str) -> Column:
+        return F.struct(F.col(tail).alias("tail"), F.col(head).alias("head"))
+
+    def passage(entry: str, leaving: str) -> Column:
+        return F.struct(arc(entry, "node").alias("node"), arc("node", leaving).alias("target"))
+
+    passages = (
+        arcs.groupBy("node")
+        .agg(F.min("neighbour").alias("a"), F.max("neighbour").alias("b"), F.count("*").alias("n"))
+        .where(F.col("n") == 2)
+        .join(stops, "node", "left_anti")
+        .select(F.inline(F.array(passage("a", "b"), passage("b", "a"))))
+    )
+    walks = follow_chains(materialize(passages, "passages")).where(F.col("end").isNotNull())
+    return walks.select("end.head", "node.tail", (F.col("hops") + 1).cast("int"))
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

@@ -56,15 +56,19 @@ def test_chains_of_any_length_end_and_cycles_do_not(spark):
     assert rows_of(ends) == [(node, *walk(node)) for node in links]
 
 
-def test_the_nearest_origin_wins_and_the_least_breaks_ties(spark):
-    edges = tangle()
-    starts = [(0, 9), (14, 2), (14, 5), (120, 7), (130, 6), (999, 1)]
+@pytest.mark.parametrize("single_steps", [2, 100])
+def test_the_nearest_origin_wins_and_the_least_breaks_ties(spark, single_steps):
+    rings = [(base + n, base + (n + 1) % 13) for base in (400, 500) for n in range(13)]
+    edges = [*tangle(), *rings, (404, 408)]
+    starts = [(0, 9), (14, 2), (14, 5), (120, 7), (130, 6), (400, 3), (999, 1)]
     best = {}
     for start, origin in starts:
         for node, hops in distances(edges, start).items():
             best[node] = min(best.get(node, (hops, origin)), (hops, origin))
 
     found = nearest_origin(
-        frame(spark, "a int, b int", edges), frame(spark, "node int, origin int", starts)
+        frame(spark, "a int, b int", edges),
+        frame(spark, "node int, origin int", starts),
+        single_steps,
     )
     assert rows_of(found, "node", "hops", "origin") == [(n, *best[n]) for n in sorted(best)]
