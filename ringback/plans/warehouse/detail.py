@@ -50,6 +50,15 @@ log = logging.getLogger(__name__)
 # The column of the question that the master call sheet draws on. It is always present.
 FUEL_COLUMN = "what_fuel_do_you_use_most_in_your_household_to_cook_"
 
+DETAIL_SOURCES = (
+    schemas.CALLS,
+    schemas.CASES,
+    schemas.CONTACTS,
+    schemas.QUESTIONS,
+    schemas.RESPONSES,
+    schemas.REGISTRATIONS,
+)
+
 FIXED_COLUMNS = ("phone", "id", "updated_at", *RECORD_COLUMNS, "source_callsheet")
 
 
@@ -181,6 +190,7 @@ def detail_table(spark: SparkSession, path: str) -> KeyedTable:
 def verification_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the full detail, and return the columns that are always present."""
     sources = Sources.from_folder(spark, data_dir)
+    sources.check(*DETAIL_SOURCES)
     table = detail_table(spark, scratch_path(spark, "verification-detail"))
     published = table.replace(build_detail(sources, discover_layout(sources)))
     return published.select(*CORE_LAYOUT.columns)

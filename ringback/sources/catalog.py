@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,14 @@ class Sources:
         """The same sources with some tables swapped for other frames."""
         return Sources(lambda name: frames[name] if name in frames else self.with_extras(name))
 
+    def check(self, *names: str) -> None:
+        """Open these tables now, failing if one lacks a required column.
+
+        Listing files and reading their footers is mostly waiting, so all are opened at once.
+        """
+        with ThreadPoolExecutor(len(names)) as pool:
+            list(pool.map(self.with_extras, names))
+
     def table(self, name: str) -> DataFrame:
         """The declared columns of a source, by its table name."""
         whole, declared = self.with_extras(name), schemas.SCHEMAS[name].names

@@ -118,10 +118,8 @@ def conform(frame: DataFrame, table: str) -> DataFrame:
     if list(found.items()) == [(field.name, field.dataType) for field in declared]:
         return frame
 
-    origins = {
-        name: phone_column(frame.columns) if name in PHONE_COLUMNS and name not in found else name
-        for name in declared.names
-    }
+    phone = phone_column(frame.columns)
+    origins = {name: phone if name in PHONE_COLUMNS else name for name in declared.names}
     missing = [name for name, origin in origins.items() if origin not in found]
     if missing:
         raise MissingColumnError(f"{table} lacks the required columns: {', '.join(missing)}")
@@ -130,7 +128,8 @@ def conform(frame: DataFrame, table: str) -> DataFrame:
         _converted(named(origin), found[origin], declared[name].dataType).alias(name)
         for name, origin in origins.items()
     ]
-    return frame.select(*columns, *(named(name) for name in found if name not in origins.values()))
+    extras = (named(name) for name in found if name not in {*origins, *origins.values()})
+    return frame.select(*columns, *extras)
 
 
 def _converted(value: Column, found: T.DataType, declared: T.DataType) -> Column:

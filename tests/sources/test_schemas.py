@@ -23,6 +23,12 @@ def test_the_phone_column_may_have_either_name_and_extras_follow(spark):
     assert rows_of(conformed) == [(7, "+1", "AB123", "Lead", 0)]
 
 
+def test_phone_is_preferred_where_a_table_has_both_names(spark):
+    schema = "id bigint, main_contact string, phone string, sn_mod string, team_leader string"
+    both = frame(spark, schema, [(7, "+1", "+2", None, None)])
+    assert rows_of(schemas.conform(both, schemas.REGISTRATIONS)) == [(7, "+2", None, None)]
+
+
 def test_drifted_types_are_converted(spark):
     found = frame(
         spark,
