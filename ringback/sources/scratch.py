@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ringback.errors import ConfigurationError
+from ringback.session import is_local
 from ringback.sources.folders import Folder
 
 _enclosing_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -24,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise ConfigurationError("Set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="ringback-"))
     return context.getCheckpointDir()

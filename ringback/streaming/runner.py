@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ringback.config import DEFAULT_RULES, Rules
+from ringback.session import is_local
 from ringback.sources.catalog import Sources
 from ringback.sources.folders import Folder
 from ringback.sources.schemas import SCHEMAS
@@ -92,21 +93,20 @@ def backfill(job: StreamJob, deliveries: int = 3) -> None:
     """Feed a new job the stored history of its sources, through the inbox in its home folder.
 
     Rows are dealt into deliveries by hash, so they arrive in no order of time. The job catches
-    up and stops after each delivery, and resumes from its checkpoint for the next.
+    up and stops after each delivery, and resumes from its checkpoint for the next. A backfill
+    that was interrupted can simply be run again.
     """
     home = Folder(job.spark, job.home)
     for table in job.reads:
-        rows = job.sources.table(table)
-        dealt = rows.withColumn("delivery", F.pmod(F.xxhash64(*rows.columns), deliveries))
-        dealt.write.partitionBy("delivery").parquet(home.child(f"history/{table}"))
         home.create_folder(f"inbox/{table}")
+        if not home.has(f"history-{table}"):
+            _deal(job.sources.table(table), deliveries, home, f"history-{table}")
 
     for number in range(deliveries):
         for table in job.reads:
-            waiting = f"history/{table}/delivery={number}"
-            if not home.has(waiting):
-                job.sources.table(table).limit(0).write.parquet(home.child(waiting))
-            home.move(waiting, f"inbox/{table}/history-{number}")
+            waiting = f"history-{table}/delivery={number}"
+            if home.has(waiting):
+                home.move(waiting, f"inbox/{table}/history-{number}")
         job.start().awaitTermination()
 
 
@@ -117,16 +117,25 @@ def backfilled(kind: type[StreamJob], spark: SparkSession, data_dir: str) -> Dat
     return job.read()
 
 
+def _deal(rows: DataFrame, deliveries: int, home: Folder, name: str) -> None:
+    """Write one subfolder per delivery, empty ones too. The folder appears only when complete."""
+    dealt = rows.withColumn("delivery", F.pmod(F.xxhash64(*rows.columns), deliveries))
+    with home.new_entry("dealing") as draft:
+        dealt.write.partitionBy("delivery").parquet(home.child(draft))
+        for delivery in (f"{draft}/delivery={number}" for number in range(deliveries)):
+            if not home.has(delivery):
+                rows.limit(0).write.parquet(home.child(delivery))
+    home.move(draft, name)
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Fill in the state settings that the session leaves open. A query copies them as it starts."""
-    # Every partition is a store that commits in every batch, so have no more than there are cores.
-    cores = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    unset = {
-        name: value
-        for name, value in (_STATE_SETTINGS | cores).items()
-        if spark.conf.get(name, None) is None
-    }
+    wanted = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # Every partition is a store that commits in every batch; one machine has no use for 200.
+        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = {name: value for name, value in wanted.items() if spark.conf.get(name, None) is None}
     for name, value in unset.items():
         spark.conf.set(name, value)
     try:

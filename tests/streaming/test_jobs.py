@@ -5,6 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from ringback.streaming.answers import LatestAnswers
 from ringback.streaming.calls import CallDispositions, CallIngest, HourlyCalls
+from ringback.streaming.runner import backfill
 from ringback.streaming.sales import SaleFollowUp, SerialAlerts
 from ringback.streaming.sessions import RedialSessions
 from tests.support.frames import (
@@ -148,3 +149,18 @@ def test_follow_up_counts_calls_whichever_side_arrives_first(run):
         (3, 0, None, True),
         (4, 0, None, True),
     ]
+
+
+def test_an_interrupted_backfill_can_be_run_again(spark, tmp_path):
+    class CrashingMidway(HourlyCalls):
+        def store(self, batch, batch_id):
+            if batch_id == 1:
+                raise RuntimeError("crash staged by the test")
+            super().store(batch, batch_id)
+
+    calls = [call(number, f"+{number % 7}", "2025-06-01 09:30") for number in range(30)]
+    settings = (spark, str(tmp_path / "home"), sources_of(spark, tmp_path / "static", calls=calls))
+    with pytest.raises(StreamingQueryException, match="staged by the test"):
+        backfill(CrashingMidway(*settings))
+    backfill(HourlyCalls(*settings))
+    assert rows_of(HourlyCalls(*settings).read()) == [(at("2025-06-01 09:00"), 30, 30, 7)]
