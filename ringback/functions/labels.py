@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ringback.config import DEFAULT_RULES, Rules
-from ringback.functions.text import fold, or_empty, recode, standardize, unwrap_list
+from ringback.functions.text import fill_and_trim, fold, recode, standardize, unwrap_list
 
 FULLY_VERIFIED = "FULLY VERIFIED"
 DENIES_PURCHASE = "DENIES PURCHASE"
@@ -25,7 +25,7 @@ def standard_country(country: Column, rules: Rules = DEFAULT_RULES) -> Column:
 
 def normalize_status(status: Column) -> Column:
     """Trim and upper-case a call outcome. Null gives ``''``, and VERIFIED is FULLY VERIFIED."""
-    return recode(fold(or_empty(status)), {"VERIFIED": FULLY_VERIFIED})
+    return recode(F.upper(fill_and_trim(status)), {"VERIFIED": FULLY_VERIFIED})
 
 
 def is_denial(disposition: Column) -> Column:
