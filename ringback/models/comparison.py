@@ -133,7 +133,7 @@ def _pair_with_anchor(profiles: DataFrame, block: Column) -> DataFrame:
     # Only hashes are shuffled once per block. A collision merely adds a pair to be compared.
     handle = F.xxhash64("profile")
     members = profiles.select(block.alias("block"), handle.alias("member"))
-    members = members.withColumn("block", F.xxhash64("block"))
+    members = materialize(members.withColumn("block", F.xxhash64("block")), "block-members")
     anchors = (
         members.groupBy("block")
         .agg(F.min("member").alias("anchor"), F.count("*").alias("size"))

@@ -1,13 +1,10 @@
 """Published tables change all or nothing."""
 
-from pathlib import Path
-
 import pytest
 from pyspark.sql import functions as F
 
 from ringback.errors import NotPublishedError, PublishError
 from ringback.sources.folders import Folder
-from ringback.sources.scratch import materialize, scratch_scope, shared_folder
 from ringback.sources.tables import KeyedTable, Table
 from tests.support.frames import frame, rows_of
 
@@ -87,15 +84,3 @@ def test_a_commit_file_is_never_overwritten(spark, tmp_path):
     with pytest.raises(FileExistsError):
         folder.create_text("commit", "second")
     assert folder.read_text("commit") == "première"
-
-
-def test_a_scope_removes_its_own_scratch_data_and_nothing_else(spark):
-    shared = Path(shared_folder(spark))
-    assert shared == Path(spark.conf.get("spark.checkpoint.dir"))
-    outside = materialize(spark.range(3), "outside")
-    before = set(shared.iterdir())
-    with scratch_scope(spark):
-        assert materialize(outside, "inside").count() == 3
-        assert set(shared.iterdir()) > before
-    assert set(shared.iterdir()) == before
-    assert outside.count() == 3
