@@ -23,7 +23,3 @@ class PublishError(RingbackError):
 
 class NotPublishedError(RingbackError):
     """A job needs a table that has not been published yet."""
-
-
-class ConfigurationError(RingbackError):
-    """The Spark session lacks a setting that the job needs."""

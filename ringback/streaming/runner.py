@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,19 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ringback.config import DEFAULT_RULES, Rules
-from ringback.session import is_local
 from ringback.sources.catalog import Sources
 from ringback.sources.folders import Folder
 from ringback.sources.schemas import SCHEMAS
 from ringback.sources.scratch import scratch_path, scratch_scope
-
-# Without a watermark state only grows, so it has to live on disk rather than on the heap.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+from ringback.streaming.state import state_on_disk
 
 
 class StreamJob(ABC):
@@ -81,7 +71,7 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self._store_and_tidy)
         )
-        with _state_on_disk(self.spark):
+        with state_on_disk(self.spark):
             return writer.start()
 
     def _store_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
@@ -126,20 +116,3 @@ def _deal(rows: DataFrame, deliveries: int, home: Folder, name: str) -> None:
             if not home.has(delivery):
                 rows.limit(0).write.parquet(home.child(delivery))
     home.move(draft, name)
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open. A query copies them as it starts."""
-    wanted = dict(_STATE_SETTINGS)
-    if is_local(spark):
-        # Every partition is a store that commits in every batch; one machine has no use for 200.
-        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = {name: value for name, value in wanted.items() if spark.conf.get(name, None) is None}
-    for name, value in unset.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

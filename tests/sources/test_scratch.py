@@ -3,9 +3,6 @@
 from pathlib import Path
 from types import SimpleNamespace
 
-import pytest
-
-from ringback.errors import ConfigurationError
 from ringback.sources.scratch import materialize, scratch_scope, shared_folder
 
 
@@ -21,7 +18,7 @@ def test_a_scope_removes_its_own_scratch_data_and_nothing_else(spark):
     assert outside.count() == 3
 
 
-def test_a_cluster_never_falls_back_on_a_local_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(ConfigurationError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+def test_without_a_checkpoint_folder_the_warehouse_is_used():
+    context = SimpleNamespace(getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "hdfs:///w/"}, sparkContext=context)
+    assert shared_folder(session) == "hdfs:///w/ringback-scratch"
