@@ -9,7 +9,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 19
@@ -52,6 +52,18 @@ def map_slices(
     return rows.mapInArrow(apply, schema)
 
 
+def map_groups(
+    groups: GroupedData, function: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Apply a function to each group, which must be of bounded size."""
+
+    def apply(group: pa.Table) -> pa.Table:
+        return function(group)
+
+    share_library(groups.session)
+    return groups.applyInArrow(apply, schema)
+
+
 def map_texts(text: Column, function: Callable[[pa.Array], pa.Array], data_type: str) -> Column:
     """A column with one value per text, null counting as empty."""
 

@@ -61,10 +61,15 @@ def hashed_side(narrow: DataFrame) -> DataFrame:
     return narrow if fits_broadcast(narrow) else narrow.hint("shuffle_hash")
 
 
-def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The documents, with all their columns, whose ``IDENTITY`` is not among ``unwanted``."""
+def without(documents: DataFrame, unwanted: DataFrame, once: bool = False) -> DataFrame:
+    """The rows, with all their columns, whose ``IDENTITY`` is not among ``unwanted``.
+
+    With ``once``, only one row of each document is returned.
+    """
     rows = documents.select(
         F.struct(document_id(), text_hash()).alias("document"), F.struct("*").alias("row")
     )
+    if once:
+        rows = rows.dropDuplicates(["document"])
     keys = hashed_side(unwanted.select(document_key()).distinct())
     return rows.join(keys, "document", "left_anti").select("row.*")

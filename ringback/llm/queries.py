@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from ringback.llm.contamination import measure_contamination
 from ringback.llm.corpus import id_fold, read_table, table_path, whole_text
 from ringback.llm.exact import StreamDeduplicator
+from ringback.llm.jaccard import find_near_copies
 from ringback.llm.language import identify_languages, train_filters
 from ringback.llm.packing import cut_pieces, pack_pieces
 from ringback.llm.postings import PositionalIndex
 from ringback.llm.quality import score_quality, train_line_model
+from ringback.llm.repeats import remove_repeats
 from ringback.llm.secrets import BASE_RULES, SecretLedger
 from ringback.llm.sharding import assign_shards
 from ringback.llm.token_store import TokenStore
@@ -47,6 +49,11 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of 50 or more words that have occurred before."""
+    return remove_repeats(read_table(spark, data_dir, "documents"))
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the one that stays of those with its text, white space aside."""
     source, home = table_path(data_dir, "documents"), scratch_path(spark, "exact-copies")
@@ -105,3 +112,9 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents")
     tokens = TokenStore.write(documents, scratch_path(spark, "tokens"), Encoder(spark))
     return tokens.documents().withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of documents that are linked by sharing 85% of their four-word shingles."""
+    groups = find_near_copies(read_table(spark, data_dir, "documents"), width=4, threshold=0.85)
+    return groups.select("doc_id", "n_shingles", "component_id")
