@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations, permutations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from ringback.functions.serials import serial_key
 from ringback.functions.text import or_empty, or_null
 from ringback.operators.columns import stack
 from ringback.operators.joins import lookup, skew_join
+from ringback.operators.similarity import near_pairs
 from ringback.sources.scratch import materialize
 
 FIELDS = ("name", "phone", "serial")
@@ -21,6 +24,9 @@ SAME, CLOSE, WEAK, DIFFERENT = LEVELS = ("same", "close", "weak", "different")
 # A phone or serial found under more names than this is a seller's own or a placeholder.
 _PRIVATE_NAMES = 3
 
+# How many edits apart two values of a field may be and still be close.
+_SLIPS = {"name": 2, "phone": 1, "serial": 1}
+
 _ACCENTED, _PLAIN = "ÀÁÂÃÄÇÈÉÊËÌÍÎÏÑÒÓÔÕÖÙÚÛÜ", "AAAAACEEEEIIIINOOOOOUUUU"
 _NO_NAMES = ["", "BLANK", "NAN", "NONE"]
 
@@ -65,9 +71,13 @@ def customer_profiles(records: DataFrame) -> DataFrame:
 def candidate_pairs(profiles: DataFrame) -> DataFrame:
     """Pairs of profiles ``a`` and ``b`` that agree somewhere, with the level of each field.
 
-    A profile with several records is also paired with itself, which stands for those records.
+    Among the profiles that are equal in one field, every two values of another are compared if
+    they are within a slip, and so is every two names under a private phone or serial. A profile
+    with several records is also paired with itself, which stands for those records.
     """
-    pairs = _pair_with_anchor(profiles, F.explode(_blocks()))
+    cells = materialize(_cells(profiles), "profile-cells")
+    handles = stack([_with_anchor(profiles, F.explode(_blocks())), *_across_cells(cells)])
+    pairs = _profiles_of(handles, profiles)
     own = F.struct(*profiles.columns)
     repeated = profiles.where(F.col("records") > 1).select(own.alias("a"), own.alias("b"))
     return _compare(pairs.union(repeated))
@@ -79,7 +89,8 @@ def chance_agreement(profiles: DataFrame, count: int) -> dict[str, dict[str, flo
     Full agreement is too rare to show among random pairs, so it is worked out from the number of
     profiles per value.
     """
-    strangers = _compare(_pair_with_anchor(profiles, F.pmod(F.xxhash64("profile"), count // 4 + 1)))
+    at_random = _with_anchor(profiles, F.pmod(_handle(), count // 4 + 1))
+    strangers = _compare(_profiles_of(at_random, profiles))
     drawn = strangers.unpivot([], list(FIELDS), "field", "level").dropna()
     tallies = {row[:2]: row["count"] for row in drawn.groupBy("field", "level").count().collect()}
 
@@ -99,8 +110,57 @@ def chance_agreement(profiles: DataFrame, count: int) -> dict[str, dict[str, flo
     return shares
 
 
+def _handle() -> Column:
+    """What stands for a profile in shuffles. A collision merely adds a pair to be compared."""
+    return F.xxhash64("profile")
+
+
+def _cells(profiles: DataFrame) -> DataFrame:
+    """One ``member`` for the profiles that are equal in a ``given`` field and in one more."""
+
+    def cell(given: str, varied: str) -> Column:
+        is_private = F.col(f"shared_{given}").isNull() if varied == "name" else F.lit(False)
+        return F.struct(
+            F.concat(F.lit(f"{given} {varied}|"), given).alias("given"),
+            F.col(varied).alias("text"),
+            F.lit(_SLIPS[varied]).alias("slips"),
+            is_private.alias("private"),
+        )
+
+    cells = F.inline(F.array(*(cell(*fields) for fields in permutations(FIELDS, 2))))
+    return (
+        profiles.select(cells, _handle().alias("member"))
+        .where(F.col("given").isNotNull())
+        .groupBy("given", "text", "slips", "private")
+        .agg(F.min("member").alias("member"))
+    )
+
+
+def _across_cells(cells: DataFrame) -> list[DataFrame]:
+    """Pairs of cells with the same given value, whose texts are close or whose value is private."""
+    varied = cells.groupBy("given").count().where(F.col("count") > 1).select("given")
+    cells = materialize(skew_join(cells, varied, ["given"], "left_semi", ["text"]), "varied-cells")
+    texts = cells.where(F.col("text").isNotNull())
+    close = stack(
+        near_pairs(texts.where(F.col("slips") == slips), slips, ["given"])
+        for slips in set(_SLIPS.values())
+    )
+    members = cells.select("given", "text", "member")
+    close = materialize(close, "close-cells").join(members, ["given", "text"])
+    close = close.join(members.toDF("given", "match", "anchor"), ["given", "match"])
+
+    # A private value has a few names at most, which bounds these pairs.
+    private = cells.where("private").select("given", "member")
+    sharing = private.join(private.toDF("given", "anchor"), "given")
+    return [pairs.select("anchor", "member") for pairs in (close, sharing)]
+
+
 def _blocks() -> Column:
-    """The keys under which a profile is filed. Profiles are compared only if they share one."""
+    """The keys under which a profile is filed.
+
+    Blocks on two fields tie each cell to its member. The others add pairs that need not agree any
+    further, from which the model learns what disagreement means.
+    """
     name, phone, serial = map(F.col, FIELDS)
 
     def block(label: str, *parts: Column) -> Column:
@@ -109,30 +169,15 @@ def _blocks() -> Column:
     def word_blocks(word: Column) -> Column:
         return F.array(block("phone word", phone, word), block("serial word", serial, word))
 
-    # A slip in a name leaves one of its words intact, and a slip in a number one of its ends.
     by_word = F.flatten(F.transform(F.split(or_empty(name), " "), word_blocks))
-    by_field = F.array(
-        block("name", name),
-        block("phone", phone),
-        block("serial", serial),
-        block("phone serial", phone, serial),
-        block("phone start", name, F.left(phone, F.lit(4))),
-        block("phone end", name, F.right(phone, F.lit(5))),
-        block("serial start", name, F.left(serial, F.lit(6))),
-        block("serial end", name, F.right(serial, F.lit(5))),
-    )
+    field_sets = (*combinations(FIELDS, 1), *combinations(FIELDS, 2))
+    by_field = F.array(*(block(" ".join(fields), *map(F.col, fields)) for fields in field_sets))
     return F.array_compact(F.concat(by_field, by_word))
 
 
-def _pair_with_anchor(profiles: DataFrame, block: Column) -> DataFrame:
-    """Pair each profile ``b`` with the least profile ``a`` of every block that it is in.
-
-    A block of n profiles gives n - 1 pairs rather than n². Two members that both match the
-    anchor still end up as one customer, and two that do not meet again in a narrower block.
-    """
-    # Only hashes are shuffled once per block. A collision merely adds a pair to be compared.
-    handle = F.xxhash64("profile")
-    members = profiles.select(block.alias("block"), handle.alias("member"))
+def _with_anchor(profiles: DataFrame, block: Column) -> DataFrame:
+    """Pair each ``member`` of a block with its least one, the ``anchor``: n pairs rather than n²."""
+    members = profiles.select(block.alias("block"), _handle().alias("member"))
     members = materialize(members.withColumn("block", F.xxhash64("block")), "block-members")
     anchors = (
         members.groupBy("block")
@@ -140,10 +185,16 @@ def _pair_with_anchor(profiles: DataFrame, block: Column) -> DataFrame:
         .where(F.col("size") > 1)
     )
     pairs = skew_join(members, materialize(anchors, "anchors"), ["block"], spread_by=["member"])
-    pairs = pairs.where(F.col("anchor") != F.col("member")).select("anchor", "member").distinct()
-    pairs = materialize(pairs, "anchored-pairs")
+    return pairs.select("anchor", "member")
 
-    whole = profiles.select(handle, F.struct(*profiles.columns))
+
+def _profiles_of(handles: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The whole profiles ``a`` and ``b`` of each distinct pair of different handles."""
+    pairs = handles.where(F.col("anchor") != F.col("member")).select(
+        F.least("anchor", "member").alias("anchor"), F.greatest("anchor", "member").alias("member")
+    )
+    pairs = materialize(pairs.distinct(), "handle-pairs")
+    whole = profiles.select(_handle(), F.struct(*profiles.columns))
     anchored = skew_join(pairs, whole.toDF("anchor", "a"), ["anchor"], spread_by=["member"])
     return anchored.join(whole.toDF("member", "b"), "member").select("a", "b")
 
@@ -164,7 +215,7 @@ def _name_level(a: Column, b: Column) -> Column:
     return (
         F.when(a.isNull() | b.isNull(), None)
         .when(a == b, SAME)
-        .when(is_shortened | (F.levenshtein(a, b, 2) > 0), CLOSE)
+        .when(is_shortened | (F.levenshtein(a, b, _SLIPS["name"]) > 0), CLOSE)
         .when(in_common > 0, WEAK)
         .otherwise(DIFFERENT)
     )
@@ -176,7 +227,7 @@ def _number_level(field: str) -> Column:
         F.when(a.isNull() | b.isNull(), None)
         .when((a == b) & F.col("a")[f"shared_{field}"], WEAK)
         .when(a == b, SAME)
-        .when(F.levenshtein(a, b, 1) > 0, CLOSE)
+        .when(F.levenshtein(a, b, _SLIPS[field]) > 0, CLOSE)
         .otherwise(DIFFERENT)
     )
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringback.functions.dates import hour_start, wall_clock, whole_seconds
@@ -21,12 +21,13 @@ _TREND_WEEKS = 8
 
 
 def forecast_calls(
-    calls: DataFrame, start: datetime = FORECAST_START, weeks: int = 4, history_weeks: int = 26
+    calls: DataFrame, start: datetime = FORECAST_START, weeks: int = 4, half_life: float = 13
 ) -> DataFrame:
     """The forecast and the actual number of calls for every hour of ``weeks`` from ``start``.
 
-    A week's total follows a straight line through the totals of the weeks before ``start``, and
-    is shared among its hours as it was in those weeks. ``start`` must be a whole hour.
+    A week's total follows a straight line through the totals of all weeks before ``start``, and
+    is shared among its hours as it was in those weeks. A week counts half as much as the one
+    ``half_life`` weeks after it. ``start`` must be a whole hour.
     """
     spark = calls.sparkSession
     hour = (whole_seconds(wall_clock(start), hour_start(F.col("created_at"))) / 3600).cast("bigint")
@@ -34,10 +35,11 @@ def forecast_calls(
     counts = materialize(counts, "hourly-calls")
 
     calendar = {"week": F.floor(F.col("hour") / _WEEK_HOURS), "slot": F.pmod("hour", _WEEK_HOURS)}
-    history = counts.withColumns(calendar).where(F.col("week").between(-history_weeks, -1))
-    profile = history.groupBy("slot").agg(F.sum("calls").alias("slot_calls"))
-    share = F.col("slot_calls") / history.agg(F.sum("calls")).scalar()
-    line = _weekly_trend(counts, history, history_weeks).scalar()
+    recency = F.pow(2.0, F.col("week") / half_life)
+    history = counts.withColumns(calendar).where(F.col("week") < 0)
+    profile = history.groupBy("slot").agg(F.sum(recency * F.col("calls")).alias("slot_calls"))
+    share = F.try_divide("slot_calls", profile.agg(F.sum("slot_calls")).scalar())
+    line = _weekly_trend(history, recency).scalar()
     expected = share * (line["intercept"] + line["slope"] * F.col("week"))
 
     return (
@@ -59,20 +61,25 @@ def call_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_calls(Sources.from_folder(spark, data_dir).calls)
 
 
-def _weekly_trend(counts: DataFrame, history: DataFrame, history_weeks: int) -> DataFrame:
-    """One struct with the line through the weekly totals.
+def _weekly_trend(history: DataFrame, recency: Column) -> DataFrame:
+    """One struct with the weighted least-squares line through the weekly totals.
 
     A quiet week counts as 0. The week in which the log begins is incomplete and is left out,
     unless it is the only one.
     """
-    first_full_week = counts.agg(F.least(F.ceil(F.min("hour") / _WEEK_HOURS), F.lit(-1))).scalar()
+    (first_week,) = history.agg(F.least(F.ceil(F.min("hour") / _WEEK_HOURS), F.lit(-1))).first()
     totals = (
-        counts.sparkSession.range(-history_weeks, 0, numPartitions=1)
+        history.sparkSession.range(first_week, 0, numPartitions=1)
         .toDF("week")
-        .where(F.col("week") >= first_full_week)
         .join(history.groupBy("week").agg(F.sum("calls").alias("total")), "week", "left")
         .fillna(0)
     )
-    slope = F.when(F.count("*") >= _TREND_WEEKS, F.regr_slope("total", "week")).otherwise(0.0)
-    intercept = F.avg("total") - slope * F.avg("week")
+
+    def mean(value: Column) -> Column:
+        return F.sum(recency * value) / F.sum(recency)
+
+    week, total = F.col("week"), F.col("total")
+    slope = (mean(week * total) - mean(week) * mean(total)) / (mean(week * week) - mean(week) ** 2)
+    slope = F.when(F.count("*") >= _TREND_WEEKS, slope).otherwise(0.0)
+    intercept = mean(total) - slope * mean(week)
     return totals.agg(F.struct(intercept.alias("intercept"), slope.alias("slope")))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +14,7 @@ from ringback.functions.dates import wall_clock
 from ringback.functions.labels import choice, standard_country
 from ringback.functions.phones import digits_only, has_digits
 from ringback.functions.text import unwrap_list
-from ringback.operators.joins import lookup
+from ringback.operators.joins import lookup, many_to_many_join, skew_join
 from ringback.operators.ranking import latest_per_key
 from ringback.sources.catalog import Sources
 from ringback.sources.scratch import materialize, materialize_measured
@@ -31,12 +31,12 @@ _PLACE = (
 )
 _OFFER = (("product_name",), ("product_name", "survey_channel"))
 
+# A sale's path leads from the group of all sales through its groups in both views.
+_LEVELS = ((), *_OFFER, *_PLACE)
+
 # A group's own labels outweigh those of the wider group once it has this many.
 _PRIOR_LABELS = 30
 
-# Answers are free text. Only this many of the commonest are fuels worth predicting.
-_MOST_FUELS = 16
-
 
 def label_sales(sales: DataFrame, contacts: DataFrame, responses: DataFrame) -> DataFrame:
     """Add ``known_fuel``: the latest answer to a fuel question given under the sale's phone."""
@@ -57,35 +57,41 @@ def impute_fuels(labelled: DataFrame, since: datetime = LAST_QUARTER_START) -> D
 
     The fuel shares of a sale's village, shrunk towards those of its county and region, are
     combined with the shares of its product and channel as in naive Bayes. The model consists of
-    tables of counts that are joined on, so the number of villages does not matter.
+    tables of counts that are joined on, so any number of villages and fuels will do.
     """
     is_training = F.col("known_fuel").isNotNull() & (F.col("created_at") < wall_clock(since))
     traits = {name: choice(F.col(name)) for level in (*_PLACE, *_OFFER) for name in level}
     traits["country"] = standard_country(F.col("country"))
+
+    def group(level: Sequence[str]) -> Column:
+        fields = (traits[name].alias(name) for name in level)
+        return F.xxhash64(F.to_json(F.struct(F.lit(_LEVELS.index(level)), *fields)))
+
     sales = labelled.select(
         F.col("id").alias("sale_id"),
         "known_fuel",
         F.when(is_training, F.col("known_fuel")).alias("label"),
-        *(value.alias(name) for name, value in traits.items()),
+        F.array(*(group(level) for level in _LEVELS)).alias("path"),
     )
-    sales, sizes = materialize_measured(sales, "fuel-examples", labels=F.count("label"))
+    sales = materialize(sales, "fuel-examples")
     training, others = sales.where(F.col("label").isNotNull()), sales.where(F.col("label").isNull())
-
-    commonest = training.groupBy("label").count().orderBy(F.desc("count"), "label")
-    priors = {fuel: count / sizes["labels"] for fuel, count in commonest.take(_MOST_FUELS)}
-    for name, levels in (("place", _PLACE), ("offer", _OFFER)):
-        others = _with_shares(others, training, sales, priors, name, levels)
-
-    joint = F.zip_with("place", "offer", lambda place, offer: place * offer)
-    odds = F.zip_with(joint, _doubles(priors.values()), lambda both, prior: both / prior)
-    best = F.array_max("odds")
-    fuels = F.lit(list(priors)).cast("array<string>")
-    return others.withColumn("odds", odds).select(
-        "sale_id",
-        "known_fuel",
-        F.get(fuels, F.array_position("odds", best).cast("int") - 1).alias("predicted_fuel"),
-        F.try_divide(best, _total(F.col("odds"))).alias("confidence"),
+    counts = training.select(F.explode("path").alias("group"), "label").groupBy("group", "label")
+    counts = materialize(counts.count(), "fuel-counts")
+
+    stems = F.array(*(F.slice("path", 1, depth + 1) for depth in range(len(_LEVELS))))
+    steps = others.select("path").distinct().withColumn("stem", F.explode(stems))
+    steps = materialize(steps, "fuel-paths")
+    gains = materialize(_gains(steps.select("stem").distinct(), counts), "fuel-gains")
+    best = F.max("best")
+    verdicts = (
+        lookup(steps, gains, "stem", ["path"])
+        .groupBy("path")
+        .agg(best.label.alias("predicted_fuel"), (best.odds / F.sum("gain")).alias("chance"))
     )
+    # Rounding may leave the chance of an only fuel a hair above 1.
+    confidence = F.when(F.col("chance") > 1, 1.0).otherwise(F.col("chance")).alias("confidence")
+    predicted = lookup(others, verdicts, "path", ["sale_id"])
+    return predicted.select("sale_id", "known_fuel", "predicted_fuel", confidence)
 
 
 def primary_fuel_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,38 +107,41 @@ def primary_fuel_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions
 
 
-def _with_shares(
-    rows: DataFrame,
-    training: DataFrame,
-    all_sales: DataFrame,
-    priors: dict[str, float],
-    name: str,
-    levels: Sequence[Sequence[str]],
-) -> DataFrame:
-    """Add an array of fuel shares that starts as the priors and is refined at each level."""
-    rows = rows.withColumn(name, _doubles(priors.values()))
-    fuel_counts = F.array(*(F.count_if(F.col("label") == fuel) for fuel in priors))
-    for level in levels:
-        group = F.struct(*level).alias("group")
-        counts = training.groupBy(group).agg(
-            fuel_counts.cast("array<double>").alias("counts"), F.count("*").alias("labels")
-        )
-        shrunk = F.zip_with("counts", name, _shrink)
-        rows = (
-            lookup(rows.select("*", group), counts, "group", ["sale_id"], all_sales.select(group))
-            .withColumn(name, F.coalesce(shrunk, name))
-            .drop(*counts.columns)
-        )
-    return rows
-
-
-def _shrink(count: Column, wider_share: Column) -> Column:
-    return (count + _PRIOR_LABELS * wider_share) / (F.col("labels") + _PRIOR_LABELS)
-
-
-def _doubles(values: Iterable[float]) -> Column:
-    return F.lit(list(values)).cast("array<double>")
-
-
-def _total(numbers: Column) -> Column:
-    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
+def _gains(stems: DataFrame, counts: DataFrame) -> DataFrame:
+    """What the last group of each beginning of a path adds to the odds of its fuels.
+
+    A group raises the odds of the fuels used in it and leaves all others alone, so only those are
+    scored. Returns the ``best`` of them, and the ``gain`` in the sum of all odds.
+    """
+    used = many_to_many_join(
+        stems.withColumn("group", F.element_at("stem", -1)), counts, ["group"], "stem", "label"
+    )
+    along = used.select("stem", "label", F.posexplode("stem").alias("depth", "group"))
+    along = materialize(along, "fuel-candidates")
+    sizes = counts.groupBy("group").agg(F.sum("count").alias("labels"))
+    sized = lookup(along, sizes, "group", ["stem"])
+    tally = F.struct("depth", F.coalesce("count", F.lit(0)).alias("count"), "labels")
+    scored = (
+        skew_join(sized, counts, ["group", "label"], "left", ["stem"], key_source=along)
+        .groupBy("stem", "label")
+        .agg(F.sort_array(F.collect_list(tally)).alias("tallies"))
+    )
+    odds, before = _odds(F.col("tallies")), _odds(F.slice("tallies", 1, F.size("tallies") - 1))
+    return scored.groupBy("stem").agg(
+        F.max(F.struct(odds.alias("odds"), "label")).alias("best"),
+        F.sum(odds - F.coalesce(before, F.lit(0.0))).alias("gain"),
+    )
+
+
+def _odds(tallies: Column) -> Column:
+    """A fuel's odds, up to a factor that all fuels share, from its tallies along a path."""
+    prior = F.get(tallies, 0)["count"] / F.get(tallies, 0)["labels"]
+
+    def share(levels: Sequence[Sequence[str]]) -> Column:
+        total, worth = prior, F.lit(1 / _PRIOR_LABELS)
+        for tally in (F.get(tallies, _LEVELS.index(level)) for level in levels):
+            total += F.coalesce(worth * tally["count"], F.lit(0.0))
+            worth *= 1 + tally["labels"] / _PRIOR_LABELS
+        return total
+
+    return share(_PLACE) * share(_OFFER) / prior

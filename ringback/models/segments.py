@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import DataFrame, SparkSession
+import json
+import random
+from collections.abc import Callable
+from math import inf
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringback.functions.labels import choice
@@ -12,14 +15,17 @@ from ringback.functions.text import unwrap_list
 from ringback.operators.joins import lookup, skew_join
 from ringback.plans.surveys.tabulation import final_responses
 from ringback.sources.catalog import Sources
-from ringback.sources.scratch import materialize, materialize_counted
+from ringback.sources.scratch import materialize, materialize_measured
 
 # Main fuel, use of the stove, cooking place, training received and means of payment.
 HABIT_QUESTIONS = (59, 61, 64, 66, 67)
 
-# Centres are placed along this many of the commonest answers; distances count all of them.
-_VOCABULARY = 1024
-_RESTARTS = 3
+# The first centres are the best of so many draws among so many of the heaviest patterns.
+_SEEDINGS = 50
+_SEED_CANDIDATES = 200
+
+# The passes end with the first that does not lower the sum of distances to this fraction.
+_PROGRESS = 0.998
 
 
 def household_habits(responses: DataFrame) -> DataFrame:
@@ -38,14 +44,22 @@ def segment_households(responses: DataFrame, segments: int = 5) -> DataFrame:
     """Give each contact a ``segment`` and their squared distance from its mean.
 
     Most households answer like many others, so k-means runs on the distinct sets of answers,
-    each weighted by its number of households.
+    each weighted by its number of households. The centres are a table with a row per answer, so
+    there may be any number of answers.
     """
     households = materialize(household_habits(responses), "households")
     patterns = households.groupBy("habits").agg(F.count("*").alias("weight"))
-    # A fixed order of rows makes the seeded starts repeatable.
-    patterns, count = materialize_counted(patterns.sortWithinPartitions("habits"), "habit-patterns")
-    placed = _cluster(patterns, segments) if count > 1 else patterns.withColumn("segment", F.lit(0))
-    measured = materialize(_with_distances(materialize(placed, "segments")), "segment-distances")
+    placed, cost = _seed(materialize(patterns, "habit-patterns"), segments), inf
+    while True:
+        own, nearest = F.col("distances")[F.col("segment")], F.array_min("distances")
+        measured, totals = materialize_measured(
+            _with_distances(placed, segments), "segments", cost=F.sum(own * F.col("weight"))
+        )
+        if not totals["cost"] or totals["cost"] > _PROGRESS * cost:
+            break
+        cost = totals["cost"]
+        placed = measured.select("habits", "weight", _place_of(nearest, F.col("distances")))
+    measured = measured.select("habits", "segment", own.alias("squared_distance"))
     return lookup(households, measured, "habits", ["contact_id"]).select(
         "contact_id", F.array_size("habits").alias("answer_count"), "segment", "squared_distance"
     )
@@ -56,35 +70,66 @@ def household_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_households(Sources.from_folder(spark, data_dir).responses)
 
 
-def _cluster(patterns: DataFrame, segments: int) -> DataFrame:
-    encoder = CountVectorizer(inputCol="habits", outputCol="features", vocabSize=_VOCABULARY)
-    vectors = encoder.fit(patterns).transform(patterns)
-    models = (
-        KMeans(k=segments, seed=seed, weightCol="weight", predictionCol="segment").fit(vectors)
-        for seed in range(_RESTARTS)
+def _seed(patterns: DataFrame, segments: int) -> DataFrame:
+    """Add a first ``segment``: that of the nearest of some patterns drawn as in k-means++."""
+    answers = F.col("weight") * F.size("habits")
+    heaviest = patterns.orderBy(F.desc(answers), "habits").take(_SEED_CANDIDATES)
+    candidates, draw = [set(row.habits) for row in heaviest], random.Random(0)
+
+    def costs(seeds: list[set[str]]) -> list[int]:
+        apart = (min((len(habits ^ seed) for seed in seeds), default=1) for habits in candidates)
+        return [row.weight * distance for row, distance in zip(heaviest, apart)]
+
+    def seeding() -> list[set[str]]:
+        seeds: list[set[str]] = []
+        while len(seeds) < segments and any(weights := costs(seeds)):
+            seeds += draw.choices(candidates, weights)
+        return seeds or [set()]
+
+    seeds = min((seeding() for _ in range(_SEEDINGS)), key=lambda seeds: sum(costs(seeds)))
+    distances = F.transform(
+        F.lit([sorted(seed) for seed in seeds]).cast("array<array<string>>"),
+        lambda seed: F.size(seed) - 2 * F.size(F.array_intersect(seed, "habits")),
     )
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(vectors).drop("features")
+    return patterns.select("*", _place_of(F.array_min(distances), distances))
+
+
+def _place_of(distance: Column, distances: Column) -> Column:
+    return (F.array_position(distances, distance) - 1).cast("int").alias("segment")
+
 
+def _with_distances(patterns: DataFrame, segments: int) -> DataFrame:
+    """Add each pattern's squared ``distances`` from the means of all segments, null if empty.
+
+    The squared distance from pattern x to mean m is |x|² - 2 x·m + |m|², all of it sums.
+    """
+
+    def per_segment(value: Callable[[int], Column]) -> Column:
+        return F.array(*(F.sum(value(segment)) for segment in range(segments)))
+
+    def weight_in(segment: int) -> Column:
+        return F.when(F.col("segment") == segment, F.col("weight")).otherwise(0.0)
 
-def _with_distances(patterns: DataFrame) -> DataFrame:
-    """The squared distance from pattern x to mean m is |x|² - 2 x·m + |m|², all of it sums."""
     ones = patterns.select("*", F.posexplode("habits").alias("place", "habit"))
-    totals = ones.groupBy("segment", "habit").agg(
-        F.sum("weight").cast("double").alias("total"),
-        F.sum(F.when(F.col("place") == 0, F.col("weight"))).alias("households"),
+    centres, sums = materialize_measured(
+        ones.groupBy("habit").agg(
+            per_segment(weight_in).alias("totals"),
+            per_segment(lambda at: F.when(F.col("place") == 0, weight_in(at))).alias("households"),
+        ),
+        "segment-centres",
+        sizes=F.to_json(per_segment(lambda at: F.col("households")[at])),
+        squares=F.to_json(per_segment(lambda at: F.col("totals")[at] ** 2)),
     )
-    sizes = totals.groupBy("segment").agg(
-        F.sum("households").alias("size"), F.sum(F.col("total") ** 2).alias("square")
-    )
-    overlaps = (
-        skew_join(ones, totals, ["segment", "habit"], spread_by=["habits"])
-        .groupBy("habits", "segment")
-        .agg(F.sum("total").alias("overlap"))
-    )
-    size = F.col("size")
-    distance = F.array_size("habits") - 2 * F.col("overlap") / size + F.col("square") / size**2
-    # There is one size per segment.
-    return overlaps.join(F.broadcast(sizes), "segment").select(
-        "habits", "segment", F.greatest(distance, F.lit(0.0)).alias("squared_distance")
+
+    def distance(segment: int, size: float | None, square: float | None) -> Column:
+        if not size:
+            return F.lit(None).cast("double")
+        overlap = F.sum(F.col("totals")[segment])
+        return F.greatest(F.size("habits") - 2 * overlap / size + square / size**2, F.lit(0.0))
+
+    distances = map(distance, range(segments), *map(json.loads, (sums["sizes"], sums["squares"])))
+    return (
+        skew_join(ones, centres.drop("households"), ["habit"], spread_by=["habits"])
+        .groupBy("habits", "weight", "segment")
+        .agg(F.array(*distances).alias("distances"))
     )

@@ -8,9 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from ringback.models.forecast import FORECAST_START, call_volume_forecast, forecast_calls
-from ringback.models.fuel import label_sales, primary_fuel_imputation
+from ringback.models.fuel import impute_fuels, label_sales, primary_fuel_imputation
 from ringback.models.outcome import assess_scores, score_sales, verification_outcome_model
-from ringback.models.segments import household_habits, household_segments, segment_households
+from ringback.models.segments import (
+    HABIT_QUESTIONS,
+    household_habits,
+    household_segments,
+    segment_households,
+)
 from ringback.sources.catalog import Sources
 from tests.support.frames import (
     at,
@@ -95,6 +100,39 @@ def test_only_fuels_seen_in_training_are_predicted(spark, tmp_path, sold, predic
     assert rows[-2:] == [(2, "GAS", predicted), (3, None, predicted)]
 
 
+def test_a_rare_fuel_is_predicted_in_its_own_village(spark, tmp_path):
+    villages = [f"V{number}" for number in range(17) for _ in range(200 - number // 16)]
+    cases = [sale(n, residence_level3=name, created_at=EARLY) for n, name in enumerate(villages)]
+    cases.append(sale(-1, residence_level3="V16", created_at=LATE))
+    sales = sources_of(spark, tmp_path, cases=cases).sales()
+    predicted = impute_fuels(sales.withColumn("known_fuel", F.col("residence_level3")))
+    shrunk_share = (199 + 30 * 199 / len(villages)) / (199 + 30)
+    assert rows_of(predicted) == [(-1, "V16", "V16", pytest.approx(shrunk_share))]
+
+
+def test_answers_count_in_the_segments_however_many_there_are(spark, tmp_path):
+    # Only five answers, each rarer than 1,100 others, set the last four households apart.
+    responses = [response(n, 59, n, f"fuel {n % 1100}") for n in range(5500)]
+    responses += [
+        response(10_000 + 100 * n + asked, asked, n, "rare")
+        for n in range(5500, 5504)
+        for asked in HABIT_QUESTIONS
+    ]
+    rows = segment_households(sources_of(spark, tmp_path, responses=responses).responses).collect()
+    (segment,) = {row.segment for row in rows if row.contact_id >= 5500}
+    sharing = sum(row.segment == segment for row in rows)
+    assert sharing == 4
+
+
+def test_the_oldest_weeks_still_shape_the_forecast(spark, tmp_path):
+    nine = FORECAST_START + timedelta(hours=9)
+    times = [nine - timedelta(weeks=back) for back in range(1, 54)]
+    times.append(nine - timedelta(weeks=52, hours=1))
+    calls = [call(n, "+1", time.isoformat()) for n, time in enumerate(times)]
+    rows = rows_of(forecast_calls(sources_of(spark, tmp_path, calls=calls).calls, weeks=1))
+    assert 0 == rows[7][2] < rows[8][2] < rows[9][2] / 53
+
+
 def test_segments_explain_habits_and_report_exact_distances(spark, large_dir):
     habits = dict(household_habits(Sources.from_folder(spark, large_dir).responses).collect())
     rows = household_segments(spark, large_dir).collect()

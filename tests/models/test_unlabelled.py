@@ -6,7 +6,7 @@ from datetime import timedelta
 from itertools import combinations
 
 from ringback.models.anomalies import flag_sales, score_sellers
-from ringback.models.comparison import customer_records
+from ringback.models.comparison import candidate_pairs, customer_profiles, customer_records
 from ringback.models.linkage import link_records
 from tests.support.frames import at, contact, registration, rows_of, sale, sources_of
 
@@ -79,3 +79,11 @@ def test_records_of_one_customer_are_linked_despite_slips_and_a_placeholder(spar
     assert sum(map(len, groups.values())) == 1800
     assert sum(linked) / len(linked) > 0.99
     assert sum(linked) / 1800 > 0.95
+
+
+def test_every_close_pair_among_namesakes_is_compared(spark, tmp_path):
+    phones = [f"7000{n:02}{n:02}{last}" for n in range(50) for last in "01"]
+    cases = [sale(n, phone, first_name="Ana", last_name="Banda") for n, phone in enumerate(phones)]
+    sources = sources_of(spark, tmp_path, cases=cases)
+    records = customer_records(sources.sales(), sources.contacts, sources.archive)
+    assert candidate_pairs(customer_profiles(records)).where("phone = 'close'").count() == 50
