@@ -11,6 +11,8 @@ from ringback.operators.partitioning import fits_broadcast, shuffle_width
 
 # Salts land on tasks by hash. Portions well below a task's share keep their collisions harmless.
 _PORTIONS_PER_TASK = 4
+# One key may make nearly all the pairs of a join, so its cells have to even out by themselves.
+_PORTIONS_PER_GRID_TASK = 16
 
 
 def skew_join(
@@ -49,16 +51,21 @@ def many_to_many_join(
 ) -> DataFrame:
     """An inner join in which a key may be frequent on either side, or on both.
 
-    Both sides are salted, by their ids, so the pairs of such a key are made on a grid of tasks.
+    A key gets a grid of tasks in proportion to the pairs that it makes. Each left row goes to one
+    row of the grid and each right row to one column, chosen by their ids.
     """
     keys = list(keys)
     if fits_broadcast(right):
         return left.join(right, keys)
 
-    left_salts, right_salts = _salt_counts(left, keys), _salt_counts(right, keys)
-    left, right = _salt(left, right, keys, left_salts, [left_id], "_row")
-    right, left = _salt(right, left, keys, right_salts, [right_id], "_column")
-    return left.join(right, [*keys, "_row", "_column"]).drop("_row", "_column")
+    grids = _salt_grids(left, right, keys)
+    rows, columns = (grids.select("_key", side).toDF("_key", "_salts") for side in ("m", "n"))
+    left, right = _salt(left, right, keys, rows, [left_id], "_row")
+    right, left = _salt(right, left, keys, columns, [right_id], "_column")
+    # Few rows may become many here, so keep adaptive execution from packing them into few tasks.
+    cell, width = [*keys, "_row", "_column"], shuffle_width(left.sparkSession)
+    pairs = left.repartition(width, *cell).join(right.repartition(width, *cell), cell)
+    return pairs.drop("_row", "_column")
 
 
 def lookup(
@@ -110,3 +117,25 @@ def _salt_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     total = counts.agg(F.sum("_rows")).scalar()
     salts = F.ceil(F.col("_rows") * portions / total)
     return counts.where(salts > 1).select(F.struct(*keys).alias("_key"), salts.alias("_salts"))
+
+
+def _salt_grids(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys with more than one portion of the rows and pairs, each with a grid of ``m`` by ``n``.
+
+    There are fewer such keys than there are portions, which bounds the broadcast.
+    """
+    portions = _PORTIONS_PER_GRID_TASK * shuffle_width(left.sparkSession)
+    sides = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))
+    counts = sides.groupBy(*keys).agg(
+        F.count_if("_left").alias("_lefts"), F.count_if(~F.col("_left")).alias("_rights")
+    )
+    lefts, rights = F.greatest("_lefts", F.lit(1)), F.greatest("_rights", F.lit(1))
+    # Decimals add up to the same in any order, so both sides are sure to get the same grids.
+    work = lefts.cast("decimal(18)") * rights.cast("decimal(18)")
+    total = counts.agg(F.sum(work)).scalar()
+    cells = F.ceil(work.cast("double") * portions / total)
+    sized = counts.withColumn("_cells", cells).where(F.col("_cells") > 1)
+    m = F.least(F.ceil(F.sqrt(F.col("_cells") * (lefts / rights))), "_cells")
+    return sized.select(
+        F.struct(*keys).alias("_key"), m.alias("m"), F.ceil(F.col("_cells") / m).alias("n")
+    )

@@ -59,3 +59,13 @@ def test_exact_copies_are_spread_by_the_partition_they_come_from(spark):
     dimension = spark.range(10).toDF("key")
     with overriding(spark, "spark.sql.shuffle.partitions", "32"):
         assert largest_share(lookup(copies, dimension, "key")) < 0.25
+
+
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_a_key_with_few_rows_but_most_of_the_pairs_is_spread_over_tasks(spark, adaptive):
+    side = spark.range(40_000).select(F.greatest("id", F.lit(1_000)).alias("key"), "id")
+    with overriding(spark, "spark.sql.adaptive.enabled", adaptive):
+        pairs = many_to_many_join(side, side.toDF("key", "other"), ["key"], "id", "other")
+        sizes = [size for _, size in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1_001**2 + 38_999
+    assert max(sizes) < 0.25 * sum(sizes)
