@@ -11,13 +11,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ringback.functions.documents import parse_document
+from ringback.functions.documents import TAG, parse_plain, parse_tagged, untag
 from ringback.functions.expressions import bind
 from ringback.functions.rendering import list_text
 from ringback.functions.text import clean_cell
 
-_WITH_ITEMS = "struct<verification:array<struct<name:variant,verified:variant,update_to:variant>>>"
-_ANY_OBJECT = "struct<verification:variant>"
+_FIELDS = ("name", "verified", "update_to")
+_ITEMS = "verification:array<struct<name:variant,verified:variant,update_to:variant>>"
+_TAGGED_KEY = f"{TAG}verification"
+_TAGGED_ITEMS = f"`{_TAGGED_KEY}`:array<map<string,string>>"
+
+# A variant would round an integer with this many digits.
+_LONG_INTEGER = r"\d{39}"
 
 # JSON values of update_to which mean that nothing was corrected.
 _NO_CORRECTION = ('""', "0", "0.0", "-0.0", "false", "[]", "{}")
@@ -54,18 +59,49 @@ def why_no_items(metadata: Column) -> Column:
     """:func:`checklist_problem` for non-empty metadata that is known to yield no items."""
 
     def diagnose(document: Column) -> Column:
-        listed = F.to_json(document["verification"]).startswith("[")
         return (
             F.when(document.isNull(), "malformed")
-            .when(~listed, "not_a_list")
-            .when(listed, "bad_item")
+            .when(_last_value(document, _TAGGED_KEY).startswith("["), "bad_item")
+            .when(F.map_contains_key(document, _TAGGED_KEY), "not_a_list")
         )
 
-    return bind(parse_document(metadata, _ANY_OBJECT), diagnose)
+    return bind(parse_tagged(metadata), diagnose)
 
 
 def _items(metadata: Column) -> Column:
-    return parse_document(metadata, _WITH_ITEMS)["verification"]
+    """The items with their fields as variants. Few documents need the second, slower reading."""
+
+    def as_variants(item: Column) -> Column:
+        return F.transform(F.lit([TAG + name for name in _FIELDS]), lambda key: _variant(item, key))
+
+    def as_struct(values: Column) -> Column:
+        return F.struct(*(values[place].alias(name) for place, name in enumerate(_FIELDS)))
+
+    tagged = parse_tagged(metadata, _TAGGED_ITEMS)[_TAGGED_KEY]
+    return F.coalesce(
+        F.when(~metadata.rlike(_LONG_INTEGER), parse_plain(metadata, _ITEMS)["verification"]),
+        F.transform(F.transform(tagged, as_variants), as_struct),
+    )
+
+
+def _variant(item: Column, key: Column) -> Column:
+    """A tagged field as a variant, null if it is missing. What no variant can hold is a string."""
+
+    def convert(text: Column) -> Column:
+        is_whole = ~text.rlike(rf"\A-?{_LONG_INTEGER}")
+        as_string = F.when(key != f"{TAG}name", untag(text).cast("variant"))
+        return F.when(text.startswith(TAG), F.substr(text, F.lit(2)).cast("variant")).otherwise(
+            F.coalesce(F.when(is_whole, F.try_parse_json(untag(text))), as_string)
+        )
+
+    text = F.coalesce(_last_value(item, key), F.lit("null"))
+    return F.when(F.array_contains(F.map_keys(item), key), bind(text, convert))
+
+
+def _last_value(parsed: Column, key: Column | str) -> Column:
+    """The value of a key that the document may repeat."""
+    entries = F.filter(F.map_entries(parsed), lambda entry: entry["key"] == key)
+    return F.try_element_at(entries, F.lit(-1))["value"]
 
 
 def _all_complete(items: Column) -> Column:

@@ -1,7 +1,7 @@
 """Documents stored as JSON, as Python literals or as a mix of the two.
 
-The two notations differ only in quoting, escapes and three keywords. Those are rewritten as
-text, and Spark's JSON parser does the rest, so no row leaves the JVM.
+The two notations differ only in quoting, escapes, numbers and three keywords. Those are rewritten
+as text, and Spark's JSON parser does the rest, so no row leaves the JVM.
 """
 
 from __future__ import annotations
@@ -22,25 +22,53 @@ _ESCAPES = {
     for escape, character in {r"\'": "'", r"\"": '"', r"\a": "\a", r"\v": "\v"}.items()
 }
 
-_ESCAPE_OR_TEXT = r"(?s)\\(?:U00(?:0\p{XDigit}|10)\p{XDigit}{4}|[0-7]{1,3}|.?)|[^\\]+"
+# The control characters that may stand in a Python string as they are, but not in a JSON one.
+_CONTROLS = r"\x01-\x09\x0B\x0C\x0E-\x1F"
+
+_ESCAPE_OR_TEXT = (
+    r"(?s)\\(?:U00(?:0\p{XDigit}|10)\p{XDigit}{4}|N\{[\w -]++\}|[0-7]{1,3}|\r\n|.?)|[^\\]+"
+)
+
+# Between strings: what may be a number, with its sign; or a word; or anything else.
+_NUMBER = r"(?:[+-]\s*+)?\.?\d(?:[eE][+-]|[\w.])*+"
+_NUMBER_OR_OTHER = rf"(?s){_NUMBER}|\w++|[^\w.+-]++|."
+_DIGITS = r"\d++(?:_\d++)*+"
+_DECIMAL = rf"(?!0[\d_]*[1-9][\d_]*\z)(?:{_DIGITS})?(?:\.(?:{_DIGITS})?)?(?:[eE][+-]?{_DIGITS})?"
+# Integers in other bases, as long as they fit into 64 bits.
+_BASES = {16: r"0x(?:_?\p{XDigit}){1,16}", 8: r"0o(?:_?[0-7]){1,21}", 2: r"0b(?:_?[01]){1,64}"}
+
+# What :func:`parse_tagged` puts before every string and key.
+TAG = "~"
 
 # A string, perhaps cut off, or the text between strings. A comma after the last element of a
 # list or dict matches neither, which drops it.
 _STRING_OR_SYNTAX = r""""[^"]*+"?|'[^']*+'?|(?:[\[{]\s*+,|[^"',]|,(?!\s*+[\]}]))++"""
 
 
-def parse_document(document: Column, schema: str) -> Column:
-    """Parse a document in either notation; null unless it is one value of the given type.
+def parse_plain(document: Column, fields: str) -> Column:
+    """Quickly parse an object with these fields, unless its spelling needs care; else null.
 
-    The first attempt replaces the keywords blindly, each with a line break after it. Between
-    values that is white space, but inside a string it is an error, so the attempt fails rather
-    than alter a string. Only the few documents that fail it are respelled token by token.
+    The keywords are replaced blindly, each with a line break after it. Between values that is
+    white space, but inside a string it is an error, so this fails rather than alter a string.
     """
     blind = _replace_all(document, {word: f"{json}\n" for word, json in _KEYWORDS.items()})
-    return F.coalesce(
-        _parse_exactly(blind, schema, single_quotes=True),
-        _parse_exactly(to_json_text(document), schema),
-    )
+    return _parse_exactly(blind, f"struct<seal:string,{fields}>", single_quotes=True)
+
+
+def parse_tagged(document: Column, fields: str | None = None) -> Column:
+    """Parse any object in either notation, with ``TAG`` before every string and key; else null.
+
+    Values can then be read as text and still tell ``"0"`` from ``0``. Without ``fields``, the
+    result maps each key to such a text.
+    """
+    tagged = F.regexp_replace(to_json_text(document), '"([^"]*+)"', f'"{TAG}$1"')
+    schema = f"struct<seal:string,{fields}>" if fields else "map<string,string>"
+    return _parse_exactly(tagged, schema)
+
+
+def untag(json_text: Column) -> Column:
+    """Take the tags out of a list or object that :func:`parse_tagged` returned as text."""
+    return F.regexp_replace(json_text, rf'(?<!\\)"{TAG}', '"')
 
 
 def to_json_text(document: Column) -> Column:
@@ -60,23 +88,30 @@ def _parse_exactly(json_text: Column, schema: str, single_quotes: bool = False)
     """Parse text that is exactly one JSON value of the given type; else give null.
 
     On its own ``from_json`` ignores what follows the first value and returns the readable part
-    of a broken one. An envelope with a closing field exposes both.
+    of a broken one. Putting the text into a list between two seals exposes both. A seal holds a
+    hash of the text, so the text cannot forge one.
     """
-    envelope = F.from_json(
-        F.concat(F.lit('{"found":['), json_text, F.lit('],"closed":true}')),
-        f"found array<{schema}>, closed boolean, rejected string",
-        {
-            "allowSingleQuotes": str(single_quotes).lower(),
-            "allowNonNumericNumbers": "false",
-            "columnNameOfCorruptRecord": "rejected",
-        },
-    )
+    options = {
+        "allowSingleQuotes": str(single_quotes).lower(),
+        "allowNonNumericNumbers": "false",
+        "columnNameOfCorruptRecord": "rejected",
+    }
+
+    def parse(text: Column) -> Column:
+        digest = F.xxhash64(text).cast("string")
+        seal = F.concat(F.lit('{"seal":"'), digest, F.lit('"}'))
+        envelope = F.concat(F.lit('{"found":['), F.concat_ws(",", seal, text, seal), F.lit("]}"))
 
-    def only_value(parsed: Column) -> Column:
-        whole = parsed["closed"] & parsed["rejected"].isNull()
-        return F.when(whole & (F.array_size(parsed["found"]) == 1), parsed["found"][0])
+        def only_value(parsed: Column) -> Column:
+            found = parsed["found"]
+            first, last = (F.get(found, end).cast("string") for end in (0, 2))
+            whole = parsed["rejected"].isNull() & (F.array_size(found) == 3)
+            return F.when(whole & (first == last) & first.contains(digest), found[1])
 
-    return bind(envelope, only_value)
+        parsed = F.from_json(envelope, f"found array<{schema}>, rejected string", options)
+        return bind(parsed, only_value)
+
+    return bind(json_text, parse)
 
 
 def _rewrite(text: Column, piece_pattern: str, respell: Callable[[Column], Column]) -> Column:
@@ -96,6 +131,8 @@ def _json_escape(piece: Column) -> Column:
         .when(piece == r"\x", r"\u00")
         .when(piece.rlike(r"\A.U."), _code_point_escape(F.substr(piece, F.lit(3)), 16))
         .when(piece.rlike(r"\A.[0-7]"), _code_point_escape(F.substr(piece, F.lit(2)), 8))
+        .when(piece.startswith("\\N{"), F.coalesce(_named_escape(piece), piece))
+        .when(piece.rlike(r"\A.[\r\n]"), "")
         # Python keeps the backslash of an escape that it does not know.
         .when(piece.rlike(r"\A.[^\\/bfnrtuUN]"), F.concat(F.lit("\\"), piece))
         .otherwise(piece)
@@ -103,6 +140,13 @@ def _json_escape(piece: Column) -> Column:
     return F.coalesce(mapped(piece, _ESCAPES), respelled)
 
 
+def _named_escape(piece: Column) -> Column:
+    """The JSON escape of a character given by its Unicode name, or null for an unknown name."""
+    name = F.regexp_extract(piece, r"\{(.*)\}", 1)
+    code = F.try_reflect(F.lit("java.lang.Character"), F.lit("codePointOf"), name)
+    return bind(code, lambda digits: F.when(digits.isNotNull(), _code_point_escape(digits, 10)))
+
+
 def _code_point_escape(digits: Column, base: int) -> Column:
     """The JSON escape of a code point: one UTF-16 unit, or a surrogate pair."""
     code = F.conv(digits, base, 10).cast("int")
@@ -111,8 +155,39 @@ def _code_point_escape(digits: Column, base: int) -> Column:
 
 
 def _json_token(token: Column) -> Column:
-    return (
-        F.when(token.startswith("'"), _replace_all(token, {'"': r"\"", "'": '"', "\t": r"\t"}))
-        .when(token.startswith('"'), _replace_all(token, {"\t": r"\t"}))
-        .otherwise(_replace_all(token, _KEYWORDS))
-    )
+    requoted = _replace_all(token, {'"': _ESCAPES[r"\""], "'": '"'})
+    has_digit = token.rlike(r"\d")
+    syntax = F.when(has_digit, _rewrite(token, _NUMBER_OR_OTHER, _json_number)).otherwise(token)
+    string = F.when(token.startswith("'"), requoted).when(token.startswith('"'), token)
+    return F.coalesce(bind(string, _escape_controls), _replace_all(syntax, _KEYWORDS | {"\f": " "}))
+
+
+def _escape_controls(string: Column) -> Column:
+    def escape(piece: Column) -> Column:
+        return F.when(piece < " ", F.format_string(r"\u%04x", F.ascii(piece))).otherwise(piece)
+
+    escaped = _rewrite(string, f"[{_CONTROLS}]|[^{_CONTROLS}]++", escape)
+    # A line break or a NUL is an error in either notation, and stays one.
+    is_repairable = string.rlike(f"[{_CONTROLS}]") & ~string.rlike(r"[\x00\n\r]")
+    return F.when(is_repairable, escaped).otherwise(string)
+
+
+def _json_number(piece: Column) -> Column:
+    """Respell a Python number. Anything else is left for the JSON parser to judge."""
+
+    def unsigned(digits: Column) -> Column:
+        bare = F.translate(digits, "_", "")
+        decimal = F.regexp_replace(F.concat(F.lit("0"), bare), r"\A0+(?=\d)", "")
+        in_bases = (
+            F.when(digits.rlike(rf"(?i)\A{pattern}\z"), F.conv(F.substr(bare, F.lit(3)), base, 10))
+            for base, pattern in _BASES.items()
+        )
+        return F.coalesce(
+            F.when(digits.rlike(rf"\A{_DECIMAL}\z"), F.regexp_replace(decimal, r"\.(?!\d)", ".0")),
+            *in_bases,
+        )
+
+    # A plus leaves a space behind, so that ``1+2`` does not become ``12``.
+    sign = F.when(piece.startswith("-"), "-").when(piece.startswith("+"), " ").otherwise("")
+    number = F.concat(sign, bind(F.regexp_replace(piece, r"\A[+-]\s*", ""), unsigned))
+    return F.coalesce(F.when(piece.rlike(rf"\A{_NUMBER}"), number), piece)

@@ -29,7 +29,7 @@ def as_text(value: Column, data_type: T.DataType) -> Column:
         case T.ArrayType(elementType=T.StringType()):
             return list_text(value)
         case T.ArrayType() | T.MapType() | T.StructType():
-            return F.to_json(value)
+            return F.to_json(value, {"ignoreNullFields": "false"})
         case _:
             return value.cast("string")
 

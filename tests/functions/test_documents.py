@@ -1,11 +1,13 @@
 """Reading JSON and Python-literal metadata. The broken documents are made up for these tests."""
 
+import ast
 import json
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ringback.functions.checklists import checklist_problem, item_names, parse_checklist
+from ringback.functions.rendering import as_text
 from ringback.plans.checklists.documents import convert_documents
 from tests.support.frames import checklist, evaluate, frame, rows_of
 
@@ -49,6 +51,33 @@ def test_each_document_gets_its_notation(spark):
     assert dict(zip(expected, converted(spark, list(expected)))) == expected
 
 
+def test_every_python_spelling_of_a_number_or_a_character_is_read(spark):
+    numbers = "1. .5 -.5e-3 1.e3 +254700000001 1_000 1_0.0_1 00 007.5 0xFE -0o17 0b1_1".split()
+    others = ["- 5", r"'\N{BULLET}\N{grinning face}'", "'a\fb\x01'", "'a\\\nb'", "\f1", "'.5 1_0'"]
+    texts = [f"{{'k': [{value}]}}" for value in (*numbers, *others)]
+    assert converted(spark, texts) == [("python", ast.literal_eval(text)) for text in texts]
+
+    broken = [*"007 1__0 1_ . 1.2.3 0x 1+2 1j".split(), r"'\N{NO SUCH}'", "'\f\n'"]
+    assert set(converted(spark, [f"[{value}]" for value in broken])) == {("malformed", None)}
+
+    checklists = [f"{checklist(a='x')[:-1]}, 'k': {value}}}" for value in (*numbers, *others)]
+    assert evaluate(spark, item_names, checklists) == [["a"]] * len(checklists)
+    assert not any(evaluate(spark, checklist_problem, checklists + texts))
+
+
+def test_text_cannot_break_out_of_its_envelope(spark):
+    texts = ['{"a":1}],"closed":true} junk', '{"a":1}],"b":[2', '{}],"found":[{"a":1}', "{},{}]}"]
+    assert set(converted(spark, texts)) == {("malformed", None)}
+    assert set(evaluate(spark, checklist_problem, texts)) == {"malformed"}
+
+
+def test_metadata_that_arrives_as_a_struct_keeps_its_null_corrections(spark):
+    kind = "struct<verification:array<struct<name:string,verified:boolean,update_to:string>>>"
+    cases = frame(spark, f"metadata {kind}", [({"verification": [("a", True, None)]},)])
+    parsed = parse_checklist(as_text(cases.metadata, cases.schema["metadata"].dataType))
+    assert cases.select(parsed).first()[0] == {"a": (0, "True", None)}
+
+
 def test_item_values_become_text(spark):
     expected = {
         "'verified': True, 'update_to': ''": ("True", None),
@@ -66,10 +95,15 @@ def test_item_values_become_text(spark):
         "'verified': True, 'update_to': '[\"x\"]'": ("True", '["x"]'),
         "'verified': False, 'update_to': \"N'Dala: True\"": ("False", "N'Dala: True"),
         "'verified': False, 'update_to': 'a', 'update_to': 'b'": ("False", "b"),
+        f"'verified': -{'1' * 40}, 'update_to': {'1' * 40}": (f"-{'1' * 40}", "1" * 40),
+        '"verified": true, "update_to": {"k":1,"k":2}': ("True", '{"k":1,"k":2}'),
+        "'verified': '~', 'update_to': ['~a', '\"~']": ("~", "~a', '\"~"),
     }
-    documents = [f"{{'verification': [{{'name': 'a', {fields}}}]}}" for fields in expected]
-    items = evaluate(spark, lambda metadata: parse_checklist(metadata)["a"], documents)
-    assert dict(zip(expected, (item[1:] for item in items))) == expected
+    # The odd number makes a document take the slower of the two readings.
+    for extra in ("", "'odd': .5, "):
+        documents = [f"{{{extra}'verification': [{{'name': 'a', {each}}}]}}" for each in expected]
+        items = evaluate(spark, lambda metadata: parse_checklist(metadata)["a"], documents)
+        assert dict(zip(expected, (item[1:] for item in items))) == expected
 
 
 def test_corrections_keep_every_character(spark):
