@@ -119,12 +119,14 @@ def as_of_join(
     row_id: str,
     into: str,
     forward: bool = False,
+    **others: Running,
 ) -> DataFrame:
     """Give each row its key's latest event at or before its time, as the struct ``into``.
 
     With ``forward`` it is the earliest event at or after. The struct holds the event's time and
     other columns; these also settle ties, in the same direction. Null keys and times match
     nothing. Both sides are merged into one sequence, so no row is ever paired with many events.
+    The same pass can compute ``others``, which run over a key's rows and events alike.
     """
     details = [name for name in events.columns if name not in (key, time)]
     usable = events.dropna(subset=[key, time])
@@ -139,9 +141,9 @@ def as_of_join(
         ]
     )
     running = (running_min if forward else running_max)(F.col("_event"))
-    scanned = scan(sequence, [key], [time, "_turn", row_id], forward, **{into: running})
+    scanned = scan(sequence, [key], [time, "_turn", row_id], forward, **{into: running}, **others)
     return scanned.where(F.col("_turn") == 0).select(
-        *rows.columns, F.when(F.col(time).isNotNull(), F.col(into)).alias(into)
+        *rows.columns, F.when(F.col(time).isNotNull(), F.col(into)).alias(into), *others
     )
 
 

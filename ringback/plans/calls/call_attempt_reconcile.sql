@@ -7,7 +7,7 @@ SELECT
     CASE
         WHEN is_verified AND logged_calls = 0 THEN 'verified_without_call'
         WHEN call_attempts > logged_calls THEN 'overstated'
-        WHEN call_attempts < logged_calls THEN 'understated'
+        WHEN coalesce(call_attempts, 0) < logged_calls THEN 'understated'
     END AS finding
 FROM {{sale_rows}}
 LEFT JOIN {{call_sale_attribution}} a ON a.sale_id = id

@@ -9,7 +9,7 @@ from ringback.config import DEFAULT_RULES, Rules
 from ringback.functions.dates import whole_seconds
 from ringback.functions.phones import digits_only, has_digits, phone_key, subscriber_number
 from ringback.operators.joins import lookup, skew_join
-from ringback.operators.sequences import as_of_join, row_position, scan
+from ringback.operators.sequences import as_of_join, row_position
 from ringback.plans.calls.log import current_calls
 from ringback.sources.catalog import Sources, only_sales, since_cutoff
 from ringback.sources.scratch import materialize
@@ -65,15 +65,17 @@ def explain_unmatched(
 def attribute_calls(calls: DataFrame, sales: DataFrame) -> DataFrame:
     """Tie each current call to the sale that was then the newest on its cleaned phone.
 
-    ``sale_id`` and ``seconds_after_sale`` are null for a call that no sale precedes.
+    ``sale_id`` and ``seconds_after_sale`` are null for a call that no sale precedes. ``turn``
+    rises by one from each call about a sale to the next.
     """
     rung = current_calls(calls).select(
         F.col("id").alias("call_id"), phone_key(F.col("phone")).alias("phone"), "created_at"
     )
     sold = sales.select(phone_key(F.col("main_contact")).alias("phone"), "created_at", "id")
-    return as_of_join(rung, sold, "phone", "created_at", "call_id", into="sale").select(
+    tied = as_of_join(rung, sold, "phone", "created_at", "call_id", "sale", turn=row_position())
+    return tied.select(
         "call_id",
-        "created_at",
+        "turn",
         F.col("sale.id").alias("sale_id"),
         whole_seconds(F.col("sale.created_at"), F.col("created_at")).alias("seconds_after_sale"),
     )
@@ -81,18 +83,23 @@ def attribute_calls(calls: DataFrame, sales: DataFrame) -> DataFrame:
 
 def number_attempts(attributed: DataFrame) -> DataFrame:
     """Add ``attempt_no``, an attributed call's place among the calls about its sale."""
-    numbered = scan(attributed, ["sale_id"], ["created_at", "call_id"], attempt_no=row_position())
-    has_sale = F.col("sale_id").isNotNull()
-    return numbered.withColumn("attempt_no", F.when(has_sale, F.col("attempt_no")))
+    attributed = materialize(attributed, "attributed-calls")
+    firsts = attributed.groupBy("sale_id").agg(F.min("turn").alias("first_turn"))
+    return (
+        lookup(attributed, firsts, "sale_id", ["call_id"])
+        .withColumn("attempt_no", F.col("turn") - F.col("first_turn") + 1)
+        .select(*attributed.drop("turn").columns, "attempt_no")
+    )
 
 
 def reconcile_attempts(calls: DataFrame, sales: DataFrame) -> DataFrame:
     """The sales whose recorded attempts or verification the dialler's log does not bear out.
 
-    The ``finding`` is ``verified_without_call``, else ``overstated`` or ``understated``.
+    The ``finding`` is ``verified_without_call``, else ``overstated`` or ``understated``. A missing
+    count is compared as 0, which is how the master call sheet shows it.
     """
     logged = attribute_calls(calls, sales).groupBy("sale_id").count()
-    recorded, found = F.col("call_attempts"), F.col("logged_calls")
+    recorded, found = F.coalesce("call_attempts", F.lit(0)), F.col("logged_calls")
     finding = (
         F.when(F.col("is_verified") & (found == 0), "verified_without_call")
         .when(recorded > found, "overstated")
@@ -116,7 +123,7 @@ def unmatched_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 def call_sale_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each call with the sale that it was about, and its attempt number for that sale."""
     sources = Sources.from_folder(spark, data_dir)
-    return number_attempts(attribute_calls(sources.calls, sources.sales())).drop("created_at")
+    return number_attempts(attribute_calls(sources.calls, sources.sales()))
 
 
 def call_attempt_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,35 +33,37 @@ def select_questions(questions: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
     )
 
 
-def join_answers(
-    sources: Sources, rules: Rules = DEFAULT_RULES, label: Column | None = None
-) -> DataFrame:
+def join_answers(sources: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per response to a reported question from a recent contact who has a phone.
 
     The columns are ``raw_phone``, ``question``, ``response_id``, ``contact_id`` and ``answer``.
-    ``question`` is the question's text, or else ``label`` evaluated on the table of questions.
     """
-    questions = select_questions(sources.questions, rules).select(
-        F.col("id").alias("survey_question_id"),
-        "question" if label is None else label.alias("question"),
-    )
-    # Question ids are unique and the rules list them, which bounds the broadcast.
-    responses = sources.responses.join(F.broadcast(questions), "survey_question_id")
-
-    phone = digits_only(F.col("phone")) if rules.normalize_all_phones else F.col("phone")
-    contacts = (
-        since_cutoff(sources.contacts, rules)
-        .where(has_digits(F.col("phone")) if rules.normalize_all_phones else phone.isNotNull())
-        .select(F.col("id").alias("contact_id"), phone.alias("raw_phone"))
-    )
+    responses, contacts = _reported_responses(sources, rules), _respondent_phones(sources, rules)
     return skew_join(responses, contacts, ["contact_id"], spread_by=["id"]).select(
         "raw_phone", "question", F.col("id").alias("response_id"), "contact_id", "answer"
     )
 
 
+def last_answers(sources: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Of :func:`join_answers`, the last row per contact and question, and the ``responses`` in all.
+
+    Reducing before the join leaves no frequent key to salt, so the responses are read once.
+    """
+    last = (
+        _reported_responses(sources, rules)
+        .groupBy("contact_id", "question")
+        .agg(
+            F.max("id").alias("response_id"),
+            F.max_by("answer", "id").alias("answer"),
+            F.count("*").alias("responses"),
+        )
+    )
+    return last.join(_respondent_phones(sources, rules), "contact_id")
+
+
 def count_repeats(answers: DataFrame) -> DataFrame:
-    """Per answered question, the number of phones with several responses to it."""
-    cells = answers.groupBy("raw_phone", "question").count()
+    """Per question in :func:`last_answers`, the number of phones with several responses to it."""
+    cells = answers.groupBy("raw_phone", "question").agg(F.sum("responses").alias("count"))
     return cells.groupBy("question").agg(F.count_if(F.col("count") > 1).alias("repeated_cells"))
 
 
@@ -99,7 +101,8 @@ def pivot_answers(answers: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 
 
 def widen_answers(answers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Pivot on every question that has a response, with the question texts as headings."""
+    """Pivot :func:`last_answers` on every question in it, with the question texts as headings."""
+    answers = materialize(answers, "last-answers")
     found = collect_headings(count_repeats(answers))
     report_repeats(sum(row.repeated_cells for row in found), rules)
     return pivot_answers(answers, _headings([row.question for row in found]))
@@ -175,7 +178,7 @@ def survey_respondents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def survey_answers_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the table of answers by phone and question, and return its cells."""
-    wide = widen_answers(join_answers(Sources.from_folder(spark, data_dir)))
+    wide = widen_answers(last_answers(Sources.from_folder(spark, data_dir)))
     return unpivot_answers(Table(spark, scratch_path(spark, "survey-answers")).replace(wide))
 
 
@@ -190,6 +193,23 @@ def answers_by_clean_phone(spark: SparkSession, data_dir: str) -> DataFrame:
     return attach_by_digits(sources.sales(), join_answers(sources))
 
 
+def _reported_responses(sources: Sources, rules: Rules) -> DataFrame:
+    questions = select_questions(sources.questions, rules).select(
+        F.col("id").alias("survey_question_id"), "question"
+    )
+    # Question ids are unique and the rules list them, which bounds the broadcast.
+    return sources.responses.join(F.broadcast(questions), "survey_question_id")
+
+
+def _respondent_phones(sources: Sources, rules: Rules) -> DataFrame:
+    phone = digits_only(F.col("phone")) if rules.normalize_all_phones else F.col("phone")
+    return (
+        since_cutoff(sources.contacts, rules)
+        .where(has_digits(F.col("phone")) if rules.normalize_all_phones else phone.isNotNull())
+        .select(F.col("id").alias("contact_id"), phone.alias("raw_phone"))
+    )
+
+
 def _headings(questions: Sequence[str]) -> dict[str, str]:
     """Each text as its own heading, marked if Spark, which ignores case, would see a repeat."""
     taken = {"", *_KEY_COLUMNS}

@@ -2,7 +2,7 @@
 
 The row is the phone's newest sale or call, with its survey answers and checklist as columns.
 Winners are chosen on a few narrow columns. The wide sale is joined in last, so it is shuffled
-once, and only winners are parsed and cleaned.
+once, and only winners are cleaned.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from ringback.config import DEFAULT_RULES, Rules
-from ringback.functions.checklists import item_names, parse_checklist, why_no_items
+from ringback.functions.checklists import parse_checklist, why_no_items
 from ringback.functions.expressions import named
 from ringback.functions.labels import standard_country
 from ringback.functions.numbers import clean_id
@@ -36,13 +36,14 @@ from ringback.plans.calls.dispositions import RECORD_COLUMNS, newest_pairs
 from ringback.plans.checklists.items import REQUIRED_ITEMS, item_cells, item_columns, with_required
 from ringback.plans.surveys.answers import (
     count_repeats,
-    join_answers,
+    last_answers,
     pivot_answers,
     report_repeats,
+    select_questions,
 )
 from ringback.sources import schemas
 from ringback.sources.catalog import Sources, since_cutoff
-from ringback.sources.scratch import scratch_path
+from ringback.sources.scratch import materialize_all, scratch_path
 from ringback.sources.tables import KeyedTable
 
 log = logging.getLogger(__name__)
@@ -72,10 +73,14 @@ class Layout:
     Attributes:
         questions: Names of the answer columns.
         items: Names of the checklist items.
+        answers: The stored answers in which the questions were discovered, if they were.
+        checklists: Likewise the parsed checklists. Building then reads neither source again.
     """
 
     questions: tuple[str, ...] = (FUEL_COLUMN,)
     items: tuple[str, ...] = REQUIRED_ITEMS
+    answers: DataFrame | None = None
+    checklists: DataFrame | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -89,14 +94,18 @@ CORE_LAYOUT = Layout()
 def discover_layout(sources: Sources, rules: Rules = DEFAULT_RULES) -> Layout:
     """Find every answered question and every checklist item, on superseded sales too.
 
-    The same job counts repeated answers and unreadable checklists, which are reported.
+    The same job counts repeated answers and unreadable checklists, which are reported. The layout
+    is good for these sources and rules only.
     """
-    questions = count_repeats(join_answers(sources, rules)).select(
+    answers, checklists = materialize_all(
+        answers=last_answers(sources, rules), checklists=_parse_all(sources.sales(rules))
+    )
+    questions = count_repeats(answers).select(
         F.lit("question").alias("kind"),
         column_name_of(F.col("question")).alias("name"),
         F.col("repeated_cells").alias("total"),
     )
-    found = collect_headings(stack([questions, _count_items(sources.sales(rules))]))
+    found = collect_headings(stack([questions, _count_items(checklists)]))
     asked, items, problems = (
         [row for row in found if row.kind == kind] for kind in ("question", "item", "problem")
     )
@@ -108,6 +117,8 @@ def discover_layout(sources: Sources, rules: Rules = DEFAULT_RULES) -> Layout:
     return Layout(
         questions=tuple(names if FUEL_COLUMN in names else [*names, FUEL_COLUMN]),
         items=with_required(row.name for row in items),
+        answers=answers,
+        checklists=checklists.drop("problem"),
     )
 
 
@@ -139,11 +150,13 @@ def build_detail(
         "metadata",
         F.array(*(as_text(named(field.name), field.dataType) for field in extras)).alias("extras"),
     )
-    # This is the shuffle that the join needs anyway. Fixing its width keeps the costly parsing
+    # This is the shuffle that the join needs anyway. Fixing its width keeps the costly work
     # that follows from being coalesced into a few tasks.
     records = records.repartition(task_count(sales), "sale_id")
     records = records.join(sale_fields, "sale_id")
-    if layout.items:
+    if layout.checklists is not None:
+        records = records.join(layout.checklists, "sale_id", "left")
+    elif layout.items:
         records = records.withColumn("checklist", parse_checklist(F.col("metadata")))
 
     from_sale = ~F.col("is_call")
@@ -196,25 +209,55 @@ def verification_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     return published.select(*CORE_LAYOUT.columns)
 
 
-def _count_items(sales: DataFrame) -> DataFrame:
-    """How often each ``name`` occurs, of the ``kind`` item or problem."""
+def _parse_all(sales: DataFrame) -> DataFrame:
+    """The ``checklist`` of every sale with metadata, or else the ``problem`` with it, if any."""
     metadata = F.col("metadata")
-    documents = spread(sales.select("id", "metadata").where(metadata != ""), "id")
-    problems = F.array_compact(F.array(why_no_items(metadata)))
     return (
-        documents.withColumn("names", item_names(metadata))
+        spread(sales.select("id", "metadata").where(metadata != ""), "id")
+        .withColumn("checklist", parse_checklist(metadata))
         .select(
-            F.when(F.col("names").isNull(), "problem").otherwise("item").alias("kind"),
-            F.explode(F.coalesce("names", problems)).alias("name"),
+            F.col("id").alias("sale_id"),
+            "checklist",
+            F.when(F.col("checklist").isNull(), why_no_items(metadata)).alias("problem"),
+        )
+    )
+
+
+def _count_items(checklists: DataFrame) -> DataFrame:
+    """How often each ``name`` occurs, of the ``kind`` item or problem."""
+    names = F.coalesce(F.map_keys("checklist"), F.array_compact(F.array("problem")))
+    return (
+        checklists.select(
+            F.when(F.col("problem").isNull(), "item").otherwise("problem").alias("kind"),
+            F.explode(names).alias("name"),
         )
         .groupBy("kind", "name")
         .agg(F.count("*").alias("total"))
     )
 
 
+def _unambiguous_answers(sources: Sources, names: tuple[str, ...], rules: Rules) -> DataFrame:
+    """The answers for these columns, failing if two answered questions would share one of them."""
+    name = column_name_of(F.col("question"))
+
+    def claimed(rows: DataFrame) -> list[str]:
+        texts = rows.where(name.isin(*names)).select("question").distinct()
+        return [column for (column,) in texts.select(name).collect()]
+
+    answers = last_answers(sources, rules).where(name.isin(*names))
+    # The rules list the questions, so there are few. Responses are read only if two of them clash.
+    asked = claimed(select_questions(sources.questions, rules))
+    if len(set(asked)) < len(asked):
+        require_distinct(claimed(answers))
+    return answers
+
+
 def _answers_by_phone(sources: Sources, layout: Layout, rules: Rules) -> DataFrame:
     """Each phone's cleaned ``answers`` in layout order; of ``+1`` and ``1``, the latter's."""
-    answers = join_answers(sources, rules, label=column_name_of(F.col("question")))
+    answers = layout.answers
+    if answers is None:
+        answers = _unambiguous_answers(sources, layout.questions, rules)
+    answers = answers.withColumn("question", column_name_of(F.col("question")))
     slots = {question: f"answer_{place}" for place, question in enumerate(layout.questions)}
     cleaned = F.array(*(clean_cell(F.col(slot)) for slot in slots.values()))
     wide = latest_per_key(pivot_answers(answers, slots), ["phone"], ["raw_phone"])

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -54,6 +55,16 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def materialize_all(**frames: DataFrame) -> list[DataFrame]:
+    """Materialize independent frames side by side; the keywords say what each is for."""
+    with ThreadPoolExecutor(len(frames)) as pool:
+        running = [
+            pool.submit(copy_context().run, materialize, frame, purpose)
+            for purpose, frame in frames.items()
+        ]
+    return [future.result() for future in running]
+
+
 def materialize_measured(
     frame: DataFrame, purpose: str, **measures: Column
 ) -> tuple[DataFrame, dict[str, Any]]:

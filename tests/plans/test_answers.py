@@ -8,6 +8,7 @@ from ringback.errors import AnswerConflictError
 from ringback.plans.surveys.answers import (
     find_conflicts,
     join_answers,
+    last_answers,
     unpivot_answers,
     widen_answers,
 )
@@ -15,18 +16,16 @@ from ringback.sources.tables import Table
 from tests.support.frames import contact, question, response, rows_of, sources_of
 
 
-def answers_of(spark, folder, texts, responses):
+def survey(spark, folder, texts, responses):
     questions = [question(59 + n, text) for n, text in enumerate(texts)]
     contacts = [contact(1, "+1"), contact(2, "+1"), contact(3, "1")]
-    return join_answers(
-        sources_of(spark, folder, questions=questions, responses=responses, contacts=contacts)
-    )
+    return sources_of(spark, folder, questions=questions, responses=responses, contacts=contacts)
 
 
 def test_any_question_text_can_head_a_column(spark, tmp_path):
     texts = ["", "In use?", "No. of `stoves`", "in use?", "phone"]
     responses = [response(n, 59 + n, 1, f"answer {n}") for n in range(len(texts))]
-    wide = widen_answers(answers_of(spark, tmp_path, texts, responses))
+    wide = widen_answers(last_answers(survey(spark, tmp_path, texts, responses)))
     assert wide.columns[2:] == ["_", "In use?", "No. of `stoves`", "in use?_", "phone_"]
     cells = unpivot_answers(Table(spark, tmp_path / "wide").replace(wide))
     assert rows_of(cells) == [("+1", "1", text, f"answer {n}") for n, text in enumerate(texts)]
@@ -34,9 +33,10 @@ def test_any_question_text_can_head_a_column(spark, tmp_path):
 
 def test_the_last_response_wins_even_if_null_and_repeats_are_reported(spark, tmp_path, caplog):
     responses = [response(1, 59, 1, "Wood"), response(2, 59, 2, None), response(3, 59, 3, "Gas")]
-    answers = answers_of(spark, tmp_path, ["Fuel"], responses)
+    sources = survey(spark, tmp_path, ["Fuel"], responses)
+    answers, last = join_answers(sources), last_answers(sources)
     with caplog.at_level(logging.WARNING):
-        assert rows_of(widen_answers(answers)) == [("+1", "1", None), ("1", "1", "Gas")]
+        assert rows_of(widen_answers(last)) == [("+1", "1", None), ("1", "1", "Gas")]
     assert "1 combinations of phone and question" in caplog.text
     assert rows_of(find_conflicts(answers)) == [("+1", "Fuel", 2, 2, 2, "Wood", None)]
     with pytest.raises(AnswerConflictError):
@@ -44,11 +44,11 @@ def test_the_last_response_wins_even_if_null_and_repeats_are_reported(spark, tmp
 
 
 def test_strict_mode_accepts_answers_without_conflicts(spark, tmp_path):
-    answers = answers_of(spark, tmp_path, ["Fuel"], [response(1, 59, 1, "Wood")])
+    answers = join_answers(survey(spark, tmp_path, ["Fuel"], [response(1, 59, 1, "Wood")]))
     assert find_conflicts(answers, strict=True).isEmpty()
 
 
 def test_no_responses_give_a_table_without_question_columns(spark, tmp_path):
-    wide = widen_answers(answers_of(spark, tmp_path, ["Fuel"], []))
+    wide = widen_answers(last_answers(survey(spark, tmp_path, ["Fuel"], [])))
     assert wide.columns == ["raw_phone", "phone"]
     assert unpivot_answers(wide).isEmpty()

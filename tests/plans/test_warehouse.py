@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ringback.config import Rules
 from ringback.errors import AnswerConflictError, ColumnNameError, MissingColumnError, PublishError
 from ringback.plans.warehouse.detail import FUEL_COLUMN, Layout, build_detail, discover_layout
-from ringback.plans.warehouse.master import MASTER_COLUMNS, build_master
+from ringback.plans.warehouse.master import MASTER_COLUMNS, build_master, master_from
 from ringback.plans.warehouse.refresh import Warehouse, refresh
 from ringback.sources import schemas
 from ringback.sources.tables import Table
@@ -135,6 +135,20 @@ def test_a_question_whose_column_name_is_taken_is_refused(spark, tmp_path, text)
         build_detail(sources, discover_layout(sources))
 
 
+def test_the_master_refuses_a_second_question_for_its_fuel_column(spark, tmp_path):
+    rival = [question(61, "What fuel do you use most in your household to cook !")]
+    assert master_from(golden_with(spark, tmp_path / "unanswered", questions=rival)).count() == 5
+    added = {"questions": rival, "responses": [response(40, 61, 21, "x")]}
+    with pytest.raises(ColumnNameError):
+        master_from(golden_with(spark, tmp_path / "answered", **added))
+
+
+def test_a_discovered_layout_spares_the_build_the_responses_and_documents(sources, capsys):
+    build_detail(sources, discover_layout(sources)).explain("formatted")
+    plan = capsys.readouterr().out
+    assert schemas.RESPONSES not in plan and "metadata" not in plan
+
+
 def test_a_question_may_be_named_like_a_column_that_is_not_published(spark, tmp_path):
     names = ("checklist", "main_contact", "metadata", "name", "raw_phone", "sale_id")
     added = {
