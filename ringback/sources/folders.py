@@ -26,6 +26,10 @@ class Folder:
         """Whether the entry exists."""
         return self._files.exists(self._entry(name))
 
+    def names(self) -> list[str]:
+        """The names of the entries."""
+        return [entry.getPath().getName() for entry in self._files.listStatus(self._entry("."))]
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._entry(name))

@@ -4,14 +4,18 @@ Spark's overwrite deletes the old files before it writes the new ones, so a fail
 the table. Here every load goes to a new folder, and becomes visible only when a small numbered
 commit file names it. Earlier loads stay in place for the readers that are still using them.
 A table takes one writer at a time.
+
+A table that is updated often can be divided into buckets by a hash of some columns. A change then
+reads, and now and then compacts, only the buckets that it touches.
 """
 
 from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,18 +26,26 @@ from ringback.operators.columns import stack
 from ringback.operators.ranking import latest_per_key
 from ringback.sources.folders import Folder
 
+_BUCKET = "bucket_"
 _VERSION = "_version"
 _REMOVED = "_removed"
 
+_BUCKETS_PER_CORE = 2
+
 
 @dataclass(frozen=True)
 class Commit:
-    """One version of a table: its folders, its schema and the last stream batch it holds."""
+    """One version of a table: its folders, its schema and the last stream batch it holds.
+
+    ``merged`` says how many loads a folder holds, if that is more than one.
+    """
 
     version: int
     folders: list[str]
     schema_json: str
     batch_id: int | None
+    buckets: int = 1
+    merged: dict[str, int] = field(default_factory=dict)
 
     @property
     def schema(self) -> StructType:
@@ -52,11 +64,20 @@ class Table:
     """A Parquet table that readers see in its last committed version.
 
     Writes accept the id of a stream batch, and ignore a batch that is replayed after a restart.
+
+    Args:
+        bucket_by: The columns whose hash divides the rows. A table always has to be opened with
+            the same ones. The size of the cluster at its first load sets the number of buckets.
+        max_loads: How many folders a bucket may have. Beyond that, a load absorbs the smaller ones.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(
+        self, spark: SparkSession, path: str, bucket_by: Sequence[str] = (), max_loads: int = 32
+    ):
         self.spark = spark
         self.path = str(path)
+        self.bucket_by = list(bucket_by)
+        self.max_loads = max_loads
         self._root = Folder(spark, path)
 
     def version(self) -> int:
@@ -76,25 +97,52 @@ class Table:
         """The folders holding the current version; all other loads may be expired."""
         return [self._root.child(name) for name in self._head().folders]
 
-    def read(self) -> DataFrame:
-        """The current rows. The frame stays on this version whatever is committed later."""
-        return self._rows(self._head())
+    def read(self, touched_by: DataFrame | None = None) -> DataFrame:
+        """The current rows. The frame stays on this version whatever is committed later.
+
+        With ``touched_by``, only the buckets that hold those rows' ``bucket_by`` values are read.
+        """
+        head = self._head()
+        return self._rows(head, self._folders_of(head, touched_by))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace all rows and columns, and return the table as read back."""
-        self._commit(rows, self._head(), keep_earlier=False)
+        self._commit(rows, self._head(), _NOTHING_YET)
         return self.read()
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows. Columns that are new to the table are null in its earlier rows."""
         head = self._head()
-        if not head.holds(batch_id):
-            self._commit(rows, head, keep_earlier=True, batch_id=batch_id)
-
-    def _rows(self, commit: Commit) -> DataFrame:
+        if head.holds(batch_id):
+            return
+        piles = defaultdict(list)
+        for folder in head.folders:
+            piles[_bucket_of(folder)].append(folder)
+        full = {bucket for bucket, pile in piles.items() if len(pile) >= self.max_loads}
+        absorbed = {bucket: _smaller_loads(piles[bucket], head) for bucket in full}
+        if full:
+            earlier = self._rows(head, [folder for pile in absorbed.values() for folder in pile])
+            whole = [bucket for bucket in full if absorbed[bucket] == piles[bucket]]
+            rows = self._compacted(stack([earlier, rows]), self._bucket(head.buckets).isin(whole))
+        self._commit(rows, head, head, batch_id, absorbed)
+
+    def _compacted(self, rows: DataFrame, in_whole_bucket: Column) -> DataFrame:
+        return rows
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self.bucket_by), buckets) if self.bucket_by else F.lit(0)
+
+    def _folders_of(self, commit: Commit, touched_by: DataFrame | None) -> list[str]:
+        if touched_by is None or not self.bucket_by:
+            return commit.folders
+        buckets = touched_by.select(self._bucket(commit.buckets)).distinct()
+        touched = {bucket for (bucket,) in buckets.collect()}
+        return [folder for folder in commit.folders if _bucket_of(folder) in touched]
+
+    def _rows(self, commit: Commit, folders: Sequence[str]) -> DataFrame:
         if not commit.version:
             raise NotPublishedError(f"Nothing has been published to {self.path}")
-        return self._read_files([self._root.child(name) for name in commit.folders], commit.schema)
+        return self._read_files([self._root.child(name) for name in folders], commit.schema)
 
     def _read_files(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*folders)
@@ -108,20 +156,42 @@ class Table:
             return _NOTHING_YET
         return Commit(**json.loads(self._root.read_text(_commit_file(version))))
 
+    def _write_load(self, rows: DataFrame, name: str, buckets: int) -> list[str]:
+        """Write the rows under a new name, and return the folders that hold them."""
+        if not self.bucket_by:
+            self._write_files(rows, self._root.child(name))
+            return [name]
+        load = Folder(self.spark, self._root.child(name))
+        dealt = rows.withColumn(_BUCKET, self._bucket(buckets)).hint("rebalance", _BUCKET)
+        dealt.write.partitionBy(_BUCKET).parquet(load.path)
+        return [f"{name}/{entry}" for entry in load.names() if entry.startswith(_BUCKET)]
+
     def _commit(
-        self, rows: DataFrame, head: Commit, keep_earlier: bool, batch_id: int | None = None
+        self,
+        rows: DataFrame,
+        head: Commit,
+        earlier: Commit,
+        batch_id: int | None = None,
+        absorbed: Mapping[int, Sequence[str]] | None = None,
     ) -> None:
-        earlier = head if keep_earlier else _NOTHING_YET
-        known = earlier.schema
-        added = [field for field in rows.schema if field.name not in known.names]
+        """Publish the rows after the folders of ``earlier``, except those that they absorbed."""
+        known, absorbed = earlier.schema, absorbed or {}
+        added = [column for column in rows.schema if column.name not in known.names]
+        cores = self.spark.sparkContext.defaultParallelism
+        buckets = earlier.buckets if earlier.version else _BUCKETS_PER_CORE * cores
+        loads = {folder: earlier.merged.get(folder, 1) for folder in earlier.folders}
         try:
-            with self._root.new_entry(f"load-{head.version + 1:06d}") as folder:
-                self._write_files(rows, self._root.child(folder))
+            with self._root.new_entry(f"load-{head.version + 1:06d}") as name:
+                written = self._write_load(rows, name, buckets)
+            taken = {bucket: sum(map(loads.pop, pile)) for bucket, pile in absorbed.items()}
+            loads |= {folder: 1 + taken.get(_bucket_of(folder), 0) for folder in written}
             commit = Commit(
                 version=head.version + 1,
-                folders=[*earlier.folders, folder],
+                folders=list(loads),
                 schema_json=StructType([*known, *added]).json(),
                 batch_id=head.batch_id if batch_id is None else batch_id,
+                buckets=buckets,
+                merged={folder: count for folder, count in loads.items() if count > 1},
             )
             self._root.create_text(_commit_file(commit.version), json.dumps(asdict(commit)))
         except Exception as error:
@@ -131,38 +201,34 @@ class Table:
 class KeyedTable(Table):
     """A table with one row per key, whose updates write only the rows that changed.
 
-    Readers take each key from the newest load that has it. Once ``max_loads`` loads have piled
-    up, the next update folds them into one.
+    Readers take each key from the newest load that has it. A key must never change its values in
+    the ``bucket_by`` columns.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_loads: int = 32):
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], **layout):
+        super().__init__(spark, path, **layout)
         self.keys = list(keys)
-        self.max_loads = max_loads
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    def read(
+        self,
+        touched_by: DataFrame | None = None,
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
         """The current rows. ``narrow`` may drop unwanted keys before the loads are reconciled."""
         head = self._head()
-        rows = narrow(self._rows(head)) if narrow else self._rows(head)
-        if len(head.folders) > 1:
-            rows = self._newest(rows)
-        return rows.drop(_VERSION, _REMOVED)
+        rows = narrow(self._rows(head, self._folders_of(head, touched_by)))
+        return self._newest(rows).drop(_VERSION, _REMOVED) if _VERSION in rows.columns else rows
 
     def upsert(
         self, rows: DataFrame, removed_keys: DataFrame | None = None, batch_id: int | None = None
     ) -> None:
         """Insert or replace rows by key and remove other keys, in one commit."""
-        head = self._head()
-        if head.holds(batch_id):
-            return
-        changes = _stamped(rows, head.version + 1, removed=False)
-        if removed_keys is not None and head.folders:
-            removals = _stamped(removed_keys.select(*self.keys), head.version + 1, removed=True)
-            changes = stack([changes, removals])
-        compact = len(head.folders) >= self.max_loads
-        if compact:
-            changes = self._newest(stack([self._rows(head), changes]))
-        self._commit(changes, head, keep_earlier=not compact, batch_id=batch_id)
+        version = self.version() + 1
+        changes = _stamped(rows, version, removed=False)
+        if removed_keys is not None:
+            removals = removed_keys.select(*dict.fromkeys([*self.keys, *self.bucket_by]))
+            changes = stack([changes, _stamped(removals, version, removed=True)])
+        self.append(changes, batch_id)
 
     def merge_latest(
         self, rows: DataFrame, order_by: Sequence[str], batch_id: int | None = None
@@ -187,12 +253,32 @@ class KeyedTable(Table):
         self.upsert(rows.groupBy(*self.keys).agg(*columns), batch_id=batch_id)
 
     def _stored_for(self, rows: DataFrame) -> DataFrame:
-        return self.read(lambda stored: stored.join(rows, self.keys, "left_semi"))
+        return self.read(rows, lambda stored: stored.join(rows, self.keys, "left_semi"))
+
+    def _compacted(self, rows: DataFrame, in_whole_bucket: Column) -> DataFrame:
+        # A removal has to stay for as long as an older load may still hold its key.
+        return self._newest(rows, keep_removals=~in_whole_bucket)
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
+    def _newest(self, rows: DataFrame, keep_removals: Column | bool = False) -> DataFrame:
         # Rows written by ``replace`` carry no stamps, which makes them the oldest.
         is_kept = ~F.col(_REMOVED).eqNullSafe(True)
-        return latest_per_key(rows, self.keys, [_VERSION, is_kept]).where(is_kept)
+        return latest_per_key(rows, self.keys, [_VERSION, is_kept]).where(is_kept | keep_removals)
+
+
+def _bucket_of(folder: str) -> int:
+    return int(folder.partition(f"/{_BUCKET}=")[2] or 0)
+
+
+def _smaller_loads(pile: list[str], commit: Commit) -> list[str]:
+    """The newest folders of a bucket, back to one that outweighs all after it together.
+
+    Large old folders are thus rewritten ever more rarely.
+    """
+    start, later = len(pile), 1
+    while start and (start == len(pile) or commit.merged.get(pile[start - 1], 1) <= later):
+        start -= 1
+        later += commit.merged.get(pile[start], 1)
+    return pile[start:]
 
 
 def _stamped(rows: DataFrame, version: int, removed: bool) -> DataFrame:

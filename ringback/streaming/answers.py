@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringback.functions.text import clean_cell
-from ringback.plans.surveys.answers import join_answers
+from ringback.plans.surveys.answers import last_answers
 from ringback.sources import schemas
+from ringback.sources.catalog import since_cutoff
 from ringback.sources.scratch import materialize
-from ringback.sources.tables import KeyedTable
+from ringback.sources.tables import KeyedTable, Table
 from ringback.streaming.runner import StreamJob, backfilled
 
 _CELL = ["raw_phone", "question"]
@@ -23,17 +24,27 @@ class LatestAnswers(StreamJob):
     @property
     def table(self) -> KeyedTable:
         """One row per raw phone and question text."""
-        return KeyedTable(self.spark, f"{self.home}/answers", _CELL)
+        return KeyedTable(self.spark, f"{self.home}/answers", _CELL, bucket_by=["raw_phone"])
+
+    @property
+    def contacts(self) -> Table:
+        """The contacts created since the cut-off."""
+        return Table(self.spark, f"{self.home}/contacts", bucket_by=["id"])
+
+    def prepare(self) -> None:
+        self.contacts.replace(since_cutoff(self.sources.contacts, self.rules))
 
     def changes(self, responses: DataFrame) -> DataFrame:
         return responses.withColumn("answer", clean_cell(F.col("answer")))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        answers = join_answers(self.sources.replacing({schemas.RESPONSES: batch}), self.rules)
+        contacts = self.contacts.read(touched_by=batch.select(F.col("contact_id").alias("id")))
+        sources = self.sources.replacing({schemas.RESPONSES: batch, schemas.CONTACTS: contacts})
+        answers = last_answers(sources, self.rules)
         latest = {"response_id": F.max("response_id"), "answer": F.max_by("answer", "response_id")}
         arrived = answers.groupBy(*_CELL).agg(
             *(value.alias(name) for name, value in latest.items()),
-            F.count("*").alias("response_count"),
+            F.sum("responses").alias("response_count"),
         )
         arrived = materialize(arrived, "new-answers")
         self.table.accumulate(arrived, batch_id, **latest, response_count=F.sum("response_count"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ringback.functions.dates import hour_start
 from ringback.functions.phones import digits_only
+from ringback.operators.ranking import latest_per_key
 from ringback.plans.calls.dispositions import newest_pairs
 from ringback.sources import schemas
 from ringback.sources.catalog import since_cutoff
@@ -65,13 +66,25 @@ class CallDispositions(StreamJob):
     @property
     def table(self) -> KeyedTable:
         """One row per phone."""
-        return KeyedTable(self.spark, f"{self.home}/dispositions", ["phone"])
+        return KeyedTable(self.spark, f"{self.home}/dispositions", ["phone"], bucket_by=["phone"])
+
+    @property
+    def last_sales(self) -> Table:
+        """The sale with the highest id under each raw phone."""
+        return Table(self.spark, f"{self.home}/last_sales", bucket_by=["main_contact"])
+
+    def prepare(self) -> None:
+        sales = self.sources.sales(self.rules).select(
+            "id", "main_contact", "survey_id", "recent_disposition"
+        )
+        self.last_sales.replace(latest_per_key(sales, ["main_contact"], ["id"]))
 
     def changes(self, calls: DataFrame) -> DataFrame:
         return since_cutoff(calls, self.rules)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        pairs = newest_pairs(batch, self.sources.sales(self.rules)).select(
+        sales = self.last_sales.read(touched_by=batch.withColumnRenamed("phone", "main_contact"))
+        pairs = newest_pairs(batch, sales).select(
             "phone", "call_id", "updated_at", "name", "sale_id", "survey_id", "recent_disposition"
         )
         order = ["updated_at", "call_id", "sale_id"]

@@ -21,7 +21,7 @@ class StreamJob(ABC):
     """A stream job. Its ``home`` folder holds its inbox, its checkpoint and its tables.
 
     Attributes:
-        reads: The source tables that arrive as streams; all others are read as they stand.
+        reads: The source tables that arrive as streams; others are read when the job starts.
         output_mode: Whether :meth:`changes` yields new rows or revised aggregates.
     """
 
@@ -48,12 +48,16 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The stored result so far."""
 
+    def prepare(self) -> None:
+        """Reduce and store, once per start, the static sources that batches look things up in."""
+
     def start(self, interval: str | None = None, max_batch_bytes: int = 64 << 30) -> StreamingQuery:
         """Consume the Parquet files under ``<home>/inbox/<table>``, from where the job left off.
 
         With an ``interval`` such as ``"1 minute"`` the query keeps running. Without one it stops
         when it has caught up.
         """
+        self.prepare()
         home = Folder(self.spark, self.home)
         for table in self.reads:
             home.create_folder(f"inbox/{table}")

@@ -31,6 +31,15 @@ class SerialAlerts(StreamJob):
         """One row per alert."""
         return Table(self.spark, f"{self.home}/alerts")
 
+    @property
+    def registered(self) -> Table:
+        """The serial of each registration."""
+        return Table(self.spark, f"{self.home}/registered", bucket_by=["survey_id"])
+
+    def prepare(self) -> None:
+        serials = self.sources.registrations.select("id", recorded_serial(F.col("sn_mod")))
+        self.registered.replace(serials.toDF("survey_id", "registered"))
+
     def changes(self, cases: DataFrame) -> DataFrame:
         return only_sales(cases, self.rules).select(
             "id", "main_contact", "survey_id", "sn_mod", "metadata"
@@ -45,9 +54,7 @@ class SerialAlerts(StreamJob):
             .withColumn("sn_cc", captured_serial(F.col("update_to"), self.rules))
             .where((captured != "") & (captured != F.col("sn_mode")))
         )
-        registered = self.sources.registrations.select(
-            F.col("id").alias("survey_id"), recorded_serial(F.col("sn_mod")).alias("registered")
-        )
+        registered = self.registered.read(touched_by=batch)
         alerts = lookup(mismatches, registered, "survey_id", ["sale_id"], key_source=batch).select(
             "sale_id",
             digits_only(F.col("main_contact")).alias("phone"),
@@ -73,12 +80,12 @@ class SaleFollowUp(StreamJob):
     @property
     def table(self) -> KeyedTable:
         """One row per sale."""
-        return KeyedTable(self.spark, f"{self.home}/follow_up", ["sale_id"])
+        return KeyedTable(self.spark, f"{self.home}/follow_up", ["sale_id"], bucket_by=["phone"])
 
     @property
     def dial_log(self) -> Table:
         """The dials so far, for the sales that are yet to arrive."""
-        return Table(self.spark, f"{self.home}/dials")
+        return Table(self.spark, f"{self.home}/dials", bucket_by=["phone"])
 
     def changes(self, cases: DataFrame, calls: DataFrame) -> DataFrame:
         return stack([openings(only_sales(cases, self.rules)), dial_rows(calls)])
@@ -90,9 +97,9 @@ class SaleFollowUp(StreamJob):
 
         sales = arrived.where(F.col("sale_id").isNotNull()).select(*_SALE)
         if self.table.exists():
-            stored = self.table.read(lambda rows: _near(rows, "sale_id", new_dials))
+            stored = self.table.read(new_dials, lambda rows: _near(rows, "sale_id", new_dials))
             sales = materialize(sales.union(stored.select(*_SALE)), "affected-sales")
-        dials = materialize(_near(self.dial_log.read(), "id", sales), "their-dials")
+        dials = materialize(_near(self.dial_log.read(touched_by=sales), "id", sales), "their-dials")
         self.table.upsert(follow_up(sales, dials), batch_id=batch_id)
 
     def read(self) -> DataFrame:

@@ -26,7 +26,8 @@ class RedialSessions(StreamJob):
     @property
     def table(self) -> KeyedTable:
         """One row per phone and start of a session."""
-        return KeyedTable(self.spark, f"{self.home}/sessions", ["phone", "first_call_at"])
+        keys = ["phone", "first_call_at"]
+        return KeyedTable(self.spark, f"{self.home}/sessions", keys, bucket_by=["phone"])
 
     def changes(self, calls: DataFrame) -> DataFrame:
         return first_sightings(dial_rows(calls), ["id", "phone", "created_at"])
@@ -44,7 +45,7 @@ class RedialSessions(StreamJob):
         reach = bursts.groupBy("phone").agg(
             (F.min(first) - gap).alias("since"), (F.max(last) + gap).alias("until")
         )
-        stored = self.table.read(lambda rows: rows.join(reach, "phone"))
+        stored = self.table.read(bursts, lambda rows: rows.join(reach, "phone"))
         near = (last >= F.col("since")) & (first <= F.col("until"))
         return materialize(stored.where(near).select(*bursts.columns), "near-sessions")
 

@@ -67,6 +67,33 @@ def test_upserts_and_removals_survive_compaction(spark, tmp_path):
     assert table.version() == 5
 
 
+def test_a_change_to_one_key_reads_and_compacts_only_its_bucket(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, ["id"], bucket_by=["id"], max_loads=2)
+    untouched = set(table.replace(spark.range(500).withColumn("total", F.col("id"))).inputFiles())
+    change = frame(spark, "id bigint, total bigint", [(7, 100)])
+    (own_file,) = table.read(touched_by=change).inputFiles()
+    for batch_id in range(3):
+        table.accumulate(change, batch_id, total=F.sum("total"))
+    assert len(untouched) > 1 and untouched - set(table.read().inputFiles()) == {own_file}
+    assert rows_of(table.read()) == [(key, key + 300 * (key == 7)) for key in range(500)]
+
+
+def test_a_removal_outlives_a_compaction_that_spares_the_oldest_load(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, ["id"], max_loads=2)
+    for key in range(5):
+        table.upsert(spark.range(key, key + 1), spark.range(1) if key == 3 else None)
+    assert "load-000003" in table.folders()[0]
+    assert rows_of(table.read()) == [(key,) for key in range(1, 5)]
+
+
+def test_appends_do_not_pile_up_folders(spark, tmp_path):
+    table = Table(spark, tmp_path, max_loads=3)
+    for _ in range(9):
+        table.append(spark.range(2))
+        assert len(table.folders()) <= 3
+    assert table.read().count() == 18
+
+
 def test_late_and_replayed_loads_never_displace_a_later_row(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, ["id"])
     loads = [
