@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 
 from ringback.operators.columns import stack
 from ringback.operators.joins import lookup, skew_join
-from ringback.sources.scratch import materialize, materialize_counted, materialize_measured
+from ringback.sources.scratch import (
+    materialize,
+    materialize_counted,
+    materialize_measured,
+    scratch_path,
+)
 
 # How many passes of merges one plan composes before the result is written.
 _MERGES_PER_PLAN = 3
@@ -84,29 +89,51 @@ def nearest_origin(edges: DataFrame, starts: DataFrame, single_steps: int = 12)
 
     ``edges`` joins nodes ``a`` and ``b`` without direction. Returns every node reached with its
     fewest ``hops`` and the least origin at that distance. In each pass, the nodes whose label
-    just improved offer it to their neighbours. A search that outlasts ``single_steps`` passes is
-    running along chains, and from then on crosses a whole chain per pass.
+    just improved offer it to their neighbours, and only those improvements are written.
+
+    A search that outlasts ``single_steps`` passes is running along chains, and from then on
+    crosses a whole chain per pass. Dead ends do not interrupt a chain: each time as many passes
+    have gone by, they are cut back further before the chains are found anew.
     """
-    arcs = materialize(_both_ways(edges).distinct(), "arcs").withColumn("length", F.lit(1))
-    labels = starts.withColumns({"hops": F.lit(0), "improved": F.lit(True)})
+    spark = edges.sparkSession
+    trunk = materialize(_both_ways(edges).distinct(), "arcs")
+    arcs = steps = trunk.withColumn("length", F.lit(1))
+    offers = starts.select("node", F.struct(F.lit(0).alias("hops"), "origin").alias("label"))
+    labels, folder = offers.limit(0), scratch_path(spark, "search-labels")
     for passes in count(1):
-        # Of two equal labels the old one sorts first, so an equal offer is no improvement.
-        least = F.min(F.struct("hops", "origin", "improved")).alias("least")
-        best, totals = materialize_measured(
-            labels.groupBy("node").agg(least).select("node", "least.*"),
-            "search-labels",
-            improved=F.count_if("improved"),
-        )
-        if not totals["improved"]:
-            break
-        frontier = best.where("improved")
-        if passes == single_steps:
-            arcs = materialize(arcs.union(_chain_shortcuts(arcs, frontier)), "arcs")
+        _improvements(offers, labels).write.parquet(f"{folder}/{passes}")
+        reader = spark.read.schema(offers.schema).option("recursiveFileLookup", True)
+        frontier, labels = reader.parquet(f"{folder}/{passes}"), reader.parquet(folder)
+        if frontier.isEmpty():
+            return _least_labels(labels).select("node", "label.*")
+        if passes % single_steps == 0:
+            trunk = _without_leaves(trunk, frontier, layers=passes // single_steps)
+            arcs = materialize(steps.union(_chain_shortcuts(trunk, frontier)), "arcs")
+        further = F.col("label").withField("hops", F.col("label.hops") + F.col("length"))
         offers = skew_join(arcs, frontier, ["node"], spread_by=["neighbour"]).select(
-            "neighbour", F.col("hops") + F.col("length"), "origin", "improved"
+            F.col("neighbour").alias("node"), further.alias("label")
         )
-        labels = best.withColumn("improved", F.lit(False)).union(offers)
-    return best.drop("improved")
+
+
+def _least_labels(labels: DataFrame) -> DataFrame:
+    return labels.groupBy("node").agg(F.min("label").alias("label"))
+
+
+def _improvements(offers: DataFrame, labels: DataFrame) -> DataFrame:
+    """The least offer to each node, unless the node has had a label that is as low."""
+    is_matched = (F.col("node") == F.col("holder")) & (F.col("held") <= F.col("label"))
+    return _least_labels(offers).join(labels.toDF("holder", "held"), is_matched, "left_anti")
+
+
+def _without_leaves(arcs: DataFrame, stops: DataFrame, layers: int) -> DataFrame:
+    """Take away the nodes with one neighbour that are not among ``stops``, so many times over."""
+    for _ in range(layers):
+        leaves = arcs.groupBy("node").count().where(F.col("count") == 1).select("node")
+        leaves = materialize(leaves.join(stops, "node", "left_anti"), "leaves")
+        inner = skew_join(arcs, leaves, ["node"], "left_anti", ["neighbour"])
+        inner = skew_join(inner, leaves.toDF("neighbour"), ["neighbour"], "left_anti", ["node"])
+        arcs = materialize(inner.select("node", "neighbour"), "arcs")
+    return arcs
 
 
 def _chain_shortcuts(arcs: DataFrame, stops: DataFrame) -> DataFrame:

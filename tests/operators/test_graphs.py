@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 
@@ -72,3 +73,12 @@ def test_the_nearest_origin_wins_and_the_least_breaks_ties(spark, single_steps):
         single_steps,
     )
     assert rows_of(found, "node", "hops", "origin") == [(n, *best[n]) for n in sorted(best)]
+
+
+def test_a_long_chain_with_a_dead_end_at_every_node_takes_few_passes(spark):
+    edges = [(n, n + step) for n in range(200) for step in (1, 1000)]
+    found = nearest_origin(
+        frame(spark, "a int, b int", edges), frame(spark, "node int, origin int", [(0, 0)])
+    )
+    assert dict(rows_of(found, "node", "hops")) == distances(edges, 0)
+    assert len({Path(file).parent for file in found.inputFiles()}) < 20
