@@ -17,7 +17,7 @@ from ringback.plans.warehouse.archive import finished_verifications, roll_forwar
 from ringback.plans.warehouse.changes import split_sources, update_detail
 from ringback.plans.warehouse.export import export_detail
 from ringback.plans.warehouse.extract import describe_extracts, extract, snapshot
-from ringback.plans.warehouse.refresh import Warehouse, refresh
+from ringback.plans.warehouse.refresh import DETAIL_TABLE, MASTER_TABLE, Warehouse, refresh
 from ringback.registry import STREAM_JOBS, named_queries
 from ringback.session import build_session
 from ringback.sources import schemas
@@ -65,7 +65,7 @@ def build_parser() -> argparse.ArgumentParser:
     for name, run, option_groups in (
         ("refresh", _refresh, [_refresh_options, _source_options, _rule_options]),
         ("update", _update, [_update_options, _warehouse_option, _source_options, _rule_options]),
-        ("export", _export, [_warehouse_option, _target_option]),
+        ("export", _export, [_export_options, _warehouse_option, _target_option]),
         ("archive", _archive, [_warehouse_option, _target_option, _source_options]),
         ("extract", _extract, [_extract_options, _target_option, _rule_options]),
         ("stream", _stream, [_stream_options, _source_options, _rule_options]),
@@ -89,6 +89,10 @@ def _refresh_options(parser: argparse.ArgumentParser) -> None:
         metavar="SQL",
         help="statement to commit with each database load; {table} stands for the table",
     )
+    for flag, name in (("--detail-table", DETAIL_TABLE), ("--master-table", MASTER_TABLE)):
+        parser.add_argument(
+            flag, default=name, metavar="[SCHEMA.]TABLE", help="in a database; default: %(default)s"
+        )
     parser.add_argument("--run-date", type=date.fromisoformat, help="default: today")
 
 
@@ -98,6 +102,10 @@ def _update_options(parser: argparse.ArgumentParser) -> None:
     )
 
 
+def _export_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--table", choices=("detail", "master"), default="detail")
+
+
 def _extract_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--source-db", required=True, metavar="DB", help="database to copy from")
 
@@ -158,7 +166,9 @@ def _database(spark: SparkSession, settings_file: str) -> Database:
     return Database(spark, settings.pop("url"), settings)
 
 
-def _sources(spark: SparkSession, options: argparse.Namespace) -> Sources:
+def _sources(
+    spark: SparkSession, options: argparse.Namespace, cutoff: datetime | None = None
+) -> Sources:
     elsewhere = {schemas.ARCHIVE: options.archive_file} if options.archive_file else {}
     sources = Sources.from_folder(spark, options.source, elsewhere)
     for settings_file, tables in (
@@ -166,7 +176,7 @@ def _sources(spark: SparkSession, options: argparse.Namespace) -> Sources:
         (options.registrations_db, [schemas.REGISTRATIONS]),
     ):
         if settings_file:
-            sources = sources.replacing(snapshot(_database(spark, settings_file), tables))
+            sources = sources.replacing(snapshot(_database(spark, settings_file), tables, cutoff))
     return sources
 
 
@@ -174,24 +184,29 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild and publish the verification detail and the master call sheet."""
     if options.warehouse_db:
         database = _database(spark, options.warehouse_db)
-        warehouse = Warehouse.in_database(database, options.after_load)
+        names = options.detail_table, options.master_table
+        warehouse = Warehouse.in_database(database, options.after_load, *names)
     else:
         warehouse = Warehouse.in_folder(spark, options.warehouse)
-    refresh(_sources(spark, options), warehouse, options.run_date, _rules(options))
+    refresh(_sources(spark, options, options.cutoff), warehouse, options.run_date, _rules(options))
 
 
 def _update(spark: SparkSession, options: argparse.Namespace) -> None:
     """Update the published detail for the phones of recently changed calls and sales."""
     detail = Warehouse.in_folder(spark, options.warehouse).detail
-    sources = _sources(spark, options)
+    sources = _sources(spark, options, options.cutoff)
     _, increment = split_sources(sources, options.since)
     update_detail(detail, sources, increment, _rules(options))
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Write the published detail as tab-separated bulk-load files, newest first."""
+    """Write a published table as tab-separated bulk-load files; the detail comes newest first."""
     target = TsvTable(spark, options.target)
-    export_detail(Warehouse.in_folder(spark, options.warehouse).detail.read(), target)
+    warehouse = Warehouse.in_folder(spark, options.warehouse)
+    if options.table == "detail":
+        export_detail(warehouse.detail.read(), target)
+    else:
+        target.replace(warehouse.master.read())
     print(*target.folders())
 
 

@@ -13,7 +13,9 @@ from ringback.errors import NotPublishedError
 from ringback.functions.dates import wall_clock
 from ringback.functions.expressions import named
 from ringback.functions.phones import digits_only
-from ringback.operators.joins import skew_join
+from ringback.functions.rendering import as_text
+from ringback.functions.text import or_empty
+from ringback.operators.joins import keep_matching, skew_join
 from ringback.plans.warehouse.detail import Layout, build_detail, detail_table, discover_layout
 from ringback.sources import schemas
 from ringback.sources.catalog import Sources
@@ -54,12 +56,13 @@ def update_detail(
 
     A touched phone is rebuilt from all its rows in ``sources``, which must include the increment,
     because a new sale also pairs with older calls. It is removed if it no longer has a sale. New
-    checklist items and questions add columns. Other phones wait for the next full refresh, even
-    if their answers changed or one of their sales moved to another phone.
+    checklist items and questions add columns. A phone that a changed case has left counts as
+    touched. Other phones wait for the next full refresh, even if their answers changed.
     """
     if not table.exists():
         raise NotPublishedError(f"{table.path} needs a full refresh before it can be updated")
     raw_phones = increment.phones(schemas.CALLS).union(increment.phones(schemas.CASES))
+    raw_phones = raw_phones.union(_phones_showing(table.read(), increment.cases, rules))
 
     with scratch_scope(table.spark):
         touched = raw_phones.select(digits_only(F.col("raw_phone")).alias("_phone")).distinct()
@@ -82,6 +85,19 @@ def update_detail(
         table.upsert(rebuilt, touched.join(still_sold, "_phone", "left_anti").toDF("phone"))
 
 
+def _phones_showing(detail: DataFrame, cases: DataFrame, rules: Rules) -> DataFrame:
+    """The phones whose stored row may stem from one of these cases.
+
+    The row of a call does not name its sale, but does carry the time when that was created.
+    """
+    created = as_text(F.col("created_at"), cases.schema["created_at"].dataType)
+    marks = cases.select(F.explode(F.array(F.col("id").cast("string"), or_empty(created))))
+    is_call = F.col("source_callsheet") == rules.call_label
+    mark = F.when(is_call, or_empty(F.col("created_at"))).otherwise(F.col("id"))
+    marked = detail.select("phone", mark.alias("mark"))
+    return keep_matching(marked, marks.toDF("mark"), "mark", ["phone"]).select("phone")
+
+
 def label_merge_actions(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The new rows, each ``inserted``, ``updated`` or ``unchanged`` judging by ``columns``."""
     values = F.struct(*map(named, columns))

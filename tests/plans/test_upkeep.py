@@ -7,7 +7,7 @@ from ringback.plans.warehouse.archive import roll_forward
 from ringback.plans.warehouse.changes import changed_cells, split_sources, update_detail
 from ringback.plans.warehouse.detail import build_detail, detail_table, discover_layout
 from ringback.plans.warehouse.export import export_detail, number_records
-from ringback.plans.warehouse.extract import CALL_REPORT, describe_extracts, extract
+from ringback.plans.warehouse.extract import CALL_REPORT, describe_extracts, extract, snapshot
 from ringback.sources import schemas
 from ringback.sources.tables import Table
 from ringback.sources.tsv import TsvTable
@@ -41,6 +41,30 @@ def test_an_update_equals_a_rebuild_but_writes_only_touched_phones(spark, tmp_pa
     assert rows_of(spark.read.parquet(table.folders()[-1]), "phone") == [("2",), ("3",), ("4",)]
 
 
+def test_an_update_clears_the_phones_that_sales_have_left(spark, tmp_path):
+    def sold(number, phone, updated):
+        return sale(number, phone, created_at=at(f"2025-01-0{number}"), updated_at=at(updated))
+
+    calls = [call(10, "+2", "2025-03-01")]
+    first = [sold(number, f"+{number}", "2025-02-01") for number in (1, 2, 3)]
+    second = [sold(1, "+8", "2025-11-01"), sold(2, "+9", "2025-11-01"), first[2]]
+    table = detail_table(spark, str(tmp_path / "detail"))
+    table.replace(build_detail(sources_of(spark, tmp_path / "before", cases=first, calls=calls)))
+    after = sources_of(spark, tmp_path / "after", cases=second, calls=calls)
+    update_detail(table, after, split_sources(after, at("2025-10-01"))[1])
+    assert rows_of(table.read(), "phone", "id") == [("3", "3"), ("8", "1"), ("9", "2")]
+
+
+def test_a_snapshot_fetches_only_recent_calls_and_declared_columns(spark, tmp_path):
+    calls = [call(1, "+1", "2025-01-01"), call(2, "+2", "2025-01-02"), call(3, "+3", None)]
+    stored = sources_of(spark, tmp_path, calls=calls).calls
+    database = embedded_database(spark)
+    database.create_table(stored.withColumn("recording", stored.phone), schemas.CALLS)
+    (fetched,) = snapshot(database, [schemas.CALLS], at("2025-01-01")).values()
+    assert fetched.columns == stored.columns
+    assert rows_of(fetched, "id") == [(2,)]
+
+
 def test_the_change_feed_tells_null_from_empty(spark):
     schema = "phone string, a string, b string"
     old = frame(spark, schema, [("1", None, "x"), ("2", None, None), ("4", "gone", None)])

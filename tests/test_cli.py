@@ -41,6 +41,11 @@ def test_a_refresh_can_be_exported_and_archived(spark, source, tmp_path, capsys)
     (file,) = Path(capsys.readouterr().out.strip()).glob("part-*")
     assert file.read_text().startswith("255700000003\t15\t2025-05-01 00:00:00\t")
 
+    assert run("export", warehouse=folder, target=tmp_path / "sheet", table="master") == 0
+    files = Path(capsys.readouterr().out.strip()).glob("part-*")
+    lines = [line for file in files for line in file.read_text().splitlines()]
+    assert sorted(tuple(line.split("\t")) for line in lines) == rows_of(master)
+
     assert run("archive", target=tmp_path / "archive", **settings) == 0
     assert Table(spark, tmp_path / "archive").read().count() == 4
 
@@ -60,12 +65,14 @@ def test_a_refresh_can_read_from_and_publish_to_a_database(spark, source, tmp_pa
         source_db=settings,
         registrations_db=settings,
         warehouse_db=settings,
+        detail_table="reports.customers",
         after_load="INSERT INTO grants VALUES ('{table}')",
     )
     assert status == 0
     assert Warehouse.in_database(database).master.read().count() == 5
     granted = rows_of(database.read_table("grants", split_on=None))
-    assert granted == [("master_call_sheet",), ("verification_detail",)]
+    assert granted == [("master_call_sheet",), ("reports.customers",)]
+    assert database.read_text_table("reports.customers").count() == 3
 
 
 def test_a_missing_column_ends_the_refresh_with_an_error(source, tmp_path, caplog):
