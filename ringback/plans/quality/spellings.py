@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from ringback.functions.dates import format_name, parse_timestamp
 from ringback.functions.labels import normalize_status, standard_country
 from ringback.functions.numbers import clean_id, to_integer, zero_if_missing
-from ringback.functions.phones import digits_only, strip_plus
+from ringback.functions.phones import digits_only, strip_plus, subscriber_number
 from ringback.functions.text import clean_cell, full_name, split_name
 from ringback.operators.columns import stack
+from ringback.operators.joins import lookup
 from ringback.sources.catalog import Sources
+from ringback.sources.scratch import materialize
 
 
 def count_spellings(rows: DataFrame, column: str, raw: str, count: str = "row_count") -> DataFrame:
@@ -68,13 +70,19 @@ def attempt_count_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The call outcomes of sales and archived sheets, with the status that the master shows."""
-    sources = Sources.from_folder(spark, data_dir)
-    outcomes = sources.archive.select("call_status").union(
-        sources.sales().select("recent_disposition")
-    )
-    return count_spellings(outcomes, "call_status", "raw_status").withColumn(
-        "call_status", normalize_status(F.col("raw_status"))
+    """The call outcomes of sales and archived sheets, with the status that the master shows.
+
+    Those of sales pass through the detail, which cleans its cells. Archived ones do not.
+    """
+    sources, raw = Sources.from_folder(spark, data_dir), F.col("raw_status")
+    return stack(
+        count_spellings(rows, column, "raw_status").select(
+            F.lit(source).alias("source"), "*", normalize_status(cell).alias("call_status")
+        )
+        for source, rows, column, cell in (
+            ("archive", sources.archive, "call_status", raw),
+            ("sales", sources.sales(), "recent_disposition", clean_cell(raw)),
+        )
     )
 
 
@@ -88,7 +96,7 @@ def answer_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def caller_name_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names in the call log, as the detail splits them and as the master rejoins them."""
-    first_name, last_name = split_name(F.col("raw_name"))
+    first_name, last_name = map(clean_cell, split_name(F.col("raw_name")))
     return (
         count_spellings(Sources.from_folder(spark, data_dir).calls, "name", "raw_name")
         .withColumns({"first_name": first_name, "last_name": last_name})
@@ -99,16 +107,27 @@ def caller_name_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 def contact_phone_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The phones of survey contacts, and whether their answers can reach the detail.
 
-    Answers are filed under ``answer_key``, and found only if that is all digits. A phone that
-    ``went_through_float`` ends in ``.0``, which gives it a digit too many in every join.
+    Answers are filed under ``answer_key``, and found only if that is the cleaned phone of a sale.
+    If not, the ``reason`` is ``formatting`` where a sale has the same digits, ``prefix`` where one
+    has the same subscriber number, and else ``no_sale``. A phone that ``went_through_float`` ends
+    in ``.0``, which gives it a digit too many in every join.
     """
-    raw = F.col("raw_phone")
-    contacts = Sources.from_folder(spark, data_dir).contacts.where(F.col("phone").isNotNull())
-    return count_spellings(contacts, "phone", "raw_phone").withColumns(
-        {
-            "answer_key": strip_plus(raw),
-            "digits": digits_only(raw),
-            "reaches_detail": strip_plus(raw) == digits_only(raw),
-            "went_through_float": clean_id(raw) != raw,
-        }
+    sources, raw = Sources.from_folder(spark, data_dir), F.col("raw_phone")
+    spellings = count_spellings(sources.contacts.dropna(subset="phone"), "phone", "raw_phone")
+    spellings = spellings.withColumns({"answer_key": strip_plus(raw), "digits": digits_only(raw)})
+    subscriber = subscriber_number(F.col("digits")).alias("subscriber")
+    spellings = materialize(spellings.select("*", subscriber), "phone-spellings")
+
+    sold = sources.sales().select(digits_only(F.col("main_contact")).alias("digits")).distinct()
+    subscribers = sold.select(subscriber, F.lit("prefix").alias("near")).distinct()
+    found = lookup(spellings, sold.withColumn("sold", F.lit(True)), "digits", ["raw_phone"])
+    found = lookup(found, subscribers, "subscriber", ["raw_phone"], key_source=spellings)
+
+    reaches = F.col("sold").isNotNull() & (F.col("answer_key") == F.col("digits"))
+    formatting = F.when(F.col("sold") & (F.col("digits") != ""), "formatting")
+    return found.select(
+        *spellings.drop("subscriber").columns,
+        reaches.alias("reaches_detail"),
+        F.when(~reaches, F.coalesce(formatting, "near", F.lit("no_sale"))).alias("reason"),
+        (clean_id(raw) != raw).alias("went_through_float"),
     )

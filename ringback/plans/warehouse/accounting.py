@@ -28,7 +28,7 @@ def account_for_rows(calls: DataFrame, cases: DataFrame, rules: Rules = DEFAULT_
     per_phone = recent.groupBy("phone").count().join(sold_to, "phone")
     sizes = stack(
         [
-            calls.agg(F.count("*").alias("calls")),
+            calls.agg(F.count("*").alias("calls"), F.count("created_at").alias("dated")),
             recent.agg(F.count("*").alias("recent")),
             per_phone.agg(F.sum("count").alias("matched")),
             cases.agg(F.count("*").alias("cases")),
@@ -40,7 +40,8 @@ def account_for_rows(calls: DataFrame, cases: DataFrame, rules: Rules = DEFAULT_
     )
     size = {name: F.coalesce(F.max(name), F.lit(0)) for name in sizes.columns}
     fates = [
-        (schemas.CALLS, "before_cutoff", size["calls"] - size["recent"]),
+        (schemas.CALLS, "undated", size["calls"] - size["dated"]),
+        (schemas.CALLS, "before_cutoff", size["dated"] - size["recent"]),
         (schemas.CALLS, "no_sale", size["recent"] - size["matched"]),
         (schemas.CALLS, "superseded", size["matched"] - size["won"]),
         (schemas.CALLS, "shown", size["won"]),
@@ -93,9 +94,12 @@ def find_repeated_rows(sheet: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
 
 
 def find_ambiguous_phones(registrations: DataFrame) -> DataFrame:
-    """The raw phones with several registrations, and the last one, which lookups use."""
+    """The raw phones with several registrations, and the last one, which lookups use.
+
+    Lookups go by a cleaned phone, so they never reach one that holds anything but digits.
+    """
     return (
-        registrations.where(F.col("main_contact").isNotNull())
+        registrations.where(F.col("main_contact") == digits_only(F.col("main_contact")))
         .groupBy("main_contact")
         .agg(
             F.count("*").alias("registration_count"),

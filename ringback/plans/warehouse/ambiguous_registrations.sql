@@ -6,6 +6,6 @@ SELECT
     max(id) AS survey_id,
     arg_max_null(sn_mod, id) AS sn_mod
 FROM {{registration_rows}}
-WHERE main_contact IS NOT NULL
+WHERE regexp_full_match(main_contact, '\p{Nd}*')
 GROUP BY main_contact
 HAVING count(*) > 1

@@ -2,7 +2,8 @@
 WITH winners AS {{winning_records}},
 fates AS (
     SELECT 'calls_report_accumulated' AS table_name, CASE
-        WHEN (c.created_at > TIMESTAMP '2025-01-01') IS NOT TRUE THEN 'before_cutoff'
+        WHEN c.created_at IS NULL THEN 'undated'
+        WHEN c.created_at <= TIMESTAMP '2025-01-01' THEN 'before_cutoff'
         WHEN (phone IN (SELECT main_contact FROM {{sale_rows}})) IS NOT TRUE THEN 'no_sale'
         WHEN w.id IS NULL OR row_number() OVER (PARTITION BY w.id, w.updated_at) > 1
             THEN 'superseded'
@@ -21,7 +22,7 @@ fates AS (
     FROM sales_verification
     UNION ALL
     SELECT 'calls_report_accumulated',
-        unnest(['before_cutoff', 'no_sale', 'superseded', 'shown']), 0
+        unnest(['undated', 'before_cutoff', 'no_sale', 'superseded', 'shown']), 0
     UNION ALL
     SELECT 'sales_verification', unnest(['other_type', 'superseded', 'shown']), 0
 )
