@@ -21,9 +21,11 @@ from ringback.llm.batches import binaries, offsets_of, share_library, slices
 from ringback.llm.corpus import document_id, text_hash, whole_text
 from ringback.llm.numbering import partition_offsets, sort_globally
 from ringback.llm.steps import saving_disk
-from ringback.llm.tokens import ENCODING_BYTES, Encoder
+from ringback.llm.tokens import Encoder
 from ringback.llm.wavelet import WaveletMatrix
 
+SHARD_BYTES = 1 << 22
+
 # Shards are ordered by ``part``, the task that wrote them, and by their start within that part.
 _SHARD = (
     "part bigint, part_start bigint, n_tokens bigint, "
@@ -50,7 +52,7 @@ class TokenStore:
 
     @classmethod
     def write(
-        cls, documents: DataFrame, path: str, encoder: Encoder, shard_bytes: int = ENCODING_BYTES
+        cls, documents: DataFrame, path: str, encoder: Encoder, shard_bytes: int = SHARD_BYTES
     ) -> TokenStore:
         """Store every row in ascending order of ``doc_id``, in a folder that must be new.
 
@@ -126,7 +128,8 @@ def _build_shards(
 ) -> Iterator[pa.RecordBatch]:
     written = 0
     for rows in (rows for batch in batches for rows in slices(batch, shard_bytes)):
-        ids, lengths = encoder.encode(rows["text"])
+        encoded = (encoder.encode(part["text"]) for part in slices(rows))
+        ids, lengths = map(np.concatenate, zip(*encoded))
         yield pa.record_batch(
             {
                 "part": [TaskContext.get().partitionId()],

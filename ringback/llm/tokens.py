@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import json
 import os
-from functools import lru_cache
+import string
+from collections.abc import Iterable
+from functools import lru_cache, reduce
 from itertools import chain
+from operator import or_
 from pathlib import Path
 
 import numpy as np
@@ -14,15 +17,18 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from ringback.llm.batches import binaries, bytes_of, offsets_of, ranges
+from ringback.llm.words import MULTIPLIER, scramble
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
 
-# How much text to encode at once. Each time, the remembered words are looked through.
-ENCODING_BYTES = 1 << 22
+_SLOT_BITS = 21
+_SLOT_IDS = 11
+_KEY_BYTES = 24
+_WORDS_PER_TEXT = 64
 
-_REMEMBERED_WORDS = 400_000
-_WORDS_PER_CALL = 512
+# Row n keeps the first n bytes of a key.
+_KEY_MASKS = (np.tri(_KEY_BYTES + 1, _KEY_BYTES, -1, np.uint8) * np.uint8(255)).view("<u8")
 
 
 class Encoder:
@@ -47,67 +53,109 @@ class _TextByText:
         self.tokenizer = tokenizer
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encoded = [np.array(_ids(self.tokenizer, text), "<u4") for text in texts.to_pylist()]
-        return np.concatenate(encoded), offsets_of([len(ids) for ids in encoded])
+        encoded = _ids(self.tokenizer, texts)
+        return np.fromiter(chain.from_iterable(encoded), "<u4"), offsets_of(list(map(len, encoded)))
 
 
 class _WordByWord:
-    """Gives the same ids for a byte-level tokenizer, but encodes a repeated word only once."""
+    """Gives the same ids for a byte-level tokenizer, but remembers the words it has encoded.
+
+    A word has one possible slot in a table of fixed size. The slot holds the word's bytes, which
+    are compared in full, and its ids. Words too long for a slot are encoded every time.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
         vocabulary = tokenizer.get_vocab()
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self.token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        self.words = pa.array([], pa.binary())
-        self.ids, self.offsets = np.zeros(0, "<u4"), np.zeros(1, np.int64)
+        id_type = np.min_scalar_type(len(self.token_bytes))
+        slot = [("ids", id_type, _SLOT_IDS), ("length", id_type), ("key", "<u8", _KEY_BYTES // 8)]
+        self.table = np.zeros(1 << _SLOT_BITS, slot)
+        self.breaks = _Breaks(map(str, tokenizer.get_added_tokens_decoder().values()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_offsets = bytes_of(texts)
-        is_cut = _word_breaks(data)
+        is_cut = self.breaks.find(data)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
-
-        # The remembered words come first, so they keep their numbers and new words follow them.
-        known = len(self.words)
-        numbered = pa.concat_arrays([self.words, binaries(data, cuts)]).dictionary_encode()
-        new_ids, new_offsets = self._encode_words(numbered.dictionary[known:])
-        ids = np.concatenate((self.ids, new_ids))
-        offsets = np.concatenate((self.offsets, new_offsets[1:] + len(self.ids)))
-
-        numbers = numbered.indices.to_numpy()[known:]
-        lengths = np.diff(offsets)[numbers]
-        result = ids[ranges(offsets[numbers], lengths)]
-        self.words = numbered.dictionary[:_REMEMBERED_WORDS]
-        self.offsets = offsets[: len(self.words) + 1]
-        self.ids = ids[: self.offsets[-1]]
-        return result, offsets_of(lengths)[np.searchsorted(cuts, text_offsets)]
+        keys, slots = _keys_and_slots(data, cuts)
+        entries = self.table.take(slots)
+        lengths = entries["length"].astype(np.int64)
+        new = np.flatnonzero(reduce(or_, (entries["key"] ^ keys).T))
+
+        numbered = binaries(data, cuts).take(new).dictionary_encode()
+        new_ids, new_offsets = self._encode_words(numbered.dictionary)
+        numbers = numbered.indices.to_numpy()
+        lengths[new] = np.diff(new_offsets)[numbers]
+        pool = np.concatenate((new_ids, entries.view(new_ids.dtype)))
+        starts = np.arange(len(new_ids), len(pool), entries.itemsize // pool.itemsize)
+        starts[new] = new_offsets[numbers]
+
+        fitting = new[(cuts[new + 1] - cuts[new] < _KEY_BYTES) & (lengths[new] <= _SLOT_IDS)]
+        learned = entries[fitting]
+        learned["key"], learned["length"] = keys[fitting], lengths[fitting]
+        learned["ids"] = pool.take(starts[fitting, None] + np.arange(_SLOT_IDS), mode="clip")
+        whole = f"V{self.table.itemsize}"
+        self.table.view(whole)[slots[fitting]] = learned.view(whole)
+        text_bounds = offsets_of(lengths)[np.searchsorted(cuts, text_offsets)]
+        return pool.take(ranges(starts, lengths)).astype("<u4"), text_bounds
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Encode many words per call, and divide the ids by the bytes that they stand for."""
+        """Encode many words as one text, and divide the ids by the bytes that they stand for."""
         data, offsets = bytes_of(words)
-        ends_call = ~_word_breaks(data)[offsets]
-        ends_call[::_WORDS_PER_CALL] = True
-        calls = binaries(data, offsets[ends_call]).cast(pa.string()).to_pylist()
-        ids = np.fromiter(chain.from_iterable(_ids(self.tokenizer, text) for text in calls), "<u4")
+        ends_text = ~self.breaks.find(data)[offsets]
+        ends_text[::_WORDS_PER_TEXT] = True
+        encoded = _ids(self.tokenizer, binaries(data, offsets[ends_text]).cast(pa.string()))
+        ids = np.fromiter(chain.from_iterable(encoded), self.table["ids"].dtype)
         return ids, np.searchsorted(offsets_of(self.token_bytes[ids]), offsets)
 
 
-def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
-    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+def _ids(tokenizer: Tokenizer, texts: pa.Array) -> list[list[int]]:
+    encodings = tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+    return [encoding.ids for encoding in encodings]
+
 
+def _keys_and_slots(data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's first bytes, padded with zeros, and its slot.
+
+    UTF-8 has no byte 255, so adding 1 to every byte keeps it apart from the padding.
+    """
+    shifted = np.concatenate((data + 1, np.zeros(_KEY_BYTES, np.uint8)))
+    from_each_byte = np.ndarray(len(data), f"V{_KEY_BYTES}", shifted, strides=1)
+    keys = from_each_byte[cuts[:-1]].view("<u8").reshape(-1, _KEY_BYTES // 8)
+    keys &= _KEY_MASKS.take(np.diff(cuts), axis=0, mode="clip")
+    hashes = reduce(lambda mixed, part: (mixed ^ part) * MULTIPLIER, keys.T, np.uint64(0))
+    return keys, (scramble(hashes) >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
 
-def _word_breaks(data: np.ndarray) -> np.ndarray:
-    """For each offset into UTF-8 bytes, whether a byte-level tokenizer surely starts afresh there.
 
-    It does at a space that follows anything but white space. Here that is recognized for visible
-    ASCII and for the two-byte characters from U+00C0 up.
+class _Breaks:
+    """The places in UTF-8 text at which a byte-level tokenizer surely starts afresh.
+
+    It does where white space follows anything else, and where anything else follows a letter,
+    except inside an added token. Only characters of one or two bytes are looked at, since missing
+    a break is harmless.
     """
-    ends_word = (data > 0x20) & (data < 0x7F)
-    ends_word[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-    breaks = np.zeros(len(data) + 1, bool)
-    breaks[1:-1] = ends_word[:-1] & (data[1:] == 0x20)
-    return breaks
+
+    def __init__(self, added_tokens: Iterable[str]):
+        visible, letter = 1, 2
+        # The kinds of character that two bytes end, and the kinds after which a byte opens a word.
+        self._endings, self._openings = np.zeros((256, 256), np.uint8), np.zeros(256, np.uint8)
+        for character in map(chr, range(0x800)):
+            if character.isprintable() and not character.isspace():
+                self._endings[(..., *character.encode())] = visible | letter * character.isalpha()
+        self._openings[list((string.punctuation + string.digits).encode())] = letter
+        self._openings[list(string.whitespace.encode())] = visible
+        for token in added_tokens:
+            self._openings[list(token.encode())] = 0
+
+    def find(self, data: np.ndarray) -> np.ndarray:
+        """For each offset into the bytes, their end included, whether it is a break."""
+        last_two = data.astype(np.uint16)
+        last_two[1:] |= last_two[:-1] << 8
+        breaks = np.zeros(len(data) + 1, bool)
+        breaks[1:-1] = self._endings.take(last_two[:-1]) & self._openings.take(data[1:])
+        return breaks
 
 
 @lru_cache(maxsize=1)
@@ -138,4 +186,4 @@ def _splits_at_spaces(definition: str) -> bool:
 
 def _is_plain(token: dict) -> bool:
     looks_around = token["lstrip"] or token["rstrip"] or token["single_word"]
-    return token["content"].isascii() and " " not in token["content"] and not looks_around
+    return token["content"].isascii() and not looks_around

@@ -15,6 +15,9 @@ from ringback.llm.batches import offsets_of
 
 _WORD_BITS = 64
 
+# Values are moved in blocks of this many, whose indexes stay in the processor's cache.
+_BLOCK = 1 << 16
+
 
 class BitPlane:
     """Packed bits, with a running count of ones per word that is built when first needed."""
@@ -87,21 +90,23 @@ class WaveletMatrix:
         """Store unsigned integers in as many planes as the largest has bits."""
         largest = int(values.max(initial=1))
         values, planes = values.astype(np.min_scalar_type(largest)), []
+        moved = np.empty_like(values)
         for shift in reversed(range(largest.bit_length())):
             bits = (values & (1 << shift)) != 0
             planes.append(np.packbits(bits, bitorder="little").tobytes())
-            values = np.concatenate((values.compress(~bits), values.compress(bits)))
+            for _, block, members, target in _moves(bits):
+                values[block].take(members, out=moved[target], mode="wrap")
+            values, moved = moved, values
         return cls(planes, len(values))
 
     def decode(self) -> np.ndarray:
         """All values in their order, by undoing the moves from the last plane up."""
         values = np.zeros(self.length, np.min_scalar_type((1 << len(self.planes)) - 1))
+        earlier = np.empty_like(values)
         for shift, plane in enumerate(reversed(self.planes)):
-            bits, earlier = plane.unpack(), np.empty_like(values)
-            zeros = np.flatnonzero(~bits)
-            earlier[zeros] = values[: len(zeros)]
-            earlier[np.flatnonzero(bits)] = values[len(zeros) :] | (1 << shift)
-            values = earlier
+            for bit, block, members, source in _moves(plane.unpack()):
+                earlier[block][members] = values[source] | (bit << shift)
+            values, earlier = earlier, values
         return values.astype("<u4")
 
     def access(self, positions: np.ndarray) -> np.ndarray:
@@ -132,3 +137,14 @@ class WaveletMatrix:
         for shift, plane in zip(reversed(range(len(self.planes))), self.planes):
             bounds = plane.down(bounds, bool(value >> shift & 1))
         return range(*bounds)
+
+
+def _moves(bits: np.ndarray) -> Iterator[tuple[int, slice, np.ndarray, slice]]:
+    """For each bit value and block, the block's members with it and where they lie afterwards."""
+    end = 0
+    for bit in (0, 1):
+        for start in range(0, len(bits), _BLOCK):
+            block = slice(start, start + _BLOCK)
+            (members,) = (bits[block] if bit else ~bits[block]).nonzero()
+            end += len(members)
+            yield bit, block, members, slice(end - len(members), end)

@@ -28,11 +28,11 @@ def fewest_bins(sizes, rooms=()):
     return min(fewest_bins(sizes[:-1], tuple(sorted(choice))) for choice in choices)
 
 
-def best_fit_rooms(sizes):
+def best_fit_rooms(sizes, capacity=CAPACITY):
     rooms = []
     for size in sorted(sizes, reverse=True):
-        room = min((room for room in rooms if room >= size), default=CAPACITY)
-        if room < CAPACITY:
+        room = min((room for room in rooms if room >= size), default=capacity)
+        if room < capacity:
             rooms.remove(room)
         rooms.append(room - size)
     return rooms
@@ -101,7 +101,7 @@ def test_sequences_hold_exactly_the_documents(spark, encoder, plain_ids):
     assert tally(found) == tally(expected)
     lengths = list(map(len, sequences.values()))
     assert max(lengths) == 128 and sum(lengths) == sum(len(piece[3]) for piece in expected)
-    assert len(lengths) <= sum(lengths) / 128 + 3
+    assert len(lengths) <= len(best_fit_rooms([len(piece[3]) for piece in expected], 128))
 
 
 def test_an_empty_table(spark, encoder):

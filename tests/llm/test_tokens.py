@@ -17,7 +17,8 @@ from ringback.llm.wavelet import WaveletMatrix
 from tests.llm.corpora import documents, id_order, odd_rows, passage
 from tests.support.sessions import overriding
 
-FRAGMENTS = [*" \n\t \u0085 \x1caéЖ漢😀1.'", "  ", "'s", " the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t× \u0085 \x1caéЖ漢😀1.'", "  ", "'s", " the", "\0", "x" * 22, "|>"]
+FRAGMENTS += ["<|endoftext|>", "<|endoftext"]
 TEXTS = st.one_of(st.text(), st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join))
 
 
@@ -32,8 +33,8 @@ def test_encoding_by_word_changes_no_id(encoder, plain_ids, texts):
     assert encoded(encoder, texts) == list(map(plain_ids, texts))
 
 
-def test_words_beyond_those_remembered_are_encoded_too(encoder, plain_ids, monkeypatch):
-    monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 50)
+def test_words_that_share_a_slot_are_not_confused(encoder, plain_ids, monkeypatch):
+    monkeypatch.setattr(tokens, "_SLOT_BITS", 3)
     for text in (passage(1, 3000), passage(2, 3000)):
         assert encoded(encoder, [text]) == [plain_ids(text)]
 
