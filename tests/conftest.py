@@ -7,8 +7,9 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
+from tests.support.plans import PlanLog
 from tests.support.sessions import local_session, overriding
 
 
@@ -40,3 +41,16 @@ def no_broadcast(spark: SparkSession) -> Iterator[None]:
     """Make small inputs take the paths that large ones take."""
     with overriding(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         yield
+
+
+@pytest.fixture
+def plans(monkeypatch: pytest.MonkeyPatch) -> PlanLog:
+    """Logs the plan of every frame that is written as Parquet during the test."""
+    log, write = PlanLog(), DataFrameWriter.parquet
+
+    def logged(writer: DataFrameWriter, *arguments, **options) -> None:
+        log.add(writer._df)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", logged)
+    return log
