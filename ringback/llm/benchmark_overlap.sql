@@ -15,7 +15,7 @@ WITH texts AS MATERIALIZED (
 ), runs AS (
     SELECT number, width,
            unnest(range(1, len(words) - width + 2)) AS place,
-           unnest(list_transform(range(1, len(words) - width + 2), i -> words[i:i + width - 1])) AS phrase
+           unnest(list_transform(range(1, len(words) - width + 2), lambda i: words[i:i + width - 1])) AS phrase
     FROM texts, (SELECT DISTINCT len(phrase) AS width FROM windows)
     WHERE kind = 'document'
 ), hits AS (

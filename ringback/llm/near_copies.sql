@@ -7,7 +7,7 @@ WITH RECURSIVE texts AS MATERIALIZED (
 ), shingles AS MATERIALIZED (
     SELECT DISTINCT number,
            unnest(list_transform(range(1, greatest(len(words) - 3, 1) + 1),
-                                 i -> array_to_string(words[i:i + 3], ' '))) AS shingle
+                                 lambda i: array_to_string(words[i:i + 3], ' '))) AS shingle
     FROM texts
     WHERE len(words) > 0
 ), sizes AS MATERIALIZED (
