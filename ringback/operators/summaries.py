@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ringback.operators.columns import stack
 from ringback.operators.joins import lookup
+from ringback.operators.ranking import latest_per_key
 from ringback.operators.sequences import running_sum, scan
 from ringback.sources.scratch import materialize
 
@@ -27,15 +28,19 @@ def subtotals(
     def grouping_id(grain: Sequence[str]) -> int:
         return sum(1 << bit for bit, column in enumerate(reversed(columns)) if column not in grain)
 
-    partial = {name: list(grain) for name, grain in grains.items() if grain}
-    names = (F.when(F.grouping_id() == grouping_id(grain), name) for name, grain in partial.items())
-    grouped = rows.groupingSets(list(partial.values()), *columns).agg(
-        F.coalesce(*names).alias("grain"), *aggregates
+    names = (F.when(F.grouping_id() == grouping_id(grain), name) for name, grain in grains.items())
+    grouped = rows.groupingSets(list(map(list, grains.values())), *columns).agg(
+        F.coalesce(*names).alias("grain"), *aggregates, F.lit(True).alias("_measured")
     )
-    totals = [
-        rows.agg(F.lit(name).alias("grain"), *aggregates) for name in grains if name not in partial
+    # The totals of no rows cost no pass over the input, and give way to the measured ones.
+    of_nothing = [
+        rows.limit(0).agg(F.lit(name).alias("grain"), *aggregates)
+        for name, grain in grains.items()
+        if not grain
     ]
-    return stack([grouped, *totals]).select("grain", *columns, *measures)
+    if of_nothing:
+        grouped = latest_per_key(stack([grouped, *of_nothing]), ["grain", *columns], ["_measured"])
+    return grouped.select("grain", *columns, *measures)
 
 
 def with_group_totals(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringback.config import DEFAULT_RULES, Rules
+from ringback.functions.dates import wall_clock
 from ringback.functions.phones import digits_only
 from ringback.functions.serials import base_serial
 from ringback.functions.text import or_null
@@ -14,7 +15,7 @@ from ringback.operators.joins import lookup
 from ringback.plans.warehouse.detail import build_detail, newest_records
 from ringback.plans.warehouse.master import SHEET_COLUMNS, append_to_archive, normalize_sheet
 from ringback.sources import schemas
-from ringback.sources.catalog import Sources, only_sales, since_cutoff
+from ringback.sources.catalog import Sources, only_sales
 
 
 def account_for_rows(calls: DataFrame, cases: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -23,16 +24,21 @@ def account_for_rows(calls: DataFrame, cases: DataFrame, rules: Rules = DEFAULT_
     A call row is ``before_cutoff``, ``no_sale``, ``superseded`` or ``shown``, and a case is
     ``other_type``, ``superseded`` or ``shown``. The shown cases are as many as the detail's rows.
     """
-    sales, recent = only_sales(cases, rules), since_cutoff(calls, rules)
-    sold_to = sales.select(F.col("main_contact").alias("phone")).distinct()
-    per_phone = recent.groupBy("phone").count().join(sold_to, "phone")
+    sales = only_sales(cases, rules)
+    rung = calls.groupBy("phone").agg(
+        F.count("*").alias("calls"),
+        F.count("created_at").alias("dated"),
+        F.count_if(F.col("created_at") > wall_clock(rules.cutoff)).alias("recent"),
+    )
+    opened = cases.groupBy(F.col("main_contact").alias("phone")).agg(
+        F.count("*").alias("cases"),
+        F.count_if(F.col("verification_type") == rules.verification_type).alias("sales"),
+    )
+    matched = F.when(F.col("sales") > 0, F.col("recent"))
+    per_phone = rung.join(opened, "phone", "full").withColumn("matched", matched).drop("phone")
     sizes = stack(
         [
-            calls.agg(F.count("*").alias("calls"), F.count("created_at").alias("dated")),
-            recent.agg(F.count("*").alias("recent")),
-            per_phone.agg(F.sum("count").alias("matched")),
-            cases.agg(F.count("*").alias("cases")),
-            sales.agg(F.count("*").alias("sales")),
+            per_phone.agg(*(F.sum(name).alias(name) for name in per_phone.columns)),
             newest_records(calls, sales, rules).agg(
                 F.count("*").alias("phones"), F.count_if("is_call").alias("won")
             ),

@@ -237,14 +237,14 @@ def _count_items(checklists: DataFrame) -> DataFrame:
 
 
 def _unambiguous_answers(sources: Sources, names: tuple[str, ...], rules: Rules) -> DataFrame:
-    """The answers for these columns, failing if two answered questions would share one of them."""
+    """The last answers, failing if two answered questions would share one of these columns."""
     name = column_name_of(F.col("question"))
 
     def claimed(rows: DataFrame) -> list[str]:
         texts = rows.where(name.isin(*names)).select("question").distinct()
         return [column for (column,) in texts.select(name).collect()]
 
-    answers = last_answers(sources, rules).where(name.isin(*names))
+    answers = last_answers(sources, rules)
     # The rules list the questions, so there are few. Responses are read only if two of them clash.
     asked = claimed(select_questions(sources.questions, rules))
     if len(set(asked)) < len(asked):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
@@ -13,12 +14,15 @@ from ringback.config import DEFAULT_RULES, Rules
 from ringback.functions.dates import wall_clock
 from ringback.sources import schemas
 
+log = logging.getLogger(__name__)
+
 
 class Sources:
     """The eight source tables. Each is opened on first use and checked against its schema."""
 
     def __init__(self, open_table: Callable[[str], DataFrame]):
-        self._conformed = cache(lambda name: schemas.conform(open_table(name), name))
+        self._raw = cache(open_table)
+        self._conformed = cache(lambda name: schemas.conform(self._raw(name), name))
 
     @classmethod
     def from_folder(
@@ -31,15 +35,19 @@ class Sources:
 
     def replacing(self, frames: Mapping[str, DataFrame]) -> Sources:
         """The same sources with some tables swapped for other frames."""
-        return Sources(lambda name: frames[name] if name in frames else self.with_extras(name))
+        return Sources(lambda name: frames[name] if name in frames else self._raw(name))
 
     def check(self, *names: str) -> None:
         """Open these tables now, failing if one lacks a required column.
 
+        Values that are lost because their column has another type than declared are reported.
         Listing files and reading their footers is mostly waiting, so all are opened at once.
         """
         with ThreadPoolExecutor(len(names)) as pool:
             list(pool.map(self.with_extras, names))
+        for name in names:
+            for column, count in schemas.count_unreadable(self._raw(name), name).items():
+                log.warning("%d values of %s.%s are unreadable, so null", count, name, column)
 
     def table(self, name: str) -> DataFrame:
         """The declared columns of a source, by its table name."""

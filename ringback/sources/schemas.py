@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ringback.errors import MissingColumnError
@@ -132,6 +133,22 @@ def conform(frame: DataFrame, table: str) -> DataFrame:
     return frame.select(*columns, *extras)
 
 
+def count_unreadable(frame: DataFrame, table: str) -> dict[str, int]:
+    """How many values :func:`conform` turns into null, for each column in which it does.
+
+    The rows are read only if some column has drifted from its declared type.
+    """
+    found = {field.name: field.dataType for field in frame.schema}
+    losses = []
+    for field in SCHEMAS[table]:
+        if found.get(field.name, field.dataType) != field.dataType:
+            value = named(field.name)
+            converted = _converted(value, found[field.name], field.dataType)
+            losses.append((F.count(value) - F.count(converted)).alias(field.name))
+    counts = frame.agg(*losses).first().asDict() if losses else {}
+    return {name: count for name, count in counts.items() if count}
+
+
 def _converted(value: Column, found: T.DataType, declared: T.DataType) -> Column:
     """Convert a drifted column. Values that cannot be read become null."""
     if found == declared:

@@ -14,7 +14,7 @@ from ringback.plans.warehouse.master import MASTER_COLUMNS, build_master, master
 from ringback.plans.warehouse.refresh import Warehouse, refresh
 from ringback.sources import schemas
 from ringback.sources.tables import Table
-from tests.support.frames import checklist, question, response, rows_of, sale, sources_of
+from tests.support.frames import checklist, contact, question, response, rows_of, sale, sources_of
 from tests.support.golden import GOLDEN
 
 RUN_DATE = date(2025, 6, 1)
@@ -99,6 +99,13 @@ def test_a_missing_column_fails_before_any_write(spark, sources, tmp_path, table
     assert not any(tmp_path.iterdir())
 
 
+def test_values_lost_to_a_drifted_type_are_reported(sources, caplog):
+    ids = F.when(F.col("id") > 12, F.col("id").cast("string")).otherwise("n/a")
+    with caplog.at_level(logging.WARNING):
+        sources.replacing({schemas.CALLS: sources.calls.withColumn("id", ids)}).check(schemas.CALLS)
+    assert f"2 values of {schemas.CALLS}.id are unreadable" in caplog.text
+
+
 def test_the_lenient_rules_recover_formatted_phones_and_blank_serials(sources):
     rules = Rules(normalize_all_phones=True, fill_blank_serials=True, sale_label="Sales desk")
     detail = build_detail(sources, rules=rules)
@@ -143,6 +150,12 @@ def test_the_master_refuses_a_second_question_for_its_fuel_column(spark, tmp_pat
         master_from(golden_with(spark, tmp_path / "answered", **added))
 
 
+def test_the_answers_under_the_phone_without_a_plus_win_as_a_whole(spark, tmp_path):
+    added = {"contacts": [contact(24, "254700000001")], "responses": [response(40, 92, 24, "Yes")]}
+    detail = build_detail(golden_with(spark, tmp_path, **added))
+    assert rows_of(detail.where(F.col("id") == "12"), FUEL_COLUMN) == [(None,)]
+
+
 def test_a_discovered_layout_spares_the_build_the_responses_and_documents(sources, capsys):
     build_detail(sources, discover_layout(sources)).explain("formatted")
     plan = capsys.readouterr().out
