@@ -7,6 +7,8 @@ columns unchanged, extra ones included. An empty table passes through every stag
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +16,12 @@ from ringback.llm.contamination import drop_contaminated
 from ringback.llm.corpus import read_table
 from ringback.llm.exact import drop_exact_copies
 from ringback.llm.jaccard import drop_near_copies
-from ringback.llm.packing import cut_pieces, pack_pieces
+from ringback.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from ringback.llm.quality import drop_low_quality, train_line_model
 from ringback.llm.steps import store
 from ringback.llm.tokens import Encoder
+from ringback.session import build_session
+from ringback.sources.scratch import scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +67,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name.replace("_", "-"))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and write one row per training sequence."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("--source", required=True, help="folder holding <table>.parquet")
+    parser.add_argument("--target", required=True, help="new folder for the sequences")
+    options = parser.parse_args()
+    spark = build_session("corpus-pipeline")
+    with scratch_scope(spark):
+        assemble_sequences(run(spark, options.source)).write.parquet(options.target)
+
+
+if __name__ == "__main__":
+    main()

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringback.functions.expressions import bind
-from ringback.llm.corpus import IDENTITY, without
+from ringback.llm.corpus import without
 from ringback.llm.postings import PositionalIndex, words_of
 from ringback.llm.steps import store
 from ringback.operators.joins import many_to_many_join
@@ -81,7 +81,7 @@ def drop_contaminated(
     """Keep the rows, with all their columns, that ``measure_contamination`` finds clean."""
     index = PositionalIndex.build(documents, scratch_path(documents.sparkSession, "postings"))
     measured = measure_contamination(index, benchmark, width, min_share)
-    return without(documents, store(measured.where("contaminated").select(*IDENTITY), "quoting"))
+    return without(documents, measured.where("contaminated"))
 
 
 def _covered(spans: Column) -> Column:

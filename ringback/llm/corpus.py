@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ringback.llm.steps import store
 from ringback.operators.partitioning import fits_broadcast
 
 # Two rows are the same document if they agree in both of these.
@@ -71,5 +72,5 @@ def without(documents: DataFrame, unwanted: DataFrame, once: bool = False) -> Da
     )
     if once:
         rows = rows.dropDuplicates(["document"])
-    keys = hashed_side(unwanted.select(document_key()).distinct())
+    keys = hashed_side(store(unwanted.select(document_key()).distinct(), "unwanted"))
     return rows.join(keys, "document", "left_anti").select("row.*")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringback.llm.corpus import IDENTITY, identified, sha256, without
-from ringback.llm.links import CHUNK_SHINGLES, label_components
+from ringback.llm.links import CHUNK_SHINGLES, count_links, label_components
 from ringback.llm.prefixes import PrefixScheme
 from ringback.llm.shingles import signed_sets
 from ringback.llm.steps import store, store_measured
@@ -26,6 +26,7 @@ def find_near_copies(
     documents: DataFrame,
     width: int = SHINGLE_WORDS,
     threshold: float = THRESHOLD,
+    with_links: bool = False,
     chunk_shingles: int = CHUNK_SHINGLES,
 ) -> DataFrame:
     """Link the documents whose sets of ``width``-word shingles reach that Jaccard similarity.
@@ -39,19 +40,24 @@ def find_near_copies(
     equal ids a digest of the text decides, and repeated rows get the same answer.
 
     Args:
+        with_links: Adds ``n_links``, the number of other rows directly linked with each. Unlike
+            the components, this takes time that grows with the square of a group's distinct texts.
         chunk_shingles: Sets the size of a verification task. It does not affect the result.
     """
     scheme = PrefixScheme(Fraction(threshold).limit_denominator(1_000_000))
     rows = identified(documents).withColumn("digest", sha256(F.col("text")))
     texts, totals = store_measured(
         rows.groupBy("digest")
-        .agg(F.min("doc_id").alias("first_id"), F.first("text").alias("text"))
+        .agg(F.min("doc_id"), F.count("*"), F.first("text"))
+        .toDF("digest", "first_id", "copies", "text")
         .withColumn("node", F.monotonically_increasing_id()),
         "distinct-texts",
         bytes=F.sum(F.octet_length("text")),
     )
     sets = store(signed_sets(texts, totals["bytes"] or 0, width, scheme), "shingle-sets")
     nodes = _with_keepers(texts.drop("text"), sets, label_components(sets, scheme, chunk_shingles))
+    if with_links:
+        nodes = nodes.join(_link_counts(texts.drop("text"), sets, scheme, chunk_shingles), "digest")
 
     is_alone = F.col("size") == 0
     is_keeper = F.col("doc_id").eqNullSafe(F.col("first_id")) & F.col("leads")
@@ -60,6 +66,7 @@ def find_near_copies(
         F.col("size").alias("n_shingles"),
         F.when(is_alone, F.col("doc_id")).otherwise(F.col("first_id")).alias("component_id"),
         (is_alone | is_keeper).alias("kept"),
+        *(["n_links"] if with_links else []),
     )
 
 
@@ -71,7 +78,7 @@ def drop_near_copies(
     Of rows that repeat both id and text, any one stays.
     """
     copies = find_near_copies(documents, width, threshold).where(~F.col("kept"))
-    return without(documents, store(copies.select(*IDENTITY), "near-copies"), once=True)
+    return without(documents, copies, once=True)
 
 
 def _with_keepers(texts: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
@@ -87,3 +94,13 @@ def _with_keepers(texts: DataFrame, sets: DataFrame, groups: DataFrame) -> DataF
         "keeper.first_id",
         (F.col("digest") == F.col("keeper.digest")).alias("leads"),
     )
+
+
+def _link_counts(
+    texts: DataFrame, sets: DataFrame, scheme: PrefixScheme, chunk_shingles: int
+) -> DataFrame:
+    """The ``n_links`` of a row with each ``digest``: its own copies and those of similar texts."""
+    sets = sets.join(texts, "node")
+    own = F.when(F.col("size") > 0, F.col("copies") - 1).otherwise(0)
+    counted = sets.join(count_links(sets, scheme, chunk_shingles), "node", "left")
+    return counted.select("digest", (own + F.coalesce("links", F.lit(0))).alias("n_links"))

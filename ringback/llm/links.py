@@ -15,7 +15,7 @@ from math import inf
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ringback.llm.batches import map_groups, offsets_of, ranges
@@ -40,9 +40,7 @@ def label_components(
     """Give each ``node`` that has signatures a ``group``, equal exactly within a component."""
     sets = sets.where(F.size("signatures") > 0)
     labels = sets.select("node", F.col("node").alias("label"))
-    postings = sets.select("node", "size", "centrality", F.inline("signatures"))
-    postings = postings.withColumn("label", F.col("node"))
-    earlier_pairs = inf
+    postings, earlier_pairs = _postings(sets), inf
     for number in count():
         # The most typical set is the likeliest partner. Where it fails, others get their turn.
         priority = F.xxhash64(F.lit(number), "node") if number else F.col("centrality")
@@ -62,12 +60,34 @@ def label_components(
         postings = contested.select("node", "size", "signature", "short").join(labels, "node")
         postings = store(postings, "labelled-postings")
 
-    edges = store(_search_tiles(contested, sets, scheme, chunk_shingles), "label-links")
+    tiles = _tiles(contested, sets, chunk_shingles)
+    edges = store(map_groups(tiles, partial(_link_tile, scheme), "a bigint, b bigint"), "links")
     linked = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     merges = connected_components(linked, edges).select("node", "component").toDF("label", "into")
     return _relabel(labels, merges).select("node", F.col("label").alias("group"))
 
 
+def count_links(
+    sets: DataFrame, scheme: PrefixScheme, chunk_shingles: int = CHUNK_SHINGLES
+) -> DataFrame:
+    """For each ``node`` with links, the ``copies`` of all sets similar to it, as ``links``.
+
+    No pair leaves its tile, but every candidate is verified. The time taken therefore grows with
+    the square of a group's size, which that of ``label_components`` does not.
+    """
+    sets = sets.where(F.size("signatures") > 0)
+    contested = store(_contested(_postings(sets), F.col("centrality")), "contested-postings")
+    tiles = _tiles(contested, sets, chunk_shingles)
+    counts = map_groups(tiles, partial(_count_tile, scheme), "node bigint, links bigint")
+    return counts.groupBy("node").agg(F.sum("links").alias("links"))
+
+
+def _postings(sets: DataFrame) -> DataFrame:
+    """One row per set and signature, with each set as a label of its own."""
+    postings = sets.select("node", "size", "centrality", F.inline("signatures"))
+    return postings.withColumn("label", F.col("node"))
+
+
 def _contested(postings: DataFrame, priority: Column) -> DataFrame:
     """The postings in buckets with several labels, and whether they lie ``outside`` the largest.
 
@@ -114,10 +134,8 @@ def _relabel(labels: DataFrame, merges: DataFrame) -> DataFrame:
     return merged.select("node", F.coalesce("into", "label").alias("label"))
 
 
-def _search_tiles(
-    contested: DataFrame, sets: DataFrame, scheme: PrefixScheme, chunk_shingles: int
-) -> DataFrame:
-    """Links between labels, ``a`` and ``b``, that connect all that the contested buckets can.
+def _tiles(contested: DataFrame, sets: DataFrame, chunk_shingles: int) -> GroupedData:
+    """Groups of bounded size in which every pair that the contested buckets leave open meets.
 
     Two sets meet in the tile of their two chunks. A set goes to a tile only if it shares a bucket
     with a set of the other chunk, and one of the two lies outside that bucket's largest label.
@@ -132,9 +150,9 @@ def _search_tiles(
     )
     tile = F.xxhash64(F.least("chunk", "host"), F.greatest("chunk", "host"))
     visits = skew_join(chunked, hosts, ["signature", "outside"], spread_by=["node"])
-    visits = visits.select("node", "label", tile.alias("tile")).distinct()
-    tiles = sets.join(hashed_side(visits), "node").groupBy("tile")
-    return map_groups(tiles, partial(_link_tile, scheme), "a bigint, b bigint")
+    is_diagonal = (F.col("chunk") == F.col("host")).alias("diagonal")
+    visits = visits.select("node", "label", "chunk", is_diagonal, tile.alias("tile")).distinct()
+    return sets.join(hashed_side(visits), "node").groupBy("tile")
 
 
 def _chunks(contested: DataFrame, chunk_shingles: int) -> DataFrame:
@@ -148,29 +166,53 @@ def _chunks(contested: DataFrame, chunk_shingles: int) -> DataFrame:
     return sized.select("node", chunk.alias("chunk"))
 
 
-def _link_tile(scheme: PrefixScheme, tile: pa.Table) -> pa.Table:
-    """Verify the candidates of each set in turn, except those already connected to it."""
-    labels, sizes = tile["label"].to_numpy(), tile["size"].to_numpy()
-    shingles, signatures = tile["shingles"].combine_chunks(), tile["signatures"].combine_chunks()
-    tokens = _Lists(shingles.flatten(), pc.list_value_length(shingles))
-    signature, short = signatures.flatten().flatten()
-    buckets = _Lists(signature, pc.list_value_length(signatures))
-    is_short = short.to_numpy(zero_copy_only=False)
-
+def _link_tile(scheme: PrefixScheme, rows: pa.Table) -> pa.Table:
+    """Links between labels that connect all the tile can. Connected sets are not verified again."""
+    tile, labels = _Tile(scheme, rows), rows["label"].to_numpy()
     groups, links = labels.copy(), []
-    for member in range(len(tile)):
-        smallest, own = sizes[member], buckets.span(member)
-        is_open = (groups != groups[member]) & (sizes >= smallest)
-        others = np.flatnonzero(is_open & scheme.is_similar(smallest, smallest, sizes))
-        others = others[buckets.overlaps(buckets.values[own][is_short[own]], others) > 0]
-        overlaps = tokens.overlaps(tokens.values[tokens.span(member)], others)
-        for other in others[scheme.is_similar(overlaps, smallest, sizes[others])]:
+    for member, size in enumerate(tile.sizes):
+        for other in tile.partners(member, (groups != groups[member]) & (tile.sizes >= size)):
             if groups[other] != groups[member]:
                 links.append((labels[member], labels[other]))
                 groups[groups == groups[other]] = groups[member]
     return pa.table(dict(zip("ab", np.array(links, np.int64).reshape(-1, 2).T)))
 
 
+def _count_tile(scheme: PrefixScheme, rows: pa.Table) -> pa.Table:
+    """Count each pair once: from its smaller set, and only in the tile of its own two chunks."""
+    rows = rows.sort_by("size")
+    tile, chunks, copies = _Tile(scheme, rows), rows["chunk"].to_numpy(), rows["copies"].to_numpy()
+    is_diagonal, places = rows["diagonal"][0].as_py(), np.arange(len(rows))
+    links = np.zeros(len(rows), np.int64)
+    for member, chunk in enumerate(chunks):
+        others = tile.partners(member, (places > member) & (is_diagonal | (chunks != chunk)))
+        links[member] += copies[others].sum()
+        links[others] += copies[member]
+    return pa.table({"node": rows["node"], "links": links})
+
+
+class _Tile:
+    """The sets of one tile, ready to be compared."""
+
+    def __init__(self, scheme: PrefixScheme, rows: pa.Table):
+        shingles, signatures = (rows[name].combine_chunks() for name in ("shingles", "signatures"))
+        signature, short = signatures.flatten().flatten()
+        self.sizes = rows["size"].to_numpy()
+        self._is_similar = scheme.is_similar
+        self._tokens = _Lists(shingles.flatten(), pc.list_value_length(shingles))
+        self._buckets = _Lists(signature, pc.list_value_length(signatures))
+        self._is_short = short.to_numpy(zero_copy_only=False)
+
+    def partners(self, member: int, eligible: np.ndarray) -> np.ndarray:
+        """Of the eligible sets, which must not be smaller than it, those similar to a member."""
+        tokens, buckets, size = self._tokens, self._buckets, self.sizes[member]
+        short_prefix = buckets.values[buckets.span(member)][self._is_short[buckets.span(member)]]
+        others = np.flatnonzero(eligible & self._is_similar(size, size, self.sizes))
+        others = others[buckets.overlaps(short_prefix, others) > 0]
+        overlaps = tokens.overlaps(tokens.values[tokens.span(member)], others)
+        return others[self._is_similar(overlaps, size, self.sizes[others])]
+
+
 class _Lists:
     """One non-empty list per set of a tile, with the values numbered densely."""
 

@@ -1,6 +1,7 @@
 """Signatures lose no similar pair, and components equal those of comparing all pairs."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -21,19 +22,20 @@ def shingles(text, width):
 
 def by_all_pairs(rows, width, percent):
     sets = [shingles(text, width) for _, text in rows]
-    groups = list(range(len(rows)))
+    groups, degrees = list(range(len(rows))), Counter()
     for a, b in combinations(groups, 2):
         common = len(sets[a] & sets[b])
         if common and 100 * common >= percent * (len(sets[a]) + len(sets[b]) - common):
             groups = [groups[a] if group == groups[b] else group for group in groups]
-    for (doc_id, _), own, group in zip(rows, sets, groups):
+            degrees.update((a, b))
+    for number, ((doc_id, _), group) in enumerate(zip(rows, groups)):
         members = (row[0] for row, other in zip(rows, groups) if other == group)
-        yield doc_id, len(own), min(members, key=id_order)
+        yield doc_id, len(sets[number]), min(members, key=id_order), degrees[number]
 
 
 def found(spark, rows, width, percent, **options):
-    result = find_near_copies(documents(spark, rows), width, percent / 100, **options)
-    return tally(result.select("doc_id", "n_shingles", "component_id").collect())
+    result = find_near_copies(documents(spark, rows), width, percent / 100, True, **options)
+    return tally(result.select("doc_id", "n_shingles", "component_id", "n_links").collect())
 
 
 def edited(parts, chance, edits):
@@ -74,7 +76,8 @@ def test_odd_rows_chains_and_the_exact_threshold(spark):
     rows += [(14, passage(909, 29_000)), *odd_rows()]
     result = found(spark, rows, 4, 85)
     assert result == tally(by_all_pairs(rows, 4, 85))
-    assert {(100, 57, 89), (1, 17, 0), (2, 14, 2), (11, 1, 10), (13, 1, 13)} <= set(result)
+    by_hand = {(100, 57, 89, 1), (1, 17, 0, 1), (2, 14, 2, 0), (11, 1, 10, 1), (13, 1, 13, 0)}
+    assert by_hand <= set(result)
 
 
 def test_crowds_on_the_edge_of_similarity_in_small_tiles(spark, no_broadcast, monkeypatch):
