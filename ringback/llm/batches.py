@@ -12,6 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from ringback.llm.workers import mark_busy
+
 SLICE_BYTES = 1 << 19
 
 # What a row is taken to weigh besides its text, so that empty texts fill a slice too.
@@ -33,6 +35,7 @@ def slices(batch: pa.RecordBatch, size: int = SLICE_BYTES) -> Iterator[pa.Record
     weights = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + _ROW_BYTES
     bounds = run_bounds(offsets_of(weights)[:-1] // size)
     for start, end in zip(bounds, bounds[1:]):
+        mark_busy()
         yield batch.slice(start, end - start)
 
 
@@ -58,6 +61,7 @@ def map_groups(
     """Apply a function to each group, which must be of bounded size."""
 
     def apply(group: pa.Table) -> pa.Table:
+        mark_busy()
         return function(group)
 
     share_library(groups.session)

@@ -6,7 +6,7 @@ import json
 import os
 import string
 from collections.abc import Iterable
-from functools import lru_cache, reduce
+from functools import reduce
 from itertools import chain
 from operator import or_
 from pathlib import Path
@@ -18,6 +18,7 @@ from tokenizers import Tokenizer
 
 from ringback.llm.batches import binaries, bytes_of, offsets_of, ranges
 from ringback.llm.words import MULTIPLIER, scramble
+from ringback.llm.workers import cached_while_busy
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
@@ -158,7 +159,7 @@ class _Breaks:
         return breaks
 
 
-@lru_cache(maxsize=1)
+@cached_while_busy
 def _load(definition: str) -> _TextByText | _WordByWord:
     # Spark already runs one task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
