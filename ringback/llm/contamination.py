@@ -79,9 +79,12 @@ def drop_contaminated(
     min_share: Fraction = MIN_SHARE,
 ) -> DataFrame:
     """Keep the rows, with all their columns, that ``measure_contamination`` finds clean."""
-    index = PositionalIndex.build(documents, scratch_path(documents.sparkSession, "postings"))
-    measured = measure_contamination(index, benchmark, width, min_share)
-    return without(documents, measured.where("contaminated"))
+
+    def contaminated() -> DataFrame:
+        index = PositionalIndex.build(documents, scratch_path(documents.sparkSession, "postings"))
+        return measure_contamination(index, benchmark, width, min_share).where("contaminated")
+
+    return without(documents, contaminated)
 
 
 def _covered(spans: Column) -> Column:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringback.llm.steps import store
+from ringback.llm.steps import store_outcome
 from ringback.operators.partitioning import fits_broadcast
 
 # Two rows are the same document if they agree in both of these.
@@ -62,15 +64,18 @@ def hashed_side(narrow: DataFrame) -> DataFrame:
     return narrow if fits_broadcast(narrow) else narrow.hint("shuffle_hash")
 
 
-def without(documents: DataFrame, unwanted: DataFrame, once: bool = False) -> DataFrame:
-    """The rows, with all their columns, whose ``IDENTITY`` is not among ``unwanted``.
+def without(documents: DataFrame, search: Callable[[], DataFrame], once: bool = False) -> DataFrame:
+    """The rows, with all their columns, whose ``IDENTITY`` is not among those a search returns.
 
-    With ``once``, only one row of each document is returned.
+    Only these identities outlast the search; its other steps, which may be as large as the corpus,
+    are removed. With ``once``, only one row of each document is returned.
     """
+    unwanted = store_outcome(
+        documents.sparkSession, lambda: search().select(document_key()).distinct(), "unwanted"
+    )
     rows = documents.select(
         F.struct(document_id(), text_hash()).alias("document"), F.struct("*").alias("row")
     )
     if once:
         rows = rows.dropDuplicates(["document"])
-    keys = hashed_side(store(unwanted.select(document_key()).distinct(), "unwanted"))
-    return rows.join(keys, "document", "left_anti").select("row.*")
+    return rows.join(hashed_side(unwanted), "document", "left_anti").select("row.*")

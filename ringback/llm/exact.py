@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ringback.llm.corpus import document_id, hashed_side, sha256, whole_text
+from ringback.llm.corpus import IDENTITY, hashed_side, identified, sha256, whole_text, without
 from ringback.llm.steps import saving_disk, store, store_measured
 from ringback.operators.joins import lookup, skew_join
 from ringback.session import default_settings
@@ -116,24 +116,23 @@ class StreamDeduplicator:
 
 
 def drop_exact_copies(documents: DataFrame) -> DataFrame:
-    """Keep one row of each text, with all its columns, as ``StreamDeduplicator.decisions`` says."""
+    """Keep one row of each text, with all its columns: the one with the smallest id, null last.
+
+    Of rows that tie in that, any one stays. The stream reads the texts from a temporary copy.
+    """
     spark = documents.sparkSession
-    home = scratch_path(spark, "exact-copies")
-    # The stream reads files. Storing the other columns by position frees their names.
-    stored_names = [
-        "text" if name.lower() == "text" else f"column_{number}"
-        for number, name in enumerate(documents.columns)
-    ]
-    with saving_disk(spark):
-        documents.select("*", document_id()).toDF(*stored_names, "doc_id").write.parquet(
-            f"{home}/inbox"
-        )
-    stream = StreamDeduplicator(spark, f"{home}/inbox", home)
-    stream.catch_up()
-    copies = stream.decisions().where(~F.col("kept")).select("locator")
-    rows = spark.read.parquet(stream.source).select(_locator(), *stored_names)
-    kept = rows.join(hashed_side(copies), "locator", "left_anti")
-    return kept.select(*stored_names).toDF(*documents.columns)
+
+    def copies() -> DataFrame:
+        home = scratch_path(spark, "exact-copies")
+        stream = StreamDeduplicator(spark, f"{home}/inbox", home)
+        with saving_disk(spark):
+            identified(documents).write.parquet(stream.source)
+        stream.catch_up()
+        rows = spark.read.parquet(stream.source).select(_locator(), "text_hash")
+        verdicts = stream.decisions().join(rows, "locator").groupBy(*IDENTITY)
+        return verdicts.agg(F.bool_or("kept").alias("kept")).where(~F.col("kept"))
+
+    return without(documents, copies, once=True)
 
 
 def _normalized() -> Column:

@@ -77,7 +77,10 @@ def drop_near_copies(
 
     Of rows that repeat both id and text, any one stays.
     """
-    copies = find_near_copies(documents, width, threshold).where(~F.col("kept"))
+
+    def copies() -> DataFrame:
+        return find_near_copies(documents, width, threshold).where(~F.col("kept"))
+
     return without(documents, copies, once=True)
 
 

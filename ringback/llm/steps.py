@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from contextlib import AbstractContextManager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from ringback.session import default_settings
-from ringback.sources.scratch import materialize, materialize_measured
+from ringback.sources.scratch import materialize, materialize_measured, scratch_path, scratch_scope
 
 # A shuffle of texts is as large as the corpus, and nothing reads it once its step is written.
 _SAVING_DISK = {
@@ -34,3 +35,13 @@ def store_measured(
     """Store a step and evaluate aggregates over it in the same pass."""
     with saving_disk(frame.sparkSession):
         return materialize_measured(frame, purpose, **measures)
+
+
+def store_outcome(spark: SparkSession, job: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Store what a job returns, and remove the steps that it stored on the way."""
+    path = scratch_path(spark, purpose)
+    with scratch_scope(spark):
+        outcome = job()
+        with saving_disk(spark):
+            outcome.write.parquet(path)
+    return spark.read.schema(outcome.schema).parquet(path)
