@@ -11,6 +11,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ringback.llm.batches import map_texts, owners, run_bounds, share_library, slices
+from ringback.llm.batches import (
+    SLICE_BYTES,
+    map_texts,
+    offsets_of,
+    owners,
+    run_bounds,
+    share_library,
+    slices,
+)
 from ringback.llm.steps import store
 from ringback.llm.words import hash_runs
 
@@ -31,8 +40,8 @@ _SPACE = ord(" ")
 # The filters go to every executor, so a column with more labels than this is refused.
 _MOST_LANGUAGES = 1024
 
-# How many slices' counts a task lets pile up before it adds them together.
-_PENDING_SLICES = 8
+# How many partial counts a task lets pile up before it adds them together.
+_PENDING_COUNTS = 32
 
 # Row m holds the eight bits of the byte m.
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
@@ -158,16 +167,20 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for part in slices(batch):
             for language in part["lang"].unique().to_pylist():
                 texts = part["text"].filter(pc.equal(part["lang"], language))
-                grams = np.concatenate([grams for _, grams in _ngrams(texts)])
-                tallies[language].append(np.unique(grams.view(np.int64), return_counts=True))
-                if len(tallies[language]) > _PENDING_SLICES:
-                    tallies[language] = [_add_counts(tallies[language])]
+                _tally(texts, tallies[language])
         for language, pending in tallies.items():
             grams, uses = _add_counts(pending)
             languages = pa.repeat(language, len(grams))
             yield pa.record_batch({"lang": languages, "gram": grams, "uses": uses})
 
 
+def _tally(texts: pa.Array, pending: list[_Counts]) -> None:
+    for _, grams in _ngrams(texts):
+        pending.append(np.unique(grams.view(np.int64), return_counts=True))
+        if len(pending) > _PENDING_COUNTS:
+            pending[:] = [_add_counts(pending)]
+
+
 def _add_counts(parts: list[_Counts]) -> _Counts:
     grams, uses = map(np.concatenate, zip(*parts))
     order = np.argsort(grams, kind="stable")
@@ -176,21 +189,23 @@ def _add_counts(parts: list[_Counts]) -> _Counts:
 
 
 def _ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each width, the n-grams' texts and hashes.
+    """The texts and hashes of all n-grams, in portions of bounded size.
 
     Texts are lower-cased, and every run of characters other than letters counts as one space.
     """
     padded = [f" {text.lower()} " for text in texts.to_pylist()]
-    owner = owners(np.fromiter(map(len, padded), np.int64))
+    starts = offsets_of(list(map(len, padded)))[:-1]
     points = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")
     is_letter = _letters()[points]
     kept = is_letter | np.roll(is_letter, 1)
-    kept[run_bounds(owner)[:-1]] = True
-    owner, points = owner[kept], np.where(is_letter, points, _SPACE)[kept].astype(np.uint64)
-    for width in _WIDTHS:
-        grams = hash_runs(points, width)
-        first = owner[: len(grams)]
-        usable = points != _SPACE if width == 1 else first == owner[width - 1 :]
+    kept[starts] = True
+    points = np.where(is_letter, points, _SPACE)[kept]
+    owner = owners(np.add.reduceat(kept, starts, dtype=np.int32))
+    for start, width in product(range(0, len(points), SLICE_BYTES), _WIDTHS):
+        portion = slice(start, start + SLICE_BYTES + width - 1)
+        grams = hash_runs(points[portion].astype(np.uint64), width)
+        first, last = owner[portion][: len(grams)], owner[portion][width - 1 :]
+        usable = points[portion] != _SPACE if width == 1 else first == last
         yield first[usable], grams[usable]
 
 

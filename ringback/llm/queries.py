@@ -30,7 +30,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's secrets as ``kind:start:end``, with counts and a digest of the base kinds."""
+    """Every document's secrets as ``kind:start:end``, with counts and a digest of base ones."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("findings", lambda finding: finding.kind.isin(*kinds))
@@ -73,8 +73,9 @@ def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("rows").alias("law"),
     )
     order = [F.col(name) for name in ("doc_id", "text_crc32", "size")]
+    assigned = assign_shards(manifest, 16, order=order)
     # Only sharding by key could say where a row goes when one more shard is added.
-    return assign_shards(manifest, 16, order=order).withColumn("grown_shard", F.lit(None).cast("int"))
+    return assigned.withColumn("grown_shard", F.lit(None).cast("int"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,9 @@ from ringback.llm.words import MULTIPLIER, hash_runs, hash_words, scramble, spli
 
 _DOCUMENT = "doc_id bigint, text_hash bigint"
 KEYS = f"{_DOCUMENT}, position bigint, key bigint"
-SUFFIXES = f"{_DOCUMENT}, position bigint, nearest bigint, farthest bigint, left binary, right binary"
+SUFFIXES = (
+    f"{_DOCUMENT}, position bigint, nearest bigint, farthest bigint, left binary, right binary"
+)
 MATCHES = f"{_DOCUMENT}, start bigint, end bigint, later boolean, window binary"
 
 # Sorted suffixes are compared in blocks of this many.
@@ -142,7 +144,7 @@ class SuffixSampler:
     def _extend_left(
         self, block: pa.RecordBatch, left: np.ndarray, common: np.ndarray, is_window: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Which windows have an earlier copy and which a later one, by suffix and words to the left.
+        """Which windows have an earlier copy and which a later one, by suffix and step leftward.
 
         ``common`` counts the words that each suffix shares with its neighbour before it. Every word
         by which a match grows to the left is one fewer that it needs on the right.

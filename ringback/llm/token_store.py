@@ -71,7 +71,7 @@ class TokenStore:
         return cls(spark, path)
 
     def documents(self) -> DataFrame:
-        """Each ``doc_id``, ``start``, ``n_tokens``, and ``ids`` as little-endian 32-bit integers."""
+        """Each ``doc_id``, ``start``, ``n_tokens`` and ``ids``, little-endian in 32 bits each."""
 
         def decode(shard: _Shard) -> dict:
             return {
@@ -88,8 +88,8 @@ class TokenStore:
         """The ``token`` at each ``position`` from ``start`` up to, but not including, ``end``."""
 
         def access(shard: _Shard) -> dict:
-            positions = np.arange(max(start, shard.start), min(end, shard.start + shard.offsets[-1]))
-            return {"position": positions, "token": shard.tokens.access(positions - shard.start)}
+            own = np.arange(max(start - shard.start, 0), min(end - shard.start, shard.offsets[-1]))
+            return {"position": shard.start + own, "token": shard.tokens.access(own)}
 
         overlaps = (F.col("start") < end) & (F.col("start") + F.col("n_tokens") > start)
         # Naming the parts lets the scan skip all other files by their statistics.
@@ -109,7 +109,7 @@ class TokenStore:
         return counts.groupBy("token").agg(F.sum("occurrences").alias("occurrences"))
 
     def occurrences(self, token: int) -> DataFrame:
-        """Every ``position`` of a token, with its ``doc_id`` and its ``offset`` in that document."""
+        """Every ``position`` of a token, with its ``doc_id`` and its ``offset`` there."""
 
         def locate(shard: _Shard) -> dict:
             positions = shard.tokens.locate(token)

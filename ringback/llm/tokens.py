@@ -26,6 +26,7 @@ END_ID = 2
 _SLOT_BITS = 21
 _SLOT_IDS = 11
 _KEY_BYTES = 24
+_WORDS_PER_STEP = 1 << 17
 _WORDS_PER_TEXT = 64
 
 # Row n keeps the first n bytes of a key.
@@ -80,6 +81,13 @@ class _WordByWord:
         is_cut = self.breaks.find(data)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
+        steps = (cuts[at : at + _WORDS_PER_STEP + 1] for at in range(0, len(cuts), _WORDS_PER_STEP))
+        parts = (self._look_up(data[step[0] : step[-1]], step - step[0]) for step in steps)
+        ids, lengths = map(np.concatenate, zip(*parts))
+        return ids.astype("<u4"), offsets_of(lengths)[np.searchsorted(cuts, text_offsets)]
+
+    def _look_up(self, data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words between the cuts, and how many each has. New words are learned."""
         keys, slots = _keys_and_slots(data, cuts)
         entries = self.table.take(slots)
         lengths = entries["length"].astype(np.int64)
@@ -89,6 +97,7 @@ class _WordByWord:
         new_ids, new_offsets = self._encode_words(numbered.dictionary)
         numbers = numbered.indices.to_numpy()
         lengths[new] = np.diff(new_offsets)[numbers]
+        # Each word's ids start somewhere in this pool: among the new ones, or with its entry.
         pool = np.concatenate((new_ids, entries.view(new_ids.dtype)))
         starts = np.arange(len(new_ids), len(pool), entries.itemsize // pool.itemsize)
         starts[new] = new_offsets[numbers]
@@ -99,8 +108,7 @@ class _WordByWord:
         learned["ids"] = pool.take(starts[fitting, None] + np.arange(_SLOT_IDS), mode="clip")
         whole = f"V{self.table.itemsize}"
         self.table.view(whole)[slots[fitting]] = learned.view(whole)
-        text_bounds = offsets_of(lengths)[np.searchsorted(cuts, text_offsets)]
-        return pool.take(ranges(starts, lengths)).astype("<u4"), text_bounds
+        return pool.take(ranges(starts, lengths)), lengths
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Encode many words as one text, and divide the ids by the bytes that they stand for."""

@@ -34,8 +34,12 @@ def test_unseen_texts_get_their_language_although_another_quotes_it(filters):
         assert set(guesses(filters, texts)) == {language}
 
 
-def test_the_whole_text_decides(filters):
-    assert guesses(filters, [f"{passage(1, 5_000)} {passage(2, 20_000, 'cc')}"]) == ["cc"]
+def test_the_whole_text_decides_in_whatever_portions_it_is_read(filters, monkeypatch):
+    texts = pa.array([f"{passage(1, 5_000)} {passage(2, 20_000, 'cc')}", "ka"])
+    at_once = filters.predict(texts)
+    monkeypatch.setattr("ringback.llm.language.SLICE_BYTES", 1000)
+    assert filters.predict(texts) == at_once
+    assert at_once.field("lang_pred").to_pylist() == ["cc", "aa"]
 
 
 def test_a_tie_goes_to_the_language_with_most_text(filters):

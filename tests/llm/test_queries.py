@@ -109,7 +109,8 @@ def test_stored_and_packed_tokens_are_those_of_the_tokenizer(spark, data_dir, te
     ids = {doc_id: plain_ids(text) for doc_id, text in texts.items()}
     starts = list(accumulate(map(len, ids.values()), initial=0))
     assert sorted(queries.stored_tokens(spark, data_dir).collect()) == [
-        (doc_id, start, len(own), checksum(own)) for (doc_id, own), start in zip(ids.items(), starts)
+        (doc_id, start, len(own), checksum(own))
+        for (doc_id, own), start in zip(ids.items(), starts)
     ]
     pieces = queries.sequence_layout(spark, data_dir).collect()
     assert sum(piece.length for piece in pieces) == starts[-1]

@@ -19,6 +19,7 @@ from tests.support.sessions import overriding
 
 FRAGMENTS = [*" \n\t× \u0085 \x1caéЖ漢😀1.'", "  ", "'s", " the", "\0", "x" * 22, "|>"]
 FRAGMENTS += ["<|endoftext|>", "<|endoftext"]
+IDS = st.sampled_from([0, 1, 2, 255, 256, 50_256, 2**20])
 TEXTS = st.one_of(st.text(), st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join))
 
 
@@ -39,6 +40,12 @@ def test_words_that_share_a_slot_are_not_confused(encoder, plain_ids, monkeypatc
         assert encoded(encoder, [text]) == [plain_ids(text)]
 
 
+def test_a_text_is_encoded_in_steps_without_a_seam(encoder, plain_ids, monkeypatch):
+    monkeypatch.setattr(tokens, "_WORDS_PER_STEP", 10)
+    texts = [passage(1, 30), "", passage(2, 20)]
+    assert encoded(encoder, texts) == list(map(plain_ids, texts))
+
+
 def test_a_tokenizer_of_another_kind_is_given_whole_texts(spark):
     path, text = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), "Two  Words"
     ids = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
@@ -46,7 +53,7 @@ def test_a_tokenizer_of_another_kind_is_given_whole_texts(spark):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([0, 1, 2, 255, 256, 50_256, 2**20]), max_size=9), st.integers(1, 70))
+@given(st.lists(IDS, max_size=9), st.integers(1, 70))
 def test_a_wavelet_matrix_answers_like_a_list(pattern, repeats):
     values = np.array(pattern * repeats, np.uint32)
     matrix = WaveletMatrix.build(values)
