@@ -78,9 +78,10 @@ def _items(metadata: Column) -> Column:
         return F.struct(*(values[place].alias(name) for place, name in enumerate(_FIELDS)))
 
     tagged = parse_tagged(metadata, _TAGGED_ITEMS)[_TAGGED_KEY]
-    return F.coalesce(
-        F.when(~metadata.rlike(_LONG_INTEGER), parse_plain(metadata, _ITEMS)["verification"]),
-        F.transform(F.transform(tagged, as_variants), as_struct),
+    careful = F.transform(F.transform(tagged, as_variants), as_struct)
+    return bind(
+        F.when(~metadata.rlike(_LONG_INTEGER), parse_plain(metadata, _ITEMS)),
+        lambda plain: F.when(plain.isNotNull(), plain["verification"]).otherwise(careful),
     )
 
 

@@ -173,7 +173,7 @@ def _escape_controls(string: Column) -> Column:
 
 
 def _json_number(piece: Column) -> Column:
-    """Respell a Python number. Anything else is left for the JSON parser to judge."""
+    """Respell a Python number. Anything else is left to the JSON parser."""
 
     def unsigned(digits: Column) -> Column:
         bare = F.translate(digits, "_", "")

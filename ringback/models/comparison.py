@@ -176,7 +176,7 @@ def _blocks() -> Column:
 
 
 def _with_anchor(profiles: DataFrame, block: Column) -> DataFrame:
-    """Pair each ``member`` of a block with its least one, the ``anchor``: n pairs rather than n²."""
+    """Pair each ``member`` of a block with its least one, the ``anchor``: n pairs, not n²."""
     members = profiles.select(block.alias("block"), _handle().alias("member"))
     members = materialize(members.withColumn("block", F.xxhash64("block")), "block-members")
     anchors = (

@@ -120,7 +120,7 @@ def _salt_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _salt_grids(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys with more than one portion of the rows and pairs, each with a grid of ``m`` by ``n``.
+    """The keys with more than one portion of the pairs, each with a grid of ``m`` by ``n``.
 
     There are fewer such keys than there are portions, which bounds the broadcast.
     """
