@@ -15,7 +15,7 @@ from ringback.llm.corpus import IDENTITY, document_key, hashed_side, identified
 from ringback.llm.steps import saving_disk, store, store_measured
 from ringback.operators.joins import keep_matching, lookup, many_to_many_join
 
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_WORD = r"[a-z\x{80}-\x{10FFFF}A-Z0-9]++"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 # Follows the last word of every document, so that its position is the document's length.
