@@ -1,8 +1,8 @@
 """A positional inverted index of a corpus, with search for exact and for loose phrases.
 
 A word is a run of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased. Each task
-writes the postings of its own documents, sorted by term. Building therefore needs no shuffle, and
-the list of even the commonest term is spread over all files.
+writes the postings of its own share of the documents, sorted by term. Postings are therefore never
+shuffled, and the list of even the commonest term is spread over all files.
 """
 
 from __future__ import annotations
@@ -43,8 +43,10 @@ class PositionalIndex:
     def build(cls, documents: DataFrame, path: str) -> PositionalIndex:
         """Index every word of every row, in a folder that must be new."""
         spellings = F.array_append(_spellings(F.col("text")), _END)
+        # Postings are many times the size of their texts, and those of a whole file would spill.
         postings = (
             identified(documents)
+            .hint("rebalance", *IDENTITY)
             .select(*IDENTITY, F.posexplode(spellings).alias("position", "word"))
             .select(F.xxhash64(_lower(F.col("word"))).alias("term"), *IDENTITY, "position")
             .sortWithinPartitions("term")
