@@ -28,10 +28,11 @@ from ringback.llm.batches import (
 )
 from ringback.llm.prefixes import PrefixScheme
 from ringback.llm.words import hash_runs, hash_words, split_words
+from ringback.operators.partitioning import shuffle_width
 
 _BLOCK_BYTES = 1 << 23
 
-_COUNTS = "block bigint, bucket bigint, keys binary, uses binary"
+_COUNTS = "block int, bucket int, keys binary, uses binary"
 _SETS = (
     "node bigint, size bigint, centrality double, shingles array<bigint>, "
     "signatures array<struct<signature: bigint, short: boolean>>"
@@ -46,16 +47,21 @@ def signed_sets(texts: DataFrame, text_bytes: int, width: int, scheme: PrefixSch
     elsewhere for any link. Otherwise ``shingles`` holds the ascending 64-bit hashes of those that
     do, and ``centrality`` is higher the more widely its shingles are shared.
     """
-    blocks = max(text_bytes // _BLOCK_BYTES, texts.sparkSession.sparkContext.defaultParallelism)
+    spark = texts.sparkSession
+    blocks = max(text_bytes // _BLOCK_BYTES, spark.sparkContext.defaultParallelism)
     steps = _Steps(width, blocks, scheme)
 
+    def dealt(rows: DataFrame, number: str) -> GroupedData:
+        # Groups are few and equally large, so dealing them in turn is more even than hashing.
+        return rows.repartitionById(shuffle_width(spark), number).groupBy(number)
+
     def by_block() -> GroupedData:
-        block = F.pmod(F.xxhash64("node"), blocks).alias("block")
-        return texts.select(block, "node", "text").groupBy("block")
+        block = F.pmod(F.xxhash64("node"), blocks).cast("int").alias("block")
+        return dealt(texts.select(block, "node", "text"), "block")
 
     counts = map_groups(by_block(), steps.count_block, _COUNTS)
-    totals = map_groups(counts.groupBy("bucket"), _total_bucket, _COUNTS)
-    answered = by_block().cogroup(totals.groupBy("block"))
+    totals = map_groups(dealt(counts, "bucket"), _total_bucket, _COUNTS)
+    answered = by_block().cogroup(dealt(totals, "block"))
     return answered.applyInArrow(lambda block, replies: steps.sign_block(block, replies), _SETS)
 
 
@@ -87,7 +93,7 @@ class _Steps:
         return pa.table(
             {
                 "block": pa.repeat(block["block"][0], len(bounds) - 1),
-                "bucket": keys[bounds[:-1]] >> 32,
+                "bucket": (keys[bounds[:-1]] >> 32).astype(np.int32),
                 "keys": binaries(keys.astype(np.uint32), bounds),
                 "uses": binaries(np.diff(runs).astype(np.uint32), bounds),
             }
@@ -96,8 +102,9 @@ class _Steps:
     def sign_block(self, block: pa.Table, totals: pa.Table) -> pa.Table:
         totals = totals.sort_by("bucket")
         row, short_keys, all_uses = _unpack(totals)
+        buckets = totals["bucket"].to_numpy().astype(np.int64)
         # The closing entry lies above every key, so each search ends on an entry.
-        known = np.append((totals["bucket"].to_numpy()[row] << 32) + short_keys, self.buckets << 32)
+        known = np.append((buckets[row] << 32) + short_keys, self.buckets << 32)
 
         sizes, centralities, shingles, signatures = [], [], [], []
         for own in self._sets(block):
