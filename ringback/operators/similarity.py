@@ -1,44 +1,27 @@
 """An exact join on edit distance that never compares all the texts of a block.
 
 Cut a text into thirds. One or two edits leave at least one third intact, at a known place in
-the other text, so only texts that share such a part need comparing. That is cheap but fails for
-a part that many texts share, such as a common first name. Those texts are matched instead on
-their variants with up to that many characters deleted, which only similar texts have in common.
+the other text, so only texts that share such a part need comparing. Many texts may share one,
+such as a common first name. The edits then lie in the rest of those texts, so that rest is cut
+into thirds in turn, until few texts agree in everything that was set aside.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from itertools import combinations
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ringback.operators.columns import stack
 from ringback.operators.joins import skew_join
-from ringback.operators.partitioning import shuffle_width
-from ringback.sources.scratch import materialize_counted
+from ringback.sources.scratch import materialize_all, materialize_counted
 
 # A part that more texts than this share is too common to compare them all with each probe.
 CROWD = 256
 
 
-class _Alignment(NamedTuple):
-    """How a probe may line up with a known text.
-
-    Attributes:
-        first: The first damaged third.
-        last: The last damaged third.
-        growth: How much longer the probe is.
-        shift: How far the middle third has moved, if only that one is intact.
-    """
-
-    first: int
-    last: int
-    growth: int
-    shift: int
-
-
 def near_matches(
     probes: DataFrame,
     known: DataFrame,
@@ -50,7 +33,7 @@ def near_matches(
 
     Both inputs hold distinct rows of the ``block`` columns and ``text``. The result has the
     block, the probe's ``text``, the known ``match`` and their Levenshtein ``distance``.
-    ``crowd`` only chooses between two exact methods, and does not affect the result.
+    ``crowd`` only says when a part is cut further, and does not affect the result.
     """
     growths = range(-max_edits, max_edits + 1)
     return _close(_candidates(probes, known, max_edits, block, crowd, growths), max_edits, block)
@@ -73,68 +56,70 @@ def _candidates(
     crowd: int,
     growths: Sequence[int],
 ) -> DataFrame:
+    """Pairs that include every close one in which the probe is longer by one of the ``growths``."""
     if max_edits not in (1, 2):
         raise ValueError("max_edits must be 1 or 2")
-    alignments = list(_alignments(max_edits, growths))
-    in_place = [each for each in alignments if each.growth == each.shift == 0]
-    sides = _intact_parts(probes, block, alignments), _intact_parts(known, block, in_place)
-
-    crowded = sides[1].groupBy("_signature").count().where(F.col("count") > crowd)
-    crowded, any_crowded = materialize_counted(crowded, "common-parts")
-    if not any_crowded:
-        return _sharing_a_signature(*sides, block)
-
-    rare = (skew_join(side, crowded, ["_signature"], "left_anti", ["text"]) for side in sides)
-    common = (skew_join(side, crowded, ["_signature"], "left_semi", ["text"]) for side in sides)
-    variants = (_deletions(side, block, max_edits) for side in common)
-    return _sharing_a_signature(*rare, block).union(_sharing_a_signature(*variants, block))
-
+    probes, known = _uncut(probes, block, growths), _uncut(known, block, [0])
+    found = []
+    while True:
+        sides = _cut(probes, max_edits, shifts=(-1, 0, 1)), _cut(known, max_edits, shifts=(0,))
+        # Texts that differ in no more characters than there are edits are all close to each other.
+        sizes = sides[1].where(F.length("_rest") > max_edits).groupBy("_signature").count()
+        crowded, any_crowded = materialize_counted(sizes.where(F.col("count") > crowd), "crowds")
+        if not any_crowded:
+            return stack([*found, _sharing_a_signature(*sides, block)])
+
+        rare, common = (
+            [skew_join(side, crowded, ["_signature"], how, ["text"]) for side in sides]
+            for how in ("left_anti", "left_semi")
+        )
+        found.append(_sharing_a_signature(*rare, block))
+        probes, known = materialize_all(probes=common[0].distinct(), known=common[1])
+
+
+def _uncut(texts: DataFrame, block: Sequence[str], growths: Sequence[int]) -> DataFrame:
+    """Each text as its own ``_rest``, once for each ``_growth`` over the length of a match."""
+    return texts.select(
+        *block,
+        "text",
+        F.xxhash64(F.lit(0), *block).alias("_signature"),
+        F.col("text").alias("_rest"),
+        F.explode(F.lit(list(growths))).alias("_growth"),
+    )
 
-def _alignments(max_edits: int, growths: Sequence[int]) -> Iterator[_Alignment]:
-    for damaged in combinations(range(3), max_edits):
-        for growth in growths:
-            shifts = [s for s in (-1, 0, 1) if abs(growth - s) <= 1] if damaged == (0, 2) else [0]
-            yield from (_Alignment(damaged[0], damaged[-1], growth, shift) for shift in shifts)
 
+def _cut(texts: DataFrame, max_edits: int, shifts: Sequence[int]) -> DataFrame:
+    """One row per choice of damaged thirds of ``_rest``; the others move into ``_signature``.
 
-def _intact_parts(
-    texts: DataFrame, block: Sequence[str], alignments: Sequence[_Alignment]
-) -> DataFrame:
-    """One ``_signature`` per text and alignment: a hash of all that the edits would spare."""
-    listed = ", ".join(str(tuple(each)) for each in alignments)
-    aligned = texts.select(
-        *block,
-        "text",
-        F.length("text").alias("_length"),
-        F.inline(F.expr(f"array({listed})")).alias(*(f"_{name}" for name in _Alignment._fields)),
+    If only the middle third is intact, the edit before it may have moved it by one of ``shifts``.
+    """
+    choices = ", ".join(
+        str((damaged[0], damaged[-1], shift))
+        for damaged in combinations(range(3), max_edits)
+        for shift in (shifts if damaged == (0, 2) else [0])
+    )
+    names = ("_first", "_last", "_shift")
+    first, last, shift = map(F.col, names)
+    rest, growth, known_length = F.col("_rest"), F.col("_growth"), F.col("_known_length")
+    chosen = (
+        texts.withColumn("_known_length", F.length(rest) - growth)
+        .select("*", F.inline(F.expr(f"array({choices})")).alias(*names))
+        .where((last - first < 2) | (F.abs(growth - shift) <= 1))
     )
-    first, last, growth, shift = (F.col(f"_{name}") for name in _Alignment._fields)
-    known_length = F.col("_length") - growth
 
     def start(third: Column) -> Column:
         return (known_length * third / 3).cast("int")
 
-    text = F.col("text")
-    before = F.left(text, start(first))
-    between = F.substr(text, start(first + 1) + shift + 1, start(last) - start(first + 1))
-    after = F.right(text, known_length - start(last + 1))
-    signature = F.xxhash64(*block, known_length, first, last, before, between, after)
-    return aligned.select(*block, "text", signature.alias("_signature"))
-
-
-def _deletions(texts: DataFrame, block: Sequence[str], max_edits: int) -> DataFrame:
-    """One ``_signature`` per distinct text and way of deleting up to ``max_edits`` characters."""
-    # Few rows become many here, so keep adaptive execution from packing them into few tasks.
-    width = shuffle_width(texts.sparkSession)
-    variants = texts.select(*block, "text").repartition(width, *block, "text").distinct()
-    variants = variants.withColumns({"_rest": F.col("text"), "_cut": F.lit(0)})
-    rest, cut = F.col("_rest"), F.col("_cut")
-    # Each cut lies at or after the one before. A cut at the very end deletes nothing.
-    for _ in range(max_edits):
-        places = F.sequence(F.least(cut, F.length(rest)), F.length(rest))
-        shortened = F.concat(F.left(rest, cut), F.substr(rest, cut + 2))
-        variants = variants.withColumn("_cut", F.explode(places)).withColumn("_rest", shortened)
-    return variants.select(*block, "text", F.xxhash64(*block, rest).alias("_signature"))
+    middle = start(first + 1) + shift + 1, F.greatest(start(last) - start(first + 1), F.lit(0))
+    before, after = F.left(rest, start(first)), F.right(rest, known_length - start(last + 1))
+    intact = before, F.substr(rest, *middle), after
+    up_to_after = F.overlay(F.left(rest, start(last + 1) + growth), F.lit(""), *middle)
+    return chosen.withColumns(
+        {
+            "_signature": F.xxhash64("_signature", known_length, first, last, *intact),
+            "_rest": F.substr(up_to_after, start(first) + 1),
+        }
+    ).select(*texts.columns)
 
 
 def _sharing_a_signature(probes: DataFrame, known: DataFrame, block: Sequence[str]) -> DataFrame:

@@ -65,6 +65,22 @@ def test_a_first_name_that_everyone_shares_does_not_pair_everyone(spark):
     assert near_pairs(names.union(slipped), 1).count() == 1
 
 
+def test_two_edits_are_found_anywhere_in_long_texts_that_are_mostly_alike(spark):
+    # Any two tails are more than four edits apart, so an edited text matches only its original.
+    draw = random.Random(5)
+    stem = "".join(draw.choices("abcdefgh", k=300))
+    known = [stem + "".join(draw.choices("0123456789", k=150)) for _ in range(400)]
+
+    def edited(text: str) -> str:
+        early, late = sorted(draw.sample(range(len(text)), 2))
+        return f"{text[:early]}?{text[early + draw.randrange(2) : late]}?{text[late + 1 :]}"
+
+    expected = sorted((edited(text), text, 2) for text in known)
+    pairs = frame(spark, "text string, match string, distance int", expected)
+    originals = pairs.select(F.col("match").alias("text"))
+    assert rows_of(near_matches(pairs.select("text"), originals, 2)) == expected
+
+
 def test_more_than_two_edits_are_refused(spark):
     with pytest.raises(ValueError, match="1 or 2"):
         near_pairs(frame(spark, "text string", []), 3)
