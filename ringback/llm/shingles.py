@@ -31,6 +31,7 @@ from ringback.llm.words import hash_runs, hash_words, split_words
 from ringback.operators.partitioning import shuffle_width
 
 _BLOCK_BYTES = 1 << 23
+_SIEVE_MASK = (1 << 22) - 1
 
 _COUNTS = "block int, bucket int, keys binary, uses binary"
 _SETS = (
@@ -105,13 +106,17 @@ class _Steps:
         buckets = totals["bucket"].to_numpy().astype(np.int64)
         # The closing entry lies above every key, so each search ends on an entry.
         known = np.append((buckets[row] << 32) + short_keys, self.buckets << 32)
+        # Most shingles occur nowhere else. Their low bits usually show that without a search.
+        sieve = np.zeros(_SIEVE_MASK + 1, bool)
+        sieve[short_keys & _SIEVE_MASK] = True
 
         sizes, centralities, shingles, signatures = [], [], [], []
         for own in self._sets(block):
-            keys = self._keys(own)
+            sifted = own[sieve.take(own & _SIEVE_MASK)]
+            keys = self._keys(sifted)
             entries = np.searchsorted(known, keys)
             is_shared = known[entries] == keys
-            shared, uses = own[is_shared], all_uses[entries[is_shared]]
+            shared, uses = sifted[is_shared], all_uses[entries[is_shared]]
             can_link = len(shared) >= max(self.scheme.least_overlap(len(own)), 1)
             signed = self.scheme.signatures(len(own), shared, uses) if can_link else {}
             sizes.append(len(own))

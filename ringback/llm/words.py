@@ -5,11 +5,17 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from xxhash import xxh3_64_intdigest
+
+from ringback.llm.batches import bytes_of, offsets_of, owners
 
 # An odd multiplier with well-mixed bits: 2**64 divided by the golden ratio.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+_CHUNK_BYTES = 8
+
+# Entry n keeps the first n bytes of a chunk.
+_CHUNK_MASKS = np.array([(1 << 8 * size) - 1 for size in range(_CHUNK_BYTES + 1)], np.uint64)
+
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All the words between ASCII white space, and how many each text has."""
@@ -21,10 +27,20 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def hash_words(words: pa.Array) -> np.ndarray:
-    """The hash of each word."""
-    encoded = words.cast(pa.large_binary()).dictionary_encode()
-    hashes = np.fromiter(map(xxh3_64_intdigest, encoded.dictionary.to_numpy(False)), np.uint64)
-    return hashes[encoded.indices.to_numpy()]
+    """The hash of each word: a sum over its chunks, each mixed with its distance from the end."""
+    data, offsets = bytes_of(words)
+    padded = np.concatenate((data, np.zeros(_CHUNK_BYTES, np.uint8)))
+    from_each_byte = np.ndarray(len(data), "<u8", padded, strides=1)
+
+    counts = (np.diff(offsets) + _CHUNK_BYTES - 1) // _CHUNK_BYTES
+    word, bounds = owners(counts), offsets_of(counts)
+    starts = offsets[word] + (np.arange(len(word)) - bounds[word]) * _CHUNK_BYTES
+    to_end = offsets[1:][word] - starts
+    chunks = from_each_byte[starts] & _CHUNK_MASKS.take(to_end, mode="clip")
+
+    sums = np.zeros(len(chunks) + 1, np.uint64)
+    np.cumsum(scramble(scramble(chunks) ^ to_end.view(np.uint64) * MULTIPLIER), out=sums[1:])
+    return scramble(np.diff(sums[bounds]))
 
 
 def hash_runs(values: np.ndarray, width: int) -> np.ndarray:
