@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from itertools import combinations, permutations
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ringback.functions.expressions import any_of
 from ringback.functions.numbers import clean_id
 from ringback.functions.phones import digits_only, subscriber_number
 from ringback.functions.serials import serial_key
@@ -14,7 +13,7 @@ from ringback.functions.text import or_empty, or_null
 from ringback.operators.columns import stack
 from ringback.operators.joins import lookup, skew_join
 from ringback.operators.similarity import near_pairs
-from ringback.sources.scratch import materialize
+from ringback.sources.scratch import materialize, materialize_counted
 
 FIELDS = ("name", "phone", "serial")
 
@@ -27,12 +26,15 @@ _PRIVATE_NAMES = 3
 # How many edits apart two values of a field may be and still be close.
 _SLIPS = {"name": 2, "phone": 1, "serial": 1}
 
+# A value that more profiles than this share is too common to gather them all in one task.
+_CROWD = 64
+
 _ACCENTED, _PLAIN = "ÀÁÂÃÄÇÈÉÊËÌÍÎÏÑÒÓÔÕÖÙÚÛÜ", "AAAAACEEEEIIIINOOOOOUUUU"
 _NO_NAMES = ["", "BLANK", "NAN", "NONE"]
 
 
 def customer_records(sales: DataFrame, contacts: DataFrame, archive: DataFrame) -> DataFrame:
-    """One row per record with its normalized fields, and ``profile``, a digest of those.
+    """One row per record with its normalized fields, which together are its profile.
 
     Archive rows have no id, so each distinct row is identified by a digest of its content.
     """
@@ -54,33 +56,53 @@ def customer_records(sales: DataFrame, contacts: DataFrame, archive: DataFrame)
             "phone": subscriber_number(digits),
             "serial": serial_key(F.col("serial")),
         }
-    ).withColumn("profile", _digest(*FIELDS))
+    )
+
+
+def profile_digest() -> Column:
+    """Names a profile alike in every run. It outweighs the fields, so it is never stored."""
+    return _digest(*FIELDS)
 
 
 def customer_profiles(records: DataFrame) -> DataFrame:
-    """The distinct profiles with their ``records``, and whether phone and serial are shared."""
-    distinct = records.groupBy("profile", *FIELDS).agg(F.count("*").alias("records"))
-    profiles = distinct
+    """The distinct profiles with their ``records``, and whether phone and serial are shared.
+
+    ``profile`` is a number that stands for each of them in the later steps of this run.
+    """
+    distinct = records.groupBy(*FIELDS).agg(F.count("*").alias("records"))
+    numbered = distinct.withColumn("profile", F.monotonically_increasing_id())
+    profiles = numbered = materialize(numbered, "numbered-profiles")
     for field in ("phone", "serial"):
         is_shared = (F.count_distinct("name") > _PRIVATE_NAMES).alias(f"shared_{field}")
-        shared = records.groupBy(field).agg(is_shared).where(f"shared_{field}")
-        profiles = lookup(profiles, shared, field, ["profile"], key_source=distinct)
+        values = numbered.dropna(subset=field).groupBy(field).agg(is_shared)
+        shared = materialize(values.where(f"shared_{field}"), "shared-values")
+        profiles = lookup(profiles, shared, field, ["profile"], key_source=numbered)
     return profiles
 
 
-def candidate_pairs(profiles: DataFrame) -> DataFrame:
+def candidate_pairs(profiles: DataFrame, crowd: int = _CROWD) -> DataFrame:
     """Pairs of profiles ``a`` and ``b`` that agree somewhere, with the level of each field.
 
-    Among the profiles that are equal in one field, every two values of another are compared if
-    they are within a slip, and so is every two names under a private phone or serial. A profile
-    with several records is also paired with itself, which stands for those records.
+    The profiles that are equal in one field are a group. Within it, those that are equal in any
+    field, or have a word of the name in common, are each compared with the first of them, their
+    anchor. The anchors of two values are compared if the values are within a slip, or are names
+    under a private phone or serial. A profile with several records is also paired with itself,
+    which stands for those records.
+
+    ``crowd`` only says which groups are spread over many tasks, and does not affect the result.
     """
-    cells = materialize(_cells(profiles), "profile-cells")
-    handles = stack([_with_anchor(profiles, F.explode(_blocks())), *_across_cells(cells)])
-    pairs = _profiles_of(handles, profiles)
+    members = _group_members(profiles)
+    sizes = members.groupBy("given").count()
+    crowds, any_crowds = materialize_counted(sizes.where(F.col("count") > crowd), "crowded-values")
+
     own = F.struct(*profiles.columns)
-    repeated = profiles.where(F.col("records") > 1).select(own.alias("a"), own.alias("b"))
-    return _compare(pairs.union(repeated))
+    found = [profiles.where(F.col("records") > 1).select(own.alias("a"), own.alias("b"))]
+    if any_crowds:
+        crowded = skew_join(members, crowds, ["given"], "left_semi", ["profile"])
+        found.append(_pairs_in_crowds(materialize(crowded, "crowd-members")))
+        members = skew_join(members, crowds, ["given"], "left_anti", ["profile"])
+    found.append(_pairs_in_small_groups(members))
+    return stack(map(_compare, found)).distinct()
 
 
 def chance_agreement(profiles: DataFrame, count: int) -> dict[str, dict[str, float]]:
@@ -89,8 +111,11 @@ def chance_agreement(profiles: DataFrame, count: int) -> dict[str, dict[str, flo
     Full agreement is too rare to show among random pairs, so it is worked out from the number of
     profiles per value.
     """
-    at_random = _with_anchor(profiles, F.pmod(_handle(), count // 4 + 1))
-    strangers = _compare(_profiles_of(at_random, profiles))
+    # Profiles are distinct and dealt by hash, so every lot holds about four of them.
+    lot = Window.partitionBy(F.pmod("rank", count // 4 + 1)).orderBy("rank")
+    ranked = profiles.select(_rank(), F.struct(*profiles.columns).alias("b"))
+    at_random = ranked.withColumn("a", F.first("b").over(lot))
+    strangers = _compare(at_random.where(F.col("a.profile") != F.col("b.profile")))
     drawn = strangers.unpivot([], list(FIELDS), "field", "level").dropna()
     tallies = {row[:2]: row["count"] for row in drawn.groupBy("field", "level").count().collect()}
 
@@ -110,99 +135,142 @@ def chance_agreement(profiles: DataFrame, count: int) -> dict[str, dict[str, flo
     return shares
 
 
-def _handle() -> Column:
-    """What stands for a profile in shuffles. A collision merely adds a pair to be compared."""
-    return F.xxhash64("profile")
+def _rank() -> Column:
+    """Orders the profiles at random, but alike in every run."""
+    return F.xxhash64(profile_digest()).alias("rank")
 
 
-def _cells(profiles: DataFrame) -> DataFrame:
-    """One ``member`` for the profiles that are equal in a ``given`` field and in one more."""
+def _words(name: Column) -> Column:
+    return F.split(or_empty(name), " ")
 
-    def cell(given: str, varied: str) -> Column:
-        is_private = F.col(f"shared_{given}").isNull() if varied == "name" else F.lit(False)
-        return F.struct(
-            F.concat(F.lit(f"{given} {varied}|"), given).alias("given"),
-            F.col(varied).alias("text"),
-            F.lit(_SLIPS[varied]).alias("slips"),
-            is_private.alias("private"),
-        )
 
-    cells = F.inline(F.array(*(cell(*fields) for fields in permutations(FIELDS, 2))))
-    return (
-        profiles.select(cells, _handle().alias("member"))
-        .where(F.col("given").isNotNull())
-        .groupBy("given", "text", "slips", "private")
-        .agg(F.min("member").alias("member"))
-    )
+def _group_members(profiles: DataFrame) -> DataFrame:
+    """Each profile once per value that it has, the ``given`` one, which may be ``private``."""
 
+    def group(field: str) -> Column:
+        is_private = F.lit(False) if field == "name" else F.col(f"shared_{field}").isNull()
+        given = F.concat(F.lit(f"{field}|"), field)
+        return F.struct(given.alias("given"), is_private.alias("private"))
 
-def _across_cells(cells: DataFrame) -> list[DataFrame]:
-    """Pairs of cells with the same given value, whose texts are close or whose value is private."""
-    varied = cells.groupBy("given").count().where(F.col("count") > 1).select("given")
-    cells = materialize(skew_join(cells, varied, ["given"], "left_semi", ["text"]), "varied-cells")
-    texts = cells.where(F.col("text").isNotNull())
-    close = stack(
-        near_pairs(texts.where(F.col("slips") == slips), slips, ["given"])
-        for slips in set(_SLIPS.values())
-    )
-    members = cells.select("given", "text", "member")
-    close = materialize(close, "close-cells").join(members, ["given", "text"])
-    close = close.join(members.toDF("given", "match", "anchor"), ["given", "match"])
+    ranked = profiles.drop("records").select(_rank(), "*")
+    return ranked.select("*", F.inline(F.array(*map(group, FIELDS)))).dropna(subset="given")
 
-    # A private value has a few names at most, which bounds these pairs.
-    private = cells.where("private").select("given", "member")
-    sharing = private.join(private.toDF("given", "anchor"), "given")
-    return [pairs.select("anchor", "member") for pairs in (close, sharing)]
 
+def _pairs_in_small_groups(members: DataFrame) -> DataFrame:
+    """The candidates ``a`` and ``b`` of groups of bounded size, found with a single shuffle."""
+    group, a, b = map(F.col, ("group", "a", "b"))
 
-def _blocks() -> Column:
-    """The keys under which a profile is filed.
+    def marked(member: Column, place: Column) -> Column:
+        earlier = F.slice(group, 1, place)
 
-    Blocks on two fields tie each cell to its member. The others add pairs that need not agree any
-    further, from which the model learns what disagreement means.
-    """
-    name, phone, serial = map(F.col, FIELDS)
+        def is_anchor(field: str) -> Column:
+            is_taken = F.exists(earlier[field], lambda value: value.eqNullSafe(member[field]))
+            return (~is_taken).alias(field)
+
+        taken_words = F.flatten(F.transform(earlier["name"], _words))
+        return member.withField("anchors", F.struct(*map(is_anchor, FIELDS))).withField(
+            "anchored_words", F.array_except(_words(member["name"]), taken_words)
+        )
 
-    def block(label: str, *parts: Column) -> Column:
-        return F.concat(F.lit(label), *(F.concat(F.lit("|"), part) for part in parts))
+    def meet_in(field: str) -> Column:
+        is_near = F.levenshtein(a[field], b[field], _SLIPS[field]) > 0
+        if field == "name":
+            is_near = a["private"] | is_near
+        return a["anchors"][field] & ((a[field] == b[field]) | (b["anchors"][field] & is_near))
 
-    def word_blocks(word: Column) -> Column:
-        return F.array(block("phone word", phone, word), block("serial word", serial, word))
+    whole = F.struct("rank", *members.drop("rank", "given").columns)
+    later = F.slice(group, F.col("place") + 2, F.array_size(group))
+    meet_in_word = F.arrays_overlap(a["anchored_words"], _words(b["name"]))
+    return (
+        # Lists begun before the shuffle would cost a sort and save nothing.
+        members.repartition("given")
+        .groupBy("given")
+        .agg(F.sort_array(F.collect_list(whole)).alias("group"))
+        .where(F.array_size(group) > 1)
+        .select(F.transform(group, marked).alias("group"))
+        # For an inner explode, Spark would mark each group again just to see that it is not empty.
+        .select(group, F.posexplode_outer(group).alias("place", "a"))
+        .select(a, F.explode(later).alias("b"))
+        .where(any_of(map(meet_in, FIELDS)) | meet_in_word)
+    )
+
+
+def _pairs_in_crowds(members: DataFrame) -> DataFrame:
+    """The candidates ``a`` and ``b`` of groups of any size, found by joins on profile numbers."""
+    pairs = stack([_with_anchor(members), *_across_cells(members)])
+    pairs = pairs.where(F.col("anchor") != F.col("member")).distinct()
+    pairs = materialize(pairs, "crowd-pairs")
+    profiles = members.drop("given", "private", "rank").distinct()
+    whole = profiles.select("profile", F.struct(*profiles.columns))
+    anchored = skew_join(pairs, whole.toDF("anchor", "a"), ["anchor"], spread_by=["member"])
+    return anchored.join(whole.toDF("member", "b"), "member")
+
+
+def _with_anchor(members: DataFrame) -> DataFrame:
+    """Pair each ``member`` of a block with its first one, the ``anchor``: n pairs, not n².
 
-    by_word = F.flatten(F.transform(F.split(or_empty(name), " "), word_blocks))
-    field_sets = (*combinations(FIELDS, 1), *combinations(FIELDS, 2))
-    by_field = F.array(*(block(" ".join(fields), *map(F.col, fields)) for fields in field_sets))
-    return F.array_compact(F.concat(by_field, by_word))
+    Blocks on a second field tie each cell to its anchor. The others add pairs that need not agree
+    any further, from which the model learns what disagreement means.
+    """
 
+    def block(label: str, part: Column) -> Column:
+        return F.when(part.isNotNull(), F.xxhash64("given", F.lit(label), part))
 
-def _with_anchor(profiles: DataFrame, block: Column) -> DataFrame:
-    """Pair each ``member`` of a block with its least one, the ``anchor``: n pairs, not n²."""
-    members = profiles.select(block.alias("block"), _handle().alias("member"))
-    members = materialize(members.withColumn("block", F.xxhash64("block")), "block-members")
+    by_field = F.array(*(block(field, F.col(field)) for field in FIELDS))
+    by_word = F.transform(_words(F.col("name")), lambda word: block("word", word))
+    are_namesakes = F.col("given").startswith("name|")
+    blocks = F.array_compact(F.when(are_namesakes, by_field).otherwise(F.concat(by_field, by_word)))
+    filed = members.select(F.explode(blocks), "profile", "rank").toDF("block", "member", "rank")
     anchors = (
-        members.groupBy("block")
-        .agg(F.min("member").alias("anchor"), F.count("*").alias("size"))
+        filed.groupBy("block")
+        .agg(F.min_by("member", "rank").alias("anchor"), F.count("*").alias("size"))
         .where(F.col("size") > 1)
     )
-    pairs = skew_join(members, materialize(anchors, "anchors"), ["block"], spread_by=["member"])
+    pairs = skew_join(filed, materialize(anchors, "anchors"), ["block"], spread_by=["member"])
     return pairs.select("anchor", "member")
 
 
-def _profiles_of(handles: DataFrame, profiles: DataFrame) -> DataFrame:
-    """The whole profiles ``a`` and ``b`` of each distinct pair of different handles."""
-    pairs = handles.where(F.col("anchor") != F.col("member")).select(
-        F.least("anchor", "member").alias("anchor"), F.greatest("anchor", "member").alias("member")
+def _across_cells(members: DataFrame) -> list[DataFrame]:
+    """Pairs of cells of a group, whose texts are close or are names under a private value.
+
+    A cell holds the members that are equal in a second field, and its anchor stands for it.
+    """
+
+    def cell(varied: str) -> Column:
+        is_other = ~F.col("given").startswith(f"{varied}|")
+        return F.struct(
+            F.when(is_other, F.concat(F.lit(f"{varied} "), "given")).alias("given"),
+            F.col(varied).alias("text"),
+            F.lit(_SLIPS[varied]).alias("slips"),
+            (F.col("private") & F.lit(varied == "name")).alias("private"),
+        )
+
+    cells = (
+        members.select(F.inline(F.array(*map(cell, FIELDS))), "profile", "rank")
+        .dropna(subset="given")
+        .groupBy("given", "text", "slips", "private")
+        .agg(F.min_by("profile", "rank").alias("member"))
     )
-    pairs = materialize(pairs.distinct(), "handle-pairs")
-    whole = profiles.select(_handle(), F.struct(*profiles.columns))
-    anchored = skew_join(pairs, whole.toDF("anchor", "a"), ["anchor"], spread_by=["member"])
-    return anchored.join(whole.toDF("member", "b"), "member").select("a", "b")
+    cells = materialize(cells, "profile-cells")
+    texts = cells.where(F.col("text").isNotNull())
+    close = stack(
+        near_pairs(texts.where(F.col("slips") == slips), slips, ["given"])
+        for slips in set(_SLIPS.values())
+    )
+    anchors = cells.select("given", "text", "member")
+    close = materialize(close, "close-cells").join(anchors, ["given", "text"])
+    close = close.join(anchors.toDF("given", "match", "anchor"), ["given", "match"])
+
+    # A private value has a few names at most, which bounds these pairs.
+    private = cells.where("private").select("given", "member")
+    sharing = private.join(private.toDF("given", "anchor"), "given")
+    return [pairs.select("anchor", "member") for pairs in (close, sharing)]
 
 
 def _compare(pairs: DataFrame) -> DataFrame:
     return pairs.select(
-        F.col("a.profile").alias("a"),
-        F.col("b.profile").alias("b"),
+        F.least("a.profile", "b.profile").alias("a"),
+        F.greatest("a.profile", "b.profile").alias("b"),
         _name_level(F.col("a.name"), F.col("b.name")).alias("name"),
         *(_number_level(field).alias(field) for field in ("phone", "serial")),
     )

@@ -27,6 +27,7 @@ from ringback.models.comparison import (
     chance_agreement,
     customer_profiles,
     customer_records,
+    profile_digest,
 )
 from ringback.operators.graphs import connected_components
 from ringback.operators.joins import lookup
@@ -94,26 +95,27 @@ def link_records(records: DataFrame, threshold: float = 0.9) -> DataFrame:
     log.info("Customer matching: %s", model)
 
     scored = pairs.select("a", "b", model.probability().alias("probability"))
-    groups = connected_components(
-        profiles.select(F.col("profile").alias("node")),
-        scored.where(F.col("probability") >= threshold),
-    )
     best = (
         scored.select(F.explode(F.array("a", "b")).alias("node"), "probability")
         .groupBy("node")
         .agg(F.max("probability").alias("match_probability"))
     )
-    verdicts = groups.join(best, "node", "left").withColumnRenamed("node", "profile")
+    best = materialize(best, "best-candidates")
+    groups = connected_components(
+        best.where(F.col("match_probability") >= threshold).select("node"),
+        scored.where(F.col("probability") >= threshold),
+    )
 
-    # Records that are alike but say too little, such as a bare first name, each stay alone.
-    alone = F.md5(F.concat_ws(":", "source", "record_id"))
-    matched = F.when(F.col("match_probability") >= threshold, F.col("component"))
-    linked = lookup(records, materialize(verdicts, "profile-groups"), "profile", ["record_id"])
-    linked = materialize(linked.withColumn("customer_id", F.coalesce(matched, alone)), "customers")
-    sized = with_group_totals(linked, ["customer_id"], ["record_id"], customer_records=F.count("*"))
-    return sized.select(
-        "source", "record_id", *FIELDS, "customer_id", "customer_records", "match_probability"
+    # As one struct, the fields are a join key in which a missing value equals itself.
+    fields = F.struct(*FIELDS).alias("fields")
+    verdicts = (
+        best.join(groups, "node", "left")
+        .join(profiles.select(F.col("profile").alias("node"), fields), "node")
+        .select("fields", "component", "match_probability")
     )
+    keyed = records.select("source", "record_id", fields)
+    linked = lookup(keyed, materialize(verdicts, "profile-groups"), "fields", ["record_id"])
+    return _with_customer(materialize(linked.select("*", "fields.*").drop("fields"), "customers"))
 
 
 def customer_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,6 +124,23 @@ def customer_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_records(customer_records(sources.sales(), sources.contacts, sources.archive))
 
 
+def _with_customer(linked: DataFrame) -> DataFrame:
+    """Name each ``component`` by the least digest of its profiles, and count its records."""
+    # Records that are alike but say too little, such as a bare first name, each stay alone.
+    is_alone = F.col("component").isNull()
+    sized = with_group_totals(
+        linked.withColumn("alone", F.when(is_alone, F.concat_ws(":", "source", "record_id"))),
+        ["component", "alone"],
+        ["record_id"],
+        least_digest=F.min(F.when(~is_alone, profile_digest())),
+        customer_records=F.count("*"),
+    )
+    customer_id = F.coalesce("least_digest", F.md5("alone")).alias("customer_id")
+    return sized.select(
+        "source", "record_id", *FIELDS, customer_id, "customer_records", "match_probability"
+    )
+
+
 def _pairs_agreeing_in(given: str, patterns: Mapping[Pattern, int]) -> Counter[Evidence]:
     """Count the pairs that fully agree in one field, by what the other fields say."""
     pairs: Counter[Evidence] = Counter()

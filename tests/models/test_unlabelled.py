@@ -8,6 +8,7 @@ from itertools import combinations
 from ringback.models.anomalies import flag_sales, score_sellers
 from ringback.models.comparison import candidate_pairs, customer_profiles, customer_records
 from ringback.models.linkage import link_records
+from ringback.sources.scratch import materialize
 from tests.support.frames import at, contact, registration, rows_of, sale, sources_of
 
 
@@ -87,3 +88,42 @@ def test_every_close_pair_among_namesakes_is_compared(spark, tmp_path):
     sources = sources_of(spark, tmp_path, cases=cases)
     records = customer_records(sources.sales(), sources.contacts, sources.archive)
     assert candidate_pairs(customer_profiles(records)).where("phone = 'close'").count() == 50
+
+
+def confusable_profiles(spark):
+    """Made-up profiles from so few letters that equal, close and missing values abound."""
+    draw = random.Random(7)
+
+    def text(alphabet, length):
+        return "".join(draw.choices(alphabet, k=length)) if draw.random() < 0.85 else None
+
+    def name():
+        return " ".join(sorted({text("ABC", 3), text("XYZ", 3)} - {None})) or None
+
+    rows = [(name(), text("012", 4), text("PQR", 4)) for _ in range(400)]
+    records = spark.createDataFrame(rows, "name string, phone string, serial string")
+    return materialize(customer_profiles(records), "profiles")
+
+
+def test_small_groups_are_compared_without_any_join(spark, plans):
+    rows = [(0, "ANA BANDA", "700000001"), (1, "ANA BANDA", "700000002"), (2, "EVA", "700000002")]
+    profiles = spark.createDataFrame(
+        [(*row, None, 1, None, None) for row in rows],
+        "profile bigint, name string, phone string, serial string, records bigint, "
+        "shared_phone boolean, shared_serial boolean",
+    )
+    pairs = candidate_pairs(profiles)
+    assert plans.steps_among(["Join"], pairs) == []
+    assert sorted(pairs.collect()) == [
+        (0, 1, "same", "close", None),
+        (1, 2, "different", "same", None),
+    ]
+
+
+def test_candidates_do_not_depend_on_which_groups_are_spread(spark, no_broadcast):
+    profiles = confusable_profiles(spark)
+    spread, mixed, gathered = (
+        sorted(candidate_pairs(profiles, crowd).collect()) for crowd in (1, 4, 400)
+    )
+    assert len(spread) > 400
+    assert spread == mixed == gathered
