@@ -5,7 +5,9 @@ import json
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from ringback.functions import checklists as checklist_functions
 from ringback.functions.checklists import checklist_problem, item_names, parse_checklist
 from ringback.functions.rendering import as_text
 from ringback.plans.checklists.documents import convert_documents
@@ -112,6 +114,23 @@ def test_corrections_keep_every_character(spark):
     assert evaluate(spark, lambda text: parse_checklist(text)["a"]["update_to"], documents) == texts
 
 
+def test_simple_checklists_are_read_alike_without_the_json_parser(spark, monkeypatch):
+    values = [True, False, None, "", "0", "blank", "false", "None", "['x']", "é😀", "a': 'b'}, {"]
+    items = [
+        [{"name": name, "verified": verified, "update_to": to} for name in ("a", ": true", "a")]
+        for verified in values
+        for to in values
+    ]
+    documents = [repr({"verification": each}) for each in items]
+    documents += [json.dumps({"verification": each}, ensure_ascii=False) for each in items]
+    # One more key makes a document take the parser.
+    parsed = evaluate(spark, parse_checklist, [f"{text[:-1]}, 'k': 1}}" for text in documents])
+
+    read_items = checklist_functions._items
+    monkeypatch.setattr(checklist_functions, "_items", lambda _: read_items(F.lit("")))
+    assert all(parsed) and evaluate(spark, parse_checklist, documents) == parsed
+
+
 def test_a_repeated_name_keeps_its_last_item(spark):
     items = [{"name": name, "verified": True, "update_to": to} for name, to in ("ax", "by", "az")]
     (parsed,) = evaluate(spark, parse_checklist, [repr({"verification": items})])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ringback.config import Rules
 from ringback.errors import AnswerConflictError, ColumnNameError, MissingColumnError, PublishError
 from ringback.plans.warehouse.detail import FUEL_COLUMN, Layout, build_detail, discover_layout
-from ringback.plans.warehouse.master import MASTER_COLUMNS, build_master, master_from
+from ringback.plans.warehouse.master import MASTER_COLUMNS, as_published, build_master, master_from
 from ringback.plans.warehouse.refresh import Warehouse, refresh
 from ringback.sources import schemas
 from ringback.sources.tables import Table
@@ -190,3 +190,14 @@ def test_extra_sale_fields_reach_the_rows_that_sales_win(sources):
         ("2", "3", "Bo"),
         ("3", "4.5", "Chi"),
     ]
+
+
+def test_a_refresh_writes_the_rows_of_the_call_sheet_only_once(spark, sources, tmp_path, plans):
+    warehouse = Warehouse.in_folder(spark, str(tmp_path))
+    refresh(sources, warehouse, RUN_DATE)
+    published = warehouse.master.read()
+    # Rows that are stored on the way are measured as they are written.
+    assert plans.steps_among(["CollectMetrics"], published) == []
+    assert sorted(published.collect()) == sorted(
+        as_published(master_from(sources, RUN_DATE)).collect()
+    )
