stream_hourly_calls: resume state without replaying it

Symptom: Counting calls per hour took 2,834 CPU seconds per GB, and each restart cost more than the one before.
Evidence: On 1.38 million calls the state stage took 16, 25 and 33 JVM CPU seconds for three equal batches. Each start replayed all earlier change logs, and each write looked its key up again only to count the stored keys.
Fix: A job that stops once it has caught up commits snapshots and closes its stores; one that keeps running still uses change logs. Neither counts its stored keys for Spark's progress report, unless the session asks for it. Existing checkpoints resume.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1223 -> 1018 s, shuffle 0.50 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 4982 -> 3014 s, shuffle 2.65 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 3.44 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1495 -> 1051 s, shuffle 0.47 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -14,7 +14,7 @@ from ringback.sources.catalog import Sources
 from ringback.sources.folders import Folder
 from ringback.sources.schemas import SCHEMAS
 from ringback.sources.scratch import scratch_path, scratch_scope
-from ringback.streaming.state import state_on_disk
+from ringback.streaming.state import CATCHING_UP, RUNNING, state_on_disk
 
 
 class StreamJob(ABC):
@@ -75,7 +75,7 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self._store_and_tidy)
         )
-        with state_on_disk(self.spark):
+        with state_on_disk(self.spark, RUNNING if interval else CATCHING_UP):
             return writer.start()
 
     def _store_and_tidy(self, batch: DataFrame, batch_id: int) -> None:

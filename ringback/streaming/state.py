@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from contextlib import AbstractContextManager
 
 from pyspark.sql import SparkSession
@@ -16,10 +17,24 @@ _ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Counting the stored keys for Spark's progress report costs a lookup before every write.
+RUNNING = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false"}
 
-def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
+# Change logs are folded into snapshots in the background, which a query that soon stops does not
+# live to see. Its next start would replay them key by key, so it commits snapshots instead, and
+# closes the stores that it has no further use for.
+CATCHING_UP = {
+    **RUNNING,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "false",
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+}
+
+
+def state_on_disk(
+    spark: SparkSession, tuning: Mapping[str, str] | None = None
+) -> AbstractContextManager[None]:
     """Fill in the state settings that the session leaves open. A query copies them as it starts."""
-    wanted = dict(_ON_DISK)
+    wanted = {**_ON_DISK, **(tuning or {})}
     if is_local(spark):
         # Every partition is a store that commits in every batch; one machine has no use for 200.
         wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)

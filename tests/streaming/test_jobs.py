@@ -89,6 +89,17 @@ def test_hours_are_revised_however_late_their_rows_come(run):
     assert rows_of(result) == [(at("2025-03-30 01:00"), 4, 3, 1), (at("2025-12-01 09:00"), 1, 1, 1)]
 
 
+def test_hours_count_odd_rows_but_not_their_missing_ids_or_phones(run):
+    odd = [call(None, None, "2025-06-01 09:00"), call(1, "", "2025-06-01 10:00")]
+    moved = [call(1, "+1", "2025-06-01 10:30"), call(1, "1", "2025-06-01 11:00")]
+    result = run(HourlyCalls, [{"calls": odd * 2}, {"calls": []}, {"calls": odd + moved}])
+    assert rows_of(result) == [
+        (at("2025-06-01 09:00"), 3, 0, 0),
+        (at("2025-06-01 10:00"), 4, 1, 1),
+        (at("2025-06-01 11:00"), 1, 1, 1),
+    ]
+
+
 def test_an_older_response_is_counted_but_does_not_replace_the_answer(run):
     first = [response(5, 59, 1, "['Gas']"), response(6, 61, 1, "Yes")]
     second = [response(2, 59, 2, "Wood"), response(7, 61, 1, "blank")]
