@@ -18,6 +18,7 @@ SESSION_GAP = timedelta(minutes=30)
 FOLLOW_UP_TIME = timedelta(hours=72)
 
 _TICK = timedelta(microseconds=1)
+_SPAN = ("since", "until")
 
 
 def dial_bursts(dials: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
@@ -64,15 +65,22 @@ def follow_up(sales: DataFrame, dials: DataFrame, within: timedelta = FOLLOW_UP_
 
     ``sales`` are as made by :func:`openings`. Instead of pairing sales with calls, one sweep
     backwards in time counts a call in when it is met and out when it leaves reach.
+
+    A dial may come with a span, ``since`` to ``until``, in which all the sales opened that it can
+    follow up. That shortens the sweep, as all that lies on one side of a span is one event. The
+    span must start no later than the dial, and be the same per phone and period of ``within``.
     """
+    unbounded = F.lit(None).cast("timestamp_ntz")
+    dials = dials.withColumns({end: unbounded for end in _SPAN if end not in dials.columns})
     moments = stack(
         [
-            dials.select("phone", "created_at", F.col("created_at").alias("called_at")),
+            dials.select("phone", *_SPAN, "created_at", F.col("created_at").alias("called_at")),
             _coverage_steps(dials, within),
         ]
     )
-    events = moments.groupBy("phone", "created_at").agg(
-        F.max("called_at").alias("called_at"), F.sum("step").alias("step"), F.lit(1).alias("turn")
+    clamped = F.least(F.greatest("created_at", F.col("since") - F.lit(_TICK)), "until")
+    events = moments.groupBy("phone", clamped.alias("created_at")).agg(
+        F.min("called_at").alias("called_at"), F.sum("step").alias("step"), F.lit(1).alias("turn")
     )
     timeline = stack([sales.withColumn("turn", F.lit(0)), events])
     swept = scan(
@@ -112,7 +120,7 @@ def _coverage_steps(dials: DataFrame, within: timedelta) -> DataFrame:
     so that no sale counts the call twice.
     """
     period = period_number(F.col("created_at"), within).alias("period")
-    stretches = dials.groupBy("phone", "id", period).agg(
+    stretches = dials.groupBy("phone", "id", period, *_SPAN).agg(
         F.min("created_at").alias("first"), F.max("created_at").alias("last")
     )
     covered_before = F.lag("last").over(Window.partitionBy("phone", "id").orderBy("period"))
@@ -122,4 +130,4 @@ def _coverage_steps(dials: DataFrame, within: timedelta) -> DataFrame:
         for time, step in ((F.col("last"), 1), (F.col("out_of_reach"), -1))
     )
     bounded = stretches.withColumn("out_of_reach", out_of_reach)
-    return bounded.select("phone", F.inline(F.array(*steps)))
+    return bounded.select("phone", *_SPAN, F.inline(F.array(*steps)))

@@ -97,10 +97,15 @@ class Table:
         """The folders holding the current version; all other loads may be expired."""
         return [self._root.child(name) for name in self._head().folders]
 
-    def read(self, touched_by: DataFrame | None = None) -> DataFrame:
+    def touched_buckets(self, where: Column | bool = True) -> Column:
+        """An aggregate that lists the buckets of some rows, once the table has its first load."""
+        return F.collect_set(F.when(F.lit(where), self._bucket(self._head().buckets)))
+
+    def read(self, touched_by: DataFrame | list[int] | None = None) -> DataFrame:
         """The current rows. The frame stays on this version whatever is committed later.
 
         With ``touched_by``, only the buckets that hold those rows' ``bucket_by`` values are read.
+        Giving their :meth:`touched_buckets` instead saves a pass over those rows.
         """
         head = self._head()
         return self._rows(head, self._folders_of(head, touched_by))
@@ -132,11 +137,13 @@ class Table:
     def _bucket(self, buckets: int) -> Column:
         return F.pmod(F.xxhash64(*self.bucket_by), buckets) if self.bucket_by else F.lit(0)
 
-    def _folders_of(self, commit: Commit, touched_by: DataFrame | None) -> list[str]:
+    def _folders_of(self, commit: Commit, touched_by: DataFrame | list[int] | None) -> list[str]:
         if touched_by is None or not self.bucket_by:
             return commit.folders
-        buckets = touched_by.select(self._bucket(commit.buckets)).distinct()
-        touched = {bucket for (bucket,) in buckets.collect()}
+        if isinstance(touched_by, DataFrame):
+            buckets = touched_by.select(self._bucket(commit.buckets)).distinct()
+            touched_by = [bucket for (bucket,) in buckets.collect()]
+        touched = set(touched_by)
         return [folder for folder in commit.folders if _bucket_of(folder) in touched]
 
     def _rows(self, commit: Commit, folders: Sequence[str]) -> DataFrame:
@@ -211,7 +218,7 @@ class KeyedTable(Table):
 
     def read(
         self,
-        touched_by: DataFrame | None = None,
+        touched_by: DataFrame | list[int] | None = None,
         narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> DataFrame:
         """The current rows. ``narrow`` may drop unwanted keys before the loads are reconciled."""

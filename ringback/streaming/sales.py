@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ringback.functions.dates import period_number
 from ringback.functions.phones import digits_only
 from ringback.functions.serials import captured_serial, recorded_serial
 from ringback.operators.columns import stack
@@ -14,7 +15,7 @@ from ringback.plans.calls.timing import FOLLOW_UP_TIME, follow_up, openings
 from ringback.plans.checklists.items import unnest_items
 from ringback.sources import schemas
 from ringback.sources.catalog import only_sales
-from ringback.sources.scratch import materialize
+from ringback.sources.scratch import materialize, materialize_measured
 from ringback.sources.tables import KeyedTable, Table
 from ringback.streaming.runner import StreamJob, backfilled
 
@@ -91,15 +92,24 @@ class SaleFollowUp(StreamJob):
         return stack([openings(only_sales(cases, self.rules)), dial_rows(calls)])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(batch.distinct(), "new-sales-and-dials")
-        new_dials = arrived.where(F.col("sale_id").isNull()).drop("sale_id")
+        is_dial = F.col("sale_id").isNull()
+        arrived, dialled = materialize_measured(
+            batch.distinct(), "new-sales-and-dials", buckets=self.table.touched_buckets(is_dial)
+        )
+        new_dials = arrived.where(is_dial).drop("sale_id")
         self.dial_log.append(new_dials, batch_id)
 
-        sales = arrived.where(F.col("sale_id").isNotNull()).select(*_SALE)
+        sales = arrived.where(~is_dial).select(*_SALE)
         if self.table.exists():
-            stored = self.table.read(new_dials, lambda rows: _near(rows, "sale_id", new_dials))
-            sales = materialize(sales.union(stored.select(*_SALE)), "affected-sales")
-        dials = materialize(_near(self.dial_log.read(touched_by=sales), "id", sales), "their-dials")
+            stored = self.table.read(
+                dialled["buckets"], lambda rows: _near(rows, "sale_id", new_dials)
+            )
+            sales = sales.union(stored.select(*_SALE))
+        sales, sold = materialize_measured(
+            sales, "affected-sales", buckets=self.dial_log.touched_buckets()
+        )
+        history = self.dial_log.read(touched_by=sold["buckets"])
+        dials = materialize(_following(history, sales, key_source=new_dials), "their-dials")
         self.table.upsert(follow_up(sales, dials), batch_id=batch_id)
 
     def read(self) -> DataFrame:
@@ -125,3 +135,27 @@ def _near(rows: DataFrame, row_id: str, others: DataFrame) -> DataFrame:
     joined = skew_join(rows, periods, ["phone"], spread_by=[row_id])
     is_near = F.col("created_at").between(F.col("since"), F.col("until"))
     return joined.where(is_near).select(*rows.columns)
+
+
+def _following(dials: DataFrame, sales: DataFrame, key_source: DataFrame) -> DataFrame:
+    """The dials that may follow up these sales, with the span in which those sales opened.
+
+    Time is cut into periods as long as the follow-up time. A sale's dials lie in its own period or
+    the next, so each dial meets one span of at most two periods, however busy its phone is.
+    """
+    time = F.col("created_at")
+    period = period_number(time, FOLLOW_UP_TIME)
+    spans = (
+        sales.withColumn("period", F.explode(F.array(period, period + 1)))
+        .groupBy("phone", "period")
+        .agg(F.min(time).alias("since"), F.max(time).alias("until"))
+    )
+    joined = skew_join(
+        dials.withColumn("period", period),
+        spans,
+        ["phone", "period"],
+        spread_by=["id"],
+        key_source=key_source.withColumn("period", period),
+    )
+    in_reach = time.between(F.col("since"), F.col("until") + F.lit(FOLLOW_UP_TIME))
+    return joined.where(in_reach).drop("period")
