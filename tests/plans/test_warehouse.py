@@ -9,12 +9,28 @@ from pyspark.sql import functions as F
 
 from ringback.config import Rules
 from ringback.errors import AnswerConflictError, ColumnNameError, MissingColumnError, PublishError
-from ringback.plans.warehouse.detail import FUEL_COLUMN, Layout, build_detail, discover_layout
+from ringback.plans.warehouse.detail import (
+    FUEL_COLUMN,
+    Layout,
+    build_detail,
+    discover_layout,
+    newest_records,
+)
 from ringback.plans.warehouse.master import MASTER_COLUMNS, as_published, build_master, master_from
 from ringback.plans.warehouse.refresh import Warehouse, refresh
 from ringback.sources import schemas
 from ringback.sources.tables import Table
-from tests.support.frames import checklist, contact, question, response, rows_of, sale, sources_of
+from tests.support.frames import (
+    at,
+    call,
+    checklist,
+    contact,
+    question,
+    response,
+    rows_of,
+    sale,
+    sources_of,
+)
 from tests.support.golden import GOLDEN
 
 RUN_DATE = date(2025, 6, 1)
@@ -201,3 +217,57 @@ def test_a_refresh_writes_the_rows_of_the_call_sheet_only_once(spark, sources, t
     assert sorted(published.collect()) == sorted(
         as_published(master_from(sources, RUN_DATE)).collect()
     )
+
+
+def scans_of(table, result):
+    """How often the plan of a result reads the files of a table, subqueries aside."""
+    leaves = result._jdf.queryExecution().sparkPlan().collectLeaves()
+    scanned = (leaves.apply(place).relation().inputFiles() for place in range(leaves.size()))
+    return sum(set(files) == set(table.inputFiles()) for files in scanned)
+
+
+def test_the_newest_records_take_one_pass_over_the_sales(sources):
+    assert scans_of(sources.cases, newest_records(sources.calls, sources.sales())) == 1
+
+
+def test_the_load_of_the_master_reads_a_stored_detail_once(sources, warehouse, no_broadcast):
+    detail = warehouse.detail.read()
+    master = build_master(detail, sources.archive, sources.registrations, detail_is_stored=True)
+    assert scans_of(detail, master) == 1
+
+
+def test_the_newest_record_is_found_among_nulls_ties_and_copies(spark, tmp_path):
+    early, late = "2025-06-01", "2025-06-02"
+
+    def sold(number, phone, updated):
+        return sale(number, phone, updated_at=at(updated), survey_id=number * 100)
+
+    cases = [
+        *(sold(1, None, late), sold(2, None, early), sold(3, "n/a", None)),
+        *(sold(4, "+1", late), sold(5, "+1", early)),
+        *(sold(6, "+2", late), sale(7, "+2")),
+        *(sold(8, "+3", None), sold(9, "+4", early), sold(10, "+5", early)),
+        *(sold(11, "+6", early), sold(12, "6", late)),
+    ]
+    calls = [
+        call(20, None, late),
+        call(21, "+1", early, name="Loses"),
+        call(22, "+2", late, name="Ties"),
+        call(23, "+3", early, updated_at=None),
+        call(24, "+4", late, updated_at=None),
+        call(None, "+5", late),
+        call(26, "+6", early),
+        call(27, "+7", late),
+    ]
+    odd = sources_of(spark, tmp_path, cases=cases * 2, calls=calls * 2)
+    assert rows_of(newest_records(odd.calls, odd.sales())) == [
+        ("", 1, at(late), False, 1, 100, None),
+        ("1", 4, at(late), False, 4, 400, None),
+        ("2", 22, at(late), True, 7, None, "Ties"),
+        ("3", 23, None, True, 8, 800, None),
+        ("4", 9, at(early), False, 9, 900, None),
+        ("5", None, at(late), True, 10, 1000, None),
+        ("6", 12, at(late), False, 12, 1200, None),
+    ]
+    assert newest_records(odd.calls, odd.sales().limit(0)).count() == 0
+    assert newest_records(odd.calls.limit(0), odd.sales()).where("NOT is_call").count() == 7
